@@ -1,0 +1,35 @@
+"""Running a small Python helper over one large column, in Arrow batches."""
+
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from lotflow.schemas import layout
+
+
+def parse_column(
+    rows: DataFrame, source: str, parse: Callable[[Any], Any], target: str, kind: DataType
+) -> DataFrame:
+    """Replace the column `source` by `target`, the result of `parse` on each non-null value.
+
+    Unlike a UDF expression, this is never copied into a later filter, so each value is parsed
+    once. Columns are not pruned through it: select the needed ones first.
+    """
+    arrow_type = to_arrow_type(kind)
+
+    def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parsed = [parse(raw.as_py()) if raw.is_valid else None for raw in batch[source]]
+            yield batch.append_column(target, pa.array(parsed, arrow_type)).drop_columns(source)
+
+    return rows.mapInArrow(parse_batches, layout(rows.drop(source).schema, **{target: kind}))
+
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores; leave a larger one in place."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
