@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lotflow.catalog.listing import auction_order, catalog_order
+from lotflow.functions.numbers import whole_quotient
 from lotflow.operators.joins import distinct_keys, drop_listed, keep_listed, lookup
 from lotflow.operators.ordering import number_rows, with_sort_sequence
 from lotflow.schemas import (
@@ -35,7 +36,7 @@ def group_to_columnar(rows: DataFrame, lots_per_fragment: int = LOTS_PER_FRAGMEN
     `group_to_pages` serves auctions that are too large for that.
     """
     sequenced = with_sort_sequence(rows, catalog_order(), "sequence")
-    fragment = F.call_function("div", F.col("sequence"), F.lit(lots_per_fragment))
+    fragment = whole_quotient(F.col("sequence"), lots_per_fragment)
     fragments = _columns_per_part(sequenced.withColumn("fragment", fragment), "fragment", "sequence")
     in_order = F.sort_array(F.collect_list(F.struct("fragment", "records")))["records"]
     chained = [F.flatten(F.col("parts")[name]).alias(name) for name in CATALOG_RECORD.names]

@@ -1,4 +1,4 @@
-"""Ready-made queries about the catalogue, over a folder of tables."""
+"""Ready-made queries about the catalogue."""
 
 from datetime import datetime
 
@@ -6,46 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.catalog import listing, pricing, volume
 from lotflow.clock import DEFAULT_RUN_TIME
-from lotflow.sources.inputs import scan_table, scan_tables
+from lotflow.sources.warehouse import Source, scan_table, scan_tables
 
 
 def upcoming_catalog(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """List the upcoming lots with their vehicles' attributes, numbered in catalogue order."""
-    staging, decoded = scan_tables(spark, data_dir, "staging", "decoded")
+    staging, decoded = scan_tables(spark, source, "staging", "decoded")
     return listing.order_catalog(listing.catalog_rows(staging, decoded, run_time))
 
 
 def catalog_facets(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Count the upcoming lots behind each search filter of the catalogue."""
-    return listing.catalog_facets(*scan_tables(spark, data_dir, "staging", "decoded"), run_time)
+    return listing.catalog_facets(*scan_tables(spark, source, "staging", "decoded"), run_time)
 
 
 def priced_catalog(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Put the stored market prices, and their freshness, beside each upcoming lot."""
-    tables = scan_tables(spark, data_dir, "staging", "decoded", "price_aggregates")
+    tables = scan_tables(spark, source, "staging", "decoded", "price_aggregates")
     return pricing.priced_catalog(*tables, run_time)
 
 
 def top_lots_per_auction(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Rank the five most valuable vehicles of each upcoming auction."""
-    tables = scan_tables(spark, data_dir, "staging", "decoded", "price_aggregates")
+    tables = scan_tables(spark, source, "staging", "decoded", "price_aggregates")
     return pricing.top_lots_per_auction(*tables, run_time)
 
 
-def lot_price_at_auction(spark: SparkSession, data_dir: str) -> DataFrame:
+def lot_price_at_auction(spark: SparkSession, source: Source) -> DataFrame:
     """Look up what each staged vehicle was known to be worth on the eve of its auction."""
-    tables = scan_tables(spark, data_dir, "staging", "decoded", "listing_fields")
+    tables = scan_tables(spark, source, "staging", "decoded", "listing_fields")
     return pricing.lot_price_at_auction(*tables)
 
 
-def auction_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def auction_volume_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Count auctions, notices, lots and vehicles by month and borough, with totals."""
-    return volume.auction_volume_rollup(scan_table(spark, data_dir, "staging"))
+    return volume.auction_volume_rollup(scan_table(spark, source, "staging"))

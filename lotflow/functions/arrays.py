@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` evaluated once, even if `use` reads it for every array element."""
+    """`use(value)` with `value` evaluated once, however often branches or lambdas mention it."""
     return F.transform(F.array(value), use)[0]
 
 

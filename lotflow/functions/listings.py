@@ -54,8 +54,3 @@ def list_statistics(ascending: Column, field: str) -> list[Column]:
 def is_plausible_offer() -> Column:
     """Whether both `price` and `mileage` are believable."""
     return F.col("price").between(*PLAUSIBLE_PRICES) & F.col("mileage").between(*PLAUSIBLE_MILEAGES)
-
-
-def band_start(mileage: Column, width: int) -> Column:
-    """`mileage` rounded down to a multiple of `width`."""
-    return mileage - F.pmod(mileage, F.lit(width))

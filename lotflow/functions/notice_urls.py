@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotflow.functions.arrays import bind
+
 SITE_ROOT = "https://notices.example"
 # Borough names as URLs spell them. If a URL holds several, the earliest in this list wins.
 BOROUGHS = ("bronx", "brooklyn", "statenisland", "queens", "manhattan")
@@ -38,7 +40,10 @@ def auction_date_from_url(url: Column) -> Column:
     Six digits have a two-digit year. Seven have a one-digit day if that gives a date, else a
     one-digit month. Null if there is no such run or it is no date.
     """
-    digits = F.regexp_extract(url, _DATE_DIGITS, 0)
+    return bind(F.regexp_extract(url, _DATE_DIGITS, 0), _date_from_digits)
+
+
+def _date_from_digits(digits: Column) -> Column:
     short_year, long_year = F.right(digits, F.lit(2)), F.right(digits, F.lit(4))
     century = F.when(short_year >= _FIRST_SHORT_YEAR_OF_1900S, "19").otherwise("20")
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotflow.functions.arrays import bind
+from lotflow.functions.numbers import whole_quotient
 from lotflow.functions.text import ascii_upper, matches_whole
 
 VIN_LENGTH = 17
@@ -19,13 +21,13 @@ _CHECK_DIGITS = "0123456789X"
 
 def _check_digit(vin: Column) -> Column:
     """The check digit of a VIN that is known to match `VIN_PATTERN`."""
-    characters = "".join(map(chr, range(ord("0"), ord("Z") + 1)))
-    digits = characters.translate(str.maketrans(_LETTERS, _LETTER_VALUES))
-    values = F.split(F.lit(digits), "").try_cast("array<int>")
-    total = sum(
-        F.get(values, F.ascii(F.substring(vin, position, 1)) - ord("0")) * weight
-        for position, weight in enumerate(_WEIGHTS, start=1)
-    )
+
+    def weighted_sum(values: Column) -> Column:
+        places = enumerate(reversed(_WEIGHTS))
+        return sum(whole_quotient(values, 10**place) % 10 * weight for place, weight in places)
+
+    # With its letters replaced by their values, a VIN is a number of seventeen digits.
+    total = bind(F.translate(vin, _LETTERS, _LETTER_VALUES).cast("long"), weighted_sum)
     return F.substring(F.lit(_CHECK_DIGITS), total % len(_CHECK_DIGITS) + 1, 1)
 
 

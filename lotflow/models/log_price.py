@@ -114,10 +114,9 @@ class LogPriceModel:
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "LogPriceModel":
         """Read the newest model in `model_dir`."""
-        versions = VersionedFolder(spark, model_dir).current()
-        if not versions:
+        path = VersionedFolder(spark, model_dir).latest()
+        if path is None:
             raise FileNotFoundError(f"No model has been saved in {model_dir}")
-        path = versions[-1].path
         trend = Trend(*spark.read.schema(_TREND).parquet(filesystem.join(path, "trend")).first())
         effects = []
         for depth, level in enumerate(trend.levels, start=1):

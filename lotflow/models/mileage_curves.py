@@ -6,7 +6,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotflow.functions.listings import band_start, is_plausible_offer
+from lotflow.functions.listings import is_plausible_offer
+from lotflow.functions.numbers import band_start
 from lotflow.schemas import PRICE_KEY
 
 

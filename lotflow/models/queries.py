@@ -1,4 +1,4 @@
-"""Ready-made model fits and backtests, over a folder of tables."""
+"""Ready-made model fits and backtests."""
 
 from datetime import date, datetime
 
@@ -13,67 +13,67 @@ from lotflow.models import (
     vin_attributes,
     volume_forecast,
 )
-from lotflow.sources.inputs import scan_table, scan_tables
 from lotflow.sources.scratch import scratch_folder
+from lotflow.sources.warehouse import Source, scan_table, scan_tables
 
 
-def mileage_price_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def mileage_price_fit(spark: SparkSession, source: Source) -> DataFrame:
     """Fit each vehicle key's price when new and its loss per mile."""
-    return mileage_curves.mileage_price_fit(scan_table(spark, data_dir, "price_observations"))
+    return mileage_curves.mileage_price_fit(scan_table(spark, source, "price_observations"))
 
 
-def monotone_price_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def monotone_price_curve(spark: SparkSession, source: Source) -> DataFrame:
     """Fit each vehicle key a price per 10,000 miles that never goes up."""
-    return mileage_curves.monotone_price_curve(scan_table(spark, data_dir, "price_observations"))
+    return mileage_curves.monotone_price_curve(scan_table(spark, source, "price_observations"))
 
 
-def market_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_price_index(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the monthly level of used-car prices, like for like."""
-    return price_index.market_price_index(scan_table(spark, data_dir, "listing_fields"))
+    return price_index.market_price_index(scan_table(spark, source, "listing_fields"))
 
 
 def predict_offer_price(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     split: datetime = datetime(2025, 4, 1),
     model_dir: str | None = None,
 ) -> DataFrame:
     """Train and save a valuation model on the older offers, and price the recent ones with it."""
-    observations = scan_table(spark, data_dir, "price_observations")
+    observations = scan_table(spark, source, "price_observations")
     return valuation.backtest_offer_model(observations, split, model_dir or scratch_folder(spark))
 
 
-def estimate_unpriced_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_unpriced_vehicles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate prices for the vehicle keys without one, and for withheld keys as a test."""
-    tables = scan_tables(spark, data_dir, "decoded", "price_aggregates")
+    tables = scan_tables(spark, source, "decoded", "price_aggregates")
     return valuation.estimate_unpriced_vehicles(*tables)
 
 
-def predict_vin_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_vin_attributes(spark: SparkSession, source: Source) -> DataFrame:
     """Guess missing makes and body classes from the VIN, and withheld ones as a test."""
-    return vin_attributes.predict_vin_attributes(scan_table(spark, data_dir, "decoded"))
+    return vin_attributes.predict_vin_attributes(scan_table(spark, source, "decoded"))
 
 
 def predict_relisting(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     train_before: date = date(2024, 7, 1),
     first_day: date = date(2024, 10, 1),
     last_day: date = date(2025, 3, 17),
 ) -> DataFrame:
     """Give auctioned vehicles their chance of being back within 90 days, beside the outcome."""
-    tables = scan_tables(spark, data_dir, "staging", "decoded")
+    tables = scan_tables(spark, source, "staging", "decoded")
     return relisting.predict_relisting(*tables, train_before, first_day, last_day)
 
 
-def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Sort the priced vehicle keys into eight segments by price, mileage and year."""
-    return segments.market_segments(scan_table(spark, data_dir, "price_aggregates"))
+    return segments.market_segments(scan_table(spark, source, "price_aggregates"))
 
 
 def forecast_auction_volume(
-    spark: SparkSession, data_dir: str, first_monday: date = date(2025, 3, 24)
+    spark: SparkSession, source: Source, first_monday: date = date(2025, 3, 24)
 ) -> DataFrame:
     """Forecast twelve weeks of lots per borough, beside what those weeks brought."""
-    staging = scan_table(spark, data_dir, "staging")
+    staging = scan_table(spark, source, "staging")
     return volume_forecast.forecast_auction_volume(staging, first_monday)

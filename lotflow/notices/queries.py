@@ -1,106 +1,106 @@
-"""Ready-made queries about notices, over a folder of tables."""
+"""Ready-made queries about notices."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.notices import audits, links, lots, pdf_layout, responses
-from lotflow.sources.inputs import scan_table, scan_tables
 from lotflow.sources.pdf import PdfReader, read_plain_pdf
+from lotflow.sources.warehouse import Source, scan_table, scan_tables
 
 
-def extract_document_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_document_links(spark: SparkSession, source: Source) -> DataFrame:
     """List the PDF links in the notice block of every saved index page."""
-    return links.extract_document_links(scan_table(spark, data_dir, "index_pages"))
+    return links.extract_document_links(scan_table(spark, source, "index_pages"))
 
 
-def new_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_urls(spark: SparkSession, source: Source) -> DataFrame:
     """List the linked notices that the ledger does not know, whatever its statuses."""
-    return links.new_urls(*scan_tables(spark, data_dir, "index_pages", "ledger")).select("url")
+    return links.new_urls(*scan_tables(spark, source, "index_pages", "ledger")).select("url")
 
 
-def notice_link_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def notice_link_lifetimes(spark: SparkSession, source: Source) -> DataFrame:
     """Show when each link appeared on its index page, vanished and came back."""
-    return links.link_lifetimes(scan_table(spark, data_dir, "index_pages"))
+    return links.link_lifetimes(scan_table(spark, source, "index_pages"))
 
 
-def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_responses(spark: SparkSession, source: Source) -> DataFrame:
     """Give each download a file name, or the reason why it is rejected."""
-    return responses.validate_responses(scan_table(spark, data_dir, "responses"))
+    return responses.validate_responses(scan_table(spark, source, "responses"))
 
 
-def notice_url_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def notice_url_metadata(spark: SparkSession, source: Source) -> DataFrame:
     """Read the date, borough and site of the auction out of each downloaded URL."""
-    return responses.url_metadata(scan_table(spark, data_dir, "responses"))
+    return responses.url_metadata(scan_table(spark, source, "responses"))
 
 
-def _documents(spark: SparkSession, data_dir: str, reader: PdfReader) -> DataFrame:
-    bodies = responses.accepted_bodies(scan_table(spark, data_dir, "responses"))
+def _documents(spark: SparkSession, source: Source, reader: PdfReader) -> DataFrame:
+    bodies = responses.accepted_bodies(scan_table(spark, source, "responses"))
     return pdf_layout.extract_documents(bodies, reader)
 
 
 def extract_pdf_pages(
-    spark: SparkSession, data_dir: str, reader: PdfReader = read_plain_pdf
+    spark: SparkSession, source: Source, reader: PdfReader = read_plain_pdf
 ) -> DataFrame:
     """Give the text of every page of the downloaded PDFs, and an error row for each bad file."""
-    return pdf_layout.page_texts(_documents(spark, data_dir, reader))
+    return pdf_layout.page_texts(_documents(spark, source, reader))
 
 
 def extract_pdf_cells(
-    spark: SparkSession, data_dir: str, reader: PdfReader = read_plain_pdf
+    spark: SparkSession, source: Source, reader: PdfReader = read_plain_pdf
 ) -> DataFrame:
     """Give the cells of the ruled tables in the downloaded PDFs."""
-    return pdf_layout.table_cells(pdf_layout.ruled_table_rows(_documents(spark, data_dir, reader)))
+    return pdf_layout.table_cells(pdf_layout.ruled_table_rows(_documents(spark, source, reader)))
 
 
 def extract_unruled_pdf_tables(
-    spark: SparkSession, data_dir: str, reader: PdfReader = read_plain_pdf
+    spark: SparkSession, source: Source, reader: PdfReader = read_plain_pdf
 ) -> DataFrame:
     """Give the cells of the tables whose columns are aligned but have no rules."""
-    documents = _documents(spark, data_dir, reader)
+    documents = _documents(spark, source, reader)
     return pdf_layout.table_cells(pdf_layout.unruled_table_rows(documents))
 
 
-def assemble_document_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_document_text(spark: SparkSession, source: Source) -> DataFrame:
     """Join the pages of each notice into one text."""
-    return lots.assemble_document_text(scan_table(spark, data_dir, "doc_pages"))
+    return lots.assemble_document_text(scan_table(spark, source, "doc_pages"))
 
 
-def parse_lot_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_lot_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Read a lot from every line of notice text that holds a VIN."""
-    return lots.parse_lot_lines(scan_table(spark, data_dir, "doc_pages"))
+    return lots.parse_lot_lines(scan_table(spark, source, "doc_pages"))
 
 
-def select_table_or_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_table_or_fallback(spark: SparkSession, source: Source) -> DataFrame:
     """Read each notice's lots from its table, or from its text if the table is not usable."""
-    return lots.select_table_or_fallback(*scan_tables(spark, data_dir, "doc_rows", "doc_pages"))
+    return lots.select_table_or_fallback(*scan_tables(spark, source, "doc_rows", "doc_pages"))
 
 
-def union_tables_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_tables_by_header(spark: SparkSession, source: Source) -> DataFrame:
     """Read lots from tables with reordered, extra or missing columns."""
-    return lots.union_tables_by_header(scan_table(spark, data_dir, "doc_rows"))
+    return lots.union_tables_by_header(scan_table(spark, source, "doc_rows"))
 
 
-def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Find loads that were lost, repeated or never recorded."""
-    return audits.reconcile_ledger(*scan_tables(spark, data_dir, "ledger", "staging"))
+    return audits.reconcile_ledger(*scan_tables(spark, source, "ledger", "staging"))
 
 
-def amended_notice_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def amended_notice_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Find vehicles added, withdrawn or corrected since their notice was staged."""
-    tables = scan_tables(spark, data_dir, "staging", "doc_rows", "doc_pages")
+    tables = scan_tables(spark, source, "staging", "doc_rows", "doc_pages")
     return audits.amended_notice_changes(*tables)
 
 
-def fallback_parser_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def fallback_parser_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """Score the text fallback, field by field, against the notices' own tables."""
-    return audits.fallback_parser_accuracy(*scan_tables(spark, data_dir, "doc_rows", "doc_pages"))
+    return audits.fallback_parser_accuracy(*scan_tables(spark, source, "doc_rows", "doc_pages"))
 
 
-def recover_text_makes(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_text_makes(spark: SparkSession, source: Source) -> DataFrame:
     """Spot known makes in the lines of lots that were read from text."""
-    tables = scan_tables(spark, data_dir, "doc_rows", "doc_pages", "decoded")
+    tables = scan_tables(spark, source, "doc_rows", "doc_pages", "decoded")
     return audits.recover_text_makes(*tables)
 
 
-def reissued_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+def reissued_notices(spark: SparkSession, source: Source) -> DataFrame:
     """Pair up the notices that list nearly the same vehicles."""
-    return audits.reissued_notices(scan_table(spark, data_dir, "staging"))
+    return audits.reissued_notices(scan_table(spark, source, "staging"))

@@ -1,64 +1,56 @@
 """Finding all strings one edit apart by equality on keys, without comparing pairs.
 
-A key is a string with a gap: the position of the gap and the characters around it. A string
-fits a key if it has at most one character in the gap. Two strings are within one insertion,
-deletion or replacement of each other exactly if they fit a common key.
-"""
+A key is a string with a gap: the position of the gap and the characters around it. A string fits
+a key if it has one character, or none, in the gap. Two strings are within one insertion, deletion
+or replacement of each other exactly if they fit a common key.
 
-from collections.abc import Callable
+Keys are 128-bit hashes, so a string's keys take room in proportion to its length, not its square.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The gap of a key that stands for a string as it is.
 _NO_GAP = 0
 
 
-def _each_position(count: Column, make: Callable[[Column], Column]) -> Column:
-    positions = F.slice(F.sequence(F.lit(0), count), 2, count)
-    return F.transform(positions, make)
+def _key(gap: Column, rest: Column) -> Column:
+    return F.struct(F.xxhash64(gap, rest).alias("high"), F.xxhash64(rest, gap).alias("low"))
 
 
 def _without(text: Column, position: Column) -> Column:
-    return F.overlay(text, F.lit(""), position, 1)
-
-
-def _key(gap: Column | int, rest: Column) -> Column:
-    return F.concat_ws(":", F.lit(gap), rest)
-
-
-def digest(text: Column) -> Column:
-    """A 128-bit stand-in for a text of any length."""
-    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
-
-
-def edit_tokens(text: Column) -> Column:
-    """Tokens that a text shares with exactly the texts at most one edit away.
-
-    They are digests, so their total size grows with the text's length and not with its square.
-    """
-    return F.concat(
-        _each_position(F.length(text), lambda at: digest(_key(at, _without(text, at)))),
-        _each_position(F.length(text) + 1, lambda at: digest(_key(at, text))),
+    """`text` without its character at `position`; all of it if it has none there."""
+    return F.when(position == _NO_GAP, text).otherwise(F.overlay(text, F.lit(""), position, 1))
+
+
+def with_edit_keys(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """One row for each key, `name`, that the row's `text` fits."""
+    string, gap = F.col(text), F.col("_gap")
+    filled = F.when(gap <= F.length(string), _key(gap, _without(string, gap)))
+    return (
+        rows.withColumn("_gap", F.explode(F.sequence(F.lit(1), F.length(string) + 1)))
+        .select(*rows.columns, F.explode(F.array(filled, _key(gap, string))).alias(name))
+        .filter(F.col(name).isNotNull())
     )
 
 
 def join_within_one_edit(
     probes: DataFrame, probe: str, targets: DataFrame, target: str
 ) -> DataFrame:
-    """All pairs of distinct probe and target rows whose short strings are at most one edit apart.
+    """All pairs of distinct probe and target rows whose strings are at most one edit apart.
 
     Adds their `distance`. A key fits at most one target per letter of the alphabet, so no key is
-    hot among the targets. They also get the fewer keys, and should be the larger side.
+    hot among the targets. They get a third as many keys, and should be the larger side.
     """
-    typed, known = F.col(probe), F.col(target)
-    probe_keys = F.concat(
-        F.array(_key(_NO_GAP, typed)),
-        _each_position(F.length(typed), lambda at: _key(_NO_GAP, _without(typed, at))),
-        _each_position(F.length(typed), lambda at: _key(at, _without(typed, at))),
-        _each_position(F.length(typed) + 1, lambda at: _key(at, typed)),
-    )
-    gaps = targets.withColumn("_gap", F.explode(F.sequence(F.lit(_NO_GAP), F.length(known))))
-    rest = F.when(F.col("_gap") == _NO_GAP, known).otherwise(_without(known, F.col("_gap")))
-    keyed_targets = gaps.withColumn("_key", _key(F.col("_gap"), rest))
-    pairs = probes.withColumn("_key", F.explode(probe_keys)).join(keyed_targets, "_key")
-    return pairs.drop("_key", "_gap").distinct().withColumn("distance", (typed != known).cast("int"))
+    typed, known, gap = F.col(probe), F.col(target), F.col("_gap")
+    replaced, lost = _key(gap, _without(typed, gap)), _key(gap, typed)
+    added = _key(F.lit(_NO_GAP), _without(typed, gap))
+    keyed_probes = probes.withColumn(
+        "_gap", F.explode(F.sequence(F.lit(_NO_GAP), F.length(typed) + 1))
+    ).select(*probes.columns, F.explode(F.array(replaced, lost, added)).alias("_key"))
+    keyed_targets = targets.withColumn(
+        "_gap", F.explode(F.sequence(F.lit(_NO_GAP), F.length(known)))
+    ).select(*targets.columns, _key(gap, _without(known, gap)).alias("_key"))
+    # Size estimates ignore the explosion into keys, so they must not decide on a broadcast.
+    pairs = keyed_probes.hint("shuffle_hash").join(keyed_targets, "_key").drop("_key").distinct()
+    return pairs.withColumn("distance", (typed != known).cast("int"))

@@ -27,9 +27,3 @@ def parse_column(
             yield batch.append_column(target, pa.array(parsed, arrow_type)).drop_columns(source)
 
     return rows.mapInArrow(parse_batches, layout(rows.drop(source).schema, **{target: kind}))
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores; leave a larger one in place."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

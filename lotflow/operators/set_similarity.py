@@ -8,9 +8,10 @@ pair is then verified on its whole sets.
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotflow.functions.numbers import reaches
 from lotflow.operators.joins import keep_listed, lookup
 from lotflow.operators.ordering import number_rows
 from lotflow.sources.scratch import materialize
@@ -34,15 +35,10 @@ def similar_sets(
         .agg(F.count("*").alias("shared"))
     )
     shared, union = F.col("shared"), F.col("sizes") - F.col("shared")
-    similar = overlaps.filter((shared >= min_shared) & _reaches(shared, threshold, union))
+    similar = overlaps.filter((shared >= min_shared) & reaches(shared, threshold, union))
     return similar.select("set_a", "set_b", "shared", (shared / union).alias("similarity"))
 
 
-def _reaches(part: Column, fraction: Fraction, whole: Column) -> Column:
-    """Whether `part` is at least `fraction` of `whole`, in exact integer arithmetic."""
-    return part * fraction.denominator >= whole * fraction.numerator
-
-
 def _rank_shared_members(members: DataFrame, threshold: Fraction, min_shared: int) -> DataFrame:
     """The members that also occur elsewhere, of the sets that have enough of them to qualify.
 
@@ -57,7 +53,7 @@ def _rank_shared_members(members: DataFrame, threshold: Fraction, min_shared: in
         .agg(F.max("number").alias("last"), F.count("*").alias("sharable"))
         .join(sizes, "set")
         .filter(F.col("sharable") >= min_shared)
-        .filter(_reaches(F.col("sharable"), threshold, F.col("size")))
+        .filter(reaches(F.col("sharable"), threshold, F.col("size")))
     )
     remaining = (F.col("last") - F.col("number") + 1).alias("remaining")
     ranked = lookup(numbered, eligible, "set", "inner")
@@ -68,12 +64,12 @@ def _candidate_pairs(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of sets of comparable size that share a member early enough to reach the threshold."""
     # Against a set at least as large, the overlap has to be this share of the smaller set.
     smaller_share = 2 * threshold / (1 + threshold)
-    small = ranked.filter(_reaches(F.col("remaining"), smaller_share, F.col("size"))).alias("small")
-    large = ranked.filter(_reaches(F.col("remaining"), threshold, F.col("size"))).alias("large")
+    small = ranked.filter(reaches(F.col("remaining"), smaller_share, F.col("size"))).alias("small")
+    large = ranked.filter(reaches(F.col("remaining"), threshold, F.col("size"))).alias("large")
     return (
         small.join(large, "member")
         .filter(F.struct("small.size", "small.set") < F.struct("large.size", "large.set"))
-        .filter(_reaches(F.col("small.size"), threshold, F.col("large.size")))
+        .filter(reaches(F.col("small.size"), threshold, F.col("large.size")))
         .select(
             F.least("small.set", "large.set").alias("set_a"),
             F.greatest("small.set", "large.set").alias("set_b"),

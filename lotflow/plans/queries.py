@@ -1,7 +1,7 @@
 """Trial runs of the batch jobs.
 
-Each runs a job for real on a working copy of a folder of tables, and returns what it wrote. The
-folder itself is never changed.
+Each runs a job for real on a working copy of its source, and returns what it wrote. The source
+itself is never changed.
 """
 
 from datetime import datetime
@@ -14,162 +14,161 @@ from lotflow.clock import DEFAULT_RUN_TIME
 from lotflow.plans import daily, decode, export, ingest, maintenance, prices
 from lotflow.sources.database import Database
 from lotflow.sources.exports import read_document_texts
-from lotflow.sources.inputs import scan_table
-from lotflow.sources.warehouse import Warehouse
+from lotflow.sources.warehouse import Source, Warehouse, scan_table, working_copy
 
 _EXPORT_FOLDER = "catalog"
 
 
 def ingest_notices(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Ingest the unseen notices, and give the lots that this stages."""
-    return ingest.ingest_notices(Warehouse.working_copy(spark, data_dir), run_time).lots
+    return ingest.ingest_notices(working_copy(spark, source), run_time).lots
 
 
 def ingest_ledger(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Ingest the unseen notices, and give the outcome recorded for each."""
-    return ingest.ingest_notices(Warehouse.working_copy(spark, data_dir), run_time).ledger_rows
+    return ingest.ingest_notices(working_copy(spark, source), run_time).ledger_rows
 
 
 def retry_failed_notices(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Attempt the notices that have only ever failed, and give what became of each."""
-    return ingest.retry_failed_notices(Warehouse.working_copy(spark, data_dir), run_time)
+    return ingest.retry_failed_notices(working_copy(spark, source), run_time)
 
 
 def decode_vehicles(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Decode the new VINs, and give the rows added to the decoded table."""
-    return decode.decode_vehicles(Warehouse.working_copy(spark, data_dir), run_time).vehicles
+    return decode.decode_vehicles(working_copy(spark, source), run_time).vehicles
 
 
 def audit_dropped_attributes(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Decode the new VINs, and give the values that went to the audit table instead."""
-    return decode.decode_vehicles(Warehouse.working_copy(spark, data_dir), run_time).dropped
+    return decode.decode_vehicles(working_copy(spark, source), run_time).dropped
 
 
 def decode_evolving_schema(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Decode with a new column for each new variable, and profile the widened table."""
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = working_copy(spark, source)
     decode.decode_vehicles(warehouse, run_time, add_columns=True)
     return decode.profile_decoded(warehouse)
 
 
 def redecode_changes(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Decode the stored VINs again, and give the values that this changes."""
-    return decode.redecode(Warehouse.working_copy(spark, data_dir), run_time)
+    return decode.redecode(working_copy(spark, source), run_time)
 
 
 def export_catalog(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Publish the catalogue, and give the JSON document of each upcoming auction."""
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = working_copy(spark, source)
     folder = export.export_catalog(warehouse, warehouse.path(_EXPORT_FOLDER), run_time)
     return number_documents(read_document_texts(spark, folder))
 
 
 def export_catalog_pages(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     run_time: datetime = DEFAULT_RUN_TIME,
     lots_per_page: int = 50,
 ) -> DataFrame:
     """Publish the catalogue in pages that a browser can load, and give the page documents."""
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = working_copy(spark, source)
     export_dir = warehouse.path(_EXPORT_FOLDER)
     folder = export.export_catalog(warehouse, export_dir, run_time, lots_per_page)
     return describe_documents(read_document_texts(spark, folder), paged=True)
 
 
 def decode_and_export(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Decode the new VINs, publish the catalogue, and give its documents."""
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = working_copy(spark, source)
     folder = export.decode_and_export(warehouse, warehouse.path(_EXPORT_FOLDER), run_time)
     return number_documents(read_document_texts(spark, folder))
 
 
-def _refreshed(spark: SparkSession, data_dir: str, run_time: datetime) -> Warehouse:
-    warehouse = Warehouse.working_copy(spark, data_dir)
+def _refreshed(spark: SparkSession, source: Source, run_time: datetime) -> Warehouse:
+    warehouse = working_copy(spark, source)
     prices.refresh_prices(warehouse, run_time)
     return warehouse
 
 
 def refresh_prices(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Refresh the prices that are due, and give the table of statistics afterwards."""
-    return _refreshed(spark, data_dir, run_time).read("price_aggregates")
+    return _refreshed(spark, source, run_time).read("price_aggregates")
 
 
 def refresh_price_observations(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Refresh the prices that are due, and give the table of offers afterwards."""
-    return _refreshed(spark, data_dir, run_time).read("price_observations")
+    return _refreshed(spark, source, run_time).read("price_observations")
 
 
 def unpriced_searches(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Refresh the prices that are due, and give the keys that stay due, with the reason."""
-    return _refreshed(spark, data_dir, run_time).read("unpriced_searches")
+    return _refreshed(spark, source, run_time).read("unpriced_searches")
 
 
 def backfill_price_aggregates(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Merge all past searches into the statistics, and say what happened to each row."""
-    return prices.backfill_aggregates(Warehouse.working_copy(spark, data_dir), run_time)
+    return prices.backfill_aggregates(working_copy(spark, source), run_time)
 
 
 def backfill_price_observations(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Merge all past searches into the offers, and say what happened to each row."""
-    return prices.backfill_observations(Warehouse.working_copy(spark, data_dir), run_time)
+    return prices.backfill_observations(working_copy(spark, source), run_time)
 
 
 def daily_run(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Ingest, decode, export and refresh prices, and report on each upcoming auction."""
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = working_copy(spark, source)
     return daily.daily_run(warehouse, warehouse.path(_EXPORT_FOLDER), run_time)
 
 
 def compact_staging(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Rewrite the staged lots without their copies, and give the new table."""
-    return maintenance.compact_staging(Warehouse.working_copy(spark, data_dir), run_time)
+    return maintenance.compact_staging(working_copy(spark, source), run_time)
 
 
 def approx_distinct_vehicles(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Store a sketch per month and borough, and estimate distinct vehicles from the sketches."""
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = working_copy(spark, source)
     return estimate_vehicles(maintenance.store_vehicle_sketches(warehouse, run_time))
 
 
 def database_append_and_scan(
-    spark: SparkSession, data_dir: str, database: Database | None = None, table: str = "staging"
+    spark: SparkSession, source: Source, database: Database | None = None, table: str = "staging"
 ) -> DataFrame:
     """Append the staged lots to a database table, by default an embedded one, and read it back."""
     database = database or Database.embedded(spark)
-    database.append(scan_table(spark, data_dir, "staging"), table)
+    database.append(scan_table(spark, source, "staging"), table)
     return database.scan(table, split_on="auction_date")

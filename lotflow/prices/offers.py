@@ -5,7 +5,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotflow.functions.listings import band_start, is_plausible_offer
+from lotflow.functions.listings import is_plausible_offer
+from lotflow.functions.numbers import band_start, reaches
 from lotflow.operators.clipping import sigma_clip
 from lotflow.operators.heavy_groups import HeavyGroups
 from lotflow.operators.joins import lookup
@@ -51,8 +52,8 @@ def clipped_price_stats(observations: DataFrame, sigmas: int = 3) -> DataFrame:
 def best_offers_frontier(observations: DataFrame) -> DataFrame:
     """The plausible offers that no other of their key beats on both price and mileage.
 
-    An offer beaten within its own band of mileage is out; the few left meet the cheapest price of
-    all lower bands. No window spans more than one band's distinct mileages.
+    Most offers are no cheaper than the best of some lower band of mileage, and drop out at once.
+    The rest are compared within their band, so no window spans more than one band's mileages.
     """
 
     def cheapest_before(order: str, *within: str) -> Column:
@@ -60,22 +61,22 @@ def best_offers_frontier(observations: DataFrame) -> DataFrame:
         return F.min("price").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     unbeaten = F.col("rival").isNull() | (F.col("price") < F.col("rival"))
-    banded = observations.filter(is_plausible_offer()).withColumn(
-        "band", band_start(F.col("mileage"), _FRONTIER_BAND_MILES)
+    band = band_start(F.col("mileage"), _FRONTIER_BAND_MILES)
+    offers = observations.filter(is_plausible_offer()).withColumn("band", band)
+    lower_bands = (
+        offers.groupBy(*PRICE_KEY, "band")
+        .agg(F.min("price").alias("price"))
+        .select(*PRICE_KEY, "band", cheapest_before("band").alias("rival"))
     )
-    best_in_band = (
-        banded.groupBy(*PRICE_KEY, "band", "mileage")
+    return (
+        lookup(offers, lower_bands, [*PRICE_KEY, "band"], "inner")
+        .filter(unbeaten)
+        .groupBy(*PRICE_KEY, "band", "mileage")
         .agg(F.min("price").alias("price"))
         .withColumn("rival", cheapest_before("mileage", "band"))
         .filter(unbeaten)
-        .drop("rival")
+        .select(*OFFER)
     )
-    lower_bands = (
-        banded.groupBy(*PRICE_KEY, "band")
-        .agg(F.min("price").alias("price"))
-        .select(*PRICE_KEY, "band", cheapest_before("band").alias("rival"))
-    )
-    return lookup(best_in_band, lower_bands, [*PRICE_KEY, "band"]).filter(unbeaten).select(*OFFER)
 
 
 def comparable_offer_bargains(
@@ -86,20 +87,26 @@ def comparable_offer_bargains(
 ) -> DataFrame:
     """The plausible offers far cheaper than the others of their key within `reach` miles."""
     offers = observations.filter(is_plausible_offer()).select(*OFFER)
-    others, others_total = F.col("offers") - 1, F.col("total") - F.col("price")
-    own_total = F.col("price") * others
-    is_cheap = own_total * share_of_mean.denominator < others_total * share_of_mean.numerator
+    others = F.col("offers") - 1
+
+    def is_bargain(price: Column) -> Column:
+        is_cheap = ~reaches(price * others, share_of_mean, F.col("total") - price)
+        return (others >= min_comparables) & is_cheap
+
+    # Only the few mileages whose cheapest offer is a bargain need their offers looked at.
+    promising = _totals_within_reach(offers, reach).filter(is_bargain(F.col("cheapest")))
+    mean_price = (F.col("total") - F.col("price")) / others
     return (
-        lookup(offers, _totals_within_reach(offers, reach), [*PRICE_KEY, "mileage"], "inner")
-        .filter((others >= min_comparables) & is_cheap)
-        .select(*OFFER, others.alias("comparables"), (others_total / others).alias("mean_price"))
+        lookup(offers, promising, [*PRICE_KEY, "mileage"], "inner")
+        .filter(is_bargain(F.col("price")))
+        .select(*OFFER, others.alias("comparables"), mean_price.alias("mean_price"))
     )
 
 
 def _totals_within_reach(offers: DataFrame, reach: int) -> DataFrame:
-    """Per key and mileage, the number of `offers` within `reach` miles and their `total` price.
+    """Per key and mileage, its `cheapest` price, and the `offers` in reach and their `total`.
 
-    Each is the difference of two running sums, so no pairs of offers are formed. The sums run
+    A total is the difference of two running sums, so no pairs of offers are formed. The sums run
     within stretches of mileage, each padded with the mileages in reach on either side.
     """
     width = 4 * reach + 1
@@ -114,7 +121,11 @@ def _totals_within_reach(offers: DataFrame, reach: int) -> DataFrame:
 
     return (
         offers.groupBy(*PRICE_KEY, mileage)
-        .agg(F.count("*").alias("offers"), F.sum("price").alias("total"))
+        .agg(
+            F.count("*").alias("offers"),
+            F.sum("price").alias("total"),
+            F.min("price").alias("cheapest"),
+        )
         .withColumn("stretch", F.explode(stretches))
         .withColumns({name: in_reach(name) for name in ("offers", "total")})
         .filter(F.col("stretch") == F.floor(mileage / width))

@@ -1,4 +1,4 @@
-"""Ready-made queries about market prices, over a folder of tables."""
+"""Ready-made queries about market prices."""
 
 from datetime import datetime
 
@@ -6,91 +6,91 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.clock import DEFAULT_RUN_TIME
 from lotflow.prices import offers, pages, scrapes, searches, trends, valuation
-from lotflow.sources.inputs import scan_table, scan_tables
+from lotflow.sources.warehouse import Source, scan_table, scan_tables
 
 
 def stale_price_keys(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """List the searches needed to price the upcoming vehicles afresh."""
-    tables = scan_tables(spark, data_dir, "staging", "decoded", "price_aggregates")
+    tables = scan_tables(spark, source, "staging", "decoded", "price_aggregates")
     return searches.stale_price_keys(*tables, run_time)
 
 
-def search_url_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_url_collisions(spark: SparkSession, source: Source) -> DataFrame:
     """Find spellings of a vehicle that lead to one and the same search."""
-    return searches.search_url_collisions(scan_table(spark, data_dir, "decoded"))
+    return searches.search_url_collisions(scan_table(spark, source, "decoded"))
 
 
-def extract_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_listing_fields(spark: SparkSession, source: Source) -> DataFrame:
     """List the price texts and mileage texts of every saved result page, in order."""
-    return pages.extract_listing_fields(scan_table(spark, data_dir, "listing_pages"))
+    return pages.extract_listing_fields(scan_table(spark, source, "listing_pages"))
 
 
-def scrape_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def scrape_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise the prices and mileages that each search found."""
-    return scrapes.scrape_stats(scan_table(spark, data_dir, "listing_fields"))
+    return scrapes.scrape_stats(scan_table(spark, source, "listing_fields"))
 
 
-def pair_price_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_price_mileage(spark: SparkSession, source: Source) -> DataFrame:
     """Pair each search's prices and mileages into offers, by position."""
-    return scrapes.pair_price_mileage(scan_table(spark, data_dir, "listing_fields"))
+    return scrapes.pair_price_mileage(scan_table(spark, source, "listing_fields"))
 
 
-def scrape_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def scrape_health(spark: SparkSession, source: Source) -> DataFrame:
     """Count, per day, the signs that the scraper is failing."""
-    return scrapes.scrape_health(scan_table(spark, data_dir, "listing_fields"))
+    return scrapes.scrape_health(scan_table(spark, source, "listing_fields"))
 
 
-def monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_price_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Follow each vehicle key's median asking price by month."""
-    return trends.monthly_price_trend(scan_table(spark, data_dir, "listing_fields"))
+    return trends.monthly_price_trend(scan_table(spark, source, "listing_fields"))
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the spread of all asking prices per make and year."""
-    return trends.approx_price_quantiles(scan_table(spark, data_dir, "listing_fields"))
+    return trends.approx_price_quantiles(scan_table(spark, source, "listing_fields"))
 
 
-def offer_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_turnover(spark: SparkSession, source: Source) -> DataFrame:
     """Count the offers that came, stayed, went or got cheaper between two searches."""
-    return trends.offer_turnover(scan_table(spark, data_dir, "listing_fields"))
+    return trends.offer_turnover(scan_table(spark, source, "listing_fields"))
 
 
-def price_by_mileage_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_by_mileage_band(spark: SparkSession, source: Source) -> DataFrame:
     """Give the price quartiles of each vehicle key per 25,000 miles."""
-    return offers.price_by_mileage_band(scan_table(spark, data_dir, "price_observations"))
+    return offers.price_by_mileage_band(scan_table(spark, source, "price_observations"))
 
 
-def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """Find the stored prices that are jokes or typing errors."""
-    return offers.price_outliers(scan_table(spark, data_dir, "price_observations"))
+    return offers.price_outliers(scan_table(spark, source, "price_observations"))
 
 
-def clipped_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def clipped_price_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Give each vehicle key a price range that extreme prices do not distort."""
-    return offers.clipped_price_stats(scan_table(spark, data_dir, "price_observations"))
+    return offers.clipped_price_stats(scan_table(spark, source, "price_observations"))
 
 
-def best_offers_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_offers_frontier(spark: SparkSession, source: Source) -> DataFrame:
     """List the offers for which no other is both as cheap and as little driven."""
-    return offers.best_offers_frontier(scan_table(spark, data_dir, "price_observations"))
+    return offers.best_offers_frontier(scan_table(spark, source, "price_observations"))
 
 
-def comparable_offer_bargains(spark: SparkSession, data_dir: str) -> DataFrame:
+def comparable_offer_bargains(spark: SparkSession, source: Source) -> DataFrame:
     """Find the offers that are much cheaper than others at a similar mileage."""
-    return offers.comparable_offer_bargains(scan_table(spark, data_dir, "price_observations"))
+    return offers.comparable_offer_bargains(scan_table(spark, source, "price_observations"))
 
 
-def nearest_year_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_year_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Borrow a price for each unpriced vehicle key from its model's nearest priced year."""
-    tables = scan_tables(spark, data_dir, "decoded", "price_aggregates")
+    tables = scan_tables(spark, source, "decoded", "price_aggregates")
     return valuation.nearest_year_prices(*tables)
 
 
 def value_retention(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Show what share of the new price each make keeps as it ages."""
-    tables = scan_tables(spark, data_dir, "decoded", "price_aggregates")
+    tables = scan_tables(spark, source, "decoded", "price_aggregates")
     return valuation.value_retention(*tables, run_time)

@@ -22,8 +22,7 @@ def export_json(documents: DataFrame, export_dir: str, tag: str) -> str:
 
 def published_folder(spark: SparkSession, export_dir: str, tag: str | None = None) -> str | None:
     """Where the files of the latest export are, or of the latest under `tag`; `None` if nowhere."""
-    versions = VersionedFolder(spark, export_dir).committed()
-    return next((version.path for version in reversed(versions) if tag in (None, version.tag)), None)
+    return VersionedFolder(spark, export_dir).latest(tag)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,13 @@ from pyspark.sql.types import StructType
 from lotflow import schemas
 from lotflow.sources import filesystem
 
+# Feeds that take far longer to parse than to read, each with the column by which to spread it.
+_COSTLY_FEEDS = {
+    "index_pages": "page_id",
+    "listing_pages": "scrape_id",
+    "listing_fields": "scrape_id",
+}
+
 
 class SchemaMismatchError(ValueError):
     """An input table lacks a declared column or stores it with another type."""
@@ -35,7 +42,8 @@ class Inputs:
 
     def read(self, name: str) -> DataFrame:
         """Scan a table."""
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
+        scan = self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
+        return use_all_cores(scan, _COSTLY_FEEDS[name]) if name in _COSTLY_FEEDS else scan
 
     def stream(self, name: str) -> DataFrame:
         """Follow a table as a stream of arriving files, `files_per_batch` at a time."""
@@ -61,14 +69,10 @@ class Inputs:
             raise SchemaMismatchError("; ".join(problems))
 
 
-def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one table of a data folder."""
-    return Inputs(spark, data_dir).read(name)
-
-
-def scan_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Scan several tables of a data folder, in the order named."""
-    return [scan_table(spark, data_dir, name) for name in names]
+def use_all_cores(scan: DataFrame, by: str) -> DataFrame:
+    """Spread a scan so small that it would leave most cores idle. A larger one is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, by) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -1,6 +1,6 @@
 """State tables: Parquet with atomic append, upsert and replace.
 
-A table starts from an optional read-only seed and stores only what each write changes, so a
+A table may inherit read-only rows from elsewhere, and stores only what each write changes. So a
 working copy of any size costs nothing to make and an upsert costs as much as its own rows.
 """
 
@@ -14,7 +14,14 @@ from pyspark.sql.types import DataType, StructType
 from lotflow.operators.unions import union_all
 from lotflow.schemas import layout
 from lotflow.sources.inputs import literal_rows
-from lotflow.sources.versions import APPEND, SNAPSHOT, UPSERT, Version, VersionedFolder
+from lotflow.sources.versions import (
+    APPEND,
+    SNAPSHOT,
+    UPSERT,
+    Version,
+    VersionedFolder,
+    since_last_snapshot,
+)
 
 # Readers pay for every upsert since the last snapshot, so the table is rewritten after this many.
 UPSERTS_PER_SNAPSHOT = 24
@@ -27,19 +34,20 @@ class StateTable:
     folder: VersionedFolder
     schema: StructType
     key: Sequence[str] = ()
-    seed: str | None = None
+    inherited: Sequence[Version] = ()
 
     def widened(self, **columns: DataType) -> "StateTable":
         """The same table with more columns, which are null in rows written without them."""
         return dataclasses.replace(self, schema=layout(self.schema, **columns))
 
+    def versions(self) -> list[Version]:
+        """The writes that make up the table now, oldest first."""
+        return since_last_snapshot([*self.inherited, *self.folder.committed()])
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        versions = self.folder.current()
-        if self.seed and not (versions and versions[0].kind == SNAPSHOT):
-            versions = [Version(SNAPSHOT, "seed", self.seed), *versions]
         layers: list[list[Version]] = [[]]
-        for version in versions:
+        for version in self.versions():
             if version.kind == UPSERT and layers[-1]:
                 layers.append([])
             layers[-1].append(version)
@@ -63,7 +71,7 @@ class StateTable:
         """Let `rows` take the place of all stored rows with their keys; return them as stored."""
         if not self.key:
             raise ValueError(f"The table at {self.folder.path} has no key to upsert on")
-        if sum(version.kind == UPSERT for version in self.folder.current()) >= UPSERTS_PER_SNAPSHOT:
+        if sum(version.kind == UPSERT for version in self.versions()) >= UPSERTS_PER_SNAPSHOT:
             self.replace(self.read(), tag)
         return self._write(UPSERT, rows, tag)
 
@@ -95,9 +103,11 @@ class StateTable:
             for depth, layer in enumerate(layers[:-1])
         )
         upserted = union_all(
-            self._scan(layer[:1]).select(*self.key, F.lit(depth).alias("_replaced_in"))
+            self._scan(layer[:1]).select(*self.key, F.lit(depth).alias("_layer"))
             for depth, layer in enumerate(layers[1:], start=1)
-        ).distinct()
-        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
-        replaced = [*same_key, F.col("_layer") < F.col("_replaced_in")]
+        )
+        if len(layers) > 2:
+            upserted = upserted.groupBy(*self.key).agg(F.max("_layer").alias("_layer"))
+        same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.key]
+        replaced = [*same_key, F.col("old._layer") < F.col("new._layer")]
         return older.alias("old").join(upserted.alias("new"), replaced, "left_anti").drop("_layer")

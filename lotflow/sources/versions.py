@@ -31,6 +31,12 @@ class Version(NamedTuple):
     path: str
 
 
+def since_last_snapshot(versions: list[Version]) -> list[Version]:
+    """The versions that still count: the last snapshot and all after it."""
+    snapshots = [index for index, version in enumerate(versions) if version.kind == SNAPSHOT]
+    return versions[max(snapshots, default=0) :]
+
+
 @dataclass(frozen=True)
 class VersionedFolder:
     """A folder of numbered writes."""
@@ -47,11 +53,10 @@ class VersionedFolder:
             if name
         ]
 
-    def current(self) -> list[Version]:
-        """The writes that make up the present content: the last snapshot and all after it."""
-        versions = self.committed()
-        snapshots = [index for index, version in enumerate(versions) if version.kind == SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
+    def latest(self, tag: str | None = None) -> str | None:
+        """The path of the last completed write, or of the last under `tag`, if there is one."""
+        paths = [version.path for version in self.committed() if tag in (None, version.tag)]
+        return paths[-1] if paths else None
 
     @contextmanager
     def new_version(self, kind: str, tag: str) -> Iterator[str]:

@@ -1,5 +1,6 @@
 """Everything a job reads and writes, behind one handle."""
 
+import os
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,7 +12,7 @@ from lotflow.sources import filesystem
 from lotflow.sources.inputs import Inputs
 from lotflow.sources.scratch import scratch_folder
 from lotflow.sources.tables import StateTable
-from lotflow.sources.versions import VersionedFolder
+from lotflow.sources.versions import SNAPSHOT, Version, VersionedFolder
 
 # The column by which a compacted staging table is divided into folders.
 STAGING_PARTITION = "auction_year"
@@ -22,15 +23,12 @@ class Warehouse:
     """Read-only inputs, and the folder in which the jobs keep their state.
 
     A state table that is also among the inputs starts from those rows; any other starts empty.
+    In a working copy, every table starts as it stands in the `original`.
     """
 
     inputs: Inputs
     state_dir: str
-
-    @classmethod
-    def working_copy(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
-        """A warehouse over `data_dir` whose changes last only until the application ends."""
-        return cls(Inputs(spark, data_dir), scratch_folder(spark))
+    original: "Warehouse | None" = None
 
     @property
     def spark(self) -> SparkSession:
@@ -50,7 +48,7 @@ class Warehouse:
             folder=VersionedFolder(self.spark, self.path(name)),
             schema=schema,
             key=schemas.UPSERT_KEYS.get(name, ()),
-            seed=self.inputs.path(name) if self.inputs.provides(name) else None,
+            inherited=self._inherited(name),
         )
 
     def read(self, name: str) -> DataFrame:
@@ -70,7 +68,36 @@ class Warehouse:
         return schemas.ATTRIBUTES | dict(sorted(added))
 
     def check_schemas(self, *names: str) -> None:
-        """Fail unless the named feeds, and the seeds of the named state tables, are as declared."""
+        """Fail unless the inputs for the named feeds and state tables are as declared."""
         self.inputs.check_schemas(
             name for name in names if name in schemas.FEEDS or self.inputs.provides(name)
         )
+
+    def _inherited(self, name: str) -> list[Version]:
+        if self.original:
+            return self.original.table(name).versions()
+        if self.inputs.provides(name):
+            return [Version(SNAPSHOT, "input", self.inputs.path(name))]
+        return []
+
+
+# What a ready-made query reads: a folder of Parquet tables, or a warehouse as it now stands.
+Source = str | os.PathLike | Warehouse
+
+
+def scan_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """Read one table of a source."""
+    tables = source if isinstance(source, Warehouse) else Inputs(spark, os.fspath(source))
+    return tables.read(name)
+
+
+def scan_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
+    """Read several tables of a source, in the order named."""
+    return [scan_table(spark, source, name) for name in names]
+
+
+def working_copy(spark: SparkSession, source: Source) -> Warehouse:
+    """A warehouse that starts as `source`, and whose changes last until the application ends."""
+    if isinstance(source, Warehouse):
+        return Warehouse(source.inputs, scratch_folder(spark), original=source)
+    return Warehouse(Inputs(spark, os.fspath(source)), scratch_folder(spark))

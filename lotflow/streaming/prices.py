@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotflow.operators.joins import distinct_keys, keep_listed
-from lotflow.operators.per_row import use_all_cores
 from lotflow.prices.merging import newer_aggregates, newer_observations
 from lotflow.prices.pages import page_numbers, page_statistics
 from lotflow.prices.scrapes import by_position, is_paired, with_numbers
 from lotflow.schemas import LONG
+from lotflow.sources.inputs import use_all_cores
 from lotflow.sources.scratch import materialize
 from lotflow.sources.warehouse import Warehouse
 from lotflow.streaming.batches import batch_tag, start_stream
@@ -24,7 +24,7 @@ def update_price_aggregates(warehouse: Warehouse, interval: str | None = None) -
     aggregates = warehouse.table("price_aggregates").widened(scrape_id=LONG)
 
     def write_batch(pages: DataFrame, batch_id: int) -> None:
-        stats = page_statistics(page_numbers(use_all_cores(pages)))
+        stats = page_statistics(page_numbers(use_all_cores(pages, "scrape_id")))
         aggregates.upsert(newer_aggregates(stats, aggregates.read()), batch_tag(name, batch_id))
 
     arriving = warehouse.inputs.stream("listing_pages")
@@ -41,9 +41,9 @@ def update_price_observations(warehouse: Warehouse, interval: str | None = None)
     observations = warehouse.table("price_observations")
     unpaired = warehouse.table("unpaired_numbers")
 
-    def write_batch(numbers: DataFrame, batch_id: int) -> None:
+    def write_batch(texts: DataFrame, batch_id: int) -> None:
         tag = batch_tag(name, batch_id)
-        positions = materialize(by_position(numbers))
+        positions = materialize(by_position(with_numbers(use_all_cores(texts, "scrape_id"))))
         halves = positions.filter(~is_paired() & F.coalesce("price", "mileage").isNotNull())
         waiting = keep_listed(unpaired.read(), distinct_keys(halves, "scrape_id"))
         reunited = by_position(halves.unionByName(waiting))
@@ -51,5 +51,5 @@ def update_price_observations(warehouse: Warehouse, interval: str | None = None)
         observations.upsert(newer_observations(pairs, observations.read()), tag)
         unpaired.append(halves, tag)
 
-    arriving = with_numbers(warehouse.inputs.stream("listing_fields"))
+    arriving = warehouse.inputs.stream("listing_fields")
     return start_stream(warehouse, name, arriving, write_batch, interval)

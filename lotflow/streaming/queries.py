@@ -1,6 +1,6 @@
 """Trial runs of the streams.
 
-Each runs a stream over the files now in a folder of tables, writing to a working copy, and
+Each runs a stream over the files that its source now holds, writing to a working copy, and
 returns the table that results.
 """
 
@@ -11,64 +11,64 @@ from pyspark.sql import DataFrame, SparkSession
 from lotflow.catalog.documents import describe_documents
 from lotflow.clock import DEFAULT_RUN_TIME
 from lotflow.sources.exports import published_folder, read_document_texts
-from lotflow.sources.warehouse import Warehouse
+from lotflow.sources.warehouse import Source, working_copy
 from lotflow.streaming import lots, notices, prices
 
 
-def stream_new_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_urls(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the index pages, and give the queue of notices to download."""
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = working_copy(spark, source)
     notices.queue_new_urls(warehouse).awaitTermination()
     return warehouse.read("download_queue")
 
 
-def stream_ingest_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_notices(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the downloads, and give the lots that they stage."""
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = working_copy(spark, source)
     notices.ingest_responses(warehouse).awaitTermination()
     return warehouse.table("staging").changes()
 
 
-def stream_ledger_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ledger_health(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the ledger, and give the failure rate of every seven-day window."""
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = working_copy(spark, source)
     notices.watch_ledger_health(warehouse).awaitTermination()
     return warehouse.read("ledger_health")
 
 
-def stream_decode_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_decode_vehicles(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the staged lots, and give the vehicles decoded on the way."""
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = working_copy(spark, source)
     lots.decode_staged_lots(warehouse).awaitTermination()
     return warehouse.table("decoded").changes()
 
 
 def stream_catalog_export(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Stream the staged lots, and give the documents of the catalogue last published."""
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = working_copy(spark, source)
     export_dir = warehouse.path("catalog")
     lots.publish_catalog(warehouse, export_dir, run_time).awaitTermination()
     return describe_documents(read_document_texts(spark, published_folder(spark, export_dir)))
 
 
-def stream_relisting_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_relisting_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the staged lots, and give each vehicle's episodes of attempts to sell it."""
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = working_copy(spark, source)
     lots.track_relisting_episodes(warehouse).awaitTermination()
     return warehouse.read("relisting_episodes")
 
 
-def stream_price_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_aggregates(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the result pages, and give the table of price statistics afterwards."""
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = working_copy(spark, source)
     prices.update_price_aggregates(warehouse).awaitTermination()
     return warehouse.read("price_aggregates")
 
 
-def stream_price_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_observations(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the scraped texts, and give the table of offers afterwards."""
-    warehouse = Warehouse.working_copy(spark, data_dir)
+    warehouse = working_copy(spark, source)
     prices.update_price_observations(warehouse).awaitTermination()
     return warehouse.read("price_observations")

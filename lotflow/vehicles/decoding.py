@@ -22,18 +22,22 @@ def first_attribute_wins(vin_attributes: DataFrame) -> DataFrame:
 
 
 def lookup_vin_attributes(vins: DataFrame, vin_attributes: DataFrame) -> DataFrame:
-    """The decoder's answers (`vin`, `variable`, `value`) for distinct `vins`."""
-    return first_attribute_wins(keep_listed(vin_attributes, vins))
+    """The decoder's answers for distinct `vins`: one join in place of a call per VIN."""
+    return keep_listed(vin_attributes, vins)
 
 
 def pivot_attributes(answers: DataFrame, attributes: Mapping[str, str] = ATTRIBUTES) -> DataFrame:
-    """One row per VIN of `answers`, with a column per attribute and the marker for any gap."""
-    entry = F.when(F.col("variable").isin(*attributes.values()), F.struct("variable", "value"))
-    vehicles = answers.groupBy("vin").agg(F.map_from_entries(F.collect_list(entry)).alias("found"))
-    columns = [
-        fill_sentinel(F.col("found")[variable]).alias(name) for name, variable in attributes.items()
-    ]
-    return vehicles.select("vin", *columns)
+    """One row per VIN of `answers`, with each attribute's first value or else the marker.
+
+    Every task reduces a VIN's answers to one partial row before the only shuffle.
+    """
+
+    def first_value(variable: str) -> Column:
+        return F.min_by("value", F.when(F.col("variable") == variable, F.col("ord")))
+
+    return answers.groupBy("vin").agg(
+        *[fill_sentinel(first_value(variable)).alias(name) for name, variable in attributes.items()]
+    )
 
 
 def decoded_rows(
@@ -44,9 +48,9 @@ def decoded_rows(
 
 
 def dropped_attributes(answers: DataFrame, attributes: Mapping[str, str] = ATTRIBUTES) -> DataFrame:
-    """The answers whose variable has no column, which a decode keeps only in its audit table."""
+    """The first values of the variables without a column, which only the audit table keeps."""
     homeless = answers.filter(~F.col("variable").isin("vin", *attributes.values()))
-    return homeless.withColumn("value", fill_sentinel(F.col("value")))
+    return first_attribute_wins(homeless).withColumn("value", fill_sentinel(F.col("value")))
 
 
 def detect_schema_drift(
@@ -66,7 +70,7 @@ def outdated_vehicles(
     Null and the marker are the same gap. A VIN that the decoder no longer knows is not outdated.
     """
     stored = decoded.select("vin", F.struct(*attributes).alias("old")).distinct()
-    fresh = pivot_attributes(first_attribute_wins(vin_attributes), attributes)
+    fresh = pivot_attributes(vin_attributes, attributes)
     both = stored.join(fresh.select("vin", F.struct(*attributes).alias("new")), "vin")
     return both.filter(F.array_contains(F.array(*map(_differs, attributes)), True))
 

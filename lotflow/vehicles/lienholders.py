@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from lotflow.clock import is_upcoming
 from lotflow.functions.text import has_name, normal_name
 from lotflow.operators.components import linked_groups
-from lotflow.operators.edits import digest, edit_tokens
+from lotflow.operators.edits import with_edit_keys
 from lotflow.operators.joins import lookup
 from lotflow.schemas import PRICE_KEY
+from lotflow.sources.inputs import use_all_cores
 from lotflow.sources.scratch import materialize
 from lotflow.vehicles.decoding import vehicle_keys
 from lotflow.vehicles.history import identified_lots, over_dates
@@ -78,10 +79,10 @@ def name_groups(staging: DataFrame, min_length: int = MIN_LINKED_NAME_LENGTH) ->
     spellings = staging.groupBy("lienholder_name").agg(F.count("*").alias("lots"))
     counted = _with_lien(spellings).groupBy("lienholder").agg(F.sum("lots").alias("lots"))
     name = F.col("lienholder")
-    names = materialize(counted.withColumn("id", digest(name)))
-    linkable = names.filter(F.length(name) >= min_length)
-    memberships = linkable.select("id", F.explode(edit_tokens(name)).alias("token"))
-    members = names.join(linked_groups(memberships, "id", "token"), "id", "left")
+    names = materialize(counted.withColumn("id", F.monotonically_increasing_id()))
+    linkable = use_all_cores(names, "id").filter(F.length(name) >= min_length)
+    memberships = with_edit_keys(linkable, "lienholder", "key").select("id", "key")
+    members = names.join(linked_groups(memberships, "id", "key"), "id", "left")
     grouped = members.select(name, "lots", F.coalesce("root", "id").alias("group"))
     groups = grouped.groupBy("group").agg(
         F.min(F.struct(-F.col("lots"), name))["lienholder"].alias("main_name"),

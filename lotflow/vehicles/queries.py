@@ -1,74 +1,74 @@
-"""Ready-made queries about vehicles, over a folder of tables."""
+"""Ready-made queries about vehicles."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.clock import DEFAULT_RUN_TIME
-from lotflow.sources.inputs import scan_table, scan_tables
 from lotflow.vehicles import columns, decoding, history, lienholders, quality
+from lotflow.sources.warehouse import Source, scan_table, scan_tables
 
 
-def undecoded_vins(spark: SparkSession, data_dir: str) -> DataFrame:
+def undecoded_vins(spark: SparkSession, source: Source) -> DataFrame:
     """List the staged VINs that the decoder still has to be asked for."""
-    return decoding.undecoded_vins(*scan_tables(spark, data_dir, "staging", "decoded"))
+    return decoding.undecoded_vins(*scan_tables(spark, source, "staging", "decoded"))
 
 
-def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """List the decoder variables that the next decode would drop for want of a column."""
-    vin_attributes = scan_table(spark, data_dir, "vin_attributes")
-    answers = decoding.lookup_vin_attributes(undecoded_vins(spark, data_dir), vin_attributes)
+    vin_attributes = scan_table(spark, source, "vin_attributes")
+    answers = decoding.lookup_vin_attributes(undecoded_vins(spark, source), vin_attributes)
     return decoding.detect_schema_drift(answers)
 
 
-def attribute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Show, per make, how well the decoder fills each attribute."""
-    return columns.attribute_coverage(scan_table(spark, data_dir, "decoded"))
+    return columns.attribute_coverage(scan_table(spark, source, "decoded"))
 
 
-def validate_vins(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_vins(spark: SparkSession, source: Source) -> DataFrame:
     """Judge each staged VIN by its length, characters and check digit."""
-    return quality.validate_vins(scan_table(spark, data_dir, "staging"))
+    return quality.validate_vins(scan_table(spark, source, "staging"))
 
 
-def vin_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def vin_typo_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """Propose the valid VINs that a mistyped one may have meant."""
-    return quality.vin_typo_candidates(scan_table(spark, data_dir, "staging"))
+    return quality.vin_typo_candidates(scan_table(spark, source, "staging"))
 
 
-def notice_decoder_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def notice_decoder_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Find lots whose printed year or make is not that of their VIN."""
-    return quality.notice_decoder_mismatches(*scan_tables(spark, data_dir, "staging", "decoded"))
+    return quality.notice_decoder_mismatches(*scan_tables(spark, source, "staging", "decoded"))
 
 
-def relisting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def relisting_history(spark: SparkSession, source: Source) -> DataFrame:
     """List the appearances of vehicles that were auctioned more than once."""
-    return history.relisting_history(scan_table(spark, data_dir, "staging"))
+    return history.relisting_history(scan_table(spark, source, "staging"))
 
 
-def vehicle_plate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_plate_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group the vehicles that moved or cloned licence plates connect."""
-    return history.plate_groups(scan_table(spark, data_dir, "staging"))
+    return history.plate_groups(scan_table(spark, source, "staging"))
 
 
 def lienholder_exposure(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Add up each lienholder's auctioned vehicles and their market value."""
-    tables = scan_tables(spark, data_dir, "staging", "decoded", "price_aggregates")
+    tables = scan_tables(spark, source, "staging", "decoded", "price_aggregates")
     return lienholders.exposure(*tables, run_time)
 
 
-def lienholder_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def lienholder_periods(spark: SparkSession, source: Source) -> DataFrame:
     """Show who held the lien on each vehicle, and from when to when."""
-    return lienholders.periods(scan_table(spark, data_dir, "staging"))
+    return lienholders.periods(scan_table(spark, source, "staging"))
 
 
-def lienholder_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def lienholder_name_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Map misspelled lienholder names to their usual spelling."""
-    return lienholders.name_groups(scan_table(spark, data_dir, "staging"))
+    return lienholders.name_groups(scan_table(spark, source, "staging"))
 
 
-def approx_frequent_lienholders(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_lienholders(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the lots of the lienholders that have at least one percent of all liens."""
-    return lienholders.frequent_lienholders(scan_table(spark, data_dir, "staging"))
+    return lienholders.frequent_lienholders(scan_table(spark, source, "staging"))
