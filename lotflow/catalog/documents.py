@@ -37,7 +37,8 @@ def group_to_columnar(rows: DataFrame, lots_per_fragment: int = LOTS_PER_FRAGMEN
     """
     sequenced = with_sort_sequence(rows, catalog_order(), "sequence")
     fragment = whole_quotient(F.col("sequence"), lots_per_fragment)
-    fragments = _columns_per_part(sequenced.withColumn("fragment", fragment), "fragment", "sequence")
+    divided = sequenced.withColumn("fragment", fragment)
+    fragments = _columns_per_part(divided, "fragment", "sequence")
     in_order = F.sort_array(F.collect_list(F.struct("fragment", "records")))["records"]
     chained = [F.flatten(F.col("parts")[name]).alias(name) for name in CATALOG_RECORD.names]
     return (
@@ -119,9 +120,10 @@ def parse_documents(texts: DataFrame) -> DataFrame:
     # Read as the only element of an array, a text with anything after its object is invalid too.
     in_brackets = F.concat(F.lit("["), F.col("document"), F.lit("]"))
     schema = layout(CATALOG_DOCUMENT, corrupt=TEXT)
-    parsed = F.from_json("document", schema, _STRICT_JSON | {"columnNameOfCorruptRecord": "corrupt"})
+    options = _STRICT_JSON | {"columnNameOfCorruptRecord": "corrupt"}
+    parsed = F.from_json("document", schema, options)
     is_json = F.col("parsed.corrupt").isNull() & F.json_array_length(in_brackets).eqNullSafe(1)
-    lengths = F.array(*[F.array_size(F.col("parsed.records")[name]) for name in CATALOG_RECORD.names])
+    lengths = F.array(*[F.array_size(f"parsed.records.{name}") for name in CATALOG_RECORD.names])
     reason = (
         F.when(~is_json, "invalid_json")
         .when(F.exists(lengths, lambda length: length.isNull()), "missing_array")

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotflow.clock import is_upcoming
@@ -77,6 +77,6 @@ def catalog_facets(staging: DataFrame, decoded: DataFrame, run_time: datetime) -
         .groupBy("borough", "facet", "value")
         .agg(F.sum("lots").alias("lots"), F.count("*").alias("vehicles"))
     )
-    # This window holds one row per distinct value of a facet, not one per lot.
-    in_borough = F.sum("lots").over(Window.partitionBy("borough", "facet"))
-    return counts.withColumn("share", F.col("lots") / in_borough)
+    totals = counts.groupBy("borough", "facet").agg(F.sum("lots").alias("total"))
+    compared = lookup(counts, totals, ["borough", "facet"], match_nulls=True)
+    return compared.withColumn("share", F.col("lots") / F.col("total")).drop("total")

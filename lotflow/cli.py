@@ -36,7 +36,8 @@ def _positive(text: str) -> int:
 def _table_location(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
     if name not in schemas.TABLES or not path:
-        raise argparse.ArgumentTypeError(f"expected NAME=PATH with one of {', '.join(schemas.TABLES)}")
+        names = ", ".join(schemas.TABLES)
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH with one of {names}")
     return name, path
 
 
@@ -59,7 +60,7 @@ _ARGUMENTS = {
     "--output": dict(help="new folder for the result as Parquet; by default its start is shown"),
     "--export": dict(required=True, help="folder in which the catalogue is published"),
     "--lots-per-page": dict(type=_positive, help="continue longer auctions in further documents"),
-    "--site-root": dict(default=SITE_ROOT, help="what the links on the index pages are relative to"),
+    "--site-root": dict(default=SITE_ROOT, help="what the index pages' links are relative to"),
     "--add-columns": dict(action="store_true", help="give each new decoder variable a column"),
     "--months": dict(type=_positive, default=PRICE_LIFETIME_MONTHS, help="age of a stale price"),
     "--interval": dict(help="keep running, with a batch every such period, like '1 minute'"),
@@ -192,7 +193,12 @@ def _from_database(warehouse: Warehouse, options: Options) -> None:
     """Replace a state table by a table of a relational database."""
     name, database = options.state_table, _database(warehouse, options)
     database_sync.load_from_database(
-        warehouse, name, database, options.database_table or name, options.run_time, options.split_on
+        warehouse,
+        name,
+        database,
+        options.database_table or name,
+        options.run_time,
+        options.split_on,
     )
 
 
@@ -234,7 +240,9 @@ def _stream_decode(warehouse: Warehouse, options: Options) -> None:
 @_command("stream-catalog", "--interval", "--export")
 def _stream_catalog(warehouse: Warehouse, options: Options) -> None:
     """Publish the catalogue afresh as lots arrive."""
-    stream = lot_streams.publish_catalog(warehouse, options.export, options.run_time, options.interval)
+    stream = lot_streams.publish_catalog(
+        warehouse, options.export, options.run_time, options.interval
+    )
     stream.awaitTermination()
 
 

@@ -121,7 +121,8 @@ class LogPriceModel:
         effects = []
         for depth, level in enumerate(trend.levels, start=1):
             schema = layout(**dict.fromkeys(trend.levels[:depth], TEXT), effect=DOUBLE)
-            effects.append(spark.read.schema(schema).parquet(filesystem.join(path, "effects", level)))
+            folder = filesystem.join(path, "effects", level)
+            effects.append(spark.read.schema(schema).parquet(folder))
         return cls(trend, effects)
 
 

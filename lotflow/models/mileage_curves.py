@@ -63,6 +63,8 @@ def _pool_rising_bands(counts: Sequence[int], totals: Sequence[int]) -> list[flo
         bands = 1
         while pools and pools[-1][2] / pools[-1][1] < total / count:
             earlier_bands, earlier_count, earlier_total = pools.pop()
-            bands, count, total = bands + earlier_bands, count + earlier_count, total + earlier_total
+            bands += earlier_bands
+            count += earlier_count
+            total += earlier_total
         pools.append((bands, count, total))
     return [total / count for bands, count, total in pools for _ in range(bands)]

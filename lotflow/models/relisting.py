@@ -51,7 +51,7 @@ def relisting_examples(
 def predict_relisting(
     staging: DataFrame, decoded: DataFrame, train_before: date, first_day: date, last_day: date
 ) -> DataFrame:
-    """Score the appearances from `first_day` to `last_day` by a logistic regression on older ones."""
+    """Score the appearances from `first_day` to `last_day` by logistic regression on older ones."""
     examples = materialize(relisting_examples(staging, decoded))
     older = examples.filter(F.col("auction_date") < train_before)
     scored = examples.filter(F.col("auction_date").between(first_day, last_day))

@@ -30,7 +30,9 @@ def market_segments(price_aggregates: DataFrame, segments: int = 8, seed: int =
     if not scores:
         return keys.select(*PRICE_KEY, F.lit(0).alias("segment"))
     points = keys.select(*PRICE_KEY, array_to_vector(F.array(*scores)).alias("features"))
-    kmeans = KMeans(k=segments, seed=seed, tol=_SETTLED, maxIter=_MAX_STEPS, predictionCol="segment")
+    kmeans = KMeans(
+        k=segments, seed=seed, tol=_SETTLED, maxIter=_MAX_STEPS, predictionCol="segment"
+    )
     return kmeans.fit(points).transform(points).drop("features")
 
 

@@ -19,6 +19,7 @@ WITH bands AS (
     WHERE band.band_start BETWEEN opening.band_start AND closing.band_start
     GROUP BY ALL
 )
-SELECT make, model, year, band_start, offers, total / offers AS mean_price, min(mean) AS fitted_price
+SELECT make, model, year, band_start, offers, total / offers AS mean_price,
+       min(mean) AS fitted_price
 FROM highest
 GROUP BY ALL

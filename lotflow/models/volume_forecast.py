@@ -10,6 +10,8 @@ from lotflow.operators.joins import distinct_keys, lookup
 _HISTORY_WEEKS = 104
 _LEVEL_HALF_LIFE_WEEKS = 5
 _TREND_DAMPING = 0.5
+# A borough's busiest two or so weeks are levelled off, so that one giant notice sets no trend.
+_USUAL_WEEKS = 0.98
 
 
 def forecast_auction_volume(staging: DataFrame, first_monday: date, weeks: int = 12) -> DataFrame:
@@ -25,12 +27,14 @@ def forecast_auction_volume(staging: DataFrame, first_monday: date, weeks: int =
     calendar = distinct_keys(counts.filter(week < 0), "borough").withColumn("week", all_weeks)
     series = lookup(calendar, counts, ["borough", "week"], match_nulls=True).fillna(0)
 
-    borough = Window.partitionBy("borough")
+    borough, past = Window.partitionBy("borough"), F.col("past")
+    ceiling = F.percentile(F.when(week < 0, lots), _USUAL_WEEKS).over(borough)
+    history = series.withColumn("past", F.when(week < 0, F.least(lots, ceiling)))
     weight = F.when(week < 0, F.pow(F.lit(2), week / _LEVEL_HALF_LIFE_WEEKS))
-    level = F.sum(weight * lots).over(borough) / F.sum(weight).over(borough)
+    level = F.sum(weight * past).over(borough) / F.sum(weight).over(borough)
     level_week = F.sum(weight * week).over(borough) / F.sum(weight).over(borough)
-    slope = F.regr_slope(F.when(week < 0, lots), week).over(borough)
+    slope = F.regr_slope(past, week).over(borough)
     forecast = F.greatest(level + _TREND_DAMPING * slope * (week - level_week), F.lit(0.0))
     week_start = F.date_add(F.lit(first_monday), week * 7).alias("week_start")
-    ahead = series.withColumn("forecast_lots", forecast).filter(week >= 0)
+    ahead = history.withColumn("forecast_lots", forecast).filter(week >= 0)
     return ahead.select("borough", week_start, "actual_lots", "forecast_lots")

@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType
 from lotflow.functions.notice_urls import SITE_ROOT, absolute_url
 from lotflow.operators.joins import distinct_keys, lookup
 from lotflow.operators.ordering import number_rows
-from lotflow.operators.per_row import parse_column
+from lotflow.operators.per_batch import parse_column
 from lotflow.schemas import TEXT
 from lotflow.sources.html import NOTICE_BLOCK_CLASS, block_links
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lotflow.functions.arrays import bind
-from lotflow.operators.per_row import parse_column
+from lotflow.operators.per_batch import parse_column
 from lotflow.schemas import DOUBLE, TEXT, layout
 from lotflow.sources.pdf import Page, PdfReader, read_plain_pdf
 

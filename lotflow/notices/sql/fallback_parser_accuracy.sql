@@ -2,10 +2,12 @@
 WITH guesses AS (
     SELECT * FROM parse_lot_lines QUALIFY line_no = min(line_no) OVER (PARTITION BY url, vin)
 ), fields AS (
-    SELECT unnest(['lot_number', 'model_year', 'license_plate', 'state', 'lienholder_name']) AS field
+    SELECT unnest(['lot_number', 'model_year', 'license_plate', 'state', 'lienholder_name'])
+               AS field
 ), compared AS (
     SELECT g.url IS NOT NULL AS found,
-           unnest(['lot_number', 'model_year', 'license_plate', 'state', 'lienholder_name']) AS field,
+           unnest(['lot_number', 'model_year', 'license_plate', 'state', 'lienholder_name'])
+               AS field,
            unnest([t.lot_number::VARCHAR, t.model_year::VARCHAR, t.license_plate, t.state,
                    t.lienholder_name]) AS truth,
            unnest([g.lot_number::VARCHAR, g.model_year::VARCHAR, g.license_plate, g.state,

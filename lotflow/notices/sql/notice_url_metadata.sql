@@ -16,7 +16,8 @@ SELECT url,
        CASE WHEN year(parsed) BETWEEN 1678 AND 2261 THEN parsed::DATE END AS auction_date,
        [name FOR name IN ['bronx', 'brooklyn', 'statenisland', 'queens', 'manhattan']
              IF contains(url, name)][1] AS borough,
-       coalesce(try_cast(regexp_extract(url, '[-_]([0-9])[-_]', 1) AS INTEGER), 1) AS location_order,
+       coalesce(try_cast(regexp_extract(url, '[-_]([0-9])[-_]', 1) AS INTEGER), 1)
+           AS location_order,
        CASE WHEN run = '' THEN 'IndexError' WHEN auction_date IS NULL THEN 'ValueError' END
            AS date_error
 FROM readings

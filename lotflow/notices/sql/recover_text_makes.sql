@@ -8,7 +8,8 @@ WITH makes AS (
     SELECT lots.url, line_no, vin,
            ' ' || regexp_replace(upper(string_split(line, vin)[1]), '[\t-\r\x85\pZ]+', ' ', 'g')
                || ' ' AS head
-    FROM select_table_or_fallback lots JOIN notice_lines l ON l.url = lots.url AND line_no = position
+    FROM select_table_or_fallback lots
+        JOIN notice_lines l ON l.url = lots.url AND line_no = position
     WHERE source = 'text'
 )
 SELECT url, line_no, vin, first(make ORDER BY strpos(head, phrase), len(words) DESC, make) AS make

@@ -79,7 +79,7 @@ def sigma_clip(
 
 
 def _summarize(values: DataFrame, keys: Sequence[str], range_bits: int) -> DataFrame:
-    """Per group, its ascending `ranges`. Sums are of offsets from a base, so they cannot overflow."""
+    """Per group, its ascending `ranges`. Summing offsets from a base keeps the sums small."""
     value = F.col("value")
     spare_bits = F.floor(F.log2(F.abs(value.cast("double")) + 1)) + 1 - range_bits
     offset = F.pmod(value, F.pow(F.lit(2), F.greatest(spare_bits, F.lit(0))).cast("long"))

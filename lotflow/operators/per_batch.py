@@ -1,4 +1,4 @@
-"""Running a small Python helper over one large column, in Arrow batches."""
+"""Steps that run in Python on one Arrow batch at a time."""
 
 from collections.abc import Callable, Iterator
 from typing import Any
@@ -27,3 +27,17 @@ def parse_column(
             yield batch.append_column(target, pa.array(parsed, arrow_type)).drop_columns(source)
 
     return rows.mapInArrow(parse_batches, layout(rows.drop(source).schema, **{target: kind}))
+
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeated rows within each batch, without a shuffle.
+
+    Unlike its batch form, `dropDuplicates` on a stream sends every copy of a row to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

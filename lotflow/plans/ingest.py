@@ -28,7 +28,9 @@ class Ingested(NamedTuple):
     ledger_rows: DataFrame
 
 
-def ingest_notices(warehouse: Warehouse, run_time: datetime, site_root: str = SITE_ROOT) -> Ingested:
+def ingest_notices(
+    warehouse: Warehouse, run_time: datetime, site_root: str = SITE_ROOT
+) -> Ingested:
     """Attempt every notice that an index page links and the ledger does not know."""
     unseen = links.new_urls(warehouse.read("index_pages"), warehouse.read("ledger"), site_root)
     attempts = _attempted_at(unseen, run_time)

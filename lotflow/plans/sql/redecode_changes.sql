@@ -7,5 +7,7 @@ WITH stored AS (
 SELECT vin, attribute, old_value, nullif(value, 'Not Applicable') AS new_value,
        CASE WHEN old_value IS NULL THEN 'filled' WHEN new_value IS NULL THEN 'cleared'
             ELSE 'changed' END AS change
-FROM stored JOIN attribute_variables USING (attribute) LEFT JOIN decoder_answers USING (vin, variable)
+FROM stored
+    JOIN attribute_variables USING (attribute)
+    LEFT JOIN decoder_answers USING (vin, variable)
 WHERE old_value IS DISTINCT FROM (new_value)

@@ -45,7 +45,7 @@ def is_paired() -> Column:
 
 
 def pair_price_mileage(listing_fields: DataFrame) -> DataFrame:
-    """The offers of each scrape. A text that is no number drops its own pair and shifts no other."""
+    """The offers of each scrape. A text that is no number drops its pair and shifts no other."""
     return by_position(with_numbers(listing_fields)).filter(is_paired())
 
 
@@ -95,7 +95,7 @@ def require_price_data(stats: DataFrame) -> DataFrame:
 
 
 def scrape_health(listing_fields: DataFrame) -> DataFrame:
-    """Per day, the scrapes without prices or with uneven lists, and the texts that are no number."""
+    """Per day, the scrapes without prices or with uneven lists, and the non-numeric texts."""
     listed = [F.bool_or(F.col("field") == field).alias(f"has_{field}") for field in _PARSERS]
     scrapes = (
         by_position(with_numbers(listing_fields), *listed)

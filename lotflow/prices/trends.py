@@ -56,7 +56,9 @@ def offer_turnover(listing_fields: DataFrame) -> DataFrame:
     order = [*PRICE_KEY, "fetched_at", "scrape_id"]
     scrapes = number_rows(distinct_keys(pairs, *SCRAPE), order, "turn")
     predecessors = scrapes.select(
-        *PRICE_KEY, (F.col("turn") + 1).alias("turn"), F.col("scrape_id").alias("previous_scrape_id")
+        *PRICE_KEY,
+        (F.col("turn") + 1).alias("turn"),
+        F.col("scrape_id").alias("previous_scrape_id"),
     )
     changes = _changes_by_turn(lookup(pairs, scrapes, SCRAPE, "inner"))
     return (

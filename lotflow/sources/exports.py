@@ -33,4 +33,4 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 def read_document_texts(spark: SparkSession, folder: str) -> DataFrame:
     """One row (`file`, `document`) per line of a folder of JSON files, exactly as written."""
     lines = spark.read.text(folder).filter(F.trim("value") != "")
-    return lines.select(F.col("_metadata.file_name").alias("file"), F.col("value").alias("document"))
+    return lines.select("_metadata.file_name", "value").toDF("file", "document")

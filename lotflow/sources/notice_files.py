@@ -44,15 +44,15 @@ def save_notice_files(bodies: DataFrame, folder: str) -> None:
 
 
 def read_notice_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row (`url`, `content`) per PDF file. Without a manifest, a file's name is its `url`."""
+    """One row (`url`, `content`) per PDF file. A file that no manifest lists goes by its name."""
     scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.pdf").load(folder)
-    files = scan.select(F.col("_metadata.file_name").alias("file"), "content")
+    files = scan.select(F.substring_index("path", "/", -1).alias("file"), "content")
     if not filesystem.exists(spark, _manifest_path(folder)):
-        plain_name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
-        return files.select(plain_name.alias("url"), "content")
+        return files.withColumnRenamed("file", "url")
     manifest = spark.read.schema(_MANIFEST_LAYOUT).parquet(_manifest_path(folder)).distinct()
     # The scan passes over empty files; the outer join keeps them, so that they get an outcome.
-    return manifest.join(files, "file", "left").select("url", "content")
+    named = files.join(manifest, "file", "full")
+    return named.select(F.coalesce("url", "file").alias("url"), "content")
 
 
 def _manifest_path(folder: str) -> str:

@@ -38,9 +38,12 @@ class Page(NamedTuple):
 # A reader returns a file's pages in order, and raises any exception if it cannot read the file.
 PdfReader = Callable[[bytes], Sequence[Page]]
 
-_NUMBER = rb"([-+]?[\d.]+)\s+"
+_TWO_NUMBERS = rb"([-+]?[\d.]++)\s++" * 2
+_TEXT = rb"Td\s*\(((?:[^\\()]++|\\.)*+)\)\s*Tj"
+_RECTANGLE = _TWO_NUMBERS + rb"re\s+S"
+_OTHER_TEXT = rb"T[jJ]\b"
 _DRAWING = re.compile(
-    _NUMBER * 2 + rb"(?:Td\s*\(((?:[^\\()]|\\.)*+)\)\s*Tj|" + _NUMBER * 2 + rb"re\s+S)", re.DOTALL
+    rb"(?<![\w.])%s(?:%s|%s)|%s" % (_TWO_NUMBERS, _TEXT, _RECTANGLE, _OTHER_TEXT), re.DOTALL
 )
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(.))", re.DOTALL)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
@@ -56,6 +59,8 @@ def read_plain_pdf(body: bytes) -> list[Page]:
     catalog = objects[_link(b"Root", trailer)]
     kids = _find(rb"/Kids\s*\[([^\]]*)\]", objects[_link(b"Pages", catalog)])
     pages = [objects[int(number)] for number in re.findall(rb"(\d+)\s+\d+\s+R", kids)]
+    if any(b"/Kids" in page for page in pages):
+        raise ValueError("the page tree is not flat")
     return [
         _page(_stream(objects[_link(b"Contents", page)]) if b"/Contents" in page else b"")
         for page in pages
@@ -92,6 +97,8 @@ def _stream(stream_object: bytes) -> bytes:
 def _page(content: bytes) -> Page:
     pieces, boxes = [], []
     for start_x, start_y, text, width, height in _DRAWING.findall(content):
+        if not start_x:
+            raise ValueError("text is drawn in a way that this reader would miss")
         x, y = float(start_x), float(start_y)
         if width:
             far_x, far_y = x + float(width), y + float(height)

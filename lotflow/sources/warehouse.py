@@ -56,7 +56,7 @@ class Warehouse:
         return self.table(name).read() if name in schemas.STATE else self.inputs.read(name)
 
     def staged_from(self, day: date) -> DataFrame:
-        """The lots auctioned on `day` or later. Earlier years of a compacted table are not opened."""
+        """The lots auctioned on `day` or later. A compacted table's older years are not opened."""
         lots = self.table("staging").widened(**{STAGING_PARTITION: schemas.INT}).read()
         year = F.col(STAGING_PARTITION)
         recent = lots.filter(year.isNull() | (year >= day.year)).drop(STAGING_PARTITION)

@@ -8,6 +8,7 @@ from lotflow.functions.notice_urls import SITE_ROOT
 from lotflow.notices.links import new_urls
 from lotflow.notices.outcomes import is_loaded
 from lotflow.operators.joins import distinct_keys
+from lotflow.operators.per_batch import thin_out_copies
 from lotflow.plans.ingest import attempt_notices
 from lotflow.sources.scratch import materialize
 from lotflow.sources.warehouse import Warehouse
@@ -24,7 +25,8 @@ def queue_new_urls(
         known = warehouse.read("ledger").select("url").unionByName(queue.read().select("url"))
         queue.append(new_urls(pages, known, site_root), batch_tag(name, batch_id))
 
-    return start_stream(warehouse, name, warehouse.inputs.stream("index_pages"), write_batch, interval)
+    arriving = warehouse.inputs.stream("index_pages")
+    return start_stream(warehouse, name, arriving, write_batch, interval)
 
 
 def ingest_responses(
@@ -32,14 +34,16 @@ def ingest_responses(
 ) -> StreamingQuery:
     """Follow `responses`, and load each new notice when its download arrives.
 
-    The notices wanted are those that the index pages link when the stream starts. The ledger
-    remembers which of them have been attempted, so copies of a response are ignored.
+    The notices wanted are those that the index pages link when the stream starts, and any that
+    `queue_new_urls` adds later. The ledger remembers which of them have been attempted, so copies
+    of a response are ignored.
     """
     name = "ingest_responses"
-    linked = new_urls(warehouse.read("index_pages"), warehouse.read("ledger"), site_root)
-    wanted = materialize(linked.select("url"))
+    unseen = new_urls(warehouse.read("index_pages"), warehouse.read("ledger"), site_root)
+    linked = materialize(unseen)
 
     def write_batch(responses: DataFrame, batch_id: int) -> None:
+        wanted = linked.unionByName(warehouse.read("download_queue"))
         attempts = (
             responses.groupBy("url")
             .agg(F.min("fetched_at").alias("process_time"))
@@ -61,7 +65,7 @@ def watch_ledger_health(
     """
     name, health = "watch_ledger_health", warehouse.table("ledger_health")
     windows = (
-        warehouse.inputs.stream("ledger")
+        thin_out_copies(warehouse.inputs.stream("ledger"))
         .dropDuplicates()
         .groupBy(F.window("process_time", f"{window_days} days", "1 day"))
         .agg(F.count("*").alias("attempts"), F.count_if(~is_loaded()).alias("failures"))

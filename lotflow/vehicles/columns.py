@@ -34,7 +34,7 @@ def _rows_where(condition: Column) -> Column:
 
 
 def column_profile(decoded: DataFrame) -> DataFrame:
-    """Per `attribute` column, how many rows hold null, the marker or a value, and how many differ."""
+    """Per `attribute`, its rows with null, the marker or a value, and its distinct values."""
     value = F.col("value")
     return (
         _value_counts(decoded, [], decoded.drop("vin").columns)

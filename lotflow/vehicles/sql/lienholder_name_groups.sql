@@ -9,7 +9,8 @@ WITH RECURSIVE close_names AS (
     SELECT near, far
     FROM close_names
     WHERE list_bool_or([
-        list_has_any([near, near[:cut - 1] || near[cut + 1:]], [far, far[:cut - 1] || far[cut + 1:]])
+        list_has_any([near, near[:cut - 1] || near[cut + 1:]],
+                     [far, far[:cut - 1] || far[cut + 1:]])
         FOR cut IN range(1, length(near) + 2)])
 ), reached (name, member) AS (
     SELECT lienholder, lienholder FROM lienholder_lots

@@ -58,7 +58,8 @@ def response(url, **fields):
 
 
 def index_page(*hrefs):
-    return '<div class="abstract">' + "".join(f'<a href="{href}">x</a>' for href in hrefs) + "</div>"
+    links = "".join(f'<a href="{href}">x</a>' for href in hrefs)
+    return f'<div class="abstract">{links}</div>'
 
 
 def result_page(prices, mileages):
@@ -91,7 +92,8 @@ def pdf_file(*pages, compress=False):
     objects = [b"<< /Type /Catalog /Pages 2 0 R >>", f"<< /Type /Pages /Kids [{kids}] >>".encode()]
     for commands in pages:
         content = "\n".join(commands).encode("cp1252")
-        data, method = (zlib.compress(content), b"/Filter /FlateDecode") if compress else (content, b"")
+        data = zlib.compress(content) if compress else content
+        method = b"/Filter /FlateDecode" if compress else b""
         objects.append(b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % (len(objects) + 2))
         objects.append(b"<< /Length %d %s >>\nstream\n%s\nendstream" % (len(data), method, data))
     body, index = b"%PDF-1.4\n", b"xref\n0 %d\n0000000000 65535 f \n" % (len(objects) + 1)

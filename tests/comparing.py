@@ -55,7 +55,8 @@ class Expected:
         self.store(name, "SELECT * FROM provided")
 
     def store(self, name, statement):
-        self.connection.execute(f"CREATE OR REPLACE TABLE {name} AS {definitions.expand(statement)}")
+        query = definitions.expand(statement)
+        self.connection.execute(f"CREATE OR REPLACE TABLE {name} AS {query}")
 
     def result(self, statement):
         return self.connection.sql(definitions.expand(statement))

@@ -9,7 +9,7 @@ from itertools import product
 from random import Random
 
 from lotflow.schemas import ATTRIBUTES
-from tests.builders import HEADER, SITE, index_page, result_page, valid_vin
+from tests.builders import HEADER, SITE, index_page, lot, result_page, valid_vin
 
 VINS = [valid_vin(serial) for serial in range(24)]
 BAD_VINS = ["", "NO VIN", "0" * 17, VINS[0][:-1], VINS[1] + "7", f" {VINS[2]}", VINS[3] + "\n"]
@@ -73,7 +73,8 @@ def odd_tables(seed):
 def _index_pages(random):
     pages = [None, "", "<p>Down"] + [index_page(*random.choices(HREFS, k=6)) for _ in range(12)]
     return [
-        (number, random.choice("xy"), random.choice(TIMES), html) for number, html in enumerate(pages)
+        (number, random.choice("xy"), random.choice(TIMES), html)
+        for number, html in enumerate(pages)
     ]
 
 
@@ -138,7 +139,7 @@ def _staging(random):
     ]
     rows = [tuple(map(random.choice, columns)) for _ in range(120)]
     for url, size in {"three": 3, "same": 3, "four": 4, "five": 5, "six": 6}.items():
-        rows += [(1, None, None, None, None, vin, None, DAYS[0], None, 1, url) for vin in VINS[:size]]
+        rows += [lot(vin, auction_date=DAYS[0], url=url) for vin in VINS[:size]]
     return rows
 
 
@@ -177,8 +178,9 @@ def _listing_fields(random):
         key, time = random.choice(KEYS), random.choice(TIMES)
         for field, texts in {"price": PRICES, "mileage": MILEAGES, "Price": PRICES}.items():
             fetched_at = random.choice([time] * 9 + [TIMES[0]])
+            mostly_numbers = [*texts, *texts[:3] * 3, None]
             rows += [
-                (number, *key, fetched_at, field, pos, random.choice([*texts, *texts[:3] * 3, None]))
+                (number, *key, fetched_at, field, pos, random.choice(mostly_numbers))
                 for pos in random.sample(range(7), random.randrange(8))
             ]
     return rows
@@ -187,7 +189,7 @@ def _listing_fields(random):
 def _price_aggregates(random):
     medians, times = [0.0, 900.5, 900.5, 4000.0], [None, *TIMES]
     return [
-        (*key, 9000, 0, random.choice(medians), None, 5, random.choice([None, 7.5]), random.choice(times))
+        (*key, 9000, 0, random.choice(medians), None, 5, *map(random.choice, [[None, 7.5], times]))
         for key in random.sample(KEYS, 13)
     ]
 

@@ -8,6 +8,7 @@ import pytest
 from lotflow.catalog.documents import number_documents
 from lotflow.plans import queries
 from lotflow.plans.daily import daily_run
+from lotflow.schemas import STATE
 from lotflow.sources.exports import published_folder, read_document_texts
 from lotflow.sources.inputs import SchemaMismatchError
 from tests.builders import RUN_TIME, Stop, index_page
@@ -24,7 +25,7 @@ STAGES = [
     ("price_observations", "FROM refresh_price_observations"),
     ("price_aggregates", "FROM refresh_prices"),
 ]
-WRITTEN = ["ledger", "staging", "dropped_attributes", "decoded", "price_observations", "price_aggregates"]
+WRITTEN = [name for name, _ in STAGES if name in STATE]
 REPORT = """
     SELECT auction_date, borough, location_order, count(*) AS lots,
            count(*) FILTER (url IN (SELECT url FROM added_lots)) AS new_lots,

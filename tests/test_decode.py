@@ -14,8 +14,10 @@ def answers(vin, *pairs):
 
 
 def test_the_first_answer_wins_even_if_it_is_null(warehouse_over):
-    given = answers("a", ("Trim", None), ("Trim", "LE"), ("Make", ""), ("Body", "Van"), ("vin", "x"))
-    warehouse = warehouse_over(staging=[lot("a"), lot("a"), lot("unknown")], vin_attributes=given[::-1])
+    given = [("Trim", None), ("Trim", "LE"), ("Make", ""), ("Body", "Van"), ("vin", "x")]
+    warehouse = warehouse_over(
+        staging=[lot("a"), lot("a"), lot("unknown")], vin_attributes=answers("a", *given)[::-1]
+    )
     decoded = decode.decode_vehicles(warehouse, RUN_TIME)
     shown = decoded.vehicles.select("vin", "trim_level", "make", "body_class")
     assert_rows(shown, [("a", MARKER, "", MARKER), ("unknown", MARKER, MARKER, MARKER)])
@@ -56,7 +58,8 @@ def test_later_runs_fill_a_column_once_it_exists(warehouse_over, table):
 
 def test_a_flood_of_new_variables_stops_the_job_before_any_write(warehouse_over, monkeypatch):
     monkeypatch.setattr(decode, "MAX_ATTRIBUTE_COLUMNS", 14)
-    warehouse = warehouse_over(staging=[lot("a")], vin_attributes=answers("a", ("x", "1"), ("y", "2")))
+    given = answers("a", ("x", "1"), ("y", "2"))
+    warehouse = warehouse_over(staging=[lot("a")], vin_attributes=given)
     with pytest.raises(ValueError, match="too many"):
         decode.decode_vehicles(warehouse, RUN_TIME, add_columns=True)
     assert warehouse.read("decoded").isEmpty()

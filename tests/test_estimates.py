@@ -47,7 +47,9 @@ def test_stored_sketches_combine_for_any_period(warehouse_over):
 
 def test_price_quantiles_are_within_one_percent_in_rank(case):
     run, expected = case
-    groups = expected.rows("SELECT make, year, list_sort(list(price)) FROM asking_prices GROUP BY ALL")
+    groups = expected.rows(
+        "SELECT make, year, list_sort(list(price)) FROM asking_prices GROUP BY ALL"
+    )
     found = {row[:2]: row for row in run("approx_price_quantiles")}
     assert len(found) == len(groups)
     for make, year, prices in groups:
@@ -70,8 +72,11 @@ def test_all_frequent_lienholders_are_found_and_no_rare_one(case):
 
 def test_clipped_statistics_equal_clipping_by_hand(case):
     run, expected = case
-    keys = expected.rows("SELECT make, model, year, list(price) FROM price_observations GROUP BY ALL")
-    assert_rows(run("clipped_price_stats"), [(*key, *clip_by_hand(prices)) for *key, prices in keys])
+    keys = expected.rows(
+        "SELECT make, model, year, list(price) FROM price_observations GROUP BY ALL"
+    )
+    by_hand = [(*key, *clip_by_hand(prices)) for *key, prices in keys]
+    assert_rows(run("clipped_price_stats"), by_hand)
 
 
 def test_the_price_index_equals_a_regression_on_all_effects(case):
@@ -92,7 +97,8 @@ def test_the_price_index_equals_a_regression_on_all_effects(case):
 
 
 def test_the_price_index_follows_chains_of_keys_and_is_null_off_them(table):
-    seen = [("a", 1, 1000), ("a", 2, 1100), ("b", 2, 9000), ("b", 4, 4500), ("c", 3, 700), ("c", 5, 800)]
+    seen = [("a", 1, 1000), ("a", 2, 1100), ("b", 2, 9000), ("b", 4, 4500)]
+    seen += [("apart", 3, 700), ("apart", 5, 800)]
     fields = [
         (number, "Ka", model, "2015", datetime(2025, month, 5), "price", 0, f"${price}")
         for number, (model, month, price) in enumerate(seen)

@@ -102,7 +102,8 @@ def test_a_restarted_retry_repeats_no_lots(warehouse_over, stop_once):
         ingest.retry_failed_notices(warehouse, RUN_TIME)
     ingest.retry_failed_notices(warehouse, RUN_TIME)
     assert warehouse.read("staging").count() == 1
-    assert_rows(warehouse.read("ledger"), [(url, "HTTPError", failed_at), (url, "loaded_url", RUN_TIME)])
+    attempts = [(url, "HTTPError", failed_at), (url, "loaded_url", RUN_TIME)]
+    assert_rows(warehouse.read("ledger"), attempts)
 
 
 def test_saved_files_load_once_under_their_urls(spark, warehouse_over, tmp_path, stop_once):

@@ -178,8 +178,10 @@ def test_the_forecast_is_as_good_as_the_recent_mean(spark, large_dir, large):
     found = queries.forecast_auction_volume(spark, large_dir).fillna("").toPandas()
     counts = {(row.borough, row.week.date()): row.lots for row in weekly.itertuples()}
     assert len(found) == 12 * weekly.borough.nunique()
-    assert found.actual_lots.tolist() == [counts.get(k, 0) for k in zip(found.borough, found.week_start)]
-    recent = weekly[weekly.week.between("2024-12-30", "2025-03-17")].groupby("borough").lots.sum() / 12
+    actual = [counts.get(week, 0) for week in zip(found.borough, found.week_start)]
+    assert found.actual_lots.tolist() == actual
+    last_twelve = weekly[weekly.week.between("2024-12-30", "2025-03-17")]
+    recent = last_twelve.groupby("borough").lots.sum() / 12
     baseline = ((found.borough.map(recent).fillna(0) - found.actual_lots) ** 2).sum()
     assert ((found.forecast_lots - found.actual_lots) ** 2).sum() <= 1.05 * baseline
 

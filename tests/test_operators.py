@@ -57,7 +57,8 @@ def test_lookup_matches_null_keys_only_on_request(frame):
 
 def test_an_event_counts_from_the_next_day_on(frame):
     days = [date(2025, 1, day) for day in (1, 2, 9)]
-    events = frame([("a", days[0], 1), ("a", days[0], 2), ("a", days[1], 3)], k=TEXT, on=DATE, v=LONG)
+    happened = [("a", days[0], 1), ("a", days[0], 2), ("a", days[1], 3)]
+    events = frame(happened, k=TEXT, on=DATE, v=LONG)
     rows = frame([*[("a", day) for day in days], (None, days[2])], k=TEXT, day=DATE)
     found = latest_before_day(rows, "day", events, F.col("on"), ["k"], ["v"])
     assert_rows(found.drop("day"), [("a", None), ("a", 2), ("a", 3), (None, None)])

@@ -51,7 +51,8 @@ def cells_of(url, table):
 
 
 def downloads(folder, **bodies):
-    return write_tables(folder, responses=[response(url, content=b) for url, b in bodies.items()] * 2)
+    responses = [response(url, content=body) for url, body in bodies.items()]
+    return write_tables(folder, responses=responses * 2)
 
 
 def test_the_archive_is_laid_out_as_plain_loops_lay_it_out(spark, sample_dir, sample):
@@ -64,7 +65,8 @@ def test_the_archive_is_laid_out_as_plain_loops_lay_it_out(spark, sample_dir, sa
 
 @pytest.mark.parametrize("compress", [False, True])
 def test_text_is_read_in_page_order_whatever_the_drawing_order(spark, tmp_path, compress):
-    page = [text_at(5, 10, "last"), text_at(90, 50.5, " (b) \\ "), text_at(-3, 50.5, "é€ 1 2 3 4 re S")]
+    pieces = [(5, 10, "last"), (90, 50.5, " (b) \\ "), (-3, 50.5, "é€ 1 2 3 4 re S")]
+    page = [text_at(*piece) for piece in pieces]
     folder = downloads(tmp_path, u=pdf_file(page, [], compress=compress))
     expected = [("u", 1, "é€ 1 2 3 4 re S  (b) \\ \nlast", None), ("u", 2, "", None)]
     assert_rows(queries.extract_pdf_pages(spark, folder), expected)
@@ -77,6 +79,7 @@ def test_a_bad_file_becomes_one_error_row_and_stops_nothing(spark, tmp_path):
         "html": b"<html>",
         "cut": good[:-20],
         "hollow": b"%PDF-1.4\n%%EOF",
+        "not plain": pdf_file(["BT 1 0 0 1 5 5 Tm [(ke) 20 (rned)] TJ ET"]),
         "garbled": good.replace(b"stream\nx", b"stream\n?"),
     }
     pages = queries.extract_pdf_pages(spark, downloads(tmp_path, good=good, **bad))
@@ -84,7 +87,8 @@ def test_a_bad_file_becomes_one_error_row_and_stops_nothing(spark, tmp_path):
 
 
 def test_table_rows_are_numbered_across_pages_and_text_outside_is_left_out(spark, tmp_path):
-    first = drawn_table([["#", "VIN"], ["1", None]]) + [text_at(60, 504, "no."), text_at(30, 600, "x")]
+    first = drawn_table([["#", "VIN"], ["1", None]])
+    first += [text_at(60, 504, "no."), text_at(30, 600, "x")]
     folder = downloads(tmp_path, u=pdf_file(first[::-1], [], drawn_table([["#", "VIN"]])))
     expected = cells_of("u", [["# no.", "VIN"], ["1", None], ["#", "VIN"]])
     assert_rows(queries.extract_pdf_cells(spark, folder), expected)
@@ -93,7 +97,8 @@ def test_table_rows_are_numbered_across_pages_and_text_outside_is_left_out(spark
 def test_a_gap_in_an_unruled_table_does_not_shift_the_later_cells(spark, tmp_path):
     table = [["#", "PLATE", "VIN"], ["1", None, "A"], [None, "P2", "B"]]
     page = drawn_table(table, ruled=False) + [text_at(30, 600, "Title"), text_at(30, 20, "Footer")]
-    folder = downloads(tmp_path, u=pdf_file(page), ruled=pdf_file(drawn_table(table)), blank=pdf_file([]))
+    others = {"ruled": pdf_file(drawn_table(table)), "blank": pdf_file([])}
+    folder = downloads(tmp_path, u=pdf_file(page), **others)
     assert_rows(queries.extract_unruled_pdf_tables(spark, folder), cells_of("u", table))
 
 

@@ -69,7 +69,8 @@ def test_a_lookup_between_aggregations_splits_its_hot_key(
     )
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
-    joined = lookup(rows, rows.groupBy("key").count(), "key", how).groupBy("key").max()
+    even_keys = rows.filter(F.col("key") % 2 == 0).groupBy("key").count()
+    joined = lookup(rows, even_keys, "key", how).groupBy("key").max()
     joined.collect()
     assert "skew=true" in plan_of(joined)
 
