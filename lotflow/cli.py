@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from lotflow import schemas
-from lotflow.clock import PRICE_LIFETIME_MONTHS
+from lotflow.clock import PRICE_LIFETIME_MONTHS, run_tag
 from lotflow.functions.notice_urls import SITE_ROOT
 from lotflow.models import valuation
 from lotflow.plans import daily, database_sync, decode, export, ingest, maintenance, prices
@@ -62,6 +62,7 @@ _ARGUMENTS = {
     "--lots-per-page": dict(type=_positive, help="continue longer auctions in further documents"),
     "--site-root": dict(default=SITE_ROOT, help="what the index pages' links are relative to"),
     "--add-columns": dict(action="store_true", help="give each new decoder variable a column"),
+    "--unruled-tables": dict(action="store_true", help="also read tables that have no rules"),
     "--months": dict(type=_positive, default=PRICE_LIFETIME_MONTHS, help="age of a stale price"),
     "--interval": dict(help="keep running, with a batch every such period, like '1 minute'"),
     "--model": dict(required=True, help="folder of the valuation model"),
@@ -107,10 +108,13 @@ def _retry(warehouse: Warehouse, options: Options) -> DataFrame:
     return ingest.retry_failed_notices(warehouse, options.run_time)
 
 
-@_command("ingest-files", "folder", "--output")
+@_command("ingest-files", "folder", "--unruled-tables", "--output")
 def _ingest_files(warehouse: Warehouse, options: Options) -> DataFrame:
     """Load a folder of PDF notices."""
-    return ingest.ingest_notice_files(warehouse, options.folder, options.run_time).ledger_rows
+    loaded = ingest.ingest_notice_files(
+        warehouse, options.folder, options.run_time, unruled_tables=options.unruled_tables
+    )
+    return loaded.ledger_rows
 
 
 @_command("decode", "--add-columns")
@@ -158,10 +162,13 @@ def _backfill_prices(warehouse: Warehouse, options: Options) -> None:
     prices.backfill_aggregates(warehouse, options.run_time)
 
 
-@_command("compact-staging")
-def _compact_staging(warehouse: Warehouse, options: Options) -> None:
-    """Rewrite the staged lots without copies, laid out by auction date."""
-    maintenance.compact_staging(warehouse, options.run_time)
+@_command("compact", "state_table")
+def _compact(warehouse: Warehouse, options: Options) -> None:
+    """Rewrite a state table as one version; staging also loses its copies and is sorted by date."""
+    if options.state_table == "staging":
+        maintenance.compact_staging(warehouse, options.run_time)
+    else:
+        warehouse.table(options.state_table).compact(run_tag(options.run_time))
 
 
 @_command("sketch-vehicles")

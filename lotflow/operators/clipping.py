@@ -8,6 +8,7 @@ its limits, so the result is exact; most groups need one pass.
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from decimal import Decimal
 from itertools import accumulate
 from math import isqrt
 from typing import NamedTuple
@@ -24,6 +25,17 @@ from lotflow.sources.scratch import materialize
 RANGE_BITS = 15
 
 
+class _Ranges(NamedTuple):
+    """One group's ranges in ascending order, column by column. A sum of zeros is `None`."""
+
+    low: list[int]
+    high: list[int]
+    base: list[int]
+    size: list[int]
+    offsets: list[Decimal | None]
+    squares: list[Decimal | None]
+
+
 class _Outcome(NamedTuple):
     """Where clipping stopped. Unless `settled`, `low` and `high` are limits still to be applied."""
 
@@ -49,8 +61,9 @@ def sigma_clip(
     """
 
     @F.pandas_udf(_OUTCOME)
-    def clip(groups: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_clip(ranges, sigmas) for ranges in groups], columns=_Outcome._fields)
+    def clip(groups: pd.DataFrame) -> pd.DataFrame:
+        ranges = (_Ranges(*[array.tolist() for array in group]) for group in groups.values)
+        return pd.DataFrame([_clip(group, sigmas) for group in ranges], columns=_Outcome._fields)
 
     values = rows.select(*keys, F.col(value).cast("long").alias("value")).dropna(subset="value")
     remaining, passes = values, []
@@ -83,30 +96,34 @@ def _summarize(values: DataFrame, keys: Sequence[str], range_bits: int) -> DataF
     value = F.col("value")
     spare_bits = F.floor(F.log2(F.abs(value.cast("double")) + 1)) + 1 - range_bits
     offset = F.pmod(value, F.pow(F.lit(2), F.greatest(spare_bits, F.lit(0))).cast("long"))
-    offsets = values.withColumns({"base": value - offset, "offset": offset.cast("decimal(19,0)")})
+    # Most offsets are zero; as nulls they skip the slow decimal arithmetic.
+    exact_offset = F.nullifzero(offset).cast("decimal(19,0)")
+    offsets = values.withColumns({"base": value - offset, "offset": exact_offset})
     ranges = offsets.groupBy(*keys, "base").agg(
         F.min(value).alias("low"),
         F.max(value).alias("high"),
-        F.count("*").alias("count"),
+        F.count("*").alias("size"),
         F.sum("offset").alias("offsets"),
         F.sum(F.col("offset") * F.col("offset")).alias("squares"),
     )
-    summary = F.struct("low", "high", "base", "count", "offsets", "squares")
-    return ranges.groupBy(*keys).agg(F.sort_array(F.collect_list(summary)).alias("ranges"))
+    in_order = F.sort_array(F.collect_list(F.struct(*_Ranges._fields)))
+    columns = F.struct(*[f"ranges.{name}" for name in _Ranges._fields])
+    return ranges.groupBy(*keys).agg(in_order.alias("ranges")).withColumn("ranges", columns)
 
 
-def _moments(summary: dict) -> tuple[int, int, int]:
+def _moments(
+    base: int, size: int, offsets: Decimal | None, squares: Decimal | None
+) -> tuple[int, int, int]:
     """The count, sum and sum of squares of the values in one range."""
-    base, count, offsets = int(summary["base"]), int(summary["count"]), int(summary["offsets"])
-    squares = count * base * base + 2 * base * offsets + int(summary["squares"])
-    return count, count * base + offsets, squares
+    above, squared = int(offsets or 0), int(squares or 0)
+    return size, size * base + above, size * base * base + 2 * base * above + squared
 
 
-def _clip(ranges: Sequence[dict], sigmas: int) -> _Outcome:
+def _clip(ranges: _Ranges, sigmas: int) -> _Outcome:
     """Clip one group for as long as every range is kept or removed as a whole."""
-    lows = [int(summary["low"]) for summary in ranges]
-    highs = [int(summary["high"]) for summary in ranges]
-    running = [list(accumulate(sums, initial=0)) for sums in zip(*map(_moments, ranges))]
+    lows, highs = ranges.low, ranges.high
+    moments = map(_moments, ranges.base, ranges.size, ranges.offsets, ranges.squares)
+    running = [list(accumulate(sums, initial=0)) for sums in zip(*moments)]
     seen = running[0][-1]
     start, stop, cuts = 0, len(ranges), 0
     while True:

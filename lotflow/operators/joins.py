@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotflow.operators.unions import union_evolving
+from lotflow.sources.scratch import materialize
 
 
 def lookup(
@@ -45,6 +46,14 @@ def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*columns).distinct()
 
 
+def narrow_to(table: DataFrame, batch: DataFrame, *columns: str) -> DataFrame:
+    """The rows of a large `table` that agree in `columns` with some row of `batch`.
+
+    The batch's keys are stored first. If they prove few, the table is filtered without a shuffle.
+    """
+    return keep_listed(table, materialize(distinct_keys(batch, *columns)))
+
+
 def latest_before_day(
     rows: DataFrame,
     day: str,

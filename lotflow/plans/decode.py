@@ -31,19 +31,20 @@ class Decoded(NamedTuple):
 
 def decode_vehicles(warehouse: Warehouse, run_time: datetime, add_columns: bool = False) -> Decoded:
     """Decode every staged VIN that has no decoded row yet."""
-    return decode_lots(warehouse, warehouse.read("staging"), run_tag(run_time), add_columns)
+    vins = decoding.undecoded_vins(warehouse.read("staging"), warehouse.read("decoded"))
+    return decode_vins(warehouse, vins, run_tag(run_time), add_columns)
 
 
-def decode_lots(
-    warehouse: Warehouse, lots: DataFrame, tag: str, add_columns: bool = False
+def decode_vins(
+    warehouse: Warehouse, undecoded: DataFrame, tag: str, add_columns: bool = False
 ) -> Decoded:
-    """Decode the new VINs among `lots`.
+    """Decode the distinct VINs in `undecoded`.
 
     A variable for which the table has no column goes to the audit table or, with `add_columns`,
     gets a column. Stored files are not rewritten for that: they read as null in it.
     """
     audit = warehouse.table("dropped_attributes")
-    vins = materialize(decoding.undecoded_vins(lots, warehouse.read("decoded")))
+    vins = materialize(undecoded)
     if vins.isEmpty():
         return Decoded(warehouse.table("decoded").no_rows(), audit.no_rows())
 

@@ -48,15 +48,23 @@ def retry_failed_notices(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 
 
 def ingest_notice_files(
-    warehouse: Warehouse, folder: str, run_time: datetime, reader: PdfReader = read_plain_pdf
+    warehouse: Warehouse,
+    folder: str,
+    run_time: datetime,
+    reader: PdfReader = read_plain_pdf,
+    unruled_tables: bool = False,
 ) -> Ingested:
     """Load every PDF file in `folder`, whether or not an index page or the ledger knows it.
 
-    A rerun adds neither lots nor outcomes that the ledger already has for the same run time.
+    With `unruled_tables`, columns that are only aligned count as a table instead of as text. A
+    rerun adds no lots, and no outcomes that the ledger already has for the same run time.
     """
     files = read_notice_files(warehouse.spark, folder)
     documents = materialize(pdf_layout.extract_documents(files, reader))
-    doc_rows = materialize(pdf_layout.ruled_table_rows(documents))
+    table_rows = pdf_layout.ruled_table_rows(documents)
+    if unruled_tables:
+        table_rows = table_rows.unionByName(pdf_layout.unruled_table_rows(documents))
+    doc_rows = materialize(table_rows)
     tabled = lots.usable_table_urls(doc_rows).withColumn("has_table", F.lit(True))
     ledger = warehouse.read("ledger")
     judged = (

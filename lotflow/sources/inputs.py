@@ -1,6 +1,7 @@
 """Input tables: Parquet files or folders, read with their declared schemas."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -58,16 +59,20 @@ class Inputs:
 
         A scan with a declared schema would silently read a missing column as nulls.
         """
-        problems = []
-        for name in names:
-            stored = dict(self.spark.read.parquet(self.path(name)).dtypes)
-            for column in schemas.TABLES[name]:
-                expected, found = column.dataType.simpleString(), stored.get(column.name, "absent")
-                if found != expected:
-                    problems.append(f"{name}.{column.name} is {found}, expected {expected}")
+        with ThreadPoolExecutor() as pool:
+            problems = [problem for found in pool.map(self._problems, names) for problem in found]
         if problems:
             raise SchemaMismatchError("; ".join(problems))
 
+    def _problems(self, name: str) -> list[str]:
+        stored = dict(self.spark.read.parquet(self.path(name)).dtypes)
+        declared = {column.name: column.dataType.simpleString() for column in schemas.TABLES[name]}
+        return [
+            f"{name}.{column} is {stored.get(column, 'absent')}, expected {kind}"
+            for column, kind in declared.items()
+            if stored.get(column) != kind
+        ]
+
 
 def use_all_cores(scan: DataFrame, by: str) -> DataFrame:
     """Spread a scan so small that it would leave most cores idle. A larger one is not shuffled."""

@@ -72,13 +72,17 @@ class StateTable:
         if not self.key:
             raise ValueError(f"The table at {self.folder.path} has no key to upsert on")
         if sum(version.kind == UPSERT for version in self.versions()) >= UPSERTS_PER_SNAPSHOT:
-            self.replace(self.read(), tag)
+            self.compact(tag)
         return self._write(UPSERT, rows, tag)
 
     def replace(self, rows: DataFrame, tag: str) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         return self._write(SNAPSHOT, rows, tag)
 
+    def compact(self, tag: str) -> None:
+        """Rewrite the table as one snapshot, so that readers need none of the earlier versions."""
+        self.replace(self.read(), tag)
+
     def _write(self, kind: str, rows: DataFrame, tag: str) -> DataFrame:
         with self.folder.new_version(kind, tag) as path:
             rows.select(self.schema.names).to(self.schema).write.parquet(path)

@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotflow.catalog.documents import add_to_documents, group_to_columnar
 from lotflow.catalog.listing import catalog_rows, upcoming_lots
-from lotflow.plans.decode import decode_lots
+from lotflow.operators.joins import narrow_to
+from lotflow.plans.decode import decode_vins
 from lotflow.sources.exports import export_json, published_folder, read_documents
 from lotflow.sources.scratch import materialize
 from lotflow.sources.warehouse import Warehouse
 from lotflow.streaming.batches import batch_tag, start_stream
+from lotflow.vehicles.decoding import undecoded_vins
 from lotflow.vehicles.history import EPISODE_GAP_DAYS, identified_lots, relisting_episodes
 
 
@@ -21,7 +23,8 @@ def decode_staged_lots(warehouse: Warehouse, interval: str | None = None) -> Str
     name = "decode_staged_lots"
 
     def write_batch(lots: DataFrame, batch_id: int) -> None:
-        decode_lots(warehouse, lots, batch_tag(name, batch_id))
+        known = narrow_to(warehouse.read("decoded"), lots, "vin")
+        decode_vins(warehouse, undecoded_vins(lots, known), batch_tag(name, batch_id))
 
     vins = warehouse.inputs.stream("staging").select("vin")
     return start_stream(warehouse, name, vins, write_batch, interval)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotflow.operators.joins import distinct_keys, keep_listed
+from lotflow.operators.joins import narrow_to
 from lotflow.prices.merging import newer_aggregates, newer_observations
 from lotflow.prices.pages import page_numbers, page_statistics
 from lotflow.prices.scrapes import by_position, is_paired, with_numbers
-from lotflow.schemas import LONG
+from lotflow.schemas import LONG, PRICE_KEY
 from lotflow.sources.inputs import use_all_cores
 from lotflow.sources.scratch import materialize
 from lotflow.sources.warehouse import Warehouse
@@ -45,10 +45,11 @@ def update_price_observations(warehouse: Warehouse, interval: str | None = None)
         tag = batch_tag(name, batch_id)
         positions = materialize(by_position(with_numbers(use_all_cores(texts, "scrape_id"))))
         halves = positions.filter(~is_paired() & F.coalesce("price", "mileage").isNotNull())
-        waiting = keep_listed(unpaired.read(), distinct_keys(halves, "scrape_id"))
+        waiting = narrow_to(unpaired.read(), halves, "scrape_id")
         reunited = by_position(halves.unionByName(waiting))
         pairs = positions.unionByName(reunited).filter(is_paired())
-        observations.upsert(newer_observations(pairs, observations.read()), tag)
+        stored = narrow_to(observations.read(), positions, *PRICE_KEY)
+        observations.upsert(newer_observations(pairs, stored), tag)
         unpaired.append(halves, tag)
 
     arriving = warehouse.inputs.stream("listing_fields")

@@ -61,7 +61,8 @@ def test_reports_see_what_the_daily_run_wrote(spark, run, tmp_path):
         ("redecode", "decoded", 0),
         ("refresh-prices", "unpriced_searches", 0),
         ("backfill-prices", "price_aggregates", 1),
-        ("compact-staging", "staging", 1),
+        ("compact staging", "staging", 1),
+        ("compact ledger", "ledger", 1),
         ("sketch-vehicles", "vehicle_sketches", 1),
         ("stream-urls", "download_queue", 1),
         ("stream-ingest", "staging", 2),
@@ -73,7 +74,7 @@ def test_reports_see_what_the_daily_run_wrote(spark, run, tmp_path):
     ],
 )
 def test_a_command_writes_its_table(warehouse, run, command, written, rows):
-    run(command)
+    run(*command.split())
     assert warehouse.read(written).count() == rows
 
 

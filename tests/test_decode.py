@@ -49,7 +49,8 @@ def test_later_runs_fill_a_column_once_it_exists(warehouse_over, table):
     given = answers("a", ("Doors", "2")) + answers("b", ("Doors", "4"), ("DOORS", "5"))
     warehouse = warehouse_over(staging=[lot("a")], decoded=[{"vin": "old"}], vin_attributes=given)
     decode.decode_vehicles(warehouse, RUN_TIME, add_columns=True)
-    later = decode.decode_lots(warehouse, table("staging", [lot("b")]), "later")
+    warehouse.table("staging").append(table("staging", [lot("b")]), "later")
+    later = decode.decode_vehicles(warehouse, RUN_TIME)
     (column,) = [name for name, variable in warehouse.attributes().items() if variable == "Doors"]
     doors = warehouse.read("decoded").select("vin", column)
     assert_rows(doors, [("old", None), ("a", "2"), ("b", "4")])

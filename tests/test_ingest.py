@@ -129,3 +129,14 @@ def test_files_without_a_manifest_are_known_by_name(warehouse_over, tmp_path):
     loaded = ingest.ingest_notice_files(warehouse_over(), str(tmp_path), RUN_TIME)
     assert_rows(loaded.lots.drop("url"), LOTS_IN_FILES)
     assert_rows(loaded.ledger_rows.select("url"), [(name,) for name in NOTICE_FILES])
+
+
+@pytest.mark.parametrize(("unruled_tables", "make"), [(False, None), (True, "Ka")])
+def test_an_unruled_table_is_read_as_a_table_on_request(
+    warehouse_over, tmp_path, unruled_tables, make
+):
+    (tmp_path / "sale-070125.pdf").write_bytes(pdf_file(drawn_table([HEADER, CELLS], ruled=False)))
+    loaded = ingest.ingest_notice_files(
+        warehouse_over(), str(tmp_path), RUN_TIME, unruled_tables=unruled_tables
+    )
+    assert_rows(loaded.lots.select("vin", "make"), [(VIN, make)])
