@@ -125,7 +125,7 @@ def _clip(ranges: _Ranges, sigmas: int) -> _Outcome:
     moments = map(_moments, ranges.base, ranges.size, ranges.offsets, ranges.squares)
     running = [list(accumulate(sums, initial=0)) for sums in zip(*moments)]
     seen = running[0][-1]
-    start, stop, cuts = 0, len(ranges), 0
+    start, stop, cuts = 0, len(lows), 0
     while True:
         count, total, squares = (sums[stop] - sums[start] for sums in running)
         # A value stays if |count * value - total| <= sigmas * sqrt(count * squares - total ** 2).
