@@ -292,7 +292,7 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, arguments) in _COMMANDS.items():
         subcommand = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subcommand.set_defaults(run=run)
+        subcommand.set_defaults(run=run, is_stream="--interval" in arguments)
         for argument in (*_SHARED_ARGUMENTS, *arguments):
             subcommand.add_argument(argument, **_ARGUMENTS[argument])
     return parser
@@ -302,6 +302,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand. Any failure ends the process with a non-zero status."""
     options = build_parser().parse_args(arguments)
     inputs = Inputs(build_session(), options.inputs, dict(options.table))
+    # A stream may start on a folder that has no files to check yet.
+    if not options.is_stream:
+        inputs.check_schemas(filter(inputs.provides, schemas.TABLES))
     result = options.run(Warehouse(inputs, options.state), options)
     if result is None:
         return

@@ -23,7 +23,7 @@ def status_after_reading(readable: Column) -> Column:
     return F.coalesce(unreadable, date_error_from_url(F.col("url")), F.lit(LOADED))
 
 
-def judge_attempts(
+def assess_attempts(
     attempts: DataFrame, responses: DataFrame, doc_rows: DataFrame, doc_pages: DataFrame
 ) -> DataFrame:
     """Add `status` and `has_table` to `attempts`, which has one row per `url`.

@@ -1,4 +1,4 @@
-"""Downloads of notices, judged by status, headers and URL. The bodies are never scanned for it."""
+"""Downloads of notices, assessed by status, headers and URL. The bodies are never scanned for it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +33,9 @@ def reject_reason() -> Column:
 
 def validate_responses(responses: DataFrame) -> DataFrame:
     """One row per URL with its `reject_reason` or, if it is accepted, its `filename`."""
-    judged = responses.withColumn("reject_reason", reject_reason())
+    assessed = responses.withColumn("reject_reason", reject_reason())
     filename = F.when(F.col("reject_reason").isNull(), _filename())
-    return judged.select("url", "reject_reason", filename.alias("filename")).distinct()
+    return assessed.select("url", "reject_reason", filename.alias("filename")).distinct()
 
 
 def accepted_bodies(responses: DataFrame) -> DataFrame:

@@ -1,14 +1,11 @@
 """Row numbers and running totals that never send a whole table or group to one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotflow.operators.joins import lookup
-from lotflow.schemas import LONG, layout
-from lotflow.sources.inputs import literal_rows
 from lotflow.sources.scratch import materialize
 
 POSITIONS_PER_BLOCK = 4096
@@ -26,20 +23,17 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """Number all rows from 1 by `order`.
 
     The rows are range-sorted and stored; each partition's numbers are then shifted by the sizes of
-    the partitions before it. Only one row per partition is collected and broadcast.
+    the partitions before it. Only one row per partition is collected.
     """
     sequenced = with_sort_sequence(rows, order, name)
-    stored = materialize(sequenced.withColumn("_part", F.spark_partition_id().cast("long")))
-    extents = stored.groupBy("_part").agg(F.min(name).alias("first"), F.count("*").alias("size"))
-    parts = sorted(extents.collect())
-    starts = accumulate((part["size"] for part in parts), initial=1)
-    shifts = literal_rows(
-        rows.sparkSession,
-        [(part["_part"], start - part["first"]) for part, start in zip(parts, starts)],
-        layout(_part=LONG, _shift=LONG),
-    )
-    shifted = stored.join(F.broadcast(shifts), "_part")
-    return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
+    stored = materialize(sequenced.withColumn("_part", F.spark_partition_id()))
+    extents = stored.groupBy("_part").agg(F.min(name), F.count("*"))
+    shifts, next_number = {}, 1
+    for part, first, size in sorted(extents.collect()):
+        shifts[part] = next_number - first
+        next_number += size
+    by_part = F.lit([shifts.get(part, 0) for part in range(max(shifts, default=0) + 1)])
+    return stored.select(*rows.columns, (F.col(name) + by_part[F.col("_part")]).alias(name))
 
 
 def sum_of_earlier(rows: DataFrame, key: str, position: str, value: str, name: str) -> DataFrame:

@@ -67,23 +67,23 @@ def ingest_notice_files(
     doc_rows = materialize(table_rows)
     tabled = lots.usable_table_urls(doc_rows).withColumn("has_table", F.lit(True))
     ledger = warehouse.read("ledger")
-    judged = (
+    assessed = (
         documents.withColumn("status", outcomes.status_after_reading(F.col("pages").isNotNull()))
         .select("url", "status", time_literal(run_time).alias("process_time"))
         .join(ledger.distinct(), ledger.columns, "left_anti")
         .join(tabled, "url", "left")
         .fillna({"has_table": False})
     )
-    return _load(warehouse, judged, doc_rows, pdf_layout.page_texts(documents), run_tag(run_time))
+    return _load(warehouse, assessed, doc_rows, pdf_layout.page_texts(documents), run_tag(run_time))
 
 
 def attempt_notices(
     warehouse: Warehouse, attempts: DataFrame, responses: DataFrame, tag: str
 ) -> Ingested:
-    """Judge and load the notices in `attempts`, which has one row (`url`, `process_time`) each."""
+    """Assess and load the notices in `attempts`, which has one row (`url`, `process_time`) each."""
     doc_rows, doc_pages = warehouse.read("doc_rows"), warehouse.read("doc_pages")
-    judged = outcomes.judge_attempts(attempts, responses, doc_rows, doc_pages)
-    return _load(warehouse, judged, doc_rows, doc_pages, tag)
+    assessed = outcomes.assess_attempts(attempts, responses, doc_rows, doc_pages)
+    return _load(warehouse, assessed, doc_rows, doc_pages, tag)
 
 
 def _attempted_at(notices: DataFrame, run_time: datetime) -> DataFrame:
@@ -91,11 +91,11 @@ def _attempted_at(notices: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def _load(
-    warehouse: Warehouse, judged: DataFrame, doc_rows: DataFrame, doc_pages: DataFrame, tag: str
+    warehouse: Warehouse, assessed: DataFrame, doc_rows: DataFrame, doc_pages: DataFrame, tag: str
 ) -> Ingested:
     staging, ledger = warehouse.table("staging"), warehouse.table("ledger")
     staged = distinct_keys(staging.read(), "url").withColumn("staged", F.lit(True))
-    notices = materialize(outcomes.attach_source_metadata(judged.join(staged, "url", "left")))
+    notices = materialize(outcomes.attach_source_metadata(assessed.join(staged, "url", "left")))
     if notices.isEmpty():
         return Ingested(staging.no_rows(), ledger.no_rows())
 

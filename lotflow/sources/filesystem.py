@@ -43,10 +43,17 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, overwrite).close()
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in `parent` that lasts until the application ends."""
-    folder = join(parent, f"lotflow-{uuid.uuid4().hex}")
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder in `parent`. It is gone when the application ends, at latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = join(parent, f"lotflow-{uuid.uuid4().hex}")
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        recursive = True
+        self._system.delete(self._location, recursive)
+        self._system.cancelDeleteOnExit(self._location)

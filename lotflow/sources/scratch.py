@@ -1,13 +1,18 @@
 """Intermediate results, kept on shared storage so that they survive the loss of executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotflow.sources import filesystem
+from lotflow.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
@@ -24,8 +29,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new empty folder on shared storage, removed when the application ends."""
-    return filesystem.create_temporary_folder(spark, shared_folder(spark))
+    """A new folder on shared storage that ends with the `scratch_scope`, or the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _SCOPE.get():
+        scope.callback(folder.discard)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made inside the block when it ends."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

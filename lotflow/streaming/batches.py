@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lotflow.sources.scratch import scratch_scope
 from lotflow.sources.warehouse import Warehouse
 
 
@@ -27,9 +28,14 @@ def start_stream(
     files that have arrived and ends. After a stop the last batch may be handed to `write_batch`
     again, so writing a batch twice must give the same tables as writing it once.
     """
+
+    def write_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            write_batch(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(write_batch)
+        rows.writeStream.foreachBatch(write_and_tidy_up)
         .outputMode(output_mode)
         .option("checkpointLocation", warehouse.path("checkpoints", name))
         .trigger(**trigger)

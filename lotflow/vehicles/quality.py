@@ -22,10 +22,10 @@ def validate_vins(staging: DataFrame) -> DataFrame:
 
 def vin_typo_candidates(staging: DataFrame) -> DataFrame:
     """For each invalid VIN, all valid staged VINs at most one edit away from its cleaned form."""
-    judged = distinct_keys(staging, "vin").withColumn("valid", vins.is_valid_vin(F.col("vin")))
-    valid = judged.filter("valid").select(F.col("vin").alias("candidate_vin"))
+    assessed = distinct_keys(staging, "vin").withColumn("valid", vins.is_valid_vin(F.col("vin")))
+    valid = assessed.filter("valid").select(F.col("vin").alias("candidate_vin"))
     suspects = (
-        judged.filter(~F.col("valid"))
+        assessed.filter(~F.col("valid"))
         .select("vin", vins.clean_vin(F.col("vin")).alias("cleaned"))
         .filter(F.abs(F.length("cleaned") - vins.VIN_LENGTH) <= 1)
     )

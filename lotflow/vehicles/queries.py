@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.clock import DEFAULT_RUN_TIME
-from lotflow.vehicles import columns, decoding, history, lienholders, quality
 from lotflow.sources.warehouse import Source, scan_table, scan_tables
+from lotflow.vehicles import columns, decoding, history, lienholders, quality
 
 
 def undecoded_vins(spark: SparkSession, source: Source) -> DataFrame:
@@ -27,7 +27,7 @@ def attribute_coverage(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def validate_vins(spark: SparkSession, source: Source) -> DataFrame:
-    """Judge each staged VIN by its length, characters and check digit."""
+    """Check each staged VIN for its length, characters and check digit."""
     return quality.validate_vins(scan_table(spark, source, "staging"))
 
 

@@ -97,7 +97,7 @@ def test_only_plain_digits_make_a_price_or_mileage(evaluate):
     assert found == expected
 
 
-def test_a_vin_is_judged_by_its_first_flaw(evaluate):
+def test_a_vin_is_assessed_by_its_first_flaw(evaluate):
     expected = {
         "1M8GDM9AXKP042788": ("valid", "X"),
         "1M8GDM9A1KP042788": ("check_digit", "X"),

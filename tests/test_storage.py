@@ -92,6 +92,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, pairs):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_discards_only_the_folders_made_inside_it(spark):
+    before = scratch.scratch_folder(spark)
+    with scratch.scratch_scope():
+        inside = scratch.scratch_folder(spark)
+    after = scratch.scratch_folder(spark)
+    assert [Path(folder).exists() for folder in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_has_to_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
