@@ -30,10 +30,10 @@ def market_segments(price_aggregates: DataFrame, segments: int = 8, seed: int =
     if not scores:
         return keys.select(*PRICE_KEY, F.lit(0).alias("segment"))
     points = keys.select(*PRICE_KEY, array_to_vector(F.array(*scores)).alias("features"))
-    kmeans = KMeans(
-        k=segments, seed=seed, tol=_SETTLED, maxIter=_MAX_STEPS, predictionCol="segment"
-    )
-    return kmeans.fit(points).transform(points).drop("features")
+    # The default solver fails if there are fewer distinct points than segments.
+    kmeans = KMeans(k=segments, seed=seed, tol=_SETTLED, maxIter=_MAX_STEPS, solver="row")
+    clustered = kmeans.fit(points).transform(points)
+    return clustered.select(*PRICE_KEY, F.col("prediction").alias("segment"))
 
 
 def _spread(name: str) -> Column:

@@ -164,9 +164,17 @@ def test_segments_are_compact_and_settled(spark, large_dir, large):
     assert distances[found.index, found.segment].sum() <= 0.4 * (points.values**2).sum()
 
 
-def test_fewer_points_than_segments_still_get_segments(spark, odd_dir):
-    segments = [row.segment for row in queries.market_segments(spark, odd_dir).collect()]
-    assert segments and set(segments) <= set(range(8))
+@pytest.mark.parametrize("medians", [[900.0], [900.0, 900.0], [900.0, 900.0, 5000.0]])
+def test_fewer_points_than_segments_get_a_segment_each(spark, warehouse_over, medians):
+    figures = [(median, 7.0) for median in medians]
+    figures += [(0.0, 7.0), (math.nan, 7.0), (math.inf, 7.0), (9.0, math.nan), (9.0, None)]
+    stored = [
+        ("Ka", str(number), "2015", 9, 1, price, 9, 1, mileage)
+        for number, (price, mileage) in enumerate(figures)
+    ]
+    found = queries.market_segments(spark, warehouse_over(price_aggregates=stored)).collect()
+    assert len(found) == len(medians)
+    assert len({row.segment for row in found}) == len(set(medians))
 
 
 def test_the_forecast_is_as_good_as_the_recent_mean(spark, large_dir, large):
