@@ -78,11 +78,14 @@ def _columns_per_part(rows: DataFrame, part: str, sequence: str) -> DataFrame:
     return parts.withColumn("records", F.struct(*arrays))
 
 
-def flatten_documents(documents: DataFrame) -> DataFrame:
-    """One row per lot of each document (`global`, `records`), with its `slot` there, from 1."""
-    lots = F.posexplode(F.arrays_zip(*CATALOG_RECORD.names)).alias("index", "lot")
-    slots = documents.select("global.*", "records.*").select(*AUCTION, lots)
-    return slots.select(*AUCTION, (F.col("index") + 1).alias("slot"), "lot.*")
+def flatten_documents(documents: DataFrame, *carried: str) -> DataFrame:
+    """One row per lot of each document (`global`, `records`), with its `slot` there, from 1.
+
+    The columns `carried` come along. A document without lots gives one row with a null `slot`.
+    """
+    lots = F.posexplode_outer(F.arrays_zip(*CATALOG_RECORD.names)).alias("index", "lot")
+    slots = documents.select("global.*", "records.*", *carried).select(*AUCTION, lots, *carried)
+    return slots.select(*AUCTION, (F.col("index") + 1).alias("slot"), "lot.*", *carried)
 
 
 def add_to_documents(documents: DataFrame, rows: DataFrame) -> DataFrame:
@@ -109,14 +112,18 @@ def describe_documents(texts: DataFrame, paged: bool = False) -> DataFrame:
 
 
 def number_documents(texts: DataFrame) -> DataFrame:
-    """`describe_documents` with each auction's `position` in the catalogue, from 1."""
+    """`describe_documents` with each auction's `position`, from 1. Only the keys are sorted."""
     described = describe_documents(texts)
-    numbered = number_rows(described, auction_order(), "position")
+    positions = number_rows(distinct_keys(described, *AUCTION), auction_order(), "position")
+    numbered = lookup(described, positions, AUCTION, match_nulls=True)
     return numbered.select("position", *described.columns)
 
 
 def parse_documents(texts: DataFrame) -> DataFrame:
-    """Add the `global` and `records` of each `document` text, and the `reason` if it is bad."""
+    """Turn rows (`file`, `document`) into `global` and `records`.
+
+    A bad document instead keeps its text and gets a `reason`.
+    """
     # Read as the only element of an array, a text with anything after its object is invalid too.
     in_brackets = F.concat(F.lit("["), F.col("document"), F.lit("]"))
     schema = layout(CATALOG_DOCUMENT, corrupt=TEXT)
@@ -129,6 +136,12 @@ def parse_documents(texts: DataFrame) -> DataFrame:
         .when(F.exists(lengths, lambda length: length.isNull()), "missing_array")
         .when(F.array_min(lengths) != F.array_max(lengths), "unequal_arrays")
     )
-    return texts.withColumn("parsed", parsed).select(
-        *texts.columns, "parsed.global", "parsed.records", reason.alias("reason")
+    checked = texts.withColumn("parsed", parsed).withColumn("reason", reason)
+    is_good = F.col("reason").isNull()
+    return checked.select(
+        "file",
+        F.when(~is_good, F.col("document")).alias("document"),
+        "reason",
+        "parsed.global",
+        F.when(is_good, F.col("parsed.records")).alias("records"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotflow.catalog.listing import upcoming_lots
 from lotflow.clock import is_stale
 from lotflow.operators.joins import distinct_keys, latest_before_day, lookup
-from lotflow.prices.scrapes import require_price_data, scrape_stats
+from lotflow.prices.scrapes import price_texts, require_price_data, scrape_stats
 from lotflow.schemas import AUCTION, PRICE_KEY
 from lotflow.vehicles.decoding import vehicle_keys
 
@@ -64,7 +64,7 @@ def lot_price_at_auction(
     priced = latest_before_day(
         rows=lookup(appearances, vehicle_keys(decoded), "vin", "inner"),
         day="auction_date",
-        events=require_price_data(scrape_stats(listing_fields)),
+        events=require_price_data(scrape_stats(price_texts(listing_fields))),
         event_day=F.to_date("fetched_at"),
         keys=PRICE_KEY,
         values=["fetched_at", "scrape_id", "median_price"],

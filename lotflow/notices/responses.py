@@ -1,4 +1,4 @@
-"""Downloads of notices, assessed by status, headers and URL. The bodies are never scanned for it."""
+"""Downloads of notices, assessed by status, headers and URL without scanning their bodies."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

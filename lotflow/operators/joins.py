@@ -46,12 +46,12 @@ def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*columns).distinct()
 
 
-def narrow_to(table: DataFrame, batch: DataFrame, *columns: str) -> DataFrame:
-    """The rows of a large `table` that agree in `columns` with some row of `batch`.
+def narrow_to(table: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
+    """The rows of a large `table` that agree in `columns` with some row of `wanted`.
 
-    The batch's keys are stored first. If they prove few, the table is filtered without a shuffle.
+    The wanted keys are stored first. If they prove few, the table is filtered without a shuffle.
     """
-    return keep_listed(table, materialize(distinct_keys(batch, *columns)))
+    return keep_listed(table, materialize(distinct_keys(wanted, *columns)))
 
 
 def latest_before_day(

@@ -40,8 +40,8 @@ def import_catalog(warehouse: Warehouse, folder: str, run_time: datetime) -> Dat
 
     Documents that are malformed or misaligned become the table `rejected_documents`.
     """
-    is_bad = F.col("reason").isNotNull()
+    rejected = warehouse.table("rejected_documents")
     parsed = documents.parse_documents(read_document_texts(warehouse.spark, folder))
-    checked = materialize(parsed.withColumn("document", F.when(is_bad, F.col("document"))))
-    warehouse.table("rejected_documents").replace(checked.filter(is_bad), run_tag(run_time))
-    return documents.flatten_documents(checked.filter(~is_bad))
+    rows = materialize(documents.flatten_documents(parsed, *rejected.schema.names))
+    rejected.replace(rows.filter(F.col("reason").isNotNull()), run_tag(run_time))
+    return rows.filter(F.col("slot").isNotNull()).drop(*rejected.schema.names)

@@ -23,9 +23,14 @@ def with_numbers(listing_fields: DataFrame) -> DataFrame:
     return listing_fields.withColumns({field: _number(field) for field in _PARSERS}).drop("text")
 
 
+def price_texts(listing_fields: DataFrame) -> DataFrame:
+    """The rows of the price lists."""
+    return listing_fields.filter(F.col("field") == "price")
+
+
 def asking_prices(listing_fields: DataFrame, *columns: Column | str) -> DataFrame:
     """`columns` and `price` of every numeric price text, counting a repeated row once."""
-    prices = listing_fields.filter(F.col("field") == "price").groupBy("scrape_id", "pos", *columns)
+    prices = price_texts(listing_fields).groupBy("scrape_id", "pos", *columns)
     parsed = prices.agg(F.max(parse_price(F.col("text"))).alias("price"))
     return parsed.filter(F.col("price").isNotNull()).drop("scrape_id", "pos")
 

@@ -7,7 +7,7 @@ from lotflow.operators.heavy_groups import HeavyGroups
 from lotflow.operators.joins import distinct_keys, lookup
 from lotflow.operators.ordering import number_rows
 from lotflow.operators.quantiles import exact_quantiles
-from lotflow.prices.scrapes import asking_prices, pair_price_mileage
+from lotflow.prices.scrapes import asking_prices, pair_price_mileage, price_texts
 from lotflow.schemas import PRICE_KEY, SCRAPE
 from lotflow.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ def monthly_price_trend(listing_fields: DataFrame) -> DataFrame:
     """Each key's exact median asking price per month, and its ratio to the month before."""
     keys = [*PRICE_KEY, "month"]
     # Counting texts bounds the number of prices without parsing them or removing repeats.
-    texts = listing_fields.filter(F.col("field") == "price").select(*PRICE_KEY, fetch_month())
+    texts = price_texts(listing_fields).select(*PRICE_KEY, fetch_month())
     prices = asking_prices(listing_fields, *PRICE_KEY, fetch_month())
     medians = exact_quantiles(
         prices, keys, "price", {"median_price": 0.5}, HeavyGroups.find(texts, keys)

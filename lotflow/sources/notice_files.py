@@ -7,6 +7,7 @@ same folder says which is which.
 import re
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -44,9 +45,15 @@ def save_notice_files(bodies: DataFrame, folder: str) -> None:
 
 
 def read_notice_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row (`url`, `content`) per PDF file. A file that no manifest lists goes by its name."""
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.pdf").load(folder)
-    files = scan.select(F.substring_index("path", "/", -1).alias("file"), "content")
+    """One row (`url`, `content`) per PDF file in or below `folder`.
+
+    A file that no manifest lists goes by its path within the folder.
+    """
+    reader = spark.read.format("binaryFile")
+    scan = reader.options(pathGlobFilter="*.{pdf,PDF}", recursiveFileLookup=True).load(folder)
+    root = unquote(urlsplit(filesystem.full_uri(spark, folder)).path)
+    within_folder = F.regexp_extract("path", rf"(?s)\Q{root}\E/(.*)", 1)
+    files = scan.select(within_folder.alias("file"), "content")
     if not filesystem.exists(spark, _manifest_path(folder)):
         return files.withColumnRenamed("file", "url")
     manifest = spark.read.schema(_MANIFEST_LAYOUT).parquet(_manifest_path(folder)).distinct()

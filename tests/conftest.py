@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
         "spark.master": "local[4]",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
+        # Many tiny queries finish sooner without the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

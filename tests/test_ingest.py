@@ -27,7 +27,7 @@ VIN = valid_vin(1)
 CELLS = ["1", "2015", "Ka", "ABC1234", "NY", VIN, "Bank"]
 NOTICE_FILES = {
     "ruled 100%+070125-2-bronx.pdf": pdf_file(drawn_table([HEADER, CELLS, CELLS])),
-    "plain-070225.pdf": pdf_file([text_at(30, 500, " ".join(CELLS))]),
+    "older/plain-070225.PDF": pdf_file([text_at(30, 500, " ".join(CELLS))]),
     "called-off-070325.pdf": pdf_file([]),
     "undated.pdf": pdf_file(drawn_table([HEADER, CELLS])),
     "broken.pdf": b"%PDF-",
@@ -123,10 +123,12 @@ def test_saved_files_load_once_under_their_urls(spark, warehouse_over, tmp_path,
     assert_rows(warehouse.read("ledger"), outcomes)
 
 
-def test_files_without_a_manifest_are_known_by_name(warehouse_over, tmp_path):
+def test_files_without_a_manifest_go_by_their_path_within_the_folder(warehouse_over, tmp_path):
+    folder = tmp_path / "queens (010199)"
+    (folder / "older").mkdir(parents=True)
     for name, body in NOTICE_FILES.items():
-        (tmp_path / name).write_bytes(body)
-    loaded = ingest.ingest_notice_files(warehouse_over(), str(tmp_path), RUN_TIME)
+        (folder / name).write_bytes(body)
+    loaded = ingest.ingest_notice_files(warehouse_over(), str(folder), RUN_TIME)
     assert_rows(loaded.lots.drop("url"), LOTS_IN_FILES)
     assert_rows(loaded.ledger_rows.select("url"), [(name,) for name in NOTICE_FILES])
 
