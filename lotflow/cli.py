@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import tomllib
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -301,6 +302,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand. Any failure ends the process with a non-zero status."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log = logging.getLogger("lotflow")
+    log.setLevel(logging.INFO)
+    log.info("To resume this run, pass --run-time %s", options.run_time.isoformat())
     inputs = Inputs(build_session(), options.inputs, dict(options.table))
     # A stream may start on a folder that has no files to check yet.
     if not options.is_stream:

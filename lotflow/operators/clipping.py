@@ -65,8 +65,8 @@ def sigma_clip(
         ranges = (_Ranges(*[array.tolist() for array in group]) for group in groups.values)
         return pd.DataFrame([_clip(group, sigmas) for group in ranges], columns=_Outcome._fields)
 
-    values = rows.select(*keys, F.col(value).cast("long").alias("value")).dropna(subset="value")
-    remaining, passes = values, []
+    remaining = rows.select(*keys, F.col(value).cast("long").alias("value")).dropna(subset="value")
+    passes = []
     while True:
         summaries = _summarize(remaining, keys, range_bits)
         clipped = summaries.select(*keys, clip("ranges").alias("outcome"))
@@ -74,8 +74,9 @@ def sigma_clip(
         unsettled = passes[-1].filter(~F.col("settled")).select(*keys, "low", "high")
         if unsettled.isEmpty():
             break
-        limited = lookup(values, unsettled, keys, "inner", match_nulls=True)
-        remaining = limited.filter(F.col("value").between(F.col("low"), F.col("high")))
+        limited = lookup(remaining, unsettled, keys, "inner", match_nulls=True)
+        within = limited.filter(F.col("value").between(F.col("low"), F.col("high")))
+        remaining = materialize(within.drop("low", "high"))
 
     def final(name: str) -> Column:
         return F.max(F.when(F.col("settled"), F.col(name)))

@@ -5,6 +5,7 @@ name appears in `_committed`. A run that stops half way leaves a folder that rea
 Nothing is overwritten or deleted. One writer at a time is assumed.
 """
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,6 +23,8 @@ SNAPSHOT = "snapshot"
 _MARKERS = "_committed"
 _NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>[a-z]+)-(?P<tag>\w+)")
 
+_log = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     """One committed write: how it relates to earlier ones, who made it, and where it is."""
@@ -66,5 +69,7 @@ class VersionedFolder:
         name = f"{number:010d}-{kind}-{tag}"
         if not _NAME.fullmatch(name):
             raise ValueError(f"A tag may hold only letters, digits and underscores: {tag!r}")
-        yield filesystem.join(self.path, name)
+        path = filesystem.join(self.path, name)
+        yield path
         filesystem.create_marker(self.spark, filesystem.join(self.path, _MARKERS, name))
+        _log.info("Committed %s", path)

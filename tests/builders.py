@@ -21,6 +21,12 @@ INPUT_TABLES = (
     "price_aggregates",
     "price_observations",
 )
+# Settings that keep tiny data in several partitions and out of broadcasts, as large data would be.
+MANY_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "7",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 class Stop(Exception):

@@ -8,7 +8,7 @@ from lotflow.session import build_session
 from lotflow.sources import filesystem
 from lotflow.sources.inputs import Inputs
 from lotflow.sources.warehouse import Warehouse
-from tests.builders import Stop, write_tables
+from tests.builders import MANY_PARTITIONS, Stop, write_tables
 from tests.comparing import Expected, arrow_table
 from tests.odd_rows import odd_tables
 
@@ -19,8 +19,6 @@ def spark(tmp_path_factory):
         "spark.master": "local[4]",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
-        # Many tiny queries finish sooner without the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
@@ -126,11 +124,4 @@ def configure(spark):
 
 @pytest.fixture
 def many_partitions(configure):
-    """Keep tiny data in several partitions and out of broadcasts, as large data would be."""
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "7",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(MANY_PARTITIONS)

@@ -1,9 +1,12 @@
 """Every ready-made query against its SQL definition, on realistic and on hostile rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lotflow import definitions
 from lotflow.ready_made import all_queries
+from tests.builders import MANY_PARTITIONS
 
 QUERIES = all_queries()
 PARSED = definitions.PARSED_FROM_HTML
@@ -14,9 +17,44 @@ ROWS_WITHOUT_INPUT = {"fallback_parser_accuracy": 5, "decode_evolving_schema": 1
 QUADRATIC_OR_SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def run_side_by_side(request, spark, data_dir):
+    """Run the queries of the selected tests that use a fixture; give a future for each by name.
+
+    On small tables most of the time goes into planning, which takes only one core per query.
+    """
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        result.collect()
+        return result
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        names = [test.callspec.params["name"] for test in tests]
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    return run_side_by_side(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    session = spark.newSession()
+    for setting, value in MANY_PARTITIONS.items():
+        session.conf.set(setting, value)
+    return run_side_by_side(request, session, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_side_by_side(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, sample_dir, sample, name, capsys):
-    result = QUERIES[name](spark, sample_dir)
+def test_query_matches_its_definition(sample_results, sample, name, capsys):
+    result = sample_results[name].result()
     result.explain()
     plan = capsys.readouterr().out
     assert not [step for step in QUADRATIC_OR_SLOW_STEPS if step in plan]
@@ -24,13 +62,13 @@ def test_query_matches_its_definition(spark, sample_dir, sample, name, capsys):
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition_on_odd_rows(spark, odd_dir, odd, name, many_partitions):
-    odd.check(QUERIES[name](spark, odd_dir), name)
+def test_query_matches_its_definition_on_odd_rows(odd_results, odd, name):
+    odd.check(odd_results[name].result(), name)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_query_accepts_empty_tables(empty_results, name):
+    assert len(empty_results[name].result().collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def test_a_definition_brings_along_those_it_selects_from():

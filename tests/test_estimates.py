@@ -12,8 +12,8 @@ from lotflow.plans import maintenance
 from lotflow.prices.trends import SPREAD_QUANTILES
 from lotflow.ready_made import all_queries
 from tests.builders import RUN_TIME, lot
+from tests.by_hand import clip_by_hand
 from tests.comparing import assert_rows
-from tests.test_operators import clip_by_hand
 
 QUERIES = all_queries()
 

@@ -23,6 +23,7 @@ from lotflow.prices.scrapes import scrape_stats
 from lotflow.schemas import DATE, LONG, TEXT, layout
 from lotflow.sources.inputs import literal_rows
 from lotflow.sources.warehouse import scan_table
+from tests.by_hand import clip_by_hand
 from tests.comparing import assert_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -148,17 +149,6 @@ def test_no_similar_pair_of_sets_is_missed(frame, threshold):
     assert_rows(similar_sets(rows, "o", "m", threshold, min_shared=3), expected)
 
 
-def clip_by_hand(values):
-    kept, cuts = values, 0
-    while True:
-        mean = Fraction(sum(kept), len(kept))
-        variance = sum((value - mean) ** 2 for value in kept) / len(kept)
-        inside = [value for value in kept if (value - mean) ** 2 <= 9 * variance]
-        if len(inside) == len(kept):
-            return cuts, len(values) - len(kept), len(kept), min(kept), max(kept), float(mean)
-        kept, cuts = inside, cuts + 1
-
-
 @pytest.mark.parametrize("range_bits", [3, 15])
 def test_clipping_is_exact_however_coarse_the_ranges(frame, range_bits):
     random = Random(6)
