@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 
 from lotflow import schemas
 from lotflow.clock import PRICE_LIFETIME_MONTHS, run_tag
+from lotflow.functions.listings import SEARCH_URL
 from lotflow.functions.notice_urls import SITE_ROOT
 from lotflow.models import valuation
+from lotflow.notices.links import new_urls
 from lotflow.plans import daily, database_sync, decode, export, ingest, maintenance, prices
 from lotflow.ready_made import all_queries
 from lotflow.session import build_session
@@ -62,6 +64,7 @@ _ARGUMENTS = {
     "--export": dict(required=True, help="folder in which the catalogue is published"),
     "--lots-per-page": dict(type=_positive, help="continue longer auctions in further documents"),
     "--site-root": dict(default=SITE_ROOT, help="what the index pages' links are relative to"),
+    "--search-url": dict(default=SEARCH_URL, help="with make, model, year as %%1$s, %%2$s, %%3$s"),
     "--add-columns": dict(action="store_true", help="give each new decoder variable a column"),
     "--unruled-tables": dict(action="store_true", help="also read tables that have no rules"),
     "--months": dict(type=_positive, default=PRICE_LIFETIME_MONTHS, help="age of a stale price"),
@@ -89,14 +92,31 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("daily", "--export", "--lots-per-page", "--site-root", "--output")
+@_command("daily", "--export", "--lots-per-page", "--site-root", "--search-url", "--output")
 def _daily(warehouse: Warehouse, options: Options) -> DataFrame:
     """Ingest, decode, export and refresh prices, then report on the upcoming auctions."""
     return daily.daily_run(
-        warehouse, options.export, options.run_time, options.lots_per_page, options.site_root
+        warehouse,
+        options.export,
+        options.run_time,
+        options.lots_per_page,
+        options.site_root,
+        options.search_url,
     )
 
 
+@_command("due-notices", "--site-root", "--output")
+def _due_notices(warehouse: Warehouse, options: Options) -> DataFrame:
+    """List the notices to download before the next ingest."""
+    return new_urls(warehouse.read("index_pages"), warehouse.read("ledger"), options.site_root)
+
+
+@_command("due-searches", "--months", "--search-url", "--output")
+def _due_searches(warehouse: Warehouse, options: Options) -> DataFrame:
+    """List the searches to run before the next price refresh."""
+    return prices.due_searches(warehouse, options.run_time, options.months, options.search_url)
+
+
 @_command("ingest", "--site-root", "--output")
 def _ingest(warehouse: Warehouse, options: Options) -> DataFrame:
     """Load the linked notices that have not been attempted."""
@@ -149,10 +169,10 @@ def _import_catalog(warehouse: Warehouse, options: Options) -> DataFrame:
     return export.import_catalog(warehouse, options.folder, options.run_time)
 
 
-@_command("refresh-prices", "--months", "--output")
+@_command("refresh-prices", "--months", "--search-url", "--output")
 def _refresh_prices(warehouse: Warehouse, options: Options) -> DataFrame:
     """Refresh missing and stale prices, and report the keys that gave none."""
-    prices.refresh_prices(warehouse, options.run_time, options.months)
+    prices.refresh_prices(warehouse, options.run_time, options.months, options.search_url)
     return warehouse.read("unpriced_searches")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotflow.catalog.listing import upcoming_lots
 from lotflow.clock import run_tag
+from lotflow.functions.listings import SEARCH_URL
 from lotflow.functions.notice_urls import SITE_ROOT
 from lotflow.operators.joins import lookup
 from lotflow.plans.export import decode_and_export
@@ -37,6 +38,7 @@ def daily_run(
     run_time: datetime,
     lots_per_page: int | None = None,
     site_root: str = SITE_ROOT,
+    search_url: str = SEARCH_URL,
 ) -> DataFrame:
     """Run the four stages in order, and report on every upcoming auction.
 
@@ -46,7 +48,7 @@ def daily_run(
     warehouse.check_schemas(*DAILY_TABLES)
     ingest_notices(warehouse, run_time, site_root)
     decode_and_export(warehouse, export_dir, run_time, lots_per_page)
-    refresh_prices(warehouse, run_time)
+    refresh_prices(warehouse, run_time, search_url=search_url)
     return auction_report(warehouse, run_time)
 
 

@@ -9,7 +9,7 @@ from lotflow.catalog import documents
 from lotflow.catalog.listing import catalog_rows
 from lotflow.clock import run_tag
 from lotflow.plans.decode import decode_vehicles
-from lotflow.sources.exports import export_json, read_document_texts
+from lotflow.sources.exports import export_json, published_folder, read_document_texts
 from lotflow.sources.scratch import materialize
 from lotflow.sources.warehouse import Warehouse
 
@@ -36,12 +36,13 @@ def decode_and_export(
 
 
 def import_catalog(warehouse: Warehouse, folder: str, run_time: datetime) -> DataFrame:
-    """One row per lot in a folder of catalogue files.
+    """One row per lot in a folder of catalogue files, or in the latest export to a folder.
 
     Documents that are malformed or misaligned become the table `rejected_documents`.
     """
     rejected = warehouse.table("rejected_documents")
-    parsed = documents.parse_documents(read_document_texts(warehouse.spark, folder))
+    files = published_folder(warehouse.spark, folder) or folder
+    parsed = documents.parse_documents(read_document_texts(warehouse.spark, files))
     rows = materialize(documents.flatten_documents(parsed, *rejected.schema.names))
     rejected.replace(rows.filter(F.col("reason").isNotNull()), run_tag(run_time))
     return rows.filter(F.col("slot").isNotNull()).drop(*rejected.schema.names)

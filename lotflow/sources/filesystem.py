@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, and not a folder, is at `path`."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if the folder is absent."""
     system, location = _locate(spark, folder)

@@ -12,12 +12,8 @@ from pyspark.sql.types import StructType
 from lotflow import schemas
 from lotflow.sources import filesystem
 
-# Feeds that take far longer to parse than to read, each with the column by which to spread it.
-_COSTLY_FEEDS = {
-    "index_pages": "page_id",
-    "listing_pages": "scrape_id",
-    "listing_fields": "scrape_id",
-}
+# Feeds that take far longer to parse than to read.
+_HTML_FEEDS = ("index_pages", "listing_pages")
 
 
 class SchemaMismatchError(ValueError):
@@ -44,15 +40,17 @@ class Inputs:
     def read(self, name: str) -> DataFrame:
         """Scan a table."""
         scan = self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
-        return use_all_cores(scan, _COSTLY_FEEDS[name]) if name in _COSTLY_FEEDS else scan
+        return use_all_cores(scan) if name in _HTML_FEEDS else scan
 
     def stream(self, name: str) -> DataFrame:
         """Follow a table as a stream of arriving files, `files_per_batch` at a time."""
-        parent, slash, leaf = self.path(name).rstrip("/").rpartition("/")
-        # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-        pattern = f"{parent}{slash}{{{leaf}}}"
+        path = self.path(name)
+        if filesystem.is_file(self.spark, path):
+            # A stream refuses the path of a single file, but accepts a pattern that matches it.
+            parent, slash, leaf = path.rpartition("/")
+            path = f"{parent}{slash}{{{leaf}}}"
         reader = self.spark.readStream.schema(schemas.TABLES[name])
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(pattern)
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
 
     def check_schemas(self, names: Iterable[str]) -> None:
         """Fail if a table does not store every declared column with the declared type.
@@ -74,10 +72,10 @@ class Inputs:
         ]
 
 
-def use_all_cores(scan: DataFrame, by: str) -> DataFrame:
+def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan so small that it would leave most cores idle. A larger one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, by) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -65,7 +65,8 @@ class Warehouse:
     def attributes(self) -> dict[str, str]:
         """The decoder variable of each attribute column of `decoded`, added columns included."""
         added = self.table("decoded_columns")
-        return schemas.ATTRIBUTES | dict(sorted(added.read().collect()) if added.versions() else [])
+        one_row_per_column = added.read().collect() if added.versions() else []
+        return schemas.ATTRIBUTES | dict(sorted(one_row_per_column))
 
     def check_schemas(self, *names: str) -> None:
         """Fail unless the inputs for the named feeds and state tables are as declared."""

@@ -24,7 +24,7 @@ def update_price_aggregates(warehouse: Warehouse, interval: str | None = None) -
     aggregates = warehouse.table("price_aggregates").widened(scrape_id=LONG)
 
     def write_batch(pages: DataFrame, batch_id: int) -> None:
-        stats = page_statistics(page_numbers(use_all_cores(pages, "scrape_id")))
+        stats = page_statistics(page_numbers(use_all_cores(pages)))
         aggregates.upsert(newer_aggregates(stats, aggregates.read()), batch_tag(name, batch_id))
 
     arriving = warehouse.inputs.stream("listing_pages")
@@ -43,7 +43,7 @@ def update_price_observations(warehouse: Warehouse, interval: str | None = None)
 
     def write_batch(texts: DataFrame, batch_id: int) -> None:
         tag = batch_tag(name, batch_id)
-        positions = materialize(by_position(with_numbers(use_all_cores(texts, "scrape_id"))))
+        positions = materialize(by_position(with_numbers(texts)))
         halves = positions.filter(~is_paired() & F.coalesce("price", "mileage").isNotNull())
         waiting = narrow_to(unpaired.read(), halves, "scrape_id")
         reunited = by_position(halves.unionByName(waiting))

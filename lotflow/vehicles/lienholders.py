@@ -80,7 +80,7 @@ def name_groups(staging: DataFrame, min_length: int = MIN_LINKED_NAME_LENGTH) ->
     counted = _with_lien(spellings).groupBy("lienholder").agg(F.sum("lots").alias("lots"))
     name = F.col("lienholder")
     names = materialize(counted.withColumn("id", F.monotonically_increasing_id()))
-    linkable = use_all_cores(names, "id").filter(F.length(name) >= min_length)
+    linkable = use_all_cores(names).filter(F.length(name) >= min_length)
     memberships = with_edit_keys(linkable, "lienholder", "key").select("id", "key")
     members = names.join(linked_groups(memberships, "id", "key"), "id", "left")
     grouped = members.select(name, "lots", F.coalesce("root", "id").alias("group"))

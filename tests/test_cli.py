@@ -78,6 +78,14 @@ def test_a_command_writes_its_table(warehouse, run, command, written, rows):
     assert warehouse.read(written).count() == rows
 
 
+def test_the_work_lists_use_the_given_sites(run, capsys):
+    run("due-notices", "--site-root", "https://other.example")
+    assert "https://other.example/sale-070125.pdf" in capsys.readouterr().out
+    run("decode")
+    run("due-searches", "--search-url", "https://cars.example/%2$s")
+    assert "https://cars.example/notapplicable" in capsys.readouterr().out
+
+
 def test_the_printed_export_can_be_imported(run, tmp_path, capsys):
     run("decode-and-export", "--export", tmp_path)
     run("import-catalog", capsys.readouterr().out.strip())
@@ -116,3 +124,10 @@ def test_a_run_time_with_a_zone_is_converted_to_utc():
 def test_bad_options_are_refused(wrong):
     with pytest.raises(SystemExit):
         main(["export", "--inputs", "a", "--state", "b", "--export", "c", *wrong])
+
+
+@pytest.mark.parametrize("command", [[], ["daily"], ["query"], ["from-database"]])
+def test_help_is_printed(command, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main([*command, "--help"])
+    assert "usage: lotflow" in capsys.readouterr().out

@@ -99,12 +99,12 @@ def test_only_plain_digits_make_a_price_or_mileage(evaluate):
 
 def test_a_vin_is_assessed_by_its_first_flaw(evaluate):
     expected = {
-        "1M8GDM9AXKP042788": ("valid", "X"),
-        "1M8GDM9A1KP042788": ("check_digit", "X"),
+        "0AHJNPRSXZK000008": ("valid", "X"),
+        "0AHJNPRS1ZK000008": ("check_digit", "X"),
         "1" * 17: ("placeholder", "1"),
-        "1m8GDM9AXKP042788": ("character", None),
-        "1M8GDM9AXKP04278\n": ("character", None),
-        "1M8GDM9AXKP042788 ": ("length", None),
+        "0aHJNPRSXZK000008": ("character", None),
+        "0AHJNPRSXZK00000\n": ("character", None),
+        "0AHJNPRSXZK000008 ": ("length", None),
         "": ("length", None),
         None: (None, None),
     }

@@ -52,7 +52,7 @@ def test_each_document_is_parsed_once(query_plan, name):
 
 
 def test_a_scan_with_enough_splits_is_not_shuffled(spark, plan_of):
-    assert "Exchange" not in plan_of(use_all_cores(spark.range(100, numPartitions=64), "id"))
+    assert "Exchange" not in plan_of(use_all_cores(spark.range(100, numPartitions=64)))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
