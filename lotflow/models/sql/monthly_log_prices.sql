@@ -1,0 +1,7 @@
+-- The plausible prices of each key and month, both numbered from 0, and their mean logarithm.
+SELECT dense_rank() OVER (ORDER BY make, model, year) - 1 AS key_no,
+       dense_rank() OVER (ORDER BY month) - 1 AS month_no,
+       count(*) AS prices, avg(ln(price)) AS mean_log_price
+FROM asking_prices
+WHERE price BETWEEN 500 AND 500000
+GROUP BY make, model, year, month

@@ -1,0 +1,8 @@
+-- The recent offers, and the median error of pricing them at the older median of their make and
+-- year.
+SELECT count(*) AS offers, median(abs(coalesce(peers, overall) - price) / price) AS median_error
+FROM (SELECT *, if(last_updated < TIMESTAMP '2025-04-01', price, NULL) AS known,
+             median(known) OVER (PARTITION BY make, year) AS peers,
+             median(known) OVER () AS overall
+      FROM plausible_offers)
+WHERE known IS NULL

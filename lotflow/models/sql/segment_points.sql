@@ -1,0 +1,5 @@
+-- The keys that get a market segment, with their coordinates before standardisation.
+SELECT make, model, year, ln(median_price) AS log_price, median_mileage, year::DOUBLE AS year_number
+FROM price_aggregates
+WHERE median_price > 0 AND isfinite(median_price) AND isfinite(median_mileage)
+  AND year SIMILAR TO '[0-9]{4}'

@@ -1,0 +1,4 @@
+-- Distinct lots per borough and week, with a null borough as empty text.
+SELECT coalesce(borough, '') AS borough, date_trunc('week', auction_date) AS week, count(*) AS lots
+FROM (SELECT DISTINCT * FROM staging)
+GROUP BY ALL

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotflow.functions.listings import list_statistics, parse_mileage, parse_price
+from lotflow.functions.numbers import band_start
 from lotflow.operators.heavy_groups import LIGHT_GROUP_ROWS, HeavyGroups
 from lotflow.operators.joins import distinct_keys
 from lotflow.operators.quantiles import quantiles_by_histogram
@@ -11,6 +12,7 @@ from lotflow.schemas import SCRAPE, STATISTICS
 from lotflow.sources.scratch import materialize
 
 _PARSERS = {"price": parse_price, "mileage": parse_mileage}
+_MASK_BITS = 64
 
 
 def _number(field: str) -> Column:
@@ -35,13 +37,12 @@ def asking_prices(listing_fields: DataFrame, *columns: Column | str) -> DataFram
     return parsed.filter(F.col("price").isNotNull()).drop("scrape_id", "pos")
 
 
-def by_position(numbers: DataFrame, *aggregates: Column) -> DataFrame:
+def by_position(numbers: DataFrame) -> DataFrame:
     """One row per scrape and `pos` with its `price` and `mileage`, either of which may be null.
 
     One aggregation both removes repeated rows and brings the two lists together.
     """
-    merged = [F.max(field).alias(field) for field in _PARSERS]
-    return numbers.groupBy(*SCRAPE, "pos").agg(*merged, *aggregates)
+    return numbers.groupBy(*SCRAPE, "pos").agg(*[F.max(field).alias(field) for field in _PARSERS])
 
 
 def is_paired() -> Column:
@@ -100,16 +101,21 @@ def require_price_data(stats: DataFrame) -> DataFrame:
 
 
 def scrape_health(listing_fields: DataFrame) -> DataFrame:
-    """Per day, the scrapes without prices or with uneven lists, and the non-numeric texts."""
-    listed = [F.bool_or(F.col("field") == field).alias(f"has_{field}") for field in _PARSERS]
+    """Per day, the scrapes without prices or with uneven lists, and the non-numeric texts.
+
+    Positions are counted as bits in 64-bit masks. A repeated row sets the same bit, so only one
+    row per 64 positions has to be shuffled.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("pos", F.lit(_MASK_BITS)))
+    counted = {f"{field}_texts": F.col("field") == field for field in _PARSERS}
+    counted |= {f"{field}s": _number(field).isNotNull() for field in _PARSERS}
+    masks = [F.bit_or(F.when(test, bit).otherwise(0)).alias(name) for name, test in counted.items()]
     scrapes = (
-        by_position(with_numbers(listing_fields), *listed)
+        listing_fields.groupBy(*SCRAPE, band_start(F.col("pos"), _MASK_BITS))
+        .agg(*masks)
+        .withColumn("pairs", F.col("prices").bitwiseAND(F.col("mileages")))
         .groupBy(*SCRAPE)
-        .agg(
-            *[F.count_if(f"has_{field}").alias(f"{field}_texts") for field in _PARSERS],
-            *[F.count(field).alias(f"{field}s") for field in _PARSERS],
-            F.count_if(is_paired()).alias("pairs"),
-        )
+        .agg(*[F.sum(F.bit_count(name)).alias(name) for name in (*counted, "pairs")])
     )
     return scrapes.groupBy(F.to_date("fetched_at").alias("fetch_date")).agg(
         F.count("*").alias("scrapes"),

@@ -176,12 +176,13 @@ def _listing_fields(random):
     rows = []
     for number in range(70):
         key, time = random.choice(KEYS), random.choice(TIMES)
+        positions = range(7) if number % 4 else [0, 1, 31, 32, 63, 64, 127]
         for field, texts in {"price": PRICES, "mileage": MILEAGES, "Price": PRICES}.items():
             fetched_at = random.choice([time] * 9 + [TIMES[0]])
             mostly_numbers = [*texts, *texts[:3] * 3, None]
             rows += [
                 (number, *key, fetched_at, field, pos, random.choice(mostly_numbers))
-                for pos in random.sample(range(7), random.randrange(8))
+                for pos in random.sample(positions, random.randrange(8))
             ]
     return rows
 

@@ -26,18 +26,6 @@ STAGES = [
     ("price_aggregates", "FROM refresh_prices"),
 ]
 WRITTEN = [name for name, _ in STAGES if name in STATE]
-REPORT = """
-    SELECT auction_date, borough, location_order, count(*) AS lots,
-           count(*) FILTER (url IN (SELECT url FROM added_lots)) AS new_lots,
-           count(*) FILTER (vin IN (SELECT vin FROM added_vehicles)) AS newly_decoded_lots,
-           count(median_price) AS priced_lots, count(refreshed) AS refreshed_lots,
-           sum(median_price) AS market_value
-    FROM (SELECT * EXCLUDE (make) FROM staging WHERE auction_date >= DATE '2025-06-16')
-        LEFT JOIN vehicle_keys USING (vin)
-        LEFT JOIN price_aggregates USING (make, model, year)
-        LEFT JOIN refreshed_keys USING (make, model, year)
-    GROUP BY ALL
-"""
 
 
 def after_the_day(data_dir):
@@ -48,7 +36,7 @@ def after_the_day(data_dir):
 
 
 def test_the_report_covers_all_four_stages(spark, odd_dir):
-    after_the_day(odd_dir).check(queries.daily_run(spark, odd_dir), REPORT)
+    after_the_day(odd_dir).check(queries.daily_run(spark, odd_dir), "auction_report")
 
 
 def test_stopping_in_every_stage_in_turn_gives_the_same_tables_and_report(
@@ -63,7 +51,7 @@ def test_stopping_in_every_stage_in_turn_gives_the_same_tables_and_report(
         assert reached_prices == (stopped_at == "price_aggregates")
 
     expected = after_the_day(sample_dir)
-    expected.check(daily_run(warehouse, export_dir, RUN_TIME), REPORT)
+    expected.check(daily_run(warehouse, export_dir, RUN_TIME), "auction_report")
     for name in WRITTEN:
         expected.check(warehouse.read(name), name)
     published = read_document_texts(spark, published_folder(spark, export_dir))

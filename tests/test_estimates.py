@@ -81,12 +81,7 @@ def test_clipped_statistics_equal_clipping_by_hand(case):
 
 def test_the_price_index_equals_a_regression_on_all_effects(case):
     run, expected = case
-    cells = expected.rows(
-        """SELECT dense_rank() OVER (ORDER BY make, model, year) - 1,
-                  dense_rank() OVER (ORDER BY month) - 1, count(*), avg(ln(price))
-           FROM asking_prices WHERE price BETWEEN 500 AND 500000
-           GROUP BY make, model, year, month"""
-    )
+    cells = expected.rows("FROM monthly_log_prices")
     keys, months, counts, means = map(np.array, zip(*cells))
     design = np.hstack([np.eye(months.max() + 1)[months], np.eye(keys.max() + 1)[keys]])
     weights = np.sqrt(counts)

@@ -12,7 +12,7 @@ from tests.comparing import assert_rows
 def test_compaction_counts_copies_and_lets_readers_skip_old_years(warehouse_over, odd_dir, odd):
     warehouse = warehouse_over(odd_dir)
     compacted = maintenance.compact_staging(warehouse, RUN_TIME)
-    odd.check(compacted, "SELECT *, count(*) AS copies FROM staging GROUP BY ALL")
+    odd.check(compacted, "compact_staging")
     old_files = list(Path(warehouse.state_dir).rglob("auction_year=2024/*.parquet"))
     assert old_files
     for file in old_files:

@@ -33,14 +33,7 @@ def assert_finite_and_positive(rows, name):
 
 def test_offer_prices_beat_the_median_of_make_and_year(spark, large_dir, large):
     found = queries.predict_offer_price(spark, large_dir).toPandas()
-    ((offers, baseline),) = large.rows(
-        """SELECT count(*), median(abs(coalesce(peers, overall) - price) / price)
-           FROM (SELECT *, if(last_updated < TIMESTAMP '2025-04-01', price, NULL) AS known,
-                        median(known) OVER (PARTITION BY make, year) AS peers,
-                        median(known) OVER () AS overall
-                 FROM plausible_offers)
-           WHERE known IS NULL"""
-    )
+    ((offers, baseline),) = large.rows("FROM offer_price_baseline")
     assert len(found) == offers
     assert median_error(found.predicted_price, found.price) < 0.7 * baseline
 
@@ -115,15 +108,7 @@ def test_attributes_are_guessed_from_training_vins_alone(spark, warehouse_over):
 
 def test_relisting_is_ranked_at_least_as_well_as_by_the_lien_alone(spark, large_dir, large):
     result = queries.predict_relisting(spark, large_dir)
-    large.check(
-        result.drop("probability"),
-        """SELECT vin, auction_date, bool_or(lienholder IS NOT NULL) AS has_lien,
-                  EXISTS (SELECT 1 FROM staging s WHERE s.vin = l.vin
-                          AND s.auction_date - l.auction_date BETWEEN 1 AND 90) AS relisted
-           FROM identified_lots l
-           WHERE auction_date BETWEEN DATE '2024-10-01' AND DATE '2025-03-17'
-           GROUP BY vin, auction_date""",
-    )
+    large.check(result.drop("probability"), "relisting_outcomes")
     found = result.toPandas()
     assert found.probability.between(0, 1).all()
     by_lien = area_under_curve(found.has_lien, found.relisted)
@@ -149,14 +134,10 @@ def test_relisting_copes_with_no_examples_or_one_outcome(spark, warehouse_over,
 
 
 def test_segments_are_compact_and_settled(spark, large_dir, large):
-    figures = large.result(
-        """SELECT make, model, year, ln(median_price) AS a, median_mileage AS b, year::DOUBLE AS c
-           FROM price_aggregates
-           WHERE median_price > 0 AND isfinite(median_mileage) AND year SIMILAR TO '[0-9]{4}'"""
-    ).df()
+    figures = large.result("FROM segment_points").df()
     found = queries.market_segments(spark, large_dir).toPandas().merge(figures, how="outer")
     assert len(found) == len(figures) and sorted(found.segment.unique()) == list(range(8))
-    points = found[["a", "b", "c"]]
+    points = found[["log_price", "median_mileage", "year_number"]]
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(found.segment).mean()
     distances = ((points.values[:, None] - centres.values) ** 2).sum(axis=2)
@@ -178,11 +159,7 @@ def test_fewer_points_than_segments_get_a_segment_each(spark, warehouse_over, me
 
 
 def test_the_forecast_is_as_good_as_the_recent_mean(spark, large_dir, large):
-    weekly = large.result(
-        """SELECT coalesce(borough, '') AS borough, date_trunc('week', auction_date) AS week,
-                  count(*) AS lots
-           FROM (SELECT DISTINCT * FROM staging) GROUP BY ALL"""
-    ).df()
+    weekly = large.result("FROM weekly_lots").df()
     found = queries.forecast_auction_volume(spark, large_dir).fillna("").toPandas()
     counts = {(row.borough, row.week.date()): row.lots for row in weekly.itertuples()}
     assert len(found) == 12 * weekly.borough.nunique()
