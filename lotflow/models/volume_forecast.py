@@ -27,6 +27,7 @@ def forecast_auction_volume(staging: DataFrame, first_monday: date, weeks: int =
     calendar = distinct_keys(counts.filter(week < 0), "borough").withColumn("week", all_weeks)
     series = lookup(calendar, counts, ["borough", "week"], match_nulls=True).fillna(0)
 
+    # A borough has one row per week of the calendar above, which bounds these windows.
     borough, past = Window.partitionBy("borough"), F.col("past")
     ceiling = F.percentile(F.when(week < 0, lots), _USUAL_WEEKS).over(borough)
     history = series.withColumn("past", F.when(week < 0, F.least(lots, ceiling)))

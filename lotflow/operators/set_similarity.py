@@ -3,7 +3,7 @@
 With members ordered from rarest to commonest, two similar sets must share one of their first few
 members (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Only those
 are joined, so a member that occurs in a great many sets does not pair them all up. Each candidate
-pair is then verified on its whole sets.
+pair is then verified on its whole sets. Identical sets go through all this as one original.
 """
 
 from fractions import Fraction
@@ -24,22 +24,33 @@ def similar_sets(
 
     A pair qualifies if it shares at least `min_shared` members and `threshold` of its union.
     """
-    members = rows.select(F.col(owner).alias("set"), F.col(member).alias("member")).distinct()
-    ranked = _rank_shared_members(materialize(members), threshold, min_shared)
-    first_members = ranked.select(F.col("set").alias("set_a"), "member")
-    second_members = ranked.select(F.col("set").alias("set_b"), "member")
-    to_check = _candidate_pairs(ranked, threshold).join(first_members, "set_a")
-    overlaps = (
-        keep_listed(to_check, second_members)
-        .groupBy("set_a", "set_b", "sizes")
-        .agg(F.count("*").alias("shared"))
+    members = materialize(rows.select(owner, member).toDF("set", "member").distinct())
+    sets = materialize(_with_originals(members).filter(F.col("size") >= min_shared))
+    originals = sets.filter(F.col("set") == F.col("original"))
+    ranked = _rank_shared_members(
+        lookup(members, originals.select("set", "size"), "set", "inner"), threshold
+    )
+    with_itself = originals.filter(F.col("copies") > 1).select("set", "set", "size", "size")
+    shared, union = F.col("shared"), F.col("union")
+    similar = (
+        _overlaps(_candidate_pairs(ranked, threshold), ranked)
+        .unionByName(with_itself.toDF("small", "large", "shared", "union"))
+        .filter((shared >= min_shared) & reaches(shared, threshold, union))
+    )
+    return _for_all_copies(similar, sets).withColumn("similarity", shared / union).drop("union")
+
+
+def _with_originals(members: DataFrame) -> DataFrame:
+    """Each set with its `size`, the number of identical `copies`, and the least as `original`."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "member")) for half in (0, 1)]
+    sets = members.groupBy("set").agg(F.count("*").alias("size"), F.struct(*halves).alias("hash"))
+    contents = sets.groupBy("size", "hash").agg(
+        F.min("set").alias("original"), F.count("*").alias("copies")
     )
-    shared, union = F.col("shared"), F.col("sizes") - F.col("shared")
-    similar = overlaps.filter((shared >= min_shared) & reaches(shared, threshold, union))
-    return similar.select("set_a", "set_b", "shared", (shared / union).alias("similarity"))
+    return lookup(sets, contents, ["size", "hash"], "inner").drop("hash")
 
 
-def _rank_shared_members(members: DataFrame, threshold: Fraction, min_shared: int) -> DataFrame:
+def _rank_shared_members(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The members that also occur elsewhere, of the sets that have enough of them to qualify.
 
     `size` is the size of the whole set; `remaining` counts this member and all commoner ones.
@@ -47,33 +58,58 @@ def _rank_shared_members(members: DataFrame, threshold: Fraction, min_shared: in
     spread = members.groupBy("member").agg(F.count("*").alias("sets")).filter(F.col("sets") > 1)
     shared = lookup(members, spread, "member", "inner")
     numbered = number_rows(shared, ["set", "sets", "member"], "number")
-    sizes = members.groupBy("set").agg(F.count("*").alias("size"))
     eligible = (
-        numbered.groupBy("set")
+        numbered.groupBy("set", "size")
         .agg(F.max("number").alias("last"), F.count("*").alias("sharable"))
-        .join(sizes, "set")
-        .filter(F.col("sharable") >= min_shared)
         .filter(reaches(F.col("sharable"), threshold, F.col("size")))
     )
     remaining = (F.col("last") - F.col("number") + 1).alias("remaining")
-    ranked = lookup(numbered, eligible, "set", "inner")
+    ranked = lookup(numbered, eligible.select("set", "last"), "set", "inner")
     return materialize(ranked.select("set", "member", "size", remaining))
 
 
 def _candidate_pairs(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of sets of comparable size that share a member early enough to reach the threshold."""
+
+    def prefixes(name: str, share: Fraction) -> DataFrame:
+        early = ranked.filter(reaches(F.col("remaining"), share, F.col("size")))
+        return early.select("member", "set", "size").toDF("member", name, f"{name}_size")
+
     # Against a set at least as large, the overlap has to be this share of the smaller set.
     smaller_share = 2 * threshold / (1 + threshold)
-    small = ranked.filter(reaches(F.col("remaining"), smaller_share, F.col("size"))).alias("small")
-    large = ranked.filter(reaches(F.col("remaining"), threshold, F.col("size"))).alias("large")
     return (
-        small.join(large, "member")
-        .filter(F.struct("small.size", "small.set") < F.struct("large.size", "large.set"))
-        .filter(reaches(F.col("small.size"), threshold, F.col("large.size")))
+        prefixes("small", smaller_share)
+        .join(prefixes("large", threshold), "member")
+        .filter(F.struct("small_size", "small") < F.struct("large_size", "large"))
+        .filter(reaches(F.col("small_size"), threshold, F.col("large_size")))
+        .drop("member")
+        .distinct()
+    )
+
+
+def _overlaps(pairs: DataFrame, ranked: DataFrame) -> DataFrame:
+    """How many members each of `pairs` has `shared`, and how many in its `union`."""
+    to_check = pairs.join(ranked.select(F.col("set").alias("small"), "member"), "small")
+    union = F.col("small_size") + F.col("large_size") - F.col("shared")
+    return (
+        keep_listed(to_check, ranked.select(F.col("set").alias("large"), "member"))
+        .groupBy(*pairs.columns)
+        .agg(F.count("*").alias("shared"))
+        .select("small", "large", "shared", union.alias("union"))
+    )
+
+
+def _for_all_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Turn pairs of originals into the pairs of all the sets that they stand for."""
+    copies = sets.select("original", "set")
+    return (
+        pairs.join(copies.toDF("small", "one"), "small")
+        .join(copies.toDF("large", "other"), "large")
+        .filter((F.col("small") != F.col("large")) | (F.col("one") < F.col("other")))
         .select(
-            F.least("small.set", "large.set").alias("set_a"),
-            F.greatest("small.set", "large.set").alias("set_b"),
-            (F.col("small.size") + F.col("large.size")).alias("sizes"),
+            F.least("one", "other").alias("set_a"),
+            F.greatest("one", "other").alias("set_b"),
+            "shared",
+            "union",
         )
-        .distinct()
     )

@@ -1,5 +1,6 @@
 """Publishing the catalogue of upcoming auctions as JSON, and reading one back."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,24 +10,40 @@ from lotflow.catalog import documents
 from lotflow.catalog.listing import catalog_rows
 from lotflow.clock import run_tag
 from lotflow.plans.decode import decode_vehicles
+from lotflow.schemas import AUCTION
 from lotflow.sources.exports import export_json, published_folder, read_document_texts
 from lotflow.sources.scratch import materialize
 from lotflow.sources.warehouse import Warehouse
 
+# At some 200 bytes a lot, a larger document would strain the one task that has to hold it.
+MAX_LOTS_PER_DOCUMENT = 3_000_000
+FALLBACK_LOTS_PER_PAGE = 10_000
+
+_log = logging.getLogger(__name__)
+
 
 def export_catalog(
     warehouse: Warehouse, export_dir: str, run_time: datetime, lots_per_page: int | None = None
 ) -> str:
     """Replace the published catalogue, and return the folder that holds its files.
 
-    Each auction is one document or, with `lots_per_page`, as many as it needs of that size.
+    Each auction is one document or, with `lots_per_page`, as many as it needs of that size. If an
+    auction is too large to be one document, the catalogue is published in pages regardless.
     """
     rows = catalog_rows(warehouse.staged_from(run_time.date()), warehouse.read("decoded"), run_time)
+    if lots_per_page is None and _has_oversized_auction(rows):
+        lots_per_page = FALLBACK_LOTS_PER_PAGE
+        _log.warning("An auction is too large for one document; publishing the catalogue in pages")
     if lots_per_page is None:
         return export_json(documents.group_to_columnar(rows), export_dir, run_tag(run_time))
     return export_json(documents.group_to_pages(rows, lots_per_page), export_dir, run_tag(run_time))
 
 
+def _has_oversized_auction(rows: DataFrame) -> bool:
+    sizes = rows.groupBy(*AUCTION).agg(F.count("*").alias("lots"))
+    return not sizes.filter(F.col("lots") > MAX_LOTS_PER_DOCUMENT).isEmpty()
+
+
 def decode_and_export(
     warehouse: Warehouse, export_dir: str, run_time: datetime, lots_per_page: int | None = None
 ) -> str:

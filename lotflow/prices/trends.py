@@ -28,6 +28,7 @@ def monthly_price_trend(listing_fields: DataFrame) -> DataFrame:
     medians = exact_quantiles(
         prices, keys, "price", {"median_price": 0.5}, HeavyGroups.find(texts, keys)
     )
+    # A key now has one row per month, which bounds this window.
     by_month = Window.partitionBy(*PRICE_KEY).orderBy("month")
     follows_directly = F.lag("month").over(by_month) == F.add_months("month", -1)
     previous_median = F.when(follows_directly, F.lag("median_price").over(by_month))
