@@ -15,7 +15,7 @@ from lotflow.sources.exports import published_folder, read_document_texts
 from lotflow.sources.inputs import Inputs
 from lotflow.sources.warehouse import Warehouse
 from lotflow.streaming import lots, notices, prices
-from tests.builders import RUN_TIME, lot, result_page, valid_vin, write_rows, write_tables
+from tests.builders import RUN_TIME, lot, response, result_page, valid_vin, write_rows, write_tables
 from tests.comparing import assert_rows
 
 KEY = ("Ka", "One", "2015")
@@ -33,9 +33,10 @@ class Feed:
 
     def deliver(self, rows):
         number = next(self._numbers)
-        path = self.inbox / f"{number}.parquet"
-        write_rows(path, self.name, rows)
-        os.utime(path, (1_000_000_000 + number,) * 2)
+        hidden = self.inbox / f"_{number}.parquet"
+        write_rows(hidden, self.name, rows)
+        os.utime(hidden, (1_000_000_000 + number,) * 2)
+        hidden.rename(self.inbox / f"{number}.parquet")
 
 
 @pytest.fixture
@@ -148,3 +149,16 @@ def test_a_stream_can_follow_what_another_job_appends(spark, warehouse_over, tab
         upstream.table("staging").append(table("staging", [lot(vin)]), "load")
         lots.decode_staged_lots(downstream).awaitTermination()
     assert_rows(downstream.read("decoded").select("vin"), [("a",), ("b",)])
+
+
+def test_a_running_stream_loads_notices_that_are_queued_after_its_start(feed, empty_dir, table):
+    source = feed(empty_dir, "responses")
+    stream = notices.ingest_responses(source.warehouse, interval="1 second")
+    try:
+        queue = source.warehouse.table("download_queue")
+        queue.append(table("download_queue", [("queued", 1)]), "later")
+        source.deliver([response("queued"), response("unasked")])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(source.warehouse.read("ledger"), [("queued", "Unreadable", RUN_TIME)])
