@@ -74,12 +74,17 @@ def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     while chunk := list(islice(batches, _BATCHES_PER_CONTRACTION)):
         edges = pd.concat(chunk)
         codes, nodes = pd.factorize(pd.concat([edges["high"], edges["low"]]), sort=True)
-        ends = codes.reshape(2, -1)
-        roots = np.arange(len(nodes))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
-            ends = roots[ends]
+        roots = smallest_connected(codes.reshape(2, -1), len(nodes))
         attached = roots != np.arange(len(nodes))
         yield pd.DataFrame({"high": nodes[attached], "low": nodes[roots[attached]]})
+
+
+def smallest_connected(ends: np.ndarray, count: int) -> np.ndarray:
+    """For each of `count` numbered nodes, the smallest that it reaches. `ends` has two rows."""
+    roots = np.arange(count)
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return roots

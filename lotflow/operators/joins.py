@@ -54,6 +54,23 @@ def narrow_to(table: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
     return keep_listed(table, materialize(distinct_keys(wanted, *columns)))
 
 
+def one_row_per_key(rows: DataFrame, key: str, preference: Column | None = None) -> DataFrame:
+    """Keep one row of each key: that with the greatest `preference`, or any if they are copies.
+
+    This is for wide rows of which few repeat. The repeated keys are found from the key column
+    alone, and only their rows are grouped.
+    """
+    repeated = rows.groupBy(key).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > 1)
+    repeated = materialize(repeated.select(key))
+    if repeated.isEmpty():
+        return rows
+    is_repeated = rows[key].eqNullSafe(repeated[key])
+    row = F.struct("*")
+    chosen = F.any_value(row) if preference is None else F.max_by(row, preference)
+    winners = rows.join(repeated, is_repeated, "left_semi").groupBy(key).agg(chosen.alias("_row"))
+    return rows.join(repeated, is_repeated, "left_anti").union(winners.select("_row.*"))
+
+
 def latest_before_day(
     rows: DataFrame,
     day: str,

@@ -1,7 +1,7 @@
 """Intermediate results, kept on shared storage so that they survive the loss of executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotflow.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -50,7 +51,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and it tells the planner the true size of the rows: a short work list
     is then broadcast against a large table, while a long one falls back to a shuffle join.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `compute` returns, and discard the scratch tables that it made on the way."""
     folder = scratch_folder(spark)
+    with scratch_scope():
+        return _store(compute(), folder)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, not at a later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
