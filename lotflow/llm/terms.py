@@ -1,7 +1,7 @@
 """Bags of terms: counting them in texts, and choosing those that tell two classes apart.
 
-A text's terms are its lower-cased runs of letters and digits, and the stems of the longer ones.
-A stem is a word's first letters, which ties inflected forms together in any language.
+A text's terms are its lower-cased runs of letters and digits, and their stems. A stem is the
+first three to seven letters of a word, which ties inflected forms together in any language.
 """
 
 import math
@@ -17,7 +17,7 @@ from lotflow.llm.batches import Words, bounds_of, lists_of, ranges, text_batches
 from lotflow.sources.inputs import use_all_cores
 from lotflow.sources.scratch import materialize
 
-STEM_LETTERS = 4
+STEM_LENGTHS = range(3, 8)
 _BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 _BATCH_BYTES = 4 << 20
 
@@ -87,11 +87,7 @@ def _bags(
     stretches = Words.split(texts)
     lowered = pc.utf8_lower(stretches.distinct.cast(pa.string()))
     pieces = pc.split_pattern_regex(lowered, _BETWEEN_TERMS)
-    words, sources = pieces.flatten(), pc.list_parent_indices(pieces).to_numpy()
-    letters = pc.utf8_length(words).to_numpy()
-    heads = pc.utf8_slice_codeunits(words.filter(letters >= STEM_LETTERS), 0, STEM_LETTERS)
-    found = pa.concat_arrays([words.filter(letters > 0), pc.binary_join_element_wise(heads, "*", "")])
-    sources = np.concatenate([sources[letters > 0], sources[letters >= STEM_LETTERS]])
+    found, sources = _with_stems(pieces.flatten(), pc.list_parent_indices(pieces).to_numpy())
 
     if vocabulary is None:
         vocabulary = found.unique()
@@ -103,3 +99,14 @@ def _bags(
     cells = np.repeat(stretches.owners(), lengths) << 32 | terms
     cells, counts = np.unique(cells, return_counts=True)
     return vocabulary, cells >> 32, cells & 0xFFFFFFFF, counts
+
+
+def _with_stems(words: pa.Array, sources: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words that are not empty and their stems, which end in `*`, each with its source."""
+    letters = pc.utf8_length(words).to_numpy()
+    terms, origins = [words.filter(letters > 0)], [sources[letters > 0]]
+    for length in STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(words.filter(letters >= length), 0, length)
+        terms.append(pc.binary_join_element_wise(stems, "*", ""))
+        origins.append(sources[letters >= length])
+    return pa.concat_arrays(terms), np.concatenate(origins)
