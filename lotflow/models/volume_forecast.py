@@ -1,41 +1,61 @@
-"""Weekly lots per borough, forecast from a smoothed level and a damped long-run trend."""
+"""Weekly lots per borough: the recent mean, and the long-run trend where that has proved itself."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotflow.operators.joins import distinct_keys, lookup
+from lotflow.operators.joins import lookup
 
-_HISTORY_WEEKS = 104
-_LEVEL_HALF_LIFE_WEEKS = 5
+_LEVEL_WEEKS = 12
 _TREND_DAMPING = 0.5
-# A borough's busiest two or so weeks are levelled off, so that one giant notice sets no trend.
-_USUAL_WEEKS = 0.98
+# A trend is tried out once it rests on this many weeks, and kept if it cuts the error to this share.
+_WEEKS_FOR_A_TREND = 26
+_ERROR_SHARE_TO_BEAT = 0.9
+# A newer borough has a level of its own once it has had lots in each of this many weeks.
+_WEEKS_TO_SETTLE = 4
 
 
 def forecast_auction_volume(staging: DataFrame, first_monday: date, weeks: int = 12) -> DataFrame:
     """Forecast `weeks` weeks from `first_monday` on, beside the distinct lots that they really had.
 
-    Only earlier weeks influence the forecast. A week without lots counts as zero.
+    The forecast rests on all earlier weeks since the borough's first lot, and on no others. A week
+    without lots counts as zero. Whether to follow the trend is settled by making the same forecast
+    from each past week, with and without it.
     """
-    week, lots = F.col("week"), F.col("actual_lots")
-    week_number = F.floor(F.datediff("auction_date", F.lit(first_monday)) / 7).cast("int")
-    by_week = staging.distinct().groupBy("borough", week_number.alias("week"))
-    counts = by_week.agg(F.count("*").alias("actual_lots"))
-    all_weeks = F.explode(F.sequence(F.lit(-_HISTORY_WEEKS), F.lit(weeks - 1)))
-    calendar = distinct_keys(counts.filter(week < 0), "borough").withColumn("week", all_weeks)
-    series = lookup(calendar, counts, ["borough", "week"], match_nulls=True).fillna(0)
-
-    # A borough has one row per week of the calendar above, which bounds these windows.
-    borough, past = Window.partitionBy("borough"), F.col("past")
-    ceiling = F.percentile(F.when(week < 0, lots), _USUAL_WEEKS).over(borough)
-    history = series.withColumn("past", F.when(week < 0, F.least(lots, ceiling)))
-    weight = F.when(week < 0, F.pow(F.lit(2), week / _LEVEL_HALF_LIFE_WEEKS))
-    level = F.sum(weight * past).over(borough) / F.sum(weight).over(borough)
-    level_week = F.sum(weight * week).over(borough) / F.sum(weight).over(borough)
-    slope = F.regr_slope(past, week).over(borough)
-    forecast = F.greatest(level + _TREND_DAMPING * slope * (week - level_week), F.lit(0.0))
+    week, past = F.col("week"), F.when(F.col("week") < 0, F.col("actual_lots"))
+    # A borough has one row per week of the calendar, which bounds these windows.
+    borough = Window.partitionBy("borough")
+    so_far = borough.orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    recent, ahead = so_far.rowsBetween(1 - _LEVEL_WEEKS, 0), so_far.rowsBetween(1, weeks)
+
+    is_settled = (F.min(past).over(recent) > 0) & (F.count(past).over(recent) >= _WEEKS_TO_SETTLE)
+    divisor = F.when(is_settled, F.count(past).over(recent)).otherwise(_LEVEL_WEEKS)
+    slope = _TREND_DAMPING * F.regr_slope(past, week).over(so_far)
+    fits = _weekly_lots(staging, first_monday, weeks).withColumns(
+        {
+            "level": F.sum(past).over(recent) / divisor,
+            "slope": F.when(F.count(past).over(so_far) >= _WEEKS_FOR_A_TREND, slope),
+            "outcome": F.when(week + weeks < 0, F.avg(past).over(ahead)),
+        }
+    )
+
+    miss = F.when(F.col("slope").isNotNull(), F.col("outcome") - F.col("level"))
+    trend_miss = miss - F.col("slope") * (_LEVEL_WEEKS + weeks) / 2
+    helps = F.sum(trend_miss**2).over(borough) < _ERROR_SHARE_TO_BEAT * F.sum(miss**2).over(borough)
+    latest = F.max(F.when(week == -1, F.struct("level", "slope"))).over(borough)
+    growth = F.when(helps, latest["slope"] * (week + (_LEVEL_WEEKS + 1) / 2)).otherwise(0)
+    forecasts = fits.withColumn("forecast_lots", F.greatest(latest["level"] + growth, F.lit(0.0)))
     week_start = F.date_add(F.lit(first_monday), week * 7).alias("week_start")
-    ahead = history.withColumn("forecast_lots", forecast).filter(week >= 0)
-    return ahead.select("borough", week_start, "actual_lots", "forecast_lots")
+    return forecasts.filter(week >= 0).select("borough", week_start, "actual_lots", "forecast_lots")
+
+
+def _weekly_lots(staging: DataFrame, first_monday: date, weeks: int) -> DataFrame:
+    """`actual_lots` for each `week` from a borough's first on, counted from `first_monday`."""
+    number = F.floor(F.datediff("auction_date", F.lit(first_monday)) / 7).cast("int")
+    by_week = staging.distinct().groupBy("borough", number.alias("week"))
+    counts = by_week.agg(F.count("*").alias("actual_lots"))
+    starts = counts.groupBy("borough").agg(F.min("week").alias("first")).filter(F.col("first") < 0)
+    all_weeks = F.explode(F.sequence("first", F.lit(weeks - 1))).alias("week")
+    calendar = starts.select("borough", all_weeks)
+    return lookup(calendar, counts, ["borough", "week"], match_nulls=True).fillna(0)

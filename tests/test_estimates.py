@@ -17,6 +17,16 @@ from tests.comparing import assert_rows
 
 QUERIES = all_queries()
 
+# The plausible prices of each key and month, both numbered from 0, and their mean logarithm.
+MONTHLY_LOG_PRICES = """
+SELECT dense_rank() OVER (ORDER BY make, model, year) - 1 AS key_no,
+       dense_rank() OVER (ORDER BY month) - 1 AS month_no,
+       count(*) AS prices, avg(ln(price)) AS mean_log_price
+FROM asking_prices
+WHERE price BETWEEN 500 AND 500000
+GROUP BY make, model, year, month
+"""
+
 
 @pytest.fixture(params=["sample", "odd"])
 def case(request, spark):
@@ -81,7 +91,7 @@ def test_clipped_statistics_equal_clipping_by_hand(case):
 
 def test_the_price_index_equals_a_regression_on_all_effects(case):
     run, expected = case
-    cells = expected.rows("FROM monthly_log_prices")
+    cells = expected.rows(MONTHLY_LOG_PRICES)
     keys, months, counts, means = map(np.array, zip(*cells))
     design = np.hstack([np.eye(months.max() + 1)[months], np.eye(keys.max() + 1)[keys]])
     weights = np.sqrt(counts)

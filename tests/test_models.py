@@ -1,7 +1,8 @@
 """The predictive models: accuracy on held-out rows, and no leaks from those rows."""
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from random import Random
 
 import numpy as np
 import pytest
@@ -15,6 +16,46 @@ from tests.comparing import assert_rows
 SPLIT = datetime(2025, 4, 1)
 FIRST_MONDAY = date(2025, 3, 24)
 
+# The recent offers, and the median error of pricing them at the older median of their make and
+# year.
+OFFER_PRICE_BASELINE = """
+SELECT count(*) AS offers, median(abs(coalesce(peers, overall) - price) / price) AS median_error
+FROM (SELECT *, if(last_updated < TIMESTAMP '2025-04-01', price, NULL) AS known,
+             median(known) OVER (PARTITION BY make, year) AS peers,
+             median(known) OVER () AS overall
+      FROM plausible_offers)
+WHERE known IS NULL
+"""
+# The keys that get a market segment, with their coordinates before standardisation.
+SEGMENT_POINTS = """
+SELECT make, model, year, ln(median_price) AS log_price, median_mileage, year::DOUBLE AS year_number
+FROM price_aggregates
+WHERE median_price > 0 AND isfinite(median_price) AND isfinite(median_mileage)
+  AND year SIMILAR TO '[0-9]{4}'
+"""
+# Distinct lots per borough and week, with a null borough as empty text.
+WEEKLY_LOTS = """
+SELECT coalesce(borough, '') AS borough, date_trunc('week', auction_date) AS week, count(*) AS lots
+FROM (SELECT DISTINCT * FROM staging)
+GROUP BY ALL
+"""
+# The accuracy of the commonest training value among VINs with the same first eight characters.
+PREFIX_BASELINE = """
+WITH known AS (
+    SELECT left(vin, 8) AS prefix, {attribute} AS value, right(vin, 1) IN ('0', '1') AS held_out
+    FROM (SELECT DISTINCT * FROM decoded)
+    WHERE length(vin) = 17 AND {attribute} NOT IN ('', 'Not Applicable')
+), commonest AS (
+    SELECT prefix, first(value ORDER BY vins DESC, value) AS guess
+    FROM (SELECT prefix, value, count(*) AS vins FROM known WHERE NOT held_out
+          GROUP BY GROUPING SETS ((prefix, value), (value)))
+    GROUP BY prefix
+)
+SELECT avg((value = coalesce(guess, (SELECT guess FROM commonest WHERE prefix IS NULL)))::INTEGER)
+FROM known LEFT JOIN commonest USING (prefix)
+WHERE held_out
+"""
+
 
 def median_error(predicted, actual):
     return np.median(np.abs(predicted - actual) / actual)
@@ -33,7 +74,7 @@ def assert_finite_and_positive(rows, name):
 
 def test_offer_prices_beat_the_median_of_make_and_year(spark, large_dir, large):
     found = queries.predict_offer_price(spark, large_dir).toPandas()
-    ((offers, baseline),) = large.rows("FROM offer_price_baseline")
+    ((offers, baseline),) = large.rows(OFFER_PRICE_BASELINE)
     assert len(found) == offers
     assert median_error(found.predicted_price, found.price) < 0.7 * baseline
 
@@ -90,11 +131,13 @@ def test_withheld_statistics_do_not_influence_estimates(spark, odd_dir):
     assert_rows(first, second)
 
 
-def test_attributes_are_guessed_right_for_nearly_all_held_out_vins(spark, large_dir):
+def test_attributes_are_guessed_right_for_nearly_all_held_out_vins(spark, large_dir, large):
     found = queries.predict_vin_attributes(spark, large_dir).toPandas()
     held_out = found[found.role == "holdout"]
     accuracy = (held_out.actual == held_out.predicted).groupby(held_out.attribute).mean()
     assert accuracy["make"] > 0.99 and accuracy["body_class"] > 0.95
+    for attribute, share in accuracy.items():
+        assert share >= large.rows(PREFIX_BASELINE.format(attribute=attribute))[0][0] - 0.05
     assert found.predicted.notna().all() and found[found.role == "missing"].actual.isna().all()
 
 
@@ -134,7 +177,7 @@ def test_relisting_copes_with_no_examples_or_one_outcome(spark, warehouse_over,
 
 
 def test_segments_are_compact_and_settled(spark, large_dir, large):
-    figures = large.result("FROM segment_points").df()
+    figures = large.result(SEGMENT_POINTS).df()
     found = queries.market_segments(spark, large_dir).toPandas().merge(figures, how="outer")
     assert len(found) == len(figures) and sorted(found.segment.unique()) == list(range(8))
     points = found[["log_price", "median_mileage", "year_number"]]
@@ -159,7 +202,7 @@ def test_fewer_points_than_segments_get_a_segment_each(spark, warehouse_over, me
 
 
 def test_the_forecast_is_as_good_as_the_recent_mean(spark, large_dir, large):
-    weekly = large.result("FROM weekly_lots").df()
+    weekly = large.result(WEEKLY_LOTS).df()
     found = queries.forecast_auction_volume(spark, large_dir).fillna("").toPandas()
     counts = {(row.borough, row.week.date()): row.lots for row in weekly.itertuples()}
     assert len(found) == 12 * weekly.borough.nunique()
@@ -179,3 +222,27 @@ def test_the_forecast_weeks_do_not_influence_the_forecast(spark, sample_dir):
     )
     assert first and all(row.forecast_lots >= 0 for row in first)
     assert_rows(first, second)
+
+
+def test_the_forecast_follows_a_real_trend_and_invents_none(table):
+    random = Random(5)
+    weekly = {
+        "steady": {week: random.randint(90, 110) for week in range(-52, 12)},
+        "late": {week: random.randint(90, 110) for week in range(-6, 12)},
+        "one sale": {-1: 120},
+        "growing": {week: 160 + week + random.randint(-5, 5) for week in range(-150, 12)},
+        "long closed": {-200: 50},
+    }
+    lots = [
+        lot(str(number), borough=borough, auction_date=FIRST_MONDAY + timedelta(weeks=week))
+        for borough, counts in weekly.items()
+        for week, count in counts.items()
+        for number in range(count)
+    ]
+    found = volume_forecast.forecast_auction_volume(table("staging", lots), FIRST_MONDAY).toPandas()
+    bounds = {"steady": 1.25, "late": 0.1, "one sale": 1, "growing": 0.6, "long closed": 1}
+    for borough, bound in bounds.items():
+        rows = found[found.borough == borough]
+        mean = sum(weekly[borough].get(week, 0) for week in range(-12, 0)) / 12
+        error = ((rows.forecast_lots - rows.actual_lots) ** 2).sum()
+        assert len(rows) == 12 and error <= bound * ((mean - rows.actual_lots) ** 2).sum(), borough
