@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotflow.clock import is_upcoming
 from lotflow.functions.attributes import sentinel_to_null
-from lotflow.operators.joins import lookup
+from lotflow.operators.joins import lookup, spread_join
 from lotflow.operators.ordering import number_rows
 from lotflow.schemas import ATTRIBUTES, AUCTION
 
@@ -43,7 +43,7 @@ def catalog_rows(staging: DataFrame, decoded: DataFrame, run_time: datetime) ->
     numbered_lots = lots.withColumn("lot_id", F.monotonically_increasing_id())
     vehicles = _shown_attributes(decoded).withColumn("vehicle_id", F.monotonically_increasing_id())
     copy_id = F.xxhash64("lot_id", "vehicle_id").alias("copy_id")
-    return numbered_lots.join(vehicles, "vin").select(*LOT_COLUMNS, *ATTRIBUTES, copy_id)
+    return spread_join(numbered_lots, vehicles, "vin").select(*LOT_COLUMNS, *ATTRIBUTES, copy_id)
 
 
 def auction_order() -> list[Column]:

@@ -1,4 +1,4 @@
-"""Many-to-one joins whose hot keys are shared among tasks."""
+"""Joins whose hot keys are shared among tasks."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from lotflow.operators.unions import union_evolving
 from lotflow.sources.scratch import materialize
 
+# The most rows of a few integers each that are ever broadcast: some tens of megabytes.
+BROADCAST_ROWS = 1_000_000
+
 
 def lookup(
     rows: DataFrame,
@@ -54,6 +57,36 @@ def narrow_to(table: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
     return keep_listed(table, materialize(distinct_keys(wanted, *columns)))
 
 
+def spread_join(left: DataFrame, right: DataFrame, on: str, block_rows: int = 100) -> DataFrame:
+    """An inner join in which one key may have very many rows on both sides.
+
+    Adaptive execution divides a join by the size of its input, and does not see such a product
+    coming. So a key with more than `block_rows` rows on the right is cut into blocks on both
+    sides, and each pair of blocks is joined on its own. All other keys are joined as usual.
+    """
+
+    def count_blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(on).agg(F.ceil(F.count("*") / block_rows).alias(name))
+
+    flooded = count_blocks(right, "_right_blocks").filter(F.col("_right_blocks") > 1)
+    if flooded.isEmpty():
+        return left.join(right, on)
+    grid = materialize(flooded.join(count_blocks(left, "_left_blocks"), on))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = [on, "_left", "_right"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), f"{own}_blocks")
+        blocked = materialize(lookup(rows, grid, on, "inner").withColumn(own, block))
+        partners = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
+        copies = blocked.repartition(tasks).withColumn(other, partners)
+        return copies.drop("_left_blocks", "_right_blocks").repartition(tasks, *tile)
+
+    tiled = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), tile)
+    plain = left.join(drop_listed(right, grid.select(on)), on)
+    return plain.unionByName(tiled.drop("_left", "_right"))
+
+
 def one_row_per_key(rows: DataFrame, key: str, preference: Column | None = None) -> DataFrame:
     """Keep one row of each key: that with the greatest `preference`, or any if they are copies.
 
@@ -61,9 +94,9 @@ def one_row_per_key(rows: DataFrame, key: str, preference: Column | None = None)
     alone, and only their rows are grouped.
     """
     repeated = rows.groupBy(key).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > 1)
-    repeated = materialize(repeated.select(key))
     if repeated.isEmpty():
         return rows
+    repeated = materialize(repeated.select(key))
     is_repeated = rows[key].eqNullSafe(repeated[key])
     row = F.struct("*")
     chosen = F.any_value(row) if preference is None else F.max_by(row, preference)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotflow.functions.numbers import reaches
-from lotflow.operators.joins import keep_listed, lookup
+from lotflow.operators.joins import keep_listed, lookup, spread_join
 from lotflow.operators.ordering import number_rows
 from lotflow.sources.scratch import materialize
 
@@ -32,8 +32,8 @@ def similar_sets(
     )
     with_itself = originals.filter(F.col("copies") > 1).select("set", "set", "size", "size")
     shared, union = F.col("shared"), F.col("union")
-    similar = (
-        _overlaps(_candidate_pairs(ranked, threshold), ranked)
+    similar = materialize(
+        _overlaps(materialize(_candidate_pairs(ranked, threshold)), ranked)
         .unionByName(with_itself.toDF("small", "large", "shared", "union"))
         .filter((shared >= min_shared) & reaches(shared, threshold, union))
     )
@@ -78,8 +78,7 @@ def _candidate_pairs(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     # Against a set at least as large, the overlap has to be this share of the smaller set.
     smaller_share = 2 * threshold / (1 + threshold)
     return (
-        prefixes("small", smaller_share)
-        .join(prefixes("large", threshold), "member")
+        spread_join(prefixes("small", smaller_share), prefixes("large", threshold), "member")
         .filter(F.struct("small_size", "small") < F.struct("large_size", "large"))
         .filter(reaches(F.col("small_size"), threshold, F.col("large_size")))
         .drop("member")
@@ -89,7 +88,7 @@ def _candidate_pairs(ranked: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _overlaps(pairs: DataFrame, ranked: DataFrame) -> DataFrame:
     """How many members each of `pairs` has `shared`, and how many in its `union`."""
-    to_check = pairs.join(ranked.select(F.col("set").alias("small"), "member"), "small")
+    to_check = spread_join(pairs, ranked.select(F.col("set").alias("small"), "member"), "small")
     union = F.col("small_size") + F.col("large_size") - F.col("shared")
     return (
         keep_listed(to_check, ranked.select(F.col("set").alias("large"), "member"))
@@ -102,9 +101,9 @@ def _overlaps(pairs: DataFrame, ranked: DataFrame) -> DataFrame:
 def _for_all_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Turn pairs of originals into the pairs of all the sets that they stand for."""
     copies = sets.select("original", "set")
+    one_side = spread_join(pairs, copies.toDF("small", "one"), "small")
     return (
-        pairs.join(copies.toDF("small", "one"), "small")
-        .join(copies.toDF("large", "other"), "large")
+        spread_join(one_side, copies.toDF("large", "other"), "large")
         .filter((F.col("small") != F.col("large")) | (F.col("one") < F.col("other")))
         .select(
             F.least("one", "other").alias("set_a"),
