@@ -51,6 +51,11 @@ def layout(*parts: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def quoted(name: str) -> str:
+    """A column name in the form in which Spark takes it literally, dots and all."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
 LOT = layout(
     lot_number=INT,
     model_year=INT,
@@ -79,7 +84,7 @@ CATALOG_DOCUMENT = layout(
     records=layout(**{field.name: ArrayType(field.dataType) for field in CATALOG_RECORD}),
 )
 
-# What the fetchers, the PDF readers and the VIN decoder deliver. Jobs only read these.
+# What the fetchers, the PDF readers and the VIN decoder deliver.
 FEEDS = {
     "index_pages": layout(page_id=LONG, url=TEXT, fetched_at=TIME, html=TEXT),
     "responses": layout(
@@ -101,24 +106,33 @@ FEEDS = {
 STATE = {
     "ledger": layout(url=TEXT, status=TEXT, process_time=TIME),
     "staging": layout(LOT, AUCTION_FIELDS, url=TEXT),
+    "replaced_lots": layout(LOT, AUCTION_FIELDS, url=TEXT, replaced_at=TIME),
+    "doc_pages": FEEDS["doc_pages"],
+    "doc_rows": FEEDS["doc_rows"],
+    "latest_readings": layout(url=TEXT, texts=ArrayType(TEXT), table=ArrayType(ArrayType(TEXT))),
     "decoded": layout(vin=TEXT, **dict.fromkeys(ATTRIBUTES, TEXT)),
     "decoded_columns": layout(column_name=TEXT, variable=TEXT),
     "dropped_attributes": layout(vin=TEXT, variable=TEXT, value=TEXT),
+    "target_audit": layout(vin=TEXT, variable=TEXT, value=TEXT),
     "price_aggregates": layout(PRICE_KEY_FIELDS, STATISTICS, last_updated=TIME),
     "price_observations": layout(PRICE_KEY_FIELDS, price=LONG, mileage=LONG, last_updated=TIME),
     "unpriced_searches": layout(PRICE_KEY_FIELDS, search_url=TEXT, reason=TEXT),
     "rejected_documents": layout(file=TEXT, document=TEXT, reason=TEXT),
     "vehicle_sketches": layout(month=DATE, borough=TEXT, lots=LONG, sketch=BYTES),
     "download_queue": layout(url=TEXT, page_id=LONG),
-    "unpaired_numbers": layout(SCRAPE_FIELDS, pos=INT, price=LONG, mileage=LONG),
+    "streamed_lots": layout(LOT, AUCTION_FIELDS),
+    "unpaired_numbers": layout(SCRAPE_FIELDS, field=TEXT, pos=INT, price=LONG, mileage=LONG),
     "ledger_health": layout(window_start=DATE, attempts=LONG, failures=LONG, failure_rate=DOUBLE),
     "relisting_episodes": layout(vin=TEXT, first_date=DATE, last_date=DATE, appearances=LONG),
 }
 
 # The columns on which an upsert into a state table replaces rows.
 UPSERT_KEYS = {
+    "staging": ("url",),
+    "replaced_lots": ("url", "replaced_at"),
     "decoded": ("vin",),
     "dropped_attributes": ("vin", "variable"),
+    "target_audit": ("vin", "variable"),
     "price_aggregates": PRICE_KEY,
     "price_observations": OFFER,
     "ledger_health": ("window_start",),

@@ -1,7 +1,10 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
+import re
 import uuid
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +25,11 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI as PyArrow spells it."""
+    return re.sub("^s3[an]:", "s3:", uri)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
     system, location = _locate(spark, path)
@@ -49,6 +57,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, overwrite).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another name, unless another process has just done so."""
+    system, location = _locate(spark, path)
+    target = _locate(spark, new_path)[1]
+    with suppress(Py4JJavaError):
+        system.rename(location, target)
+    if system.exists(location) or not system.exists(target):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 class TemporaryFolder:
     """A new, uniquely named folder in `parent`. It is gone when the application ends, at latest."""
 

@@ -42,9 +42,9 @@ class Inputs:
         scan = self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
         return use_all_cores(scan) if name in _HTML_FEEDS else scan
 
-    def stream(self, name: str) -> DataFrame:
-        """Follow a table as a stream of arriving files, `files_per_batch` at a time."""
-        path = self.path(name)
+    def stream(self, name: str, path: str | None = None) -> DataFrame:
+        """Follow a table's files, or more such at `path`, as they arrive in batches."""
+        path = path or self.path(name)
         if filesystem.is_file(self.spark, path):
             # A stream refuses the path of a single file, but accepts a pattern that matches it.
             parent, slash, leaf = path.rpartition("/")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from lotflow.operators.unions import union_all
-from lotflow.schemas import layout
+from lotflow.schemas import layout, quoted
 from lotflow.sources.inputs import literal_rows
 from lotflow.sources.versions import (
     APPEND,
@@ -44,20 +44,22 @@ class StateTable:
         """The writes that make up the table now, oldest first."""
         return since_last_snapshot([*self.inherited, *self.folder.committed()])
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
+    def read(self, as_of: Version | None = None) -> DataFrame:
+        """The table as it is now, or just after one of its `versions`. Later writes do not show."""
         layers: list[list[Version]] = [[]]
         for version in self.versions():
             if version.kind == UPSERT and layers[-1]:
                 layers.append([])
             layers[-1].append(version)
+            if version == as_of:
+                break
         newest = self._scan(layers[-1])
         return newest if len(layers) == 1 else self._survivors(layers).unionByName(newest)
 
-    def changes(self, tag: str | None = None) -> DataFrame:
-        """All rows ever appended or upserted, or only those written under `tag`."""
+    def changes(self, *tags: str) -> DataFrame:
+        """All rows ever appended or upserted, or only those written under one of `tags`."""
         changes = (version for version in self.folder.committed() if version.kind != SNAPSHOT)
-        return self._scan([version for version in changes if tag in (None, version.tag)])
+        return self._scan([version for version in changes if not tags or version.tag in tags])
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's schema."""
@@ -85,8 +87,11 @@ class StateTable:
 
     def _write(self, kind: str, rows: DataFrame, tag: str) -> DataFrame:
         with self.folder.new_version(kind, tag) as path:
-            rows.select(self.schema.names).to(self.schema).write.parquet(path)
-        return self._scan([Version(kind, tag, path)])
+            self._own_columns(rows).to(self.schema).write.parquet(path)
+        return self._scan(self.folder.committed()[-1:])
+
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*map(quoted, self.schema.names))
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
@@ -95,7 +100,7 @@ class StateTable:
         snapshots = [version.path for version in versions if version.kind == SNAPSHOT]
         changes = [version.path for version in versions if version.kind != SNAPSHOT]
         return union_all(
-            self.folder.spark.read.schema(self.schema).parquet(*paths).select(self.schema.names)
+            self._own_columns(self.folder.spark.read.schema(self.schema).parquet(*paths))
             for paths in (snapshots, changes)
             if paths
         )

@@ -3,6 +3,9 @@
 Every write goes to a new numbered subfolder, and counts only once an empty marker of the same
 name appears in `_committed`. A run that stops half way leaves a folder that readers never see.
 Nothing is overwritten or deleted. One writer at a time is assumed.
+
+Streams find files by name and cannot look at markers. So an append is written under a hidden name,
+and gets its own only after the commit; whoever first finds it still hidden does the renaming.
 """
 
 import logging
@@ -21,6 +24,7 @@ UPSERT = "upsert"
 SNAPSHOT = "snapshot"
 
 _MARKERS = "_committed"
+_HIDDEN = "_"
 _NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>[a-z]+)-(?P<tag>\w+)")
 
 _log = logging.getLogger(__name__)
@@ -33,6 +37,11 @@ class Version(NamedTuple):
     tag: str
     path: str
 
+    @property
+    def number(self) -> str:
+        """The ten digits that give its place in its folder."""
+        return self.path.rpartition("/")[2].partition("-")[0]
+
 
 def since_last_snapshot(versions: list[Version]) -> list[Version]:
     """The versions that still count: the last snapshot and all after it."""
@@ -49,13 +58,25 @@ class VersionedFolder:
 
     def committed(self) -> list[Version]:
         """All completed writes, oldest first."""
-        names = filesystem.list_names(self.spark, filesystem.join(self.path, _MARKERS))
+        markers = filesystem.list_names(self.spark, filesystem.join(self.path, _MARKERS))
+        names = [name for name in map(_NAME.fullmatch, markers) if name]
+        if names and names[-1]["kind"] == APPEND:
+            self._reveal(names[-1].group())
         return [
             Version(name["kind"], name["tag"], filesystem.join(self.path, name.group()))
-            for name in map(_NAME.fullmatch, names)
-            if name
+            for name in names
         ]
 
+    def last_rewrite(self) -> Version | None:
+        """The last completed write that did more than add rows, if there is one."""
+        return next((each for each in reversed(self.committed()) if each.kind != APPEND), None)
+
+    def appends_after(self, version: Version | None) -> str:
+        """A glob pattern for the folders of all committed appends after `version`, future ones too."""
+        digits = version.number if version else "0" * 10
+        greater = (f"{digits[:at]}[{int(d) + 1}-9]" for at, d in enumerate(digits) if d != "9")
+        return filesystem.join(self.path, f"{{{','.join(greater)}}}*-{APPEND}-*")
+
     def latest(self, tag: str | None = None) -> str | None:
         """The path of the last completed write, or of the last under `tag`, if there is one."""
         paths = [version.path for version in self.committed() if tag in (None, version.tag)]
@@ -64,12 +85,20 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, kind: str, tag: str) -> Iterator[str]:
         """Give the path for the next write, and commit it if the block ends without an error."""
-        taken = map(_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
+        # Listing the commits completes the last one, so only the newest can ever be hidden.
+        self.committed()
+        folders = filesystem.list_names(self.spark, self.path)
+        taken = (_NAME.fullmatch(folder.removeprefix(_HIDDEN)) for folder in folders)
         number = 1 + max((int(name["number"]) for name in taken if name), default=0)
         name = f"{number:010d}-{kind}-{tag}"
         if not _NAME.fullmatch(name):
             raise ValueError(f"A tag may hold only letters, digits and underscores: {tag!r}")
-        path = filesystem.join(self.path, name)
-        yield path
+        yield filesystem.join(self.path, _HIDDEN + name if kind == APPEND else name)
         filesystem.create_marker(self.spark, filesystem.join(self.path, _MARKERS, name))
-        _log.info("Committed %s", path)
+        self._reveal(name)
+        _log.info("Committed %s", filesystem.join(self.path, name))
+
+    def _reveal(self, name: str) -> None:
+        hidden = filesystem.join(self.path, _HIDDEN + name)
+        if filesystem.exists(self.spark, hidden):
+            filesystem.rename(self.spark, hidden, filesystem.join(self.path, name))

@@ -55,6 +55,24 @@ class Warehouse:
         """The present rows of a state table or a feed."""
         return self.table(name).read() if name in schemas.STATE else self.inputs.read(name)
 
+    def stream(self, name: str, copies_dir: str) -> DataFrame:
+        """A state table as a stream: its present rows, then every append as it is committed.
+
+        A stream cannot take rows back. If the table has been compacted or corrected, the stream
+        begins with a copy of the table as that left it, which is kept in `copies_dir`.
+        """
+        table = self.table(name)
+        rewrite = table.folder.last_rewrite()
+        appended = self.inputs.stream(name, table.folder.appends_after(rewrite))
+        if rewrite:
+            copies = VersionedFolder(self.spark, copies_dir)
+            if not copies.latest(rewrite.number):
+                StateTable(copies, table.schema).replace(table.read(as_of=rewrite), rewrite.number)
+            return self.inputs.stream(name, copies.latest(rewrite.number)).union(appended)
+        if self.original:
+            return self.original.stream(name, copies_dir).union(appended)
+        return self.inputs.stream(name).union(appended) if self.inputs.provides(name) else appended
+
     def staged_from(self, day: date) -> DataFrame:
         """The lots auctioned on `day` or later. A compacted table's older years are not opened."""
         lots = self.table("staging").widened(**{STAGING_PARTITION: schemas.INT}).read()

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Results must not depend on the session's time zone, so the tests avoid UTC.
         "spark.sql.session.timeZone": "America/New_York",
     }
