@@ -4,13 +4,15 @@
      "records": {"lot_number": [...], "state": [...], ...}}
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lotflow.catalog.listing import auction_order, catalog_order
 from lotflow.functions.numbers import whole_quotient
-from lotflow.operators.joins import distinct_keys, drop_listed, keep_listed, lookup
+from lotflow.operators.joins import lookup
 from lotflow.operators.ordering import number_rows, with_sort_sequence
 from lotflow.schemas import (
     AUCTION,
@@ -25,31 +27,47 @@ from lotflow.schemas import (
 # The most lots that one task gathers and turns into columns at a time.
 LOTS_PER_FRAGMENT = 10_000
 
+_PUBLISHED_JSON = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def group_to_columnar(rows: DataFrame, lots_per_fragment: int = LOTS_PER_FRAGMENT) -> DataFrame:
-    """One document (`global`, `records`) per auction of `catalog_rows`, in publishing order.
+    """The JSON text, `document`, of each auction of `catalog_rows`, in publishing order.
 
-    Lots are range-sorted and turned into columns in bounded fragments all over the cluster. The
-    task that finishes an auction only chains its fragments, but it does hold the whole document;
-    `group_to_pages` serves auctions that are too large for that.
+    Lots are range-sorted, and turned into columns and into JSON in bounded fragments all over the
+    cluster. The task that finishes an auction only joins their strings, but it does hold the whole
+    document; `group_to_pages` is for readers who want bounded ones.
     """
     sequenced = with_sort_sequence(rows, catalog_order(), "sequence")
-    fragment = whole_quotient(F.col("sequence"), lots_per_fragment)
-    divided = sequenced.withColumn("fragment", fragment)
-    fragments = _columns_per_part(divided, "fragment", "sequence")
-    in_order = F.sort_array(F.collect_list(F.struct("fragment", "records")))["records"]
-    chained = [F.flatten(F.col("parts")[name]).alias(name) for name in CATALOG_RECORD.names]
+    divided = sequenced.withColumn("fragment", whole_quotient(F.col("sequence"), lots_per_fragment))
+    # An element never begins or ends with a bracket, so only the array's own are trimmed.
+    elements = (
+        F.btrim(F.to_json(F.col("records")[name]), F.lit("[]")).alias(name)
+        for name in CATALOG_RECORD.names
+    )
+    fragments = _columns_per_part(divided, "fragment", "sequence").select(
+        *AUCTION, F.struct("fragment", *elements).alias("part")
+    )
+    records = _json_object(
+        (name, F.concat(F.lit("["), F.array_join(F.col("parts")[name], ","), F.lit("]")))
+        for name in CATALOG_RECORD.names
+    )
+    heading = F.to_json(F.struct(*AUCTION), _PUBLISHED_JSON)
     return (
         fragments.repartitionByRange(*auction_order())
         .groupBy(*AUCTION)
-        .agg(in_order.alias("parts"))
+        .agg(F.sort_array(F.collect_list("part")).alias("parts"))
         .sortWithinPartitions(*auction_order())
-        .select(F.struct(*AUCTION).alias("global"), F.struct(*chained).alias("records"))
+        .select(_json_object([("global", heading), ("records", records)]).alias("document"))
     )
 
 
+def _json_object(members: Iterable[tuple[str, Column]]) -> Column:
+    """The text of an object whose members' values are JSON texts already."""
+    named = (F.concat(F.lit(f'"{name}":'), value) for name, value in members)
+    return F.concat(F.lit("{"), F.concat_ws(",", *named), F.lit("}"))
+
+
 def group_to_pages(rows: DataFrame, lots_per_page: int) -> DataFrame:
     """Like `group_to_columnar`, but a long auction continues in further documents.
 
@@ -60,10 +78,11 @@ def group_to_pages(rows: DataFrame, lots_per_page: int) -> DataFrame:
     starts = numbered.groupBy(*AUCTION).agg(F.min("position").alias("start"))
     page = F.floor((F.col("position") - F.col("start")) / lots_per_page).cast("int") + 1
     paged = lookup(numbered, starts, AUCTION, match_nulls=True).withColumn("page", page)
+    document = F.struct(F.struct(*AUCTION, "page").alias("global"), "records")
     return (
         _columns_per_part(paged, "page", "position")
         .orderBy(*auction_order(), "page")
-        .select(F.struct(*AUCTION, "page").alias("global"), "records")
+        .select(F.to_json(document, _PUBLISHED_JSON).alias("document"))
     )
 
 
@@ -88,48 +107,49 @@ def flatten_documents(documents: DataFrame, *carried: str) -> DataFrame:
     return slots.select(*AUCTION, (F.col("index") + 1).alias("slot"), "lot.*", *carried)
 
 
-def add_to_documents(documents: DataFrame, rows: DataFrame) -> DataFrame:
-    """`documents` with further `catalog_rows` in their proper places, in publishing order.
+def describe_documents(texts: DataFrame, paged: bool = False) -> DataFrame:
+    """Each published `document` text with its auction, its `page` if `paged`, and its `lots`.
 
-    Only the auctions that gain lots are taken apart and sorted again.
+    Only the heading and the first array are parsed.
     """
-    touched = distinct_keys(rows, *AUCTION)
-    keyed = documents.select("global.*", "global", "records")
-    earlier = flatten_documents(keep_listed(keyed, touched, match_nulls=True))
-    rebuilt = group_to_columnar(rows.unionByName(earlier.withColumnRenamed("slot", "copy_id")))
-    unchanged = drop_listed(keyed, touched, match_nulls=True)
-    everything = unchanged.unionByName(rebuilt.select("global.*", "global", "records"))
-    return everything.orderBy(*auction_order()).drop(*AUCTION)
-
-
-def describe_documents(texts: DataFrame, paged: bool = False) -> DataFrame:
-    """Each published `document` text with its auction, its `page` if `paged`, and its `lots`."""
     heading = layout(AUCTION_FIELDS, page=INT) if paged else AUCTION_FIELDS
     needed = layout(**{"global": heading}, records=layout(lot_number=ArrayType(INT)))
+    opening = F.concat(F.substring_index("document", '],"state":[', 1), F.lit("]}}"))
     lots = F.size("parsed.records.lot_number").cast("long").alias("lots")
-    parsed = texts.withColumn("parsed", F.from_json("document", needed, _STRICT_JSON))
+    parsed = texts.withColumn("parsed", F.from_json(opening, needed, _STRICT_JSON))
     return parsed.select("parsed.global.*", lots, "document")
 
 
 def number_documents(texts: DataFrame) -> DataFrame:
     """`describe_documents` with each auction's `position`, from 1. Only the keys are sorted."""
     described = describe_documents(texts)
-    positions = number_rows(distinct_keys(described, *AUCTION), auction_order(), "position")
+    positions = number_rows(described.select(*AUCTION).distinct(), auction_order(), "position")
     numbered = lookup(described, positions, AUCTION, match_nulls=True)
     return numbered.select("position", *described.columns)
 
 
+def split_arrays(files: DataFrame) -> DataFrame:
+    """Turn rows (`file`, `text`) of one JSON array each into `document_no`, from 1, and `document`.
+
+    A file that is anything else gives one row without a number or a document.
+    """
+    is_array = F.col("text").rlike(r"\A\s*\[") & _is_one_value(F.col("text"))
+    elements = F.when(is_array, F.from_json("text", ArrayType(TEXT), _STRICT_JSON))
+    numbered = F.transform(elements, lambda document, index: F.struct(index + 1, document))
+    unreadable = F.array(F.lit(None))
+    rows = F.inline(F.coalesce(numbered, unreadable)).alias("document_no", "document")
+    return files.select("file", rows)
+
+
 def parse_documents(texts: DataFrame) -> DataFrame:
-    """Turn rows (`file`, `document`) into `global` and `records`.
+    """Turn the column `document` into `global` and `records`.
 
     A bad document instead keeps its text and gets a `reason`.
     """
-    # Read as the only element of an array, a text with anything after its object is invalid too.
-    in_brackets = F.concat(F.lit("["), F.col("document"), F.lit("]"))
     schema = layout(CATALOG_DOCUMENT, corrupt=TEXT)
     options = _STRICT_JSON | {"columnNameOfCorruptRecord": "corrupt"}
     parsed = F.from_json("document", schema, options)
-    is_json = F.col("parsed.corrupt").isNull() & F.json_array_length(in_brackets).eqNullSafe(1)
+    is_json = F.col("parsed.corrupt").isNull() & _is_one_value(F.col("document"))
     lengths = F.array(*[F.array_size(f"parsed.records.{name}") for name in CATALOG_RECORD.names])
     reason = (
         F.when(~is_json, "invalid_json")
@@ -139,9 +159,15 @@ def parse_documents(texts: DataFrame) -> DataFrame:
     checked = texts.withColumn("parsed", parsed).withColumn("reason", reason)
     is_good = F.col("reason").isNull()
     return checked.select(
-        "file",
+        *texts.drop("document").columns,
         F.when(~is_good, F.col("document")).alias("document"),
         "reason",
         "parsed.global",
         F.when(is_good, F.col("parsed.records")).alias("records"),
     )
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether nothing follows the text's first JSON value, which `from_json` would overlook."""
+    alone, followed = (F.concat(F.lit("["), text, F.lit(end)) for end in ("]", ",0]"))
+    return F.json_array_length(alone).eqNullSafe(1) & F.json_array_length(followed).eqNullSafe(2)

@@ -1,6 +1,5 @@
 """Publishing the catalogue of upcoming auctions as JSON, and reading one back."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,38 +9,24 @@ from lotflow.catalog import documents
 from lotflow.catalog.listing import catalog_rows
 from lotflow.clock import run_tag
 from lotflow.plans.decode import decode_vehicles
-from lotflow.schemas import AUCTION
-from lotflow.sources.exports import export_json, published_folder, read_document_texts
+from lotflow.sources import exports
 from lotflow.sources.scratch import materialize
 from lotflow.sources.warehouse import Warehouse
 
-# At some 200 bytes a lot, a larger document would strain the one task that has to hold it.
-MAX_LOTS_PER_DOCUMENT = 3_000_000
-FALLBACK_LOTS_PER_PAGE = 10_000
-
-_log = logging.getLogger(__name__)
-
 
 def export_catalog(
     warehouse: Warehouse, export_dir: str, run_time: datetime, lots_per_page: int | None = None
 ) -> str:
     """Replace the published catalogue, and return the folder that holds its files.
 
-    Each auction is one document or, with `lots_per_page`, as many as it needs of that size. If an
-    auction is too large to be one document, the catalogue is published in pages regardless.
+    Each auction is one document or, with `lots_per_page`, as many as it needs of that size.
     """
     rows = catalog_rows(warehouse.staged_from(run_time.date()), warehouse.read("decoded"), run_time)
-    if lots_per_page is None and _has_oversized_auction(rows):
-        lots_per_page = FALLBACK_LOTS_PER_PAGE
-        _log.warning("An auction is too large for one document; publishing the catalogue in pages")
     if lots_per_page is None:
-        return export_json(documents.group_to_columnar(rows), export_dir, run_tag(run_time))
-    return export_json(documents.group_to_pages(rows, lots_per_page), export_dir, run_tag(run_time))
-
-
-def _has_oversized_auction(rows: DataFrame) -> bool:
-    sizes = rows.groupBy(*AUCTION).agg(F.count("*").alias("lots"))
-    return not sizes.filter(F.col("lots") > MAX_LOTS_PER_DOCUMENT).isEmpty()
+        texts = documents.group_to_columnar(rows)
+    else:
+        texts = documents.group_to_pages(rows, lots_per_page)
+    return exports.export_json(texts, export_dir, run_tag(run_time))
 
 
 def decode_and_export(
@@ -57,9 +42,28 @@ def import_catalog(warehouse: Warehouse, folder: str, run_time: datetime) -> Dat
 
     Documents that are malformed or misaligned become the table `rejected_documents`.
     """
-    rejected = warehouse.table("rejected_documents")
-    files = published_folder(warehouse.spark, folder) or folder
-    parsed = documents.parse_documents(read_document_texts(warehouse.spark, files))
-    rows = materialize(documents.flatten_documents(parsed, *rejected.schema.names))
-    rejected.replace(rows.filter(F.col("reason").isNotNull()), run_tag(run_time))
-    return rows.filter(F.col("slot").isNotNull()).drop(*rejected.schema.names)
+    files = exports.published_folder(warehouse.spark, folder) or folder
+    parsed = documents.parse_documents(exports.read_document_texts(warehouse.spark, files))
+    return _set_aside_rejects(warehouse, parsed, run_time).drop("file")
+
+
+def import_catalog_arrays(warehouse: Warehouse, folder: str, run_time: datetime) -> DataFrame:
+    """One row per lot in a folder of files that each hold one JSON array of auctions.
+
+    A lot comes with its `file_name` and the `document_no` of its auction there. A bad document
+    loses only its own lots. It goes to `rejected_documents`, as does a file that is no array.
+    """
+    texts = documents.split_arrays(exports.read_whole_files(warehouse.spark, folder))
+    reason = F.when(F.col("document_no").isNull(), "not_an_array").otherwise(F.col("reason"))
+    parsed = documents.parse_documents(texts).withColumn("reason", reason)
+    lots = _set_aside_rejects(warehouse, parsed, run_time).withColumnRenamed("file", "file_name")
+    return lots.select("file_name", "document_no", *lots.drop("file_name", "document_no").columns)
+
+
+def _set_aside_rejects(warehouse: Warehouse, parsed: DataFrame, run_time: datetime) -> DataFrame:
+    """Store the bad ones of the parsed documents, and return the lots of the others."""
+    carried = parsed.drop("global", "records").columns
+    rows = materialize(documents.flatten_documents(parsed, *carried))
+    rejects = rows.filter(F.col("reason").isNotNull())
+    warehouse.table("rejected_documents").replace(rejects, run_tag(run_time))
+    return rows.filter(F.col("slot").isNotNull()).drop("document", "reason")

@@ -4,20 +4,27 @@ Each export is a new version of the folder that supersedes all before it, so rea
 previous catalogue or the new one, and never a mixture.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotflow.schemas import CATALOG_DOCUMENT
+from lotflow.sources import filesystem
+from lotflow.sources.inputs import literal_rows
 from lotflow.sources.versions import SNAPSHOT, VersionedFolder
 
-_WRITE_OPTIONS = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
-
 
 def export_json(documents: DataFrame, export_dir: str, tag: str) -> str:
-    """Publish `documents` in their order, with nulls and ISO dates; return where the files are."""
-    with VersionedFolder(documents.sparkSession, export_dir).new_version(SNAPSHOT, tag) as path:
-        documents.write.options(**_WRITE_OPTIONS).json(path)
-    return path
+    """Publish the JSON texts in `document`, in their order, and return where the files are."""
+    spark = documents.sparkSession
+    folder = VersionedFolder(spark, export_dir)
+    with folder.new_version(SNAPSHOT, tag) as path:
+        documents.select("document").write.text(path)
+        for name in filesystem.list_names(spark, path):
+            if name.endswith(".txt"):
+                file = filesystem.join(path, name)
+                filesystem.rename(spark, file, f"{file.removesuffix('.txt')}.json")
+    return folder.latest()
 
 
 def published_folder(spark: SparkSession, export_dir: str, tag: str | None = None) -> str | None:
@@ -25,12 +32,20 @@ def published_folder(spark: SparkSession, export_dir: str, tag: str | None = Non
     return VersionedFolder(spark, export_dir).latest(tag)
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents (`global`, `records`) in a folder of JSON files that are known to be sound."""
-    return spark.read.schema(CATALOG_DOCUMENT).option("mode", "FAILFAST").json(folder)
-
-
 def read_document_texts(spark: SparkSession, folder: str) -> DataFrame:
     """One row (`file`, `document`) per line of a folder of JSON files, exactly as written."""
     lines = spark.read.text(folder).filter(F.trim("value") != "")
-    return lines.select("_metadata.file_name", "value").toDF("file", "document")
+    return lines.select(_file_name(), "value").toDF("file", "document")
+
+
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row (`file`, `text`) per file of a folder."""
+    files = spark.read.text(folder, wholetext=True).select(_file_name(), "value").toDF("file", "text")
+    # A scan passes over files of no bytes, so those are taken from its listing.
+    names = ((unquote(uri.rpartition("/")[2]), "") for uri in files.inputFiles())
+    scanned = spark.read.format("binaryFile").load(folder).select(_file_name().alias("file"))
+    return files.union(literal_rows(spark, names, files.schema).join(scanned, "file", "left_anti"))
+
+
+def _file_name() -> Column:
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

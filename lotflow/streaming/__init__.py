@@ -1,5 +1,6 @@
 """The jobs as Structured Streaming queries over arriving files.
 
-No row is ever too late, so none of them sets a watermark. What a stream has to remember about the
-whole history is kept in state tables; Spark's state store holds only small per-key summaries.
+No row is ever too late, so none of them sets a watermark. Most keep what they have to remember in
+state tables. Two use Spark's state store, which grows with their history: the episodes keep each
+vehicle's dates there, and the ledger's health every distinct ledger row.
 """

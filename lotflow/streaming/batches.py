@@ -14,6 +14,17 @@ def batch_tag(stream_name: str, batch_id: int) -> str:
     return f"{stream_name}_{batch_id}"
 
 
+def follow_table(warehouse: Warehouse, table: str, purpose: str) -> tuple[str, DataFrame]:
+    """The name for a stream over a state table, and its rows: inherited and appended alike.
+
+    After the table has been compacted or corrected the name changes, so that the stream's next
+    start begins afresh from the table as it then stands.
+    """
+    rewrite = warehouse.table(table).folder.last_rewrite()
+    name = f"{purpose}_since{rewrite.number}" if rewrite else purpose
+    return name, warehouse.stream(table, warehouse.path("checkpoints", f"{name}_start"))
+
+
 def start_stream(
     warehouse: Warehouse,
     name: str,

@@ -6,28 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotflow.catalog.documents import add_to_documents, group_to_columnar
+from lotflow.catalog.documents import describe_documents, group_to_columnar
 from lotflow.catalog.listing import catalog_rows, upcoming_lots
-from lotflow.operators.joins import narrow_to
+from lotflow.operators.joins import distinct_keys, drop_listed, keep_listed, narrow_to
 from lotflow.plans.decode import decode_vins
-from lotflow.sources.exports import export_json, published_folder, read_documents
+from lotflow.schemas import AUCTION
+from lotflow.sources.exports import export_json, published_folder, read_document_texts
 from lotflow.sources.scratch import materialize
 from lotflow.sources.warehouse import Warehouse
-from lotflow.streaming.batches import batch_tag, start_stream
+from lotflow.streaming.batches import batch_tag, follow_table, start_stream
 from lotflow.vehicles.decoding import undecoded_vins
 from lotflow.vehicles.history import EPISODE_GAP_DAYS, identified_lots, relisting_episodes
 
 
 def decode_staged_lots(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Follow `staging`, and decode each VIN the first time it is seen."""
-    name = "decode_staged_lots"
+    name, staged = follow_table(warehouse, "staging", "decode_staged_lots")
 
     def write_batch(lots: DataFrame, batch_id: int) -> None:
         known = narrow_to(warehouse.read("decoded"), lots, "vin")
         decode_vins(warehouse, undecoded_vins(lots, known), batch_tag(name, batch_id))
 
-    vins = warehouse.inputs.stream("staging").select("vin")
-    return start_stream(warehouse, name, vins, write_batch, interval)
+    return start_stream(warehouse, name, staged.select("vin"), write_batch, interval)
 
 
 def publish_catalog(
@@ -35,24 +35,32 @@ def publish_catalog(
 ) -> StreamingQuery:
     """Follow `staging`, and after each batch publish a catalogue of all upcoming lots so far.
 
-    A batch is added to the export of the batch before it. If it is replayed, it starts from that
-    same export again, so its lots are never published twice.
+    The lots are kept in `streamed_lots`. Only the auctions that a batch touches are built again;
+    the other documents are copied from the export before, as they are and in no particular order.
+    If that export is gone, or was made for another day or other decoded rows, all are built.
     """
-    name, spark = "publish_catalog", warehouse.spark
+    name, staged = follow_table(warehouse, "staging", "publish_catalog")
+    spark, received = warehouse.spark, warehouse.table("streamed_lots")
 
     def write_batch(lots: DataFrame, batch_id: int) -> None:
-        rows = catalog_rows(lots, warehouse.read("decoded"), run_time)
-        previous = published_folder(spark, export_dir, batch_tag(name, batch_id - 1))
-        if previous is None:
-            documents = group_to_columnar(rows)
+        tag, decoded = batch_tag(name, batch_id), warehouse.table("decoded")
+        if not received.folder.latest(tag):
+            (received.append if batch_id else received.replace)(lots, tag)
+
+        def build(chosen: DataFrame) -> DataFrame:
+            return group_to_columnar(catalog_rows(chosen, decoded.read(), run_time))
+
+        edition = f"{name}_{run_time:%Y%m%d}_decoded{len(decoded.folder.committed())}"
+        if previous := published_folder(spark, export_dir, batch_tag(edition, batch_id - 1)):
+            touched = materialize(distinct_keys(lots, *AUCTION))
+            published = describe_documents(read_document_texts(spark, previous))
+            unchanged = drop_listed(published, touched, match_nulls=True).select("document")
+            texts = unchanged.union(build(keep_listed(received.read(), touched, match_nulls=True)))
         else:
-            published = read_documents(spark, previous)
-            still_upcoming = published.filter(F.col("global.auction_date") >= run_time.date())
-            documents = add_to_documents(still_upcoming, materialize(rows))
-        export_json(documents, export_dir, batch_tag(name, batch_id))
+            texts = build(received.read())
+        export_json(texts, export_dir, batch_tag(edition, batch_id))
 
-    upcoming = upcoming_lots(warehouse.inputs.stream("staging"), run_time)
-    return start_stream(warehouse, name, upcoming, write_batch, interval)
+    return start_stream(warehouse, name, upcoming_lots(staged, run_time), write_batch, interval)
 
 
 def track_relisting_episodes(
@@ -63,12 +71,13 @@ def track_relisting_episodes(
     The state of a VIN is its set of dates. Whenever a lot of it arrives, all its stored episodes
     are replaced, so a late date can extend an episode or merge two.
     """
-    name, episodes = "track_relisting_episodes", warehouse.table("relisting_episodes")
-    lots = identified_lots(warehouse.inputs.stream("staging"))
-    dates = lots.groupBy("vin").agg(F.collect_set("auction_date").alias("dates"))
+    name, staged = follow_table(warehouse, "staging", "track_relisting_episodes")
+    episodes = warehouse.table("relisting_episodes")
+    dates = identified_lots(staged).groupBy("vin").agg(F.collect_set("auction_date").alias("dates"))
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         appearances = changed.select("vin", F.explode("dates").alias("auction_date"))
-        episodes.upsert(relisting_episodes(appearances, gap_days), batch_tag(name, batch_id))
+        write = episodes.upsert if batch_id else episodes.replace
+        write(relisting_episodes(appearances, gap_days), batch_tag(name, batch_id))
 
     return start_stream(warehouse, name, dates, write_batch, interval, output_mode="update")

@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from lotflow.functions.notice_urls import SITE_ROOT
 from lotflow.notices.links import new_urls
 from lotflow.notices.outcomes import is_loaded
-from lotflow.operators.joins import distinct_keys
+from lotflow.operators.joins import distinct_keys, narrow_to
 from lotflow.operators.per_batch import thin_out_copies
 from lotflow.plans.ingest import attempt_notices
 from lotflow.sources.scratch import materialize
 from lotflow.sources.warehouse import Warehouse
-from lotflow.streaming.batches import batch_tag, start_stream
+from lotflow.streaming.batches import batch_tag, follow_table, start_stream
 
 
 def queue_new_urls(
@@ -44,11 +44,12 @@ def ingest_responses(
 
     def write_batch(responses: DataFrame, batch_id: int) -> None:
         wanted = linked.unionByName(warehouse.read("download_queue"))
+        attempted = narrow_to(warehouse.read("ledger"), responses, "url")
         attempts = (
             responses.groupBy("url")
             .agg(F.min("fetched_at").alias("process_time"))
             .join(wanted, "url", "left_semi")
-            .join(distinct_keys(warehouse.read("ledger"), "url"), "url", "left_anti")
+            .join(distinct_keys(attempted, "url"), "url", "left_anti")
         )
         attempt_notices(warehouse, attempts, responses, batch_tag(name, batch_id))
 
@@ -63,9 +64,10 @@ def watch_ledger_health(
 
     A batch upserts the running totals of just the windows in which it has rows.
     """
-    name, health = "watch_ledger_health", warehouse.table("ledger_health")
+    name, attempts = follow_table(warehouse, "ledger", "watch_ledger_health")
+    health = warehouse.table("ledger_health")
     windows = (
-        thin_out_copies(warehouse.inputs.stream("ledger"))
+        thin_out_copies(attempts)
         .dropDuplicates()
         .groupBy(F.window("process_time", f"{window_days} days", "1 day"))
         .agg(F.count("*").alias("attempts"), F.count_if(~is_loaded()).alias("failures"))
@@ -74,6 +76,7 @@ def watch_ledger_health(
     )
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        health.upsert(changed, batch_tag(name, batch_id))
+        write = health.upsert if batch_id else health.replace
+        write(changed, batch_tag(name, batch_id))
 
     return start_stream(warehouse, name, windows, write_batch, interval, output_mode="update")

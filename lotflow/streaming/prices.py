@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lotflow.operators.joins import narrow_to
 from lotflow.prices.merging import newer_aggregates, newer_observations
 from lotflow.prices.pages import page_numbers, page_statistics
-from lotflow.prices.scrapes import by_position, is_paired, with_numbers
-from lotflow.schemas import LONG, PRICE_KEY
+from lotflow.prices.scrapes import is_paired, with_numbers
+from lotflow.schemas import LONG, PRICE_KEY, SCRAPE
 from lotflow.sources.inputs import use_all_cores
 from lotflow.sources.scratch import materialize
 from lotflow.sources.warehouse import Warehouse
@@ -34,23 +34,35 @@ def update_price_aggregates(warehouse: Warehouse, interval: str | None = None) -
 def update_price_observations(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Follow `listing_fields`, and upsert each offer once its price and its mileage have arrived.
 
-    Most pairs arrive together and leave no state. A number that comes alone waits in
-    `unpaired_numbers`, for any length of time, for its partner.
+    Most pairs arrive together and leave no state. A text that comes alone waits in
+    `unpaired_numbers`, for any length of time, and leaves it when its partner has come.
     """
     name = "update_price_observations"
     observations = warehouse.table("price_observations")
     unpaired = warehouse.table("unpaired_numbers")
+    is_alone = F.col("field").isNotNull()
 
     def write_batch(texts: DataFrame, batch_id: int) -> None:
         tag = batch_tag(name, batch_id)
-        positions = materialize(by_position(with_numbers(texts)))
-        halves = positions.filter(~is_paired() & F.coalesce("price", "mileage").isNotNull())
-        waiting = narrow_to(unpaired.read(), halves, "scrape_id")
-        reunited = by_position(halves.unionByName(waiting))
-        pairs = positions.unionByName(reunited).filter(is_paired())
-        stored = narrow_to(observations.read(), positions, *PRICE_KEY)
+        # The waiting texts are written last, so a batch that has written them is complete.
+        if unpaired.folder.latest(tag):
+            return
+        arrived = _meet(with_numbers(texts).unionByName(unpaired.read()))
+        positions = materialize(arrived.filter(is_alone | is_paired()))
+        pairs = positions.filter(is_paired())
+        stored = narrow_to(observations.read(), pairs, *PRICE_KEY)
         observations.upsert(newer_observations(pairs, stored), tag)
-        unpaired.append(halves, tag)
+        unpaired.replace(positions.filter(is_alone), tag)
 
     arriving = warehouse.inputs.stream("listing_fields")
-    return start_stream(warehouse, name, arriving, write_batch, interval)
+    listed = arriving.filter(F.col("field").isin("price", "mileage"))
+    return start_stream(warehouse, name, listed, write_batch, interval)
+
+
+def _meet(numbers: DataFrame) -> DataFrame:
+    """One row per scrape and `pos`. Its `field` is null once both lists have had their say."""
+    is_price = F.col("field") == "price"
+    only = F.when(F.bool_and(is_price), "price").when(~F.bool_or(is_price), "mileage")
+    return numbers.groupBy(*SCRAPE, "pos").agg(
+        only.alias("field"), F.max("price").alias("price"), F.max("mileage").alias("mileage")
+    )

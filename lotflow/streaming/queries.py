@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.catalog.documents import describe_documents
 from lotflow.clock import DEFAULT_RUN_TIME
+from lotflow.schemas import TEXT, layout
 from lotflow.sources.exports import published_folder, read_document_texts
+from lotflow.sources.inputs import literal_rows
 from lotflow.sources.warehouse import Source, working_copy
 from lotflow.streaming import lots, notices, prices
 
@@ -50,7 +52,9 @@ def stream_catalog_export(
     warehouse = working_copy(spark, source)
     export_dir = warehouse.path("catalog")
     lots.publish_catalog(warehouse, export_dir, run_time).awaitTermination()
-    return describe_documents(read_document_texts(spark, published_folder(spark, export_dir)))
+    if folder := published_folder(spark, export_dir):
+        return describe_documents(read_document_texts(spark, folder))
+    return describe_documents(literal_rows(spark, [], layout(document=TEXT)))
 
 
 def stream_relisting_episodes(spark: SparkSession, source: Source) -> DataFrame:

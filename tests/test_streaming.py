@@ -11,12 +11,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lotflow.catalog.documents import describe_documents
+from lotflow.plans import decode, ingest, maintenance
 from lotflow.sources.exports import published_folder, read_document_texts
 from lotflow.sources.inputs import Inputs
 from lotflow.sources.warehouse import Warehouse
-from lotflow.streaming import lots, notices, prices
-from tests.builders import RUN_TIME, lot, response, result_page, valid_vin, write_rows, write_tables
-from tests.comparing import assert_rows
+from lotflow.streaming import lots, notices, prices, queries
+from tests.builders import (
+    RUN_TIME,
+    Stop,
+    lot,
+    response,
+    result_page,
+    valid_vin,
+    write_rows,
+    write_tables,
+)
+from tests.comparing import Expected, assert_rows
 
 KEY = ("Ka", "One", "2015")
 
@@ -162,3 +172,63 @@ def test_a_running_stream_loads_notices_that_are_queued_after_its_start(feed, em
     finally:
         stream.stop()
     assert_rows(source.warehouse.read("ledger"), [("queued", "Unreadable", RUN_TIME)])
+
+
+@pytest.fixture(scope="module")
+def after_an_ingest(spark, sample_dir, tmp_path_factory):
+    warehouse = Warehouse(Inputs(spark, sample_dir), str(tmp_path_factory.mktemp("state")))
+    assert not ingest.ingest_notices(warehouse, RUN_TIME).lots.isEmpty()
+    expected = Expected(sample_dir)
+    expected.store("staging", "FROM staging UNION ALL FROM ingest_notices")
+    expected.store("ledger", "FROM ledger UNION ALL FROM ingest_ledger")
+    return warehouse, expected
+
+
+@pytest.mark.parametrize(
+    "name", ["decode_vehicles", "catalog_export", "relisting_episodes", "ledger_health"]
+)
+def test_a_stream_sees_inherited_and_appended_rows(spark, after_an_ingest, name):
+    warehouse, expected = after_an_ingest
+    expected.check(getattr(queries, f"stream_{name}")(spark, warehouse), f"stream_{name}")
+
+
+def test_a_stream_sees_an_append_exactly_if_it_was_committed(warehouse_over, table, stop_once):
+    warehouse = warehouse_over(staging=[lot("inherited")])
+    for vin, after_commit in [("lost", False), ("committed", True)]:
+        stop_once("staging", after_commit)
+        with pytest.raises(Stop):
+            warehouse.table("staging").append(table("staging", [lot(vin)]), "load")
+        lots.decode_staged_lots(warehouse).awaitTermination()
+    assert_rows(warehouse.read("decoded").select("vin"), [("inherited",), ("committed",)])
+
+
+def test_the_catalogue_is_whole_whatever_became_of_the_export_and_the_tables(
+    spark, warehouse_over, table, tmp_path
+):
+    warehouse = warehouse_over(staging=[lot("a")] * 5, decoded=[{"vin": "a"}])
+
+    def lots_after(arrival, export_dir):
+        warehouse.table("staging").append(table("staging", [arrival]), "load")
+        lots.publish_catalog(warehouse, str(export_dir), RUN_TIME).awaitTermination()
+        published = read_document_texts(spark, published_folder(spark, str(export_dir)))
+        return sum(row.lots for row in describe_documents(published).collect())
+
+    assert lots_after(lot("undecoded"), tmp_path / "first") == 5
+    assert lots_after(lot("a", borough="bronx"), tmp_path / "moved") == 6
+    decode.decode_vehicles(warehouse, RUN_TIME)
+    assert lots_after(lot("a", borough="queens"), tmp_path / "moved") == 8
+    maintenance.compact_staging(warehouse, RUN_TIME)
+    assert lots_after(lot("a"), tmp_path / "moved") == warehouse.read("staging").count() == 5
+
+
+def test_a_folder_without_files_gives_no_catalogue(spark, feed, empty_dir):
+    assert queries.stream_catalog_export(spark, feed(empty_dir, "staging").warehouse).isEmpty()
+
+
+def test_a_text_stops_waiting_when_its_partner_has_come(feed, empty_dir):
+    source = feed(empty_dir, "listing_fields")
+    for field, texts, waiting in [("price", ["1", "2", "call"], 3), ("mileage", ["7", "", "9"], 0)]:
+        source.deliver([(1, *KEY, RUN_TIME, field, pos, text) for pos, text in enumerate(texts)])
+        prices.update_price_observations(source.warehouse).awaitTermination()
+        assert source.warehouse.read("unpaired_numbers").count() == waiting
+    assert_rows(source.warehouse.read("price_observations"), [(*KEY, 1, 7, RUN_TIME)])
