@@ -7,7 +7,7 @@ from lotflow.functions.notice_urls import auction_columns, date_error_from_url
 from lotflow.notices.lots import usable_table_urls
 from lotflow.notices.pdf_layout import UNREADABLE
 from lotflow.notices.responses import HTTP_ERROR, NO_ANSWER, reject_reason
-from lotflow.operators.joins import distinct_keys
+from lotflow.operators.joins import distinct_keys, keep_listed
 
 LOADED = "loaded_url"
 
@@ -29,8 +29,12 @@ def assess_attempts(
     """Add `status` and `has_table` to `attempts`, which has one row per `url`.
 
     A download that was refused only for its type or file name still loads from a usable table.
-    A readable notice without lots counts as loaded.
+    A readable notice without lots counts as loaded. The other tables are first narrowed to the
+    attempts, so those should be stored: a short list is then broadcast.
     """
+    responses, doc_rows, doc_pages = (
+        keep_listed(table, attempts.select("url")) for table in (responses, doc_rows, doc_pages)
+    )
     answers = responses.groupBy("url").agg(F.max(reject_reason()).alias("rejected"))
     evidence = attempts
     for flag, found in {

@@ -49,15 +49,14 @@ def page_texts(documents: DataFrame) -> DataFrame:
     return pages.select(
         "url",
         F.coalesce(F.col("index") + 1, F.lit(0)).alias("page_no"),
-        F.array_join(F.transform(_lines(F.col("page")), _joined), "\n").alias("text"),
+        _text(F.col("page")).alias("text"),
         F.when(F.col("index").isNull(), UNREADABLE).alias("error"),
     )
 
 
 def ruled_table_rows(documents: DataFrame) -> DataFrame:
     """One row (`url`, `row_no`, `cells`) per row of drawn cells, numbered from 0 across pages."""
-    rows = F.flatten(F.transform("pages", _ruled_rows))
-    return documents.select("url", F.posexplode(rows).alias("row_no", "cells"))
+    return documents.select("url", F.posexplode(_ruled_table()).alias("row_no", "cells"))
 
 
 def unruled_table_rows(documents: DataFrame, tolerance: float = ALIGNMENT_TOLERANCE) -> DataFrame:
@@ -67,7 +66,48 @@ def unruled_table_rows(documents: DataFrame, tolerance: float = ALIGNMENT_TOLERA
     columns start. Every later line with several pieces is a row, so titles and footers drop out,
     and a column in which no piece starts is null instead of shifting the cells after it.
     """
+    unruled = documents.filter(F.forall("pages", lambda page: F.size(page["boxes"]) == 0))
+    return unruled.select("url", F.posexplode(_unruled_table(tolerance)).alias("row_no", "cells"))
+
+
+def read_documents(documents: DataFrame, unruled_tables: bool) -> DataFrame:
+    """Replace `pages` by their `texts` and the rows of their `table`; null if unreadable.
+
+    With `unruled_tables`, a document without rules has the table of its aligned columns.
+    """
+    table = _ruled_table()
+    if unruled_tables:
+        has_rules = F.exists("pages", lambda page: F.size(page["boxes"]) > 0)
+        table = F.when(has_rules, table).otherwise(_unruled_table(ALIGNMENT_TOLERANCE))
+    read = documents.withColumns({"texts": F.transform("pages", _text), "table": table})
+    return read.drop("pages")
+
+
+def as_doc_pages(readings: DataFrame) -> DataFrame:
+    """The `texts` of `read_documents` as rows (`url`, `page_no`, `text`)."""
+    pages = readings.select("url", F.posexplode("texts").alias("page_no", "text"))
+    return pages.withColumn("page_no", F.col("page_no") + 1)
 
+
+def as_doc_rows(readings: DataFrame) -> DataFrame:
+    """The `table` of `read_documents` as rows (`url`, `row_no`, `cells`)."""
+    return readings.select("url", F.posexplode("table").alias("row_no", "cells"))
+
+
+def table_cells(table_rows: DataFrame) -> DataFrame:
+    """One row (`url`, `row_no`, `cell_no`, `text`) per cell of the given table rows."""
+    return table_rows.select("url", "row_no", F.posexplode("cells").alias("cell_no", "text"))
+
+
+def _text(page: Column) -> Column:
+    return F.array_join(F.transform(_lines(page), _joined), "\n")
+
+
+def _ruled_table() -> Column:
+    return F.flatten(F.transform("pages", _ruled_rows))
+
+
+def _unruled_table(tolerance: float) -> Column:
     def table(lines: Column) -> Column:
         widths = F.transform(lines, lambda line: F.size(line))
         from_header = F.slice(lines, F.array_position(widths, F.array_max(widths)), F.size(lines))
@@ -77,14 +117,7 @@ def unruled_table_rows(documents: DataFrame, tolerance: float = ALIGNMENT_TOLERA
         return F.transform(lines, lambda line: _aligned_cells(line, lines[0]["x"], tolerance))
 
     all_lines = F.flatten(F.transform("pages", _lines))
-    rows = bind(F.filter(all_lines, lambda line: F.size(line) > 1), table)
-    unruled = documents.filter(F.forall("pages", lambda page: F.size(page["boxes"]) == 0))
-    return unruled.select("url", F.posexplode(rows).alias("row_no", "cells"))
-
-
-def table_cells(table_rows: DataFrame) -> DataFrame:
-    """One row (`url`, `row_no`, `cell_no`, `text`) per cell of the given table rows."""
-    return table_rows.select("url", "row_no", F.posexplode("cells").alias("cell_no", "text"))
+    return bind(F.filter(all_lines, lambda line: F.size(line) > 1), table)
 
 
 def _top_down(items: Column, height: str, across: str) -> Column:

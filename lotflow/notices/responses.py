@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotflow.functions.notice_urls import auction_columns, date_error_from_url, response_filename
-from lotflow.operators.joins import distinct_keys
+from lotflow.operators.joins import distinct_keys, one_row_per_key
 
 # Reasons for rejecting a download, as the ledger spells them.
 NO_ANSWER = "ConnectionError"
@@ -40,8 +40,17 @@ def validate_responses(responses: DataFrame) -> DataFrame:
 
 def accepted_bodies(responses: DataFrame) -> DataFrame:
     """One row (`url`, `content`) per accepted download whose body is still there."""
-    accepted = responses.filter(F.col("content").isNotNull() & reject_reason().isNull())
-    return accepted.select("url", "content").dropDuplicates(["url"])
+    accepted = responses.filter(reject_reason().isNull()).select("url", "content")
+    return one_row_per_key(accepted, "url").dropna(subset="content")
+
+
+def delivered_bodies(responses: DataFrame) -> DataFrame:
+    """Rows (`url`, `content`), copies included, of the bodies that are no error page.
+
+    A wrong type or a missing file name does not keep a body from being a notice.
+    """
+    is_delivered = (F.col("status_code") < _FIRST_ERROR_STATUS) & F.col("content").isNotNull()
+    return responses.filter(is_delivered).select("url", "content")
 
 
 def url_metadata(notices: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from lotflow.clock import run_tag, time_literal
 from lotflow.functions.notice_urls import SITE_ROOT
-from lotflow.notices import links, lots, outcomes, pdf_layout
-from lotflow.operators.joins import distinct_keys, keep_listed, lookup
+from lotflow.notices import audits, links, lots, outcomes, pdf_layout
+from lotflow.operators.joins import distinct_keys, drop_listed, keep_listed, lookup
 from lotflow.schemas import AUCTION
-from lotflow.sources.notice_files import read_notice_files
+from lotflow.sources.notice_files import attach_urls, read_notice_files
 from lotflow.sources.pdf import PdfReader, read_plain_pdf
 from lotflow.sources.scratch import materialize
 from lotflow.sources.warehouse import Warehouse
@@ -59,22 +59,41 @@ def ingest_notice_files(
     With `unruled_tables`, columns that are only aligned count as a table instead of as text. A
     rerun adds no lots, and no outcomes that the ledger already has for the same run time.
     """
-    files = read_notice_files(warehouse.spark, folder)
-    documents = materialize(pdf_layout.extract_documents(files, reader))
-    table_rows = pdf_layout.ruled_table_rows(documents)
-    if unruled_tables:
-        table_rows = table_rows.unionByName(pdf_layout.unruled_table_rows(documents))
-    doc_rows = materialize(table_rows)
+    documents = pdf_layout.extract_documents(read_notice_files(warehouse.spark, folder), reader)
+    by_file = materialize(pdf_layout.read_documents(documents, unruled_tables))
+    readings = materialize(attach_urls(by_file, folder))
+    doc_rows, doc_pages = pdf_layout.as_doc_rows(readings), pdf_layout.as_doc_pages(readings)
     tabled = lots.usable_table_urls(doc_rows).withColumn("has_table", F.lit(True))
     ledger = warehouse.read("ledger")
     assessed = (
-        documents.withColumn("status", outcomes.status_after_reading(F.col("pages").isNotNull()))
+        readings.withColumn("status", outcomes.status_after_reading(F.col("texts").isNotNull()))
         .select("url", "status", time_literal(run_time).alias("process_time"))
         .join(ledger.distinct(), ledger.columns, "left_anti")
         .join(tabled, "url", "left")
         .fillna({"has_table": False})
     )
-    return _load(warehouse, assessed, doc_rows, pdf_layout.page_texts(documents), run_tag(run_time))
+    return _load(warehouse, assessed, doc_rows, doc_pages, run_tag(run_time))
+
+
+def reload_amended_notices(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Replace the lots of the notices that read differently now, provided that they still load.
+
+    The old rows go to `replaced_lots` first, and one write then swaps the lots of all notices.
+    Returns all of `staging`, with the rows of this run marked as `reloaded`.
+    """
+    staging, tag = warehouse.table("staging"), f"reload_{run_tag(run_time)}"
+    doc_rows, doc_pages = warehouse.read("doc_rows"), warehouse.read("doc_pages")
+    changes = audits.amended_notice_changes(staging.read(), doc_rows, doc_pages)
+    amended = materialize(distinct_keys(changes, "url"))
+    assessed = outcomes.assess_attempts(amended, warehouse.read("responses"), doc_rows, doc_pages)
+    notices = materialize(outcomes.attach_source_metadata(assessed.filter(outcomes.is_loaded())))
+    if not notices.isEmpty():
+        old_lots = keep_listed(staging.read(), notices.select("url"))
+        history = old_lots.withColumn("replaced_at", time_literal(run_time))
+        warehouse.table("replaced_lots").upsert(history, tag)
+        staging.upsert(_lots_of(notices, doc_rows, doc_pages), tag)
+    reloaded = distinct_keys(staging.changes(tag), "url").withColumn("reloaded", F.lit(True))
+    return lookup(staging.read(), reloaded, "url").fillna({"reloaded": False})
 
 
 def attempt_notices(
@@ -82,7 +101,7 @@ def attempt_notices(
 ) -> Ingested:
     """Assess and load the notices in `attempts`, which has one row (`url`, `process_time`) each."""
     doc_rows, doc_pages = warehouse.read("doc_rows"), warehouse.read("doc_pages")
-    assessed = outcomes.assess_attempts(attempts, responses, doc_rows, doc_pages)
+    assessed = outcomes.assess_attempts(materialize(attempts), responses, doc_rows, doc_pages)
     return _load(warehouse, assessed, doc_rows, doc_pages, tag)
 
 
@@ -94,15 +113,20 @@ def _load(
     warehouse: Warehouse, assessed: DataFrame, doc_rows: DataFrame, doc_pages: DataFrame, tag: str
 ) -> Ingested:
     staging, ledger = warehouse.table("staging"), warehouse.table("ledger")
-    staged = distinct_keys(staging.read(), "url").withColumn("staged", F.lit(True))
-    notices = materialize(outcomes.attach_source_metadata(assessed.join(staged, "url", "left")))
+    notices = materialize(outcomes.attach_source_metadata(assessed))
     if notices.isEmpty():
         return Ingested(staging.no_rows(), ledger.no_rows())
 
-    wanted = notices.filter(outcomes.is_loaded() & F.col("staged").isNull())
+    loaded = notices.filter(outcomes.is_loaded())
+    staged = distinct_keys(keep_listed(staging.read(), loaded.select("url")), "url")
+    new_lots = drop_listed(_lots_of(loaded, doc_rows, doc_pages), staged)
+    return Ingested(staging.append(new_lots, tag), ledger.append(notices, tag))
+
+
+def _lots_of(notices: DataFrame, doc_rows: DataFrame, doc_pages: DataFrame) -> DataFrame:
+    """The staging rows of assessed notices, each read from its table or else from its text."""
     found = lots.read_lots(
-        keep_listed(doc_rows, wanted.filter(F.col("has_table")).select("url")),
-        keep_listed(doc_pages, wanted.filter(~F.col("has_table")).select("url")),
+        keep_listed(doc_rows, notices.filter(F.col("has_table")).select("url")),
+        keep_listed(doc_pages, notices.filter(~F.col("has_table")).select("url")),
     )
-    new_lots = staging.append(lookup(found, wanted.select("url", *AUCTION), "url"), tag)
-    return Ingested(new_lots, ledger.append(notices, tag))
+    return lookup(found, notices.select("url", *AUCTION), "url")

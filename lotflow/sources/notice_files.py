@@ -4,7 +4,6 @@ URLs make poor file names, so a file is named by the hash of its URL, and a mani
 same folder says which is which.
 """
 
-import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import unquote, urlsplit
@@ -26,7 +25,7 @@ def save_notice_files(bodies: DataFrame, folder: str) -> None:
 
     A file appears under its name only when it is complete, so a retried task does no harm.
     """
-    location = re.sub("^s3[an]:", "s3:", filesystem.full_uri(bodies.sparkSession, folder))
+    location = filesystem.arrow_uri(filesystem.full_uri(bodies.sparkSession, folder))
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(location)
@@ -45,21 +44,27 @@ def save_notice_files(bodies: DataFrame, folder: str) -> None:
 
 
 def read_notice_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row (`url`, `content`) per PDF file in or below `folder`.
-
-    A file that no manifest lists goes by its path within the folder.
-    """
+    """One row (`file`, `content`) per PDF file in or below `folder`, by its path from there."""
     reader = spark.read.format("binaryFile")
     scan = reader.options(pathGlobFilter="*.{pdf,PDF}", recursiveFileLookup=True).load(folder)
     root = unquote(urlsplit(filesystem.full_uri(spark, folder)).path)
     within_folder = F.regexp_extract("path", rf"(?s)\Q{root}\E/(.*)", 1)
-    files = scan.select(within_folder.alias("file"), "content")
+    return scan.select(within_folder.alias("file"), "content")
+
+
+def attach_urls(files: DataFrame, folder: str) -> DataFrame:
+    """Replace `file` by `url` in what was made of a folder's files. The bytes need not be there.
+
+    A file that no manifest lists goes by its path. The scan passes over empty files; those that
+    are listed get a row of nulls, so that they have an outcome too.
+    """
+    spark = files.sparkSession
     if not filesystem.exists(spark, _manifest_path(folder)):
         return files.withColumnRenamed("file", "url")
     manifest = spark.read.schema(_MANIFEST_LAYOUT).parquet(_manifest_path(folder)).distinct()
-    # The scan passes over empty files; the outer join keeps them, so that they get an outcome.
-    named = files.join(manifest, "file", "full")
-    return named.select(F.coalesce("url", "file").alias("url"), "content")
+    named = files.join(manifest, "file", "left").withColumn("url", F.coalesce("url", "file"))
+    empty = manifest.join(files.select("file"), "file", "left_anti")
+    return named.unionByName(empty, allowMissingColumns=True).drop("file")
 
 
 def _manifest_path(folder: str) -> str:
