@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from lotflow.functions.listings import list_statistics, parse_mileage, parse_price
 from lotflow.functions.numbers import band_start
 from lotflow.operators.heavy_groups import LIGHT_GROUP_ROWS, HeavyGroups
-from lotflow.operators.joins import distinct_keys
+from lotflow.operators.joins import distinct_keys, keep_listed
 from lotflow.operators.quantiles import quantiles_by_histogram
-from lotflow.schemas import SCRAPE, STATISTICS
+from lotflow.schemas import PRICE_KEY, SCRAPE, STATISTICS
 from lotflow.sources.scratch import materialize
 
 _PARSERS = {"price": parse_price, "mileage": parse_mileage}
@@ -37,6 +37,14 @@ def asking_prices(listing_fields: DataFrame, *columns: Column | str) -> DataFram
     return parsed.filter(F.col("price").isNotNull()).drop("scrape_id", "pos")
 
 
+def latest_priced_scrapes(listing_fields: DataFrame) -> DataFrame:
+    """The rows of each key's most recent scrape that found a numeric price."""
+    priced = listing_fields.filter(_number("price").isNotNull())
+    newest = F.max(F.struct("fetched_at", "scrape_id"))["scrape_id"].alias("scrape_id")
+    winners = distinct_keys(priced, *SCRAPE).groupBy(*PRICE_KEY).agg(newest)
+    return keep_listed(listing_fields, materialize(winners.select("scrape_id")))
+
+
 def by_position(numbers: DataFrame) -> DataFrame:
     """One row per scrape and `pos` with its `price` and `mileage`, either of which may be null.
 

@@ -1,15 +1,23 @@
 """What Spark actually does: pruning at the scan, few shuffles, and splitting of hot keys."""
 
 import re
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from lotflow.catalog.listing import catalog_order, catalog_rows
+from lotflow.notices.audits import reissued_notices
+from lotflow.notices.responses import accepted_bodies
 from lotflow.operators.joins import lookup
+from lotflow.plans import ingest
+from lotflow.prices.pages import latest_page_numbers
 from lotflow.ready_made import all_queries
 from lotflow.sources.inputs import use_all_cores
-from tests.builders import RUN_TIME, lot
+from lotflow.sources.notice_files import save_notice_files
+from lotflow.sources.scratch import materialize
+from tests.builders import RUN_TIME, lot, pdf_file, response, result_page, valid_vin
 
 
 @pytest.fixture
@@ -80,3 +88,65 @@ def test_copies_of_one_lot_are_shared_among_the_sorting_tasks(warehouse_over, ma
     rows = catalog_rows(warehouse.read("staging"), warehouse.read("decoded"), RUN_TIME)
     tasks = rows.orderBy(*catalog_order()).select(F.spark_partition_id().alias("task"))
     assert max(size for _, size in tasks.groupBy("task").count().collect()) < 2000
+
+
+def largest_share_of_a_task(rows):
+    sizes = Counter(row.task for row in rows)
+    return max(sizes.values()) / len(rows)
+
+
+def test_a_vin_that_floods_both_tables_is_joined_in_many_tasks(table, many_partitions):
+    lots = table("staging", [lot("NO VIN", lot_number=n) for n in range(450)] + [lot("a")])
+    rows = catalog_rows(lots, table("decoded", [{"vin": "NO VIN"}] * 450 + [{"vin": "a"}]), RUN_TIME)
+    found = rows.select("copy_id", F.spark_partition_id().alias("task")).collect()
+    assert len(found) == len({row.copy_id for row in found}) == 450 * 450 + 1
+    assert largest_share_of_a_task(found) < 0.4
+
+
+def test_identical_notices_are_paired_in_many_tasks(table, many_partitions):
+    urls = [f"{number:03d}" for number in range(450)]
+    lots = table("staging", [lot(valid_vin(serial), url=url) for url in urls for serial in (1, 2, 3)])
+    found = reissued_notices(lots).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == list(combinations(urls, 2))
+    assert largest_share_of_a_task(found) < 0.4
+
+
+@pytest.fixture
+def shuffled_columns(capsys):
+    """For each shuffle in a DataFrame's plan, the text of its list of columns."""
+
+    def explain(rows):
+        rows.explain("formatted")
+        return re.findall(r"\) Exchange\s+Input \[\d+\]: (.*)", capsys.readouterr().out)
+
+    return explain
+
+
+def test_only_the_bodies_of_repeated_urls_are_shuffled(warehouse_over, shuffled_columns, plan_of):
+    downloads = [response(url, content=b"body") for url in "abc"]
+    assert not shuffled_columns(accepted_bodies(warehouse_over(responses=downloads).read("responses")))
+    bodies = accepted_bodies(warehouse_over(responses=downloads + downloads[:1]).read("responses"))
+    assert sorted(row.url for row in bodies.collect()) == ["a", "b", "c"]
+    assert re.search(r"Union\s+:- \S+ BroadcastHashJoin .* LeftAnti", plan_of(bodies))
+
+
+def test_files_are_parsed_before_any_shuffle(
+    warehouse_over, table, tmp_path, shuffled_columns, monkeypatch, many_partitions
+):
+    save_notice_files(table("responses", [response("a", content=pdf_file([]))]), str(tmp_path))
+    stored = []
+    monkeypatch.setattr(ingest, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    ingest.ingest_notice_files(warehouse_over(), str(tmp_path), RUN_TIME)
+    assert stored[0].columns == ["file", "texts", "table"] and not shuffled_columns(stored[0])
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1])
+def test_the_latest_pages_are_parsed_before_any_shuffle(
+    table, shuffled_columns, many_partitions, broadcast_rows
+):
+    rows = [(scrape, "Ka", "One", "2015", RUN_TIME, result_page([scrape], [])) for scrape in (1, 2, 2)]
+    pages = table("listing_pages", rows)
+    numbers = latest_page_numbers(pages, pages, broadcast_rows)
+    shuffles = shuffled_columns(numbers)
+    assert shuffles and not [columns for columns in shuffles if "html" in columns]
+    assert [row.prices for row in numbers.collect()] == [[2]]
