@@ -4,6 +4,7 @@ The rows of `decoded` are always written last. Until they are, the same VINs cou
 and repeating the earlier writes changes nothing.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 from typing import NamedTuple
 
@@ -18,9 +19,6 @@ from lotflow.sources.scratch import materialize
 from lotflow.sources.warehouse import Warehouse
 from lotflow.vehicles import columns, decoding
 
-# A decoder with more variables than this is broken; the job stops rather than add them all.
-MAX_ATTRIBUTE_COLUMNS = 5_000
-
 
 class Decoded(NamedTuple):
     """The rows that one decode added to `decoded` and to `dropped_attributes`."""
@@ -29,43 +27,63 @@ class Decoded(NamedTuple):
     dropped: DataFrame
 
 
-def decode_vehicles(warehouse: Warehouse, run_time: datetime, add_columns: bool = False) -> Decoded:
-    """Decode every staged VIN that has no decoded row yet."""
-    vins = decoding.undecoded_vins(warehouse.read("staging"), warehouse.read("decoded"))
-    return decode_vins(warehouse, vins, run_tag(run_time), add_columns)
-
-
-def decode_vins(
-    warehouse: Warehouse, undecoded: DataFrame, tag: str, add_columns: bool = False
+def decode_vehicles(
+    warehouse: Warehouse,
+    run_time: datetime,
+    add_columns: bool = False,
+    max_columns: int | None = None,
 ) -> Decoded:
-    """Decode the distinct VINs in `undecoded`.
+    """Decode every staged VIN that has no decoded row yet.
 
-    A variable for which the table has no column goes to the audit table or, with `add_columns`,
-    gets a column. Stored files are not rewritten for that: they read as null in it.
+    With `add_columns`, a variable for which the table has no column gets one. Stored files are not
+    rewritten for that: they read as null in it. If `max_columns` is given, the job stops before
+    any write when the table would get more attributes than that.
     """
-    audit = warehouse.table("dropped_attributes")
+    vins = decoding.undecoded_vins(warehouse.read("staging"), warehouse.read("decoded"))
+    if add_columns:
+        _add_columns(warehouse, materialize(vins), run_tag(run_time), max_columns)
+    return decode_vins(warehouse, vins, run_tag(run_time))
+
+
+def decode_vins(warehouse: Warehouse, undecoded: DataFrame, tag: str) -> Decoded:
+    """Decode the distinct VINs in `undecoded`. Variables without a column go to the audit table."""
+    decoded, audit = warehouse.table("decoded"), warehouse.table("dropped_attributes")
     vins = materialize(undecoded)
     if vins.isEmpty():
-        return Decoded(warehouse.table("decoded").no_rows(), audit.no_rows())
+        return Decoded(decoded.no_rows(), audit.no_rows())
+    found = look_up(warehouse, vins, warehouse.attributes())
+    dropped = audit.upsert(found.dropped, tag)
+    return Decoded(decoded.append(found.vehicles, tag), dropped)
 
-    answers = materialize(decoding.lookup_vin_attributes(vins, warehouse.read("vin_attributes")))
-    if add_columns:
-        _add_columns(warehouse, answers, tag)
-    attributes = warehouse.attributes()
-    dropped = audit.upsert(decoding.dropped_attributes(answers, attributes), tag)
-    vehicles = decoding.decoded_rows(vins, answers, attributes)
-    return Decoded(warehouse.table("decoded").append(vehicles, tag), dropped)
+
+def look_up(
+    warehouse: Warehouse,
+    vins: DataFrame,
+    attributes: Mapping[str, str],
+    name_limit: int | None = None,
+) -> Decoded:
+    """What there is to write for stored, distinct `vins`. The decoder's answers are read once."""
+    answers = decoding.lookup_vin_attributes(vins, warehouse.read("vin_attributes"))
+    rows = materialize(decoding.sort_out_answers(vins, answers, attributes, name_limit))
+    is_wide = F.col("variable").isNull()
+    return Decoded(rows.filter(is_wide).select("vin", *attributes), rows.filter(~is_wide))
+
+
+def register_variables(warehouse: Warehouse, variables: DataFrame, tag: str) -> None:
+    """Give `decoded` a column for each row's `variable`, none of which has one yet."""
+    named = variables.withColumn("column_name", columns.column_name_for(F.col("variable")))
+    warehouse.table("decoded_columns").append(named, tag)
 
 
-def _add_columns(warehouse: Warehouse, answers: DataFrame, tag: str) -> None:
+def _add_columns(warehouse: Warehouse, vins: DataFrame, tag: str, max_columns: int | None) -> None:
     known = warehouse.attributes()
-    variables = decoding.detect_schema_drift(answers, known).select("variable")
+    answers = decoding.lookup_vin_attributes(vins, warehouse.read("vin_attributes"))
+    variables = materialize(decoding.detect_schema_drift(answers, known).select("variable"))
     count = variables.count()
-    if len(known) + count > MAX_ATTRIBUTE_COLUMNS:
+    if max_columns is not None and len(known) + count > max_columns:
         raise ValueError(f"{count} new decoder variables are too many to become columns")
     if count:
-        named = variables.withColumn("column_name", columns.column_name_for(F.col("variable")))
-        warehouse.table("decoded_columns").append(named, tag)
+        register_variables(warehouse, variables, tag)
 
 
 def profile_decoded(warehouse: Warehouse) -> DataFrame:

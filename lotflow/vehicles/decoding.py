@@ -31,20 +31,35 @@ def pivot_attributes(answers: DataFrame, attributes: Mapping[str, str] = ATTRIBU
 
     Every task reduces a VIN's answers to one partial row before the only shuffle.
     """
+    return answers.groupBy("vin").agg(*_first_values(F.col("variable"), attributes))
 
-    def first_value(variable: str) -> Column:
-        return F.min_by("value", F.when(F.col("variable") == variable, F.col("ord")))
 
-    return answers.groupBy("vin").agg(
-        *[fill_sentinel(first_value(variable)).alias(name) for name, variable in attributes.items()]
-    )
-
-
-def decoded_rows(
-    vins: DataFrame, answers: DataFrame, attributes: Mapping[str, str] = ATTRIBUTES
+def sort_out_answers(
+    vins: DataFrame,
+    answers: DataFrame,
+    attributes: Mapping[str, str] = ATTRIBUTES,
+    name_limit: int | None = None,
 ) -> DataFrame:
-    """The wide row of each of `vins`. An unknown VIN gets one too, so it is not asked for again."""
-    return pivot_attributes(union_evolving([answers, vins]), attributes)
+    """The wide rows and the audit rows of a decode, from one pass over the `answers` for `vins`.
+
+    Each VIN has a row with a null `variable` and the attribute columns; an unknown VIN too, so it
+    is not asked for again. Each of its variables without a column has a row with the `value`.
+    With `name_limit`, a variable fills the attribute that equals so many of its first characters.
+    """
+    variable = F.col("variable")
+    fitted = variable if name_limit is None else F.substring(variable, 1, name_limit)
+    homeless = F.when(~fitted.isin(*attributes.values()) & (variable != "vin"), variable)
+    value = fill_sentinel(F.min_by("value", "ord")).alias("value")
+    groups = union_evolving([answers, vins]).groupBy("vin", homeless.alias("homeless"))
+    sorted_out = groups.agg(value, *_first_values(fitted, attributes))
+    return sorted_out.withColumnRenamed("homeless", "variable")
+
+
+def _first_values(variable: Column, attributes: Mapping[str, str]) -> list[Column]:
+    return [
+        fill_sentinel(F.min_by("value", F.when(variable == wanted, F.col("ord")))).alias(name)
+        for name, wanted in attributes.items()
+    ]
 
 
 def dropped_attributes(answers: DataFrame, attributes: Mapping[str, str] = ATTRIBUTES) -> DataFrame:

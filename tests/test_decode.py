@@ -2,7 +2,7 @@
 
 import pytest
 
-from lotflow.plans import decode
+from lotflow.plans import decode, target_table
 from tests.builders import RUN_TIME, Stop, lot
 from tests.comparing import assert_rows
 
@@ -57,12 +57,11 @@ def test_later_runs_fill_a_column_once_it_exists(warehouse_over, table):
     assert_rows(later.dropped, [("b", "DOORS", "5")])
 
 
-def test_a_flood_of_new_variables_stops_the_job_before_any_write(warehouse_over, monkeypatch):
-    monkeypatch.setattr(decode, "MAX_ATTRIBUTE_COLUMNS", 14)
+def test_a_requested_column_limit_stops_the_job_before_any_write(warehouse_over):
     given = answers("a", ("x", "1"), ("y", "2"))
     warehouse = warehouse_over(staging=[lot("a")], vin_attributes=given)
     with pytest.raises(ValueError, match="too many"):
-        decode.decode_vehicles(warehouse, RUN_TIME, add_columns=True)
+        decode.decode_vehicles(warehouse, RUN_TIME, add_columns=True, max_columns=14)
     assert warehouse.read("decoded").isEmpty()
 
 
@@ -81,3 +80,22 @@ def test_redecoding_changes_only_what_differs_and_then_finds_nothing(warehouse_o
     merged = [("a", "Kb", MARKER, None, "LE")] * 2 + [("forgotten", "Ka", "One", None, MARKER)]
     assert_rows(warehouse.read("decoded").select(*stored), merged)
     assert decode.redecode(warehouse, RUN_TIME).isEmpty()
+
+
+def test_a_users_table_gets_just_its_own_columns_filled(spark, warehouse_over, tmp_path, stop_once):
+    given = [("Long name B", "first"), ("Long name A", "second"), ("Wt. `lb`", ""), ("MAKE", "Ka")]
+    warehouse = warehouse_over(
+        staging=[lot("a"), lot("a"), lot("old")], vin_attributes=answers("a", *given, ("vin", "x"))
+    )
+    columns, location = ["Make", "vin", "Wt. `lb`", "Long name "], str(tmp_path / "cars")
+    spark.createDataFrame([("Kb", "old", "1", "2")], columns).write.parquet(location)
+    target = target_table.open_target(warehouse, location)
+    stop_once("target")
+    with pytest.raises(Stop):
+        target_table.decode_into_table(warehouse, target, RUN_TIME, name_limit=10)
+    for _ in range(2):
+        written = target_table.decode_into_table(warehouse, target, RUN_TIME, name_limit=10)
+    assert target.read().columns == columns
+    assert_rows(target.read(), [("Kb", "old", "1", "2"), (MARKER, "a", "", "first")])
+    stored = [("Make", True, MARKER), ("Wt. `lb`", True, ""), ("Long name ", True, "first")]
+    assert_rows(written.drop("vin"), [*stored, ("MAKE", False, "Ka")])
