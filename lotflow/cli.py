@@ -16,7 +16,17 @@ from lotflow.functions.listings import SEARCH_URL
 from lotflow.functions.notice_urls import SITE_ROOT
 from lotflow.models import valuation
 from lotflow.notices.links import new_urls
-from lotflow.plans import daily, database_sync, decode, export, ingest, maintenance, prices
+from lotflow.plans import (
+    daily,
+    database_sync,
+    decode,
+    export,
+    ingest,
+    maintenance,
+    prices,
+    reading,
+    target_table,
+)
 from lotflow.ready_made import all_queries
 from lotflow.session import build_session
 from lotflow.sources.database import Database
@@ -66,6 +76,12 @@ _ARGUMENTS = {
     "--site-root": dict(default=SITE_ROOT, help="what the index pages' links are relative to"),
     "--search-url": dict(default=SEARCH_URL, help="with make, model, year as %%1$s, %%2$s, %%3$s"),
     "--add-columns": dict(action="store_true", help="give each new decoder variable a column"),
+    "--max-columns": dict(type=_positive, help="stop rather than have more attribute columns"),
+    "--target": dict(required=True, help="Parquet table with `vin` and columns named by variables"),
+    "--name-limit": dict(
+        type=_positive, default=target_table.NAME_LIMIT, help="length at which column names are cut"
+    ),
+    "--arrays": dict(action="store_true", help="each file is one JSON array, not JSON Lines"),
     "--unruled-tables": dict(action="store_true", help="also read tables that have no rules"),
     "--months": dict(type=_positive, default=PRICE_LIFETIME_MONTHS, help="age of a stale price"),
     "--interval": dict(help="keep running, with a batch every such period, like '1 minute'"),
@@ -117,6 +133,12 @@ def _due_searches(warehouse: Warehouse, options: Options) -> DataFrame:
     return prices.due_searches(warehouse, options.run_time, options.months, options.search_url)
 
 
+@_command("read-notices", "--output")
+def _read_notices(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Turn the downloaded PDFs that nobody has read into page texts and table rows."""
+    return reading.read_pending_notices(warehouse, options.run_time)
+
+
 @_command("ingest", "--site-root", "--output")
 def _ingest(warehouse: Warehouse, options: Options) -> DataFrame:
     """Load the linked notices that have not been attempted."""
@@ -129,6 +151,12 @@ def _retry(warehouse: Warehouse, options: Options) -> DataFrame:
     return ingest.retry_failed_notices(warehouse, options.run_time)
 
 
+@_command("reload-amended")
+def _reload_amended(warehouse: Warehouse, options: Options) -> None:
+    """Replace the lots of notices that were amended, keeping the old ones on record."""
+    ingest.reload_amended_notices(warehouse, options.run_time)
+
+
 @_command("ingest-files", "folder", "--unruled-tables", "--output")
 def _ingest_files(warehouse: Warehouse, options: Options) -> DataFrame:
     """Load a folder of PDF notices."""
@@ -138,10 +166,26 @@ def _ingest_files(warehouse: Warehouse, options: Options) -> DataFrame:
     return loaded.ledger_rows
 
 
-@_command("decode", "--add-columns")
+@_command("decode", "--add-columns", "--max-columns")
 def _decode(warehouse: Warehouse, options: Options) -> None:
     """Decode the staged VINs that have no decoded row."""
-    decode.decode_vehicles(warehouse, options.run_time, options.add_columns)
+    decode.decode_vehicles(warehouse, options.run_time, options.add_columns, options.max_columns)
+
+
+@_command("decode-into", "--target", "--name-limit", "--output")
+def _decode_into(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Decode the staged VINs that a table of your own lacks, filling the columns that it has."""
+    target = target_table.open_target(warehouse, options.target)
+    return target_table.decode_into_table(warehouse, target, options.run_time, options.name_limit)
+
+
+@_command("decode-into-database", "--connection", "--database-table", "--name-limit")
+def _decode_into_database(warehouse: Warehouse, options: Options) -> None:
+    """Decode the staged VINs that a database table lacks, filling the columns that it has."""
+    database, table = _database(warehouse, options), options.database_table or "decoded"
+    target_table.decode_into_database(
+        warehouse, database, table, options.run_time, options.name_limit
+    )
 
 
 @_command("redecode", "--output")
@@ -156,17 +200,18 @@ def _export(warehouse: Warehouse, options: Options) -> None:
     print(export.export_catalog(warehouse, options.export, options.run_time, options.lots_per_page))
 
 
-@_command("decode-and-export", "--export", "--lots-per-page", "--add-columns")
+@_command("decode-and-export", "--export", "--lots-per-page", "--add-columns", "--max-columns")
 def _decode_and_export(warehouse: Warehouse, options: Options) -> None:
     """Decode the new VINs, then publish the catalogue."""
     _decode(warehouse, options)
     _export(warehouse, options)
 
 
-@_command("import-catalog", "folder", "--output")
+@_command("import-catalog", "folder", "--arrays", "--output")
 def _import_catalog(warehouse: Warehouse, options: Options) -> DataFrame:
     """Flatten a folder of catalogue files to one row per lot."""
-    return export.import_catalog(warehouse, options.folder, options.run_time)
+    job = export.import_catalog_arrays if options.arrays else export.import_catalog
+    return job(warehouse, options.folder, options.run_time)
 
 
 @_command("refresh-prices", "--months", "--search-url", "--output")
@@ -240,6 +285,13 @@ def _to_database(warehouse: Warehouse, options: Options) -> None:
     )
 
 
+@_command("prices-to-database", "--connection", "--whole")
+def _prices_to_database(warehouse: Warehouse, options: Options) -> None:
+    """Merge a run's changes to both price tables into a relational database."""
+    only_run = None if options.whole else options.run_time
+    database_sync.publish_prices(warehouse, _database(warehouse, options), only_run)
+
+
 @_command("stream-urls", "--interval", "--site-root")
 def _stream_urls(warehouse: Warehouse, options: Options) -> None:
     """Queue the new notices of arriving index pages."""

@@ -11,14 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from lotflow.catalog.documents import describe_documents, number_documents
 from lotflow.catalog.volume import estimate_vehicles
 from lotflow.clock import DEFAULT_RUN_TIME
-from lotflow.plans import daily, decode, export, ingest, maintenance, prices
+from lotflow.plans import daily, database_sync, decode, export, ingest, maintenance, prices, reading
 from lotflow.sources.database import Database
 from lotflow.sources.exports import read_document_texts
+from lotflow.sources.pdf import PdfReader, read_plain_pdf
 from lotflow.sources.warehouse import Source, Warehouse, scan_table, working_copy
 
 _EXPORT_FOLDER = "catalog"
 
 
+def read_pending_notices(
+    spark: SparkSession,
+    source: Source,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    reader: PdfReader = read_plain_pdf,
+) -> DataFrame:
+    """Read the downloaded notices that nobody has read, and give what each turned out to hold."""
+    return reading.read_pending_notices(working_copy(spark, source), run_time, reader)
+
+
 def ingest_notices(
     spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -40,6 +51,13 @@ def retry_failed_notices(
     return ingest.retry_failed_notices(working_copy(spark, source), run_time)
 
 
+def reload_amended_notices(
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Load the notices that were amended once more, and give all staged lots afterwards."""
+    return ingest.reload_amended_notices(working_copy(spark, source), run_time)
+
+
 def decode_vehicles(
     spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -172,3 +190,28 @@ def database_append_and_scan(
     database = database or Database.embedded(spark)
     database.append(scan_table(spark, source, "staging"), table)
     return database.scan(table, split_on="auction_date")
+
+
+def database_upsert_prices(
+    spark: SparkSession,
+    source: Source,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    database: Database | None = None,
+) -> DataFrame:
+    """Backfill and refresh the prices, merge the changes into a database, and report from there.
+
+    `database` holds both price tables as the source has them. By default it is an embedded one
+    that is filled first.
+    """
+    warehouse = working_copy(spark, source)
+    if database is None:
+        database = Database.embedded(spark)
+        database_sync.publish_prices(warehouse, database)
+    offers_before = warehouse.read("price_observations")
+    prices.backfill_observations(warehouse, run_time)
+    prices.backfill_aggregates(warehouse, run_time)
+    prices.refresh_prices(warehouse, run_time)
+    database_sync.publish_prices(warehouse, database, only_run=run_time)
+    aggregates = database.scan("price_aggregates", split_on="min_price")
+    offers = database.scan("price_observations", split_on="mileage")
+    return database_sync.price_report(aggregates, offers, offers_before)
