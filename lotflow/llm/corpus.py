@@ -6,12 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotflow.operators.joins import one_row_per_key
+from lotflow.operators.joins import BROADCAST_ROWS, one_row_per_key
 from lotflow.sources.scratch import materialize
 
-# The most rows of a few integers each that are ever broadcast: some tens of megabytes.
-BROADCAST_ROWS = 1_000_000
-
 # What a row costs a task besides its text, so that masses of empty texts are divided up too.
 _ROW_BYTES = 64
 

@@ -57,6 +57,10 @@ class DigestIndex:
         spark.catalog.refreshTable(table)
         return cls(spark, table, buckets)
 
+    def close(self) -> None:
+        """Take the table out of the catalog. Its files stay, and can be opened again."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
     def entries(self) -> DataFrame:
         """Every digest so far, with the id of the document that stands for it."""
         return self.spark.table(self.table)

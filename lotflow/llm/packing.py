@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotflow.llm.batches import bounds_of, ranges
-from lotflow.llm.corpus import documents
+from lotflow.llm.corpus import broadcast_if_few, documents
 from lotflow.llm.tokenizing import DocumentEncoder, id_bytes
 from lotflow.operators.ordering import number_rows
 from lotflow.sources.inputs import use_all_cores
@@ -64,8 +64,8 @@ def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int) -> Data
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each row of `cut_pieces` a `sequence_id` and its `offset` there, both gapless from 0.
 
-    Only `doc_id`, `piece` and `length` are needed; other columns are carried along. Among pieces
-    of one length, the smaller `doc_id` and `piece` take the earlier place.
+    Only `doc_id`, `piece` and `length` are needed; other columns stay out of the sort and are
+    kept. Among pieces of one length, the smaller `doc_id` and `piece` take the earlier place.
     """
     stored = materialize(pieces)
     histogram = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
@@ -81,9 +81,9 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         return pd.DataFrame({"sequence_id": run["first_bin"] + bins, "offset": offset})
 
     order = ["length", "doc_id", "piece"]
-    carried = stored.drop("sequence_id", "offset").select(*order, F.struct("*").alias("row"))
-    placed = number_rows(carried, order, "rank").withColumn("slot", slot(F.col("rank") - 1))
-    return placed.select("row.*", "slot.*")
+    ranked = number_rows(stored.select(order), order, "rank")
+    slots = ranked.withColumn("slot", slot(F.col("rank") - 1)).select("doc_id", "piece", "slot.*")
+    return stored.drop("sequence_id", "offset").join(broadcast_if_few(slots), ["doc_id", "piece"])
 
 
 def build_sequences(placed: DataFrame) -> DataFrame:

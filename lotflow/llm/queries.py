@@ -33,7 +33,8 @@ def packed_sequences(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
-    return recipes.pack_documents(read_table(spark, folder, "documents"), tokenizer_dir)
+    docs = read_table(spark, folder, "documents")
+    return recipes.pack_documents(docs, with_ids=False, tokenizer_dir=tokenizer_dir)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

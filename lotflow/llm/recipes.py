@@ -1,6 +1,7 @@
 """The production settings that the ready-made queries and the corpus pipeline share."""
 
 import os
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,8 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def judge_copies(docs: DataFrame) -> DataFrame:
     """Deduplicate `docs` as the first batch of a new digest index."""
     spark = docs.sparkSession
-    return DigestIndex.open(spark, scratch_folder(spark)).deduplicate(docs)
+    with closing(DigestIndex.open(spark, scratch_folder(spark))) as index:
+        return index.deduplicate(docs)
 
 
 def judge_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -65,9 +67,12 @@ def judge_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return materialize_result(spark, compute)
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every piece with its sequence and offset, and with a checksum in place of its ids."""
+def pack_documents(docs: DataFrame, with_ids: bool, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every piece with the checksum of its token ids, its sequence and offset, and perhaps `ids`."""
     encoder = word_encoder(docs.sparkSession, SEQUENCE_END_ID, tokenizer_dir)
     pieces = packing.cut_pieces(docs, encoder, SEQUENCE_TOKENS)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.place_pieces(summed, SEQUENCE_TOKENS)
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    if not with_ids:
+        return packing.place_pieces(summed.drop("ids"), SEQUENCE_TOKENS)
+    placed = packing.place_pieces(summed, SEQUENCE_TOKENS)
+    return placed.select(*placed.drop("ids").columns, "ids")

@@ -28,7 +28,7 @@ def partition_file_name(suffix: str) -> str:
 @contextmanager
 def create_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only when complete. Of several attempts, one file remains."""
-    system, path = FileSystem.from_uri(uri)
+    system, path = FileSystem.from_uri(filesystem.arrow_uri(uri))
     folder = posixpath.dirname(path)
     attempt = posixpath.join(folder, f".attempt-{uuid.uuid4().hex}")
     system.create_dir(folder)
@@ -44,5 +44,5 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
-    system, path = FileSystem.from_uri(uri)
+    system, path = FileSystem.from_uri(filesystem.arrow_uri(uri))
     return system.open_input_file(path)
