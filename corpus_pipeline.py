@@ -6,6 +6,8 @@ given, whatever their names. In every stage a null text counts as empty, rows wi
 rows with one id that with the greatest text stays, and no documents give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 from lotflow.llm import recipes
 from lotflow.llm.corpus import drop_documents
 from lotflow.llm.jaccard import jaccard_groups
+from lotflow.llm.packing import build_sequences
+from lotflow.session import build_session
 from lotflow.sources.scratch import materialize_result
 
 
@@ -41,8 +45,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence. An empty text is its end id alone."""
-    return recipes.pack_documents(docs)
+    """Every piece, with its token ids, in its sequence. An empty text is its end id alone."""
+    return recipes.pack_documents(docs, with_ids=True)
 
 
 STAGES = [
@@ -60,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args(arguments)
+    pieces = run(build_session("corpus-pipeline"), options.tables)
+    build_sequences(pieces).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
