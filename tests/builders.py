@@ -1,7 +1,7 @@
 """Small made-up inputs: tables, VINs, lots, pages and PDF files."""
 
 import zlib
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +11,9 @@ from lotflow.clock import DEFAULT_RUN_TIME
 from tests.comparing import arrow_table
 
 RUN_TIME = DEFAULT_RUN_TIME
+# The oldest time at which a price is still fresh at the run time.
+CUTOFF = datetime(2024, 12, 16)
+KEY = ("Ka", "One", "2015")
 SITE = "https://notices.example"
 HEADER = ["#", "YEAR", "MAKE", "PLATE#", "ST", "VEHICLE ID", "LIENHOLDER"]
 INPUT_TABLES = (
@@ -57,6 +60,25 @@ def lot(vin, **fields):
     return {"vin": vin, "auction_date": date(2025, 7, 1), "location_order": 1, "url": "u"} | fields
 
 
+def vehicle(vin, key=KEY, **fields):
+    """A decoded row with a price key."""
+    return {"vin": vin} | dict(zip(("make", "model", "model_year"), key)) | fields
+
+
+def aggregate(key=KEY, price=100, updated=CUTOFF):
+    """The stored statistics of a key that has one price."""
+    return (*key, price, price, float(price), None, None, None, updated)
+
+
+def scrape(scrape_id, time, prices, mileages=()):
+    """The rows of one search's two lists of texts."""
+    return [
+        (scrape_id, *KEY, time, field, pos, None if text is None else str(text))
+        for field, texts in {"price": prices, "mileage": mileages}.items()
+        for pos, text in enumerate(texts)
+    ]
+
+
 def response(url, **fields):
     """A successful download."""
     accepted = {"fetched_at": RUN_TIME, "status_code": 200, "content_type": "application/pdf"}

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from lotflow import schemas
+from lotflow.ready_made import all_queries
 from lotflow.session import build_session
 from lotflow.sources import filesystem
 from lotflow.sources.inputs import Inputs
@@ -89,6 +90,12 @@ def warehouse_over(spark, tmp_path_factory):
     return open_warehouse
 
 
+@pytest.fixture
+def ask(spark, tmp_path):
+    """Run a ready-made query over the tables given as rows."""
+    return lambda name, **tables: all_queries()[name](spark, write_tables(tmp_path, **tables))
+
+
 @pytest.fixture
 def stop_once(monkeypatch):
     """Make the next write to a table fail just before, or just after, it takes effect."""
