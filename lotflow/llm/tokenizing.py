@@ -1,5 +1,7 @@
 """Turning texts into token ids inside tasks, with a tokenizer of the `tokenizers` library."""
 
+import re
+from array import array
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
@@ -14,10 +16,13 @@ from lotflow.llm.batches import Words, bounds_of, lists_of, text_batches
 
 # How many words a worker remembers the ids of, in about 30 bytes each.
 _REMEMBERED_WORDS = 1_500_000
-_WORDS_PER_CALL = 1000
 _TEXTS_PER_CALL = 64
 # Every kind of ASCII white space, between letters, digits, punctuation and a combining accent.
-_PROBE = " The cat\tsat,\non 12  34\r\n's mats.\v-\f́e é\n\n"
+_PROBE = " The cat\tsat,\non 12  34\r\n's mats.\v-\f\N{COMBINING ACUTE ACCENT}e é\n\n"
+# A plain word is Latin-1 letters, perhaps followed by one closing mark.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_CLOSING_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_CLOSING_MARKS}]?)")
 
 
 class Encoded(NamedTuple):
@@ -59,19 +64,30 @@ class DocumentEncoder:
 
 
 class CachingTokenizer:
-    """Gives the tokenizer's own ids. If it ignores white space, each word is encoded only once."""
+    """Gives the tokenizer's own ids, but asks it as little as possible.
+
+    If probing shows that it ignores white space, each word is encoded only once. If it also hands
+    a plain word to its model letter by letter and the closing mark apart, new plain words go
+    straight to that model, which skips two thirds of the library's work.
+    """
 
     def __init__(self, definition: str, capacity: int = _REMEMBERED_WORDS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._spellings = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
+        self._endings = {mark: self._ids_of(mark) for mark in ["", *_CLOSING_MARKS]}
         self._capacity = capacity
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = pa.array([_PROBE, *added])
-        self.by_word = np.array_equal(self._encode_texts(probe)[0], self._encode_words(probe)[0])
+        plain = [word + mark for word in (_LETTERS, "The", "a") for mark in self._endings]
+        probe = " ".join([_PROBE, *plain, *added])
+        apart = [self._ids_of(word) for word in probe.split()]
+        self.by_word = self._ids_of(probe) == [token for ids in apart for token in ids]
+        self.direct = apart == [self._ids_directly(word) for word in probe.split()]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and how many each text has."""
@@ -100,16 +116,30 @@ class CachingTokenizer:
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = words.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new))
-        learned = (
-            self._encode_each(new.slice(first, _WORDS_PER_CALL).to_pylist())
-            for first in range(0, len(new), _WORDS_PER_CALL)
-        )
-        ids = pa.concat_arrays([self._ids, *learned])
+        ids = pa.concat_arrays([self._ids, self._encode_each(new.to_pylist())])
         self._words = pa.concat_arrays([self._words, new])[: self._capacity]
         self._ids = ids[: self._capacity]
         return ids.take(entries)
 
     def _encode_each(self, words: list[str]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return lists_of(np.array(encoding.ids, np.uint32), lengths)
+        ids, ends = array("I"), array("q", [0])
+        for word_ids in map(self._ids_directly if self.direct else self._ids_of, words):
+            ids.fromlist(word_ids)
+            ends.append(len(ids))
+        return lists_of(np.array(ids, np.uint32), np.diff(ends))
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _ids_directly(self, word: str) -> list[int]:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._ids_of(word)
+        tokens = self._model.tokenize(plain[1].translate(self._spellings))
+        return [token.id for token in tokens] + self._endings[plain[2]]
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(letter) if normalizer is not None else letter
+        if splitter is None:
+            return text
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
