@@ -231,7 +231,8 @@ def _render(segments: DataFrame, template: ChatTemplate) -> DataFrame:
     roles = F.slice(F.concat(F.array("role_before"), "messages.role"), 1, F.size("messages"))
     outset = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPANS).alias("spans"))
     texts = F.transform("pieces", lambda piece: F.concat(piece["lead"], piece["text"]))
-    return segments.withColumn("pieces", F.flatten(F.zip_with("messages", roles, pieces_of))).select(
+    pieces = F.flatten(F.zip_with("messages", roles, pieces_of))
+    return segments.withColumn("pieces", pieces).select(
         "conv_id",
         "segment",
         F.array_join(texts, "").alias("text"),

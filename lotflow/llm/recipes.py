@@ -68,7 +68,7 @@ def judge_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, with_ids: bool, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every piece with the checksum of its token ids, its sequence and offset, and perhaps `ids`."""
+    """Every piece with its checksum, sequence and offset, and if asked for its token `ids`."""
     encoder = word_encoder(docs.sparkSession, SEQUENCE_END_ID, tokenizer_dir)
     pieces = packing.cut_pieces(docs, encoder, SEQUENCE_TOKENS)
     summed = pieces.withColumn("ids_crc32", F.crc32("ids"))

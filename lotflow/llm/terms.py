@@ -23,7 +23,7 @@ _BATCH_BYTES = 4 << 20
 
 
 def count_terms(docs: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Replace `text` by the numbers of its `terms` in `vocabulary`, ascending, and their `counts`."""
+    """Replace `text` by its `terms`, as ascending numbers in `vocabulary`, and their `counts`."""
     known = pa.array(vocabulary, pa.string())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

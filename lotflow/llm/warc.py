@@ -221,9 +221,9 @@ def _parse_capture(fields: dict[str, str], block: bytes) -> dict:
         is_http = block.startswith(b"HTTP/")
         payload = block.partition(b"\r\n\r\n")[2] if is_http else block
         head, digest = block[: len(block) - len(payload)], hashlib.sha1(payload).digest()
-    page_id = fields.get("page-id") or xxhash.xxh64_intdigest(fields["warc-record-id"].encode()) >> 1
+    stand_in_id = xxhash.xxh64_intdigest(fields["warc-record-id"].encode()) >> 1
     return {
-        "page_id": int(page_id),
+        "page_id": int(fields.get("page-id", stand_in_id)),
         "url": fields.get("warc-target-uri"),
         "date": fields.get("warc-date"),
         "record_type": fields["warc-type"],

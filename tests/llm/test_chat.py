@@ -45,7 +45,11 @@ def test_any_text_comes_back_and_none_can_forge_a_marker(frame, small_tasks, tur
         ]
         for length in [700, *range(1, 25)]
     ]
-    rows = [(c, n - 5, *turn) for c, said in enumerate(conversations) for n, turn in enumerate(said)]
+    rows = [
+        (conv_id, number, *turn)
+        for conv_id, said in enumerate(conversations)
+        for number, turn in enumerate(said, start=-5)
+    ]
     random.shuffle(rows)
     found = sorted(read_back(frame(rows, TURNS), turns_per_segment=turns_per_segment))
     assert [row.turns for row in found] == conversations

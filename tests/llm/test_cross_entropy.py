@@ -14,7 +14,7 @@ START, END, UNKNOWN = " start", " end", " unknown"
 class Model:
     def __init__(self, texts, settings, vocabulary_size, size=None):
         self.settings, self.vocabulary_size = settings, vocabulary_size
-        self.counts = Counter(gram for text in texts for grams in self.grams(text) for gram in grams)
+        self.counts = Counter(gram for text in texts for each in self.grams(text) for gram in each)
         self.contexts = Counter(gram[:-1] for gram in self.counts.elements())
         self.scale = 1 if size is None else size / max(self.contexts[()], 1)
 
@@ -52,11 +52,11 @@ def check(found, texts, target, settings):
     assert rows.keys() == texts.keys()
     for doc_id, unknown, near, far in by_brute_force(texts, target, settings):
         row = rows[doc_id]
-        assert (row.in_target, row.n_tokens, row.n_unknown) == (doc_id in target, len(near), unknown)
+        assert row[1:4] == (doc_id in target, len(near), unknown)
         assert row.target_entropy == pytest.approx(sum(near) / len(near))
         assert row.score == pytest.approx((sum(near) - sum(far)) / len(near), abs=1e-9)
-        errors = (abs(got - a + b) for got, a, b in zip(row.loss_differences, near, far, strict=True))
-        assert max(errors) < 1e-9
+        per_token = zip(row.loss_differences, near, far, strict=True)
+        assert max(abs(difference - a + b) for difference, a, b in per_token) < 1e-9
 
 
 @pytest.mark.parametrize("settings", [ModelSettings(1), ModelSettings(), ModelSettings(3, 1, 2.0)])

@@ -70,9 +70,9 @@ def test_odd_rows_and_no_rows(frame):
 @settings(deadline=None, max_examples=25)
 @given(st.randoms(use_true_random=True), st.integers(1, 60), st.integers(1, 60))
 def test_sparse_and_dense_columns_add_up_to_the_overlaps(random, height, width):
-    def sets(count):
-        return [{random.randrange(random.choice([5, 900])) for _ in range(20)} for _ in range(count)]
+    def some_set():
+        return {random.randrange(random.choice([5, 900])) for _ in range(20)}
 
-    left, right = sets(height), sets(width)
+    left, right = ([some_set() for _ in range(count)] for count in (height, width))
     found = overlap_counts(*(pa.array(map(list, side)) for side in (left, right)))
     assert found.tolist() == [[len(a & b) for b in right] for a in left]

@@ -1,4 +1,4 @@
-"""Nearest examples against a full comparison. The texts, and the rude words in them, are made up."""
+"""Nearest examples against a full comparison. The texts and their rude words are made up."""
 
 import math
 import re
@@ -62,7 +62,8 @@ def test_the_index_gives_exactly_the_nearest_with_ties_in_order(seed, k, block_s
     matrix = weights * (random.random((150, 20)) < 0.15)
     terms, products = np.flatnonzero(matrix[0]), (matrix @ matrix[0]).round(9)
     expected = sorted((-products[row], row) for row in range(1, 150) if products[row])[:k]
-    found, similarities = index_of(matrix, block_size).nearest(terms, matrix[0, terms], k, without=0)
+    index = index_of(matrix, block_size)
+    found, similarities = index.nearest(terms, matrix[0, terms], k, without=0)
     assert list(zip(-similarities, found)) == expected
 
 
