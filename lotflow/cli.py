@@ -31,6 +31,7 @@ from lotflow.ready_made import all_queries
 from lotflow.session import build_session
 from lotflow.sources.database import Database
 from lotflow.sources.inputs import Inputs
+from lotflow.sources.pdf import read_plain_pdf
 from lotflow.sources.warehouse import Warehouse
 from lotflow.streaming import lots as lot_streams
 from lotflow.streaming import notices as notice_streams
@@ -82,6 +83,7 @@ _ARGUMENTS = {
         type=_positive, default=target_table.NAME_LIMIT, help="length at which column names are cut"
     ),
     "--arrays": dict(action="store_true", help="each file is one JSON array, not JSON Lines"),
+    "--read-pdfs": dict(action="store_true", help="first read the downloads that nobody has read"),
     "--unruled-tables": dict(action="store_true", help="also read tables that have no rules"),
     "--months": dict(type=_positive, default=PRICE_LIFETIME_MONTHS, help="age of a stale price"),
     "--interval": dict(help="keep running, with a batch every such period, like '1 minute'"),
@@ -108,7 +110,9 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("daily", "--export", "--lots-per-page", "--site-root", "--search-url", "--output")
+@_command(
+    "daily", "--export", "--read-pdfs", "--lots-per-page", "--site-root", "--search-url", "--output"
+)
 def _daily(warehouse: Warehouse, options: Options) -> DataFrame:
     """Ingest, decode, export and refresh prices, then report on the upcoming auctions."""
     return daily.daily_run(
@@ -118,6 +122,7 @@ def _daily(warehouse: Warehouse, options: Options) -> DataFrame:
         options.lots_per_page,
         options.site_root,
         options.search_url,
+        read_plain_pdf if options.read_pdfs else None,
     )
 
 

@@ -9,7 +9,7 @@ from lotflow.operators.joins import lookup
 
 _LEVEL_WEEKS = 12
 _TREND_DAMPING = 0.5
-# A trend is tried out once it rests on this many weeks, and kept if it cuts the error to this share.
+# A trend is tried once it rests on this many weeks, and kept if it cuts the error to this share.
 _WEEKS_FOR_A_TREND = 26
 _ERROR_SHARE_TO_BEAT = 0.9
 # A newer borough has a level of its own once it has had lots in each of this many weeks.

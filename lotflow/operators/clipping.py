@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lotflow.operators.joins import lookup
 from lotflow.operators.unions import union_all
-from lotflow.sources.scratch import materialize
+from lotflow.sources.scratch import discard, materialize
 
 # Values that agree in this many leading binary digits share a range.
 RANGE_BITS = 15
@@ -76,7 +76,8 @@ def sigma_clip(
             break
         limited = lookup(remaining, unsettled, keys, "inner", match_nulls=True)
         within = limited.filter(F.col("value").between(F.col("low"), F.col("high")))
-        remaining = materialize(within.drop("low", "high"))
+        earlier, remaining = remaining, materialize(within.drop("low", "high"))
+        discard(earlier)
 
     def final(name: str) -> Column:
         return F.max(F.when(F.col("settled"), F.col(name)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotflow.operators.joins import lookup
-from lotflow.sources.scratch import materialize
+from lotflow.sources.scratch import discard, materialize
 
 # How many Arrow batches of edges a task contracts at once. This bounds its memory.
 _BATCHES_PER_CONTRACTION = 50
@@ -37,12 +37,16 @@ def linked_groups(memberships: DataFrame, node: str, token: str) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Turn edges (`high`, `low`), where high >= low, into one edge from each node to its root."""
-    while True:
-        proper = edges.filter(F.col("high") != F.col("low")).distinct()
-        edges = materialize(proper.mapInPandas(_contract, proper.schema))
-        if _are_stars(edges):
-            return edges
-        edges = _small_star(_large_star(edges))
+    stored = _contracted(edges)
+    while not _are_stars(stored):
+        earlier, stored = stored, _contracted(_small_star(_large_star(stored)))
+        discard(earlier)
+    return stored
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    proper = edges.filter(F.col("high") != F.col("low")).distinct()
+    return materialize(proper.mapInPandas(_contract, proper.schema))
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ from lotflow.operators.joins import lookup
 from lotflow.plans.export import decode_and_export
 from lotflow.plans.ingest import ingest_notices
 from lotflow.plans.prices import refresh_prices
+from lotflow.plans.reading import read_pending_notices
 from lotflow.schemas import AUCTION, PRICE_KEY
+from lotflow.sources.pdf import PdfReader
 from lotflow.sources.warehouse import Warehouse
 from lotflow.vehicles.decoding import vehicle_keys
 
@@ -39,13 +41,18 @@ def daily_run(
     lots_per_page: int | None = None,
     site_root: str = SITE_ROOT,
     search_url: str = SEARCH_URL,
+    reader: PdfReader | None = None,
 ) -> DataFrame:
     """Run the four stages in order, and report on every upcoming auction.
 
+    With a PDF `reader`, the downloads that nobody has read yet are read before the ingest.
+
     A failed stage stops the later ones. Every stage finds its own outstanding work in the tables,
     so to resume, call this again with the same `run_time`.
     """
     warehouse.check_schemas(*DAILY_TABLES)
+    if reader:
+        read_pending_notices(warehouse, run_time, reader)
     ingest_notices(warehouse, run_time, site_root)
     decode_and_export(warehouse, export_dir, run_time, lots_per_page)
     refresh_prices(warehouse, run_time, search_url=search_url)

@@ -15,7 +15,7 @@ from lotflow.clock import run_tag
 from lotflow.operators.joins import lookup
 from lotflow.schemas import ATTRIBUTES, TEXT, layout
 from lotflow.sources.inputs import literal_rows
-from lotflow.sources.scratch import materialize
+from lotflow.sources.scratch import materialize, scratch_scope
 from lotflow.sources.warehouse import Warehouse
 from lotflow.vehicles import columns, decoding
 
@@ -45,6 +45,7 @@ def decode_vehicles(
     return decode_vins(warehouse, vins, run_tag(run_time))
 
 
+@scratch_scope()
 def decode_vins(warehouse: Warehouse, undecoded: DataFrame, tag: str) -> Decoded:
     """Decode the distinct VINs in `undecoded`. Variables without a column go to the audit table."""
     decoded, audit = warehouse.table("decoded"), warehouse.table("dropped_attributes")
@@ -75,6 +76,7 @@ def register_variables(warehouse: Warehouse, variables: DataFrame, tag: str) ->
     warehouse.table("decoded_columns").append(named, tag)
 
 
+@scratch_scope()
 def _add_columns(warehouse: Warehouse, vins: DataFrame, tag: str, max_columns: int | None) -> None:
     known = warehouse.attributes()
     answers = decoding.lookup_vin_attributes(vins, warehouse.read("vin_attributes"))

@@ -10,10 +10,11 @@ from lotflow.catalog.listing import catalog_rows
 from lotflow.clock import run_tag
 from lotflow.plans.decode import decode_vehicles
 from lotflow.sources import exports
-from lotflow.sources.scratch import materialize
+from lotflow.sources.scratch import materialize, scratch_scope
 from lotflow.sources.warehouse import Warehouse
 
 
+@scratch_scope()
 def export_catalog(
     warehouse: Warehouse, export_dir: str, run_time: datetime, lots_per_page: int | None = None
 ) -> str:

@@ -17,7 +17,7 @@ from lotflow.operators.joins import distinct_keys, drop_listed, keep_listed, loo
 from lotflow.schemas import AUCTION
 from lotflow.sources.notice_files import attach_urls, read_notice_files
 from lotflow.sources.pdf import PdfReader, read_plain_pdf
-from lotflow.sources.scratch import materialize
+from lotflow.sources.scratch import materialize, scratch_scope
 from lotflow.sources.warehouse import Warehouse
 
 
@@ -47,6 +47,7 @@ def retry_failed_notices(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     return statuses.join(added, "url", "left").fillna({"lots_added": 0})
 
 
+@scratch_scope()
 def ingest_notice_files(
     warehouse: Warehouse,
     folder: str,
@@ -75,6 +76,7 @@ def ingest_notice_files(
     return _load(warehouse, assessed, doc_rows, doc_pages, run_tag(run_time))
 
 
+@scratch_scope()
 def reload_amended_notices(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Replace the lots of the notices that read differently now, provided that they still load.
 
@@ -96,6 +98,7 @@ def reload_amended_notices(warehouse: Warehouse, run_time: datetime) -> DataFram
     return lookup(staging.read(), reloaded, "url").fillna({"reloaded": False})
 
 
+@scratch_scope()
 def attempt_notices(
     warehouse: Warehouse, attempts: DataFrame, responses: DataFrame, tag: str
 ) -> Ingested:

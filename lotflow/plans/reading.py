@@ -13,13 +13,15 @@ from lotflow.clock import run_tag
 from lotflow.notices import lots, outcomes, pdf_layout
 from lotflow.notices.responses import delivered_bodies
 from lotflow.operators.joins import distinct_keys, drop_listed, keep_listed
+from lotflow.operators.unions import union_all
 from lotflow.sources.pdf import PdfReader, read_plain_pdf
-from lotflow.sources.scratch import materialize
+from lotflow.sources.scratch import materialize, scratch_scope
 from lotflow.sources.warehouse import Warehouse
 
 _TABLES = {"doc_rows": pdf_layout.as_doc_rows, "doc_pages": pdf_layout.as_doc_pages}
 
 
+@scratch_scope()
 def read_pending_notices(
     warehouse: Warehouse, run_time: datetime, reader: PdfReader = read_plain_pdf
 ) -> DataFrame:
@@ -33,7 +35,7 @@ def read_pending_notices(
         _store_missing(warehouse, latest.read(), tag)
 
     bodies = delivered_bodies(warehouse.read("responses"))
-    known = warehouse.read("doc_pages").select("url").union(warehouse.read("doc_rows").select("url"))
+    known = union_all(warehouse.read(name).select("url") for name in _TABLES)
     pending = materialize(drop_listed(distinct_keys(bodies, "url"), known.distinct()))
     documents = pdf_layout.extract_documents(keep_listed(bodies, pending), reader)
     once_each = pdf_layout.read_documents(documents, unruled_tables=True).dropDuplicates(["url"])

@@ -5,6 +5,7 @@ names short, so a variable fits the column that equals its first `name_limit` ch
 that fit none go to `target_audit`. The target is written last, so a restart decodes no VIN twice.
 """
 
+import hashlib
 from collections.abc import Callable
 from datetime import datetime
 
@@ -15,7 +16,8 @@ from lotflow.clock import run_tag
 from lotflow.plans.decode import look_up
 from lotflow.schemas import TEXT, quoted
 from lotflow.sources.database import Database
-from lotflow.sources.scratch import materialize
+from lotflow.sources.filesystem import full_uri
+from lotflow.sources.scratch import materialize, scratch_scope
 from lotflow.sources.tables import StateTable
 from lotflow.sources.versions import SNAPSHOT, Version, VersionedFolder
 from lotflow.sources.warehouse import Warehouse
@@ -28,7 +30,8 @@ NAME_LIMIT = 63
 def open_target(warehouse: Warehouse, location: str) -> StateTable:
     """The Parquet table at `location`, with its own columns. New rows go to the state folder."""
     schema = warehouse.spark.read.parquet(location).schema
-    folder = VersionedFolder(warehouse.spark, warehouse.path("target"))
+    own_name = hashlib.sha256(full_uri(warehouse.spark, location).encode()).hexdigest()[:16]
+    folder = VersionedFolder(warehouse.spark, warehouse.path("target", own_name))
     return StateTable(folder, schema, inherited=[Version(SNAPSHOT, "input", location)])
 
 
@@ -63,6 +66,7 @@ def decode_into_database(
     _decode(warehouse, existing, lambda rows: database.append(rows, table), tag, name_limit)
 
 
+@scratch_scope()
 def _decode(
     warehouse: Warehouse,
     existing: DataFrame,

@@ -40,7 +40,8 @@ def read_document_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row (`file`, `text`) per file of a folder."""
-    files = spark.read.text(folder, wholetext=True).select(_file_name(), "value").toDF("file", "text")
+    texts = spark.read.text(folder, wholetext=True)
+    files = texts.select(_file_name(), "value").toDF("file", "text")
     # A scan passes over files of no bytes, so those are taken from its listing.
     names = ((unquote(uri.rpartition("/")[2]), "") for uri in files.inputFiles())
     scanned = spark.read.format("binaryFile").load(folder).select(_file_name().alias("file"))

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,10 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder on shared storage that ends with the `scratch_scope`, or the application."""
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    if scope := _SCOPE.get():
-        scope.callback(folder.discard)
-    return folder.path
+    return _new_folder(spark).path
 
 
 @contextmanager
@@ -51,19 +50,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and it tells the planner the true size of the rows: a short work list
     is then broadcast against a large table, while a long one falls back to a shuffle join.
     """
-    return _store(rows, scratch_folder(rows.sparkSession))
+    return _store(rows, _new_folder(rows.sparkSession))
 
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what `compute` returns, and discard the scratch tables that it made on the way."""
-    folder = scratch_folder(spark)
+    folder = _new_folder(spark)
     with scratch_scope():
         return _store(compute(), folder)
 
 
+def discard(stored: DataFrame) -> None:
+    """Remove a materialized table that nothing will read again. Any other DataFrame is left be."""
+    if folder := _FOLDERS.pop(stored, None):
+        folder.discard()
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each action's shuffle files when it ends, not at a later garbage collection."""
+    """Have Spark free each action's shuffle files when it ends, not at a garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
@@ -72,6 +77,15 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _SCOPE.get():
+        scope.callback(folder.discard)
+    return folder
+
+
+def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _FOLDERS[stored] = folder
+    return stored

@@ -72,7 +72,7 @@ class VersionedFolder:
         return next((each for each in reversed(self.committed()) if each.kind != APPEND), None)
 
     def appends_after(self, version: Version | None) -> str:
-        """A glob pattern for the folders of all committed appends after `version`, future ones too."""
+        """A glob pattern for all committed appends after `version`, future ones too."""
         digits = version.number if version else "0" * 10
         greater = (f"{digits[:at]}[{int(d) + 1}-9]" for at, d in enumerate(digits) if d != "9")
         return filesystem.join(self.path, f"{{{','.join(greater)}}}*-{APPEND}-*")

@@ -97,7 +97,8 @@ def largest_share_of_a_task(rows):
 
 def test_a_vin_that_floods_both_tables_is_joined_in_many_tasks(table, many_partitions):
     lots = table("staging", [lot("NO VIN", lot_number=n) for n in range(450)] + [lot("a")])
-    rows = catalog_rows(lots, table("decoded", [{"vin": "NO VIN"}] * 450 + [{"vin": "a"}]), RUN_TIME)
+    decoded = table("decoded", [{"vin": "NO VIN"}] * 450 + [{"vin": "a"}])
+    rows = catalog_rows(lots, decoded, RUN_TIME)
     found = rows.select("copy_id", F.spark_partition_id().alias("task")).collect()
     assert len(found) == len({row.copy_id for row in found}) == 450 * 450 + 1
     assert largest_share_of_a_task(found) < 0.4
@@ -105,7 +106,7 @@ def test_a_vin_that_floods_both_tables_is_joined_in_many_tasks(table, many_parti
 
 def test_identical_notices_are_paired_in_many_tasks(table, many_partitions):
     urls = [f"{number:03d}" for number in range(450)]
-    lots = table("staging", [lot(valid_vin(serial), url=url) for url in urls for serial in (1, 2, 3)])
+    lots = table("staging", [lot(valid_vin(n), url=url) for url in urls for n in (1, 2, 3)])
     found = reissued_notices(lots).withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row[:2] for row in found) == list(combinations(urls, 2))
     assert largest_share_of_a_task(found) < 0.4
@@ -124,7 +125,8 @@ def shuffled_columns(capsys):
 
 def test_only_the_bodies_of_repeated_urls_are_shuffled(warehouse_over, shuffled_columns, plan_of):
     downloads = [response(url, content=b"body") for url in "abc"]
-    assert not shuffled_columns(accepted_bodies(warehouse_over(responses=downloads).read("responses")))
+    without_copies = warehouse_over(responses=downloads).read("responses")
+    assert not shuffled_columns(accepted_bodies(without_copies))
     bodies = accepted_bodies(warehouse_over(responses=downloads + downloads[:1]).read("responses"))
     assert sorted(row.url for row in bodies.collect()) == ["a", "b", "c"]
     assert re.search(r"Union\s+:- \S+ BroadcastHashJoin .* LeftAnti", plan_of(bodies))
@@ -135,7 +137,7 @@ def test_files_are_parsed_before_any_shuffle(
 ):
     save_notice_files(table("responses", [response("a", content=pdf_file([]))]), str(tmp_path))
     stored = []
-    monkeypatch.setattr(ingest, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    monkeypatch.setattr(ingest, "materialize", lambda df: stored.append(df) or materialize(df))
     ingest.ingest_notice_files(warehouse_over(), str(tmp_path), RUN_TIME)
     assert stored[0].columns == ["file", "texts", "table"] and not shuffled_columns(stored[0])
 
@@ -144,7 +146,7 @@ def test_files_are_parsed_before_any_shuffle(
 def test_the_latest_pages_are_parsed_before_any_shuffle(
     table, shuffled_columns, many_partitions, broadcast_rows
 ):
-    rows = [(scrape, "Ka", "One", "2015", RUN_TIME, result_page([scrape], [])) for scrape in (1, 2, 2)]
+    rows = [(n, "Ka", "One", "2015", RUN_TIME, result_page([n], [])) for n in (1, 2, 2)]
     pages = table("listing_pages", rows)
     numbers = latest_page_numbers(pages, pages, broadcast_rows)
     shuffles = shuffled_columns(numbers)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from lotflow.cli import main
 from lotflow.notices.audits import amended_notice_changes
 from lotflow.notices.queries import extract_unruled_pdf_tables
 from lotflow.plans import ingest, queries
@@ -67,6 +68,12 @@ def test_a_restart_completes_half_stored_notices(downloads, stop_once, stop_at):
     assert_rows(downloads.read("doc_pages").select("url"), zip([*urls, url("read")]))
 
 
+def test_the_daily_command_can_go_from_bytes_to_lots(downloads, tmp_path):
+    places = ["--inputs", downloads.inputs.folder, "--state", downloads.state_dir]
+    main(["daily", "--read-pdfs", "--export", str(tmp_path), *places])
+    assert_rows(downloads.read("staging").select("url", "vin"), [(url("ruled"), VINS[0])])
+
+
 def test_another_reader_can_be_supplied(downloads):
     pages = read_plain_pdf(pdf_file([], []))
     report = read_pending_notices(downloads, RUN_TIME, reader=lambda body: pages)

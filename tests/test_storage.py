@@ -100,6 +100,17 @@ def test_a_scope_discards_only_the_folders_made_inside_it(spark):
     assert [Path(folder).exists() for folder in (before, inside, after)] == [True, False, True]
 
 
+def test_a_stored_result_outlives_its_intermediates_until_it_is_discarded(spark, pairs):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    result = scratch.materialize_result(spark, lambda: scratch.materialize(pairs(("a", 1))))
+    (folder,) = set(shared.iterdir()) - before
+    scratch.discard(spark.read.parquet(str(folder)))
+    assert_rows(result, [("a", 1)])
+    scratch.discard(result)
+    assert not folder.exists()
+
+
 def test_a_cluster_has_to_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

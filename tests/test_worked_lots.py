@@ -15,7 +15,7 @@ MARKER = "Not Applicable"
 def test_an_outage_does_not_end_a_links_spell(ask):
     snapshots = [["a.pdf", "a.pdf", "b.pdf"], [], ["a.pdf"], ["b.pdf"]]
     times = [RUN_TIME + timedelta(days=days) for days in (0, 1, 2, 2)]
-    pages = [(n, "page", times[n], builders.index_page(*links)) for n, links in enumerate(snapshots)]
+    pages = [(n, "page", times[n], builders.index_page(*snapshots[n])) for n in range(4)]
     assert_rows(
         ask("notice_link_lifetimes", index_pages=pages).drop("page_url"),
         [("a.pdf", times[0], times[2], 2, 1, False), ("b.pdf", times[0], times[3], 2, 2, True)],
@@ -24,7 +24,8 @@ def test_an_outage_does_not_end_a_links_spell(ask):
 
 def test_the_earliest_then_longest_make_before_the_vin_is_recovered(ask):
     makes = ["Land", "Land  Rover", "ka", "Ka", MARKER, " "]
-    lines = [f"1 land rover KA {A}", "title", f"2 KA LAND ROVER {B}", f"3 Lan Not Applicable {C} Ka"]
+    lines = [f"1 land rover KA {A}", "title", f"2 KA LAND ROVER {B}"]
+    lines.append(f"3 Lan Not Applicable {C} Ka")
     found = ask(
         "recover_text_makes",
         doc_pages=[("u", 2, "\n".join(lines[2:])), ("u", 1, "\n".join(lines[:2]))],
@@ -57,8 +58,8 @@ def table_of(url, *rows, header=HEADER):
 
 def test_the_fallback_is_scored_on_the_first_line_with_the_vin(ask):
     rows = [["105", "2015", "TOYOTA", "ABC1234", "NY", A, None], ["2", "", "", "", "", B, ""]]
-    text = f"105 2015 TOYOTA ABC1234 NY {A}\n7 1999 {A} Bank"
-    found = ask("fallback_parser_accuracy", doc_rows=table_of("u", *rows), doc_pages=[("u", 1, text)])
+    pages = [("u", 1, f"105 2015 TOYOTA ABC1234 NY {A}\n7 1999 {A} Bank")]
+    found = ask("fallback_parser_accuracy", doc_rows=table_of("u", *rows), doc_pages=pages)
     agreeing = [(field, 2, 1, 1, 0, 0) for field in ("model_year", "state", "lienholder_name")]
     assert_rows(found, [*agreeing, ("lot_number", 2, 1, 0, 1, 0), ("license_plate", 2, 1, 0, 0, 1)])
 
@@ -126,10 +127,8 @@ def test_appearances_are_dates_not_rows(ask):
 def test_a_returning_lienholder_starts_a_new_period(ask):
     names = [["b-bank", None, "C"], ["B  BANK."], ["--"], [None], ["B Bank"]]
     lots = [lot(A, auction_date=day, lienholder_name=n) for day, ns in zip(DAYS, names) for n in ns]
-    assert_rows(
-        ask("lienholder_periods", staging=lots).drop("vin"),
-        [(DAYS[0], DAYS[2], "B BANK", 2), (DAYS[2], DAYS[4], None, 2), (DAYS[4], None, "B BANK", 1)],
-    )
+    closed = [(A, DAYS[0], DAYS[2], "B BANK", 2), (A, DAYS[2], DAYS[4], None, 2)]
+    assert_rows(ask("lienholder_periods", staging=lots), [*closed, (A, DAYS[4], None, "B BANK", 1)])
 
 
 def test_exposure_values_each_vehicle_once(ask):
@@ -181,7 +180,8 @@ def test_every_price_status(ask):
         decoded=[vehicle(A), vehicle(A), vehicle(B, OTHER), vehicle(C, (None, None, None))],
         price_aggregates=[aggregate(), aggregate(OTHER, 7, CUTOFF - timedelta(microseconds=1))],
     )
-    expected = [(A, 100.0, "fresh"), (B, 7.0, "stale"), (C, None, "unpriced"), (D, None, "undecoded")]
+    expected = [(A, 100.0, "fresh"), (B, 7.0, "stale")]
+    expected += [(C, None, "unpriced"), (D, None, "undecoded")]
     assert_rows(found.select("vin", "median_price", "price_status"), expected)
 
 
