@@ -18,7 +18,7 @@ from lotflow.llm.corpus import drop_documents
 from lotflow.llm.jaccard import jaccard_groups
 from lotflow.llm.packing import build_sequences
 from lotflow.session import build_session
-from lotflow.sources.scratch import materialize_result
+from lotflow.sources.scratch import discard, materialize_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,14 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet and read by the next."""
     docs = recipes.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
+        kept = materialize_result(spark, partial(stage, spark, docs, sf_dir))
+        discard(docs)
+        docs = kept
     return docs
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line, and write one row per training sequence."""
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
-    parser.add_argument("tables", help="folder with documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("tables", help="folder of the tables documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the sequences")
     options = parser.parse_args(arguments)
     pieces = run(build_session("corpus-pipeline"), options.tables)
