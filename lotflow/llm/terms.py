@@ -40,11 +40,11 @@ def count_terms(docs: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     return use_all_cores(docs).mapInArrow(count, docs.drop("text").withColumns(lists).schema)
 
 
-def telling_terms(examples: DataFrame, limit: int, significant_only: bool = True) -> list[str]:
-    """The terms whose presence in `text` says most about a `label` of 0 or 1; `limit` at most.
+def choose_vocabulary(examples: DataFrame, telling: int, common: int) -> list[str]:
+    """Up to `telling` terms that give away a `label` of 0 or 1, and the `common` commonest.
 
-    Terms are ranked by the likelihood-ratio statistic G. One is significant if G exceeds twice the
-    logarithm of the number of terms, about the most that chance gives any of so many.
+    The former are ranked by the likelihood-ratio statistic G, which has to exceed twice the
+    logarithm of the number of terms: about the most that chance gives any of so many.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,10 +67,11 @@ def telling_terms(examples: DataFrame, limit: int, significant_only: bool = True
     ones, zeros = F.col("ones"), F.col("zeros")
     all_ones, all_zeros = F.lit(sizes.get(1, 0)), F.lit(sizes.get(0, 0))
     apart = _log_likelihood(ones, zeros) + _log_likelihood(all_ones - ones, all_zeros - zeros)
-    ranked = totals.withColumn("g", 2 * (apart - _log_likelihood(all_ones, all_zeros)))
-    if significant_only:
-        ranked = ranked.filter(F.col("g") > 2 * math.log(max(totals.count(), 2)))
-    return sorted(row.term for row in ranked.orderBy(F.desc("g"), "term").limit(limit).collect())
+    g = 2 * (apart - _log_likelihood(all_ones, all_zeros))
+    significant = totals.filter(g > 2 * math.log(max(totals.count(), 2)))
+    chosen = significant.orderBy(g.desc(), "term").limit(telling).collect()
+    chosen += totals.orderBy((ones + zeros).desc(), "term").limit(common).collect()
+    return sorted({row.term for row in chosen})
 
 
 def _log_likelihood(ones: Column, zeros: Column) -> Column:

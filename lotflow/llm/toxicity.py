@@ -1,9 +1,10 @@
 """Scoring toxicity by the votes of the nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms that tell the labels apart; with all terms, the nearest
-examples would be those on the same subject. Each document's exact nearest examples by cosine come
-from a block-max index. They vote with weights that fall with distance, and the vote becomes a
-probability by a logistic curve fitted to the examples, each left out of its own vote.
+Texts are TF-IDF vectors over the terms that tell the labels apart, and over the commonest terms,
+against which those are few or many. With all terms, the nearest examples would be the ones on the
+same subject. Each document's exact nearest examples by cosine come from a block-max index. Their
+votes are weighted by distance, after Dudani (1976), and become a probability by a logistic curve
+that is fitted to the examples, each left out of its own vote.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from lotflow.llm.batches import bounds_of, lists_of
 from lotflow.llm.block_max import BlockMaxIndex, Vectors
 from lotflow.llm.corpus import broadcast_if_few, documents
-from lotflow.llm.terms import count_terms, telling_terms
+from lotflow.llm.terms import choose_vocabulary, count_terms
 from lotflow.sources.inputs import use_all_cores
 from lotflow.sources.scratch import materialize
 
@@ -35,13 +36,13 @@ class NeighbourSettings:
     """How many examples vote, and the bounds on the model that every task gets.
 
     The examples are at most `max_examples` labelled documents, chosen by a hash of their id. They
-    are described by at most `max_terms` terms: only significant ones, unless that is turned off.
+    are described by at most `max_terms` telling terms and `common_terms` common ones.
     """
 
     neighbours: int = 15
     max_examples: int = 20_000
     max_terms: int = 2048
-    significant_only: bool = True
+    common_terms: int = 32
 
     def __post_init__(self):
         if min(self.neighbours, self.max_examples, self.max_terms) < 1:
@@ -87,14 +88,14 @@ def fit_and_score(
     probability of being toxic; the raw `vote`; and as `evidence` the examples that voted, nearest
     first and tied ones by id.
 
-    A text that shares no term with an example, such as a null or empty one, scores as such
-    examples do. Without any example all scores are nearly 0. Null labels and labels of absent
+    A text that shares no term with an example, such as a null or empty one, gets the lowest
+    score. Without any example all scores are nearly 0. Null labels and labels of absent
     documents are ignored; of conflicting labels for one text, toxic counts. Rows without an id are
     left out, rows with one id count once, and other columns are ignored.
     """
     rows = documents(docs)
     examples = _choose_examples(rows, labels, settings.max_examples)
-    vocabulary = telling_terms(examples, settings.max_terms, settings.significant_only)
+    vocabulary = choose_vocabulary(examples, settings.max_terms, settings.common_terms)
     bags = materialize(count_terms(rows, vocabulary))
     idf = _inverse_frequencies(bags, len(vocabulary))
 
@@ -188,7 +189,9 @@ def _vote_on(voters: Voters, bags: pa.Table, leave_out: bool) -> pa.RecordBatch:
     cast = cosines > 0
     toxic = np.zeros(nearest.shape, np.int32)
     toxic[cast] = voters.labels[nearest[cast]]
-    weights = cosines**2
+    # A weight falls from the nearest example's cosine to nothing at the furthest; ties count alike.
+    margins = cosines - cosines[:, -1:] + 1e-6
+    weights = cosines * margins / margins[:, :1]
     evidence = pa.StructArray.from_arrays(
         [voters.ids[nearest[cast]], toxic[cast], cosines[cast]],
         ["doc_id", "toxic", "similarity"],

@@ -80,7 +80,7 @@ def test_most_blocks_are_never_opened(monkeypatch):
 def test_the_evidence_is_the_nearest_examples_by_cosine_over_all_documents(frame, many_partitions):
     texts = rude_every_fifth(90)
     labels = labels_for(list(texts)[:60])
-    every_term = NeighbourSettings(neighbours=4, significant_only=False)
+    every_term = NeighbourSettings(neighbours=4, common_terms=1000)
     _, scores = fit_and_score(frame(texts.items()), frame(labels, LABELS), every_term)
     vectors, rows = dict(tf_idf(texts)), scores.collect()
     assert len(rows) == len(texts)
