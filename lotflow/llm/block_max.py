@@ -2,18 +2,23 @@
 
 After Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011). Every
 posting list is cut at the same example numbers, and the largest weight of each block is kept. The
-maxima bound what any example of a block can score, so a search opens the most promising blocks
-first and stops when no other can change the result.
+maxima bound what any example of a block can score. A query opens its most promising blocks first,
+and of the others only those that could still change its result. Queries are taken in batches, so
+that a block is read once for all that need it.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-from lotflow.llm.batches import bounds_of, ranges
+from lotflow.llm.batches import bounds_of, cut_by_weight, ranges
 
 # Similarities are rounded to this many decimals, so that the order of summing decides no tie.
 _DECIMALS = 9
+# A query's blocks are opened in waves, which end at these ranks by bound.
+_WAVES = (1, 4, 16)
+# How many weights a batch of queries takes up when written out densely.
+_BATCH_CELLS = 1 << 22
 
 
 class Vectors(NamedTuple):
@@ -23,65 +28,108 @@ class Vectors(NamedTuple):
     weights: np.ndarray
     lengths: np.ndarray
 
+    def owners(self) -> np.ndarray:
+        """For each entry, the number of its vector."""
+        return np.repeat(np.arange(len(self.lengths)), self.lengths)
+
+    def take(self, rows: np.ndarray | slice) -> "Vectors":
+        """Some of the vectors."""
+        entries = ranges(bounds_of(self.lengths)[rows], self.lengths[rows])
+        return Vectors(self.terms[entries], self.weights[entries], self.lengths[rows])
+
+
+class _Block(NamedTuple):
+    """The postings of some `examples`: a row of `weights` for each of their `terms`."""
+
+    examples: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+
+class Neighbours(NamedTuple):
+    """A row per query: its nearest `examples`, their `similarities`, and its `blocks_opened`."""
+
+    examples: np.ndarray
+    similarities: np.ndarray
+    blocks_opened: np.ndarray
+
 
 class BlockMaxIndex:
-    """The postings of some example vectors, by term and block."""
-
-    def __init__(self, examples: Vectors, n_terms: int, block_size: int = 64):
-        owners = np.repeat(np.arange(len(examples.lengths)), examples.lengths)
-        # Examples with the same heaviest term become neighbours, which keeps the maxima tight.
-        filled = np.flatnonzero(examples.lengths)
-        heaviest = np.lexsort((-examples.weights, owners))[bounds_of(examples.lengths)[filled]]
-        self._examples = filled[np.lexsort((examples.weights[heaviest], examples.terms[heaviest]))]
-        slot_of = np.zeros(len(examples.lengths), np.int64)
-        slot_of[self._examples] = np.arange(len(filled))
-
-        self._block_size = block_size
-        blocks, places = np.divmod(slot_of[owners], block_size)
-        shape = (n_terms, -(-len(filled) // block_size))
-        cells = examples.terms.astype(np.int64) * shape[1] + blocks
-        order = np.argsort(cells, kind="stable")
-        self._places, self._weights = places[order].astype(np.int32), examples.weights[order]
-        self._lengths = np.bincount(cells, minlength=shape[0] * shape[1]).reshape(shape)
-        self._starts = bounds_of(self._lengths.ravel())[:-1].reshape(shape)
-        self._maxima = np.zeros(shape)
-        np.maximum.at(self._maxima, (examples.terms, blocks), examples.weights)
-
-    def nearest(
-        self, terms: np.ndarray, weights: np.ndarray, k: int, without: int = -1
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` examples with the largest positive dot products, and those, largest first.
-
-        Of tied examples the earlier comes first. Example number `without` is passed over.
+    """The postings of some example vectors, by block and term."""
+
+    def __init__(self, examples: Vectors, n_terms: int, block_size: int = 128):
+        groups = _similar_groups(examples, block_size)
+        self._blocks = []
+        self._maxima = np.zeros((n_terms, len(groups)))
+        for number, members in enumerate(groups):
+            vectors = examples.take(members)
+            terms, rows = np.unique(vectors.terms, return_inverse=True)
+            weights = np.zeros((len(terms), len(members)))
+            weights[rows, vectors.owners()] = vectors.weights
+            self._blocks.append(_Block(members, terms, weights))
+            self._maxima[terms, number] = weights.max(axis=1)
+
+    def nearest(self, queries: Vectors, k: int, without: np.ndarray | None = None) -> Neighbours:
+        """Each query's `k` examples with the largest positive dot products, largest first.
+
+        Of tied examples the earlier comes first. Places that stay empty have the similarity 0.
+        `without` names one example per query that is passed over.
         """
-        bounds = weights @ self._maxima[terms]
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        best, similarities = np.empty(0, np.int64), np.empty(0)
-        step = 2
-        while len(waiting):
-            found, products = self.score_blocks(terms, weights, waiting[:step])
-            best = np.concatenate([best, found[found != without]])
-            similarities = np.concatenate([similarities, products[found != without]])
-            order = np.lexsort((best, -similarities))[:k]
-            best, similarities = best[order], similarities[order]
-            waiting, step = waiting[step:], 2 * step
-            if len(best) == k:
-                waiting = waiting[bounds[waiting] >= similarities[-1] - 10.0**-_DECIMALS]
-        return best, similarities
-
-    def score_blocks(
-        self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The examples in `blocks` that share a term with the query, and their dot products."""
-        cells = np.ix_(terms, blocks)
-        lengths = self._lengths[cells].ravel()
-        postings = ranges(self._starts[cells].ravel(), lengths)
-        term, block = np.divmod(np.repeat(np.arange(len(lengths)), lengths), len(blocks))
-        products = np.bincount(
-            block * self._block_size + self._places[postings],
-            weights[term] * self._weights[postings],
-        )
-        reached = np.flatnonzero(products)
-        block, place = np.divmod(reached, self._block_size)
-        examples = self._examples[blocks[block] * self._block_size + place]
-        return examples, products[reached].round(_DECIMALS)
+        count, n_terms = len(queries.lengths), len(self._maxima)
+        found = Neighbours(np.full((count, k), -1), np.zeros((count, k)), np.zeros(count, int))
+        without = np.full(count, -1) if without is None else without
+        for rows in cut_by_weight(np.full(count, n_terms + len(self._blocks)), _BATCH_CELLS):
+            batch = queries.take(rows)
+            dense = np.zeros((n_terms, len(batch.lengths)))
+            dense[batch.terms, batch.owners()] = batch.weights
+            self._search(dense, without[rows], Neighbours(*(part[rows] for part in found)))
+        return found
+
+    def _search(self, queries: np.ndarray, without: np.ndarray, found: Neighbours) -> None:
+        """Fill `found` for the queries in the columns of a dense matrix."""
+        bounds = queries.T @ self._maxima
+        waves = np.full(bounds.shape, len(_WAVES))
+        ranked = np.argsort(-bounds)
+        for wave, end in reversed(list(enumerate(_WAVES))):
+            np.put_along_axis(waves, ranked[:, :end], wave, axis=1)
+        for wave in range(len(_WAVES) + 1):
+            for block, bound in zip(self._blocks, (bounds * (waves == wave)).T.copy()):
+                to_beat = found.similarities[:, -1] - 10.0**-_DECIMALS
+                rows = np.flatnonzero(bound > np.maximum(to_beat, 0))
+                if len(rows):
+                    found.blocks_opened[rows] += 1
+                    products = block.weights.T @ queries[block.terms].take(rows, axis=1)
+                    improves = products.max(axis=0) > to_beat[rows]
+                    rows, products = rows[improves], products.T[improves].round(_DECIMALS)
+                    products[block.examples == without[rows, None]] = 0
+                    _merge(found, rows, block.examples, products)
+
+
+def _similar_groups(examples: Vectors, size: int) -> list[np.ndarray]:
+    """The examples that have terms, in groups of at most `size`. Like ones keep the maxima tight.
+
+    A group is divided, again and again, at the mean weight of the term that varies most within it.
+    """
+    waiting, groups = [np.flatnonzero(examples.lengths)], []
+    while waiting:
+        members = waiting.pop()
+        if len(members) > size:
+            vectors = examples.take(members)
+            sums, squares = (np.bincount(vectors.terms, vectors.weights**n) for n in (1, 2))
+            is_term = vectors.terms == np.argmax(squares - sums**2 / len(members))
+            weights = np.bincount(vectors.owners(), vectors.weights * is_term)
+            least = max(size // 3, 1)
+            light = np.clip(np.sum(weights <= weights.mean()), least, len(members) - least)
+            waiting += np.split(members[np.argsort(weights)], [light])
+        elif len(members):
+            groups.append(members)
+    return groups
+
+
+def _merge(found: Neighbours, rows: np.ndarray, examples: np.ndarray, products: np.ndarray) -> None:
+    """Keep, in the given rows, the best of the neighbours so far and of some further examples."""
+    candidates = np.hstack([found.examples[rows], np.broadcast_to(examples, products.shape)])
+    similarities = np.hstack([found.similarities[rows], products])
+    best = np.lexsort((candidates, -similarities))[:, : found.examples.shape[1]]
+    found.examples[rows] = np.take_along_axis(candidates, best, axis=1)
+    found.similarities[rows] = np.take_along_axis(similarities, best, axis=1)

@@ -16,11 +16,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotflow.llm.batches import bounds_of, lists_of
+from lotflow.llm.batches import lists_of
 from lotflow.llm.block_max import BlockMaxIndex, Vectors
 from lotflow.llm.corpus import broadcast_if_few, documents
 from lotflow.llm.terms import choose_vocabulary, count_terms
-from lotflow.sources.inputs import use_all_cores
 from lotflow.sources.scratch import materialize
 
 _VOTES = (
@@ -29,6 +28,7 @@ _VOTES = (
 )
 # The weight of a vote for "not toxic" that every text gets, so that remote examples prove little.
 _BENEFIT_OF_DOUBT = 0.25
+_SEARCHES_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -105,10 +105,10 @@ def fit_and_score(
     ids, truth = known["doc_id"].to_numpy(), known["label"].to_numpy()
     voters = Voters(index, ids, truth, idf, settings.neighbours)
 
-    trials = _votes(voters, example_bags, leave_out=True).select("doc_id", "vote").toArrow()
+    trials = _votes(voters, _in_tasks(example_bags), leave_out=True).drop("evidence").toArrow()
     intercept, slope = fit_logistic(trials.sort_by("doc_id")["vote"].to_numpy(), truth)
     model = ToxicityModel(vocabulary, voters, intercept, slope)
-    return model, model.score_bags(bags)
+    return model, model.score_bags(_in_tasks(bags))
 
 
 def fit_logistic(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -150,6 +150,12 @@ def _inverse_frequencies(bags: DataFrame, n_terms: int) -> np.ndarray:
     return 1 + np.log((1 + bags.count()) / (1 + frequencies))
 
 
+def _in_tasks(bags: DataFrame) -> DataFrame:
+    """Divide stored bags by their number. Their few bytes say nothing of the searching ahead."""
+    cores = bags.sparkSession.sparkContext.defaultParallelism
+    return bags.repartition(max(cores, bags.count() // _SEARCHES_PER_TASK))
+
+
 def _unit_vectors(bags: pa.Table, idf: np.ndarray) -> Vectors:
     """TF-IDF vectors of length one, in which a term's count enters as 1 + log(count)."""
     terms, counts = (bags[name].combine_chunks() for name in ("terms", "counts"))
@@ -170,22 +176,13 @@ def _votes(voters: Voters, bags: DataFrame, leave_out: bool = False) -> DataFram
         for batch in batches:
             yield _vote_on(local, pa.table(batch), leave_out)
 
-    return use_all_cores(bags.select("doc_id", "terms", "counts")).mapInArrow(vote, _VOTES)
+    return bags.select("doc_id", "terms", "counts").mapInArrow(vote, _VOTES)
 
 
 def _vote_on(voters: Voters, bags: pa.Table, leave_out: bool) -> pa.RecordBatch:
     ids, vectors = bags["doc_id"].to_numpy(), _unit_vectors(bags, voters.idf)
-    own = np.searchsorted(voters.ids, ids) if leave_out else np.full(len(ids), -1)
-    bounds = bounds_of(vectors.lengths)
-    nearest = np.zeros((len(ids), voters.neighbours), np.int64)
-    cosines = np.zeros(nearest.shape)
-    for row in np.flatnonzero(vectors.lengths):
-        entries = slice(bounds[row], bounds[row + 1])
-        found, similarities = voters.index.nearest(
-            vectors.terms[entries], vectors.weights[entries], voters.neighbours, own[row]
-        )
-        nearest[row, : len(found)], cosines[row, : len(found)] = found, similarities
-
+    own = np.searchsorted(voters.ids, ids) if leave_out else None
+    nearest, cosines, _ = voters.index.nearest(vectors, voters.neighbours, own)
     cast = cosines > 0
     toxic = np.zeros(nearest.shape, np.int32)
     toxic[cast] = voters.labels[nearest[cast]]

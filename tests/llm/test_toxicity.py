@@ -48,33 +48,29 @@ def tf_idf(texts):
         yield doc_id, {term: weight / length for term, weight in weights.items()}
 
 
-def index_of(matrix, block_size):
+def sparse(matrix):
     rows, terms = np.nonzero(matrix)
-    vectors = Vectors(terms, matrix[rows, terms], np.count_nonzero(matrix, axis=1))
-    return BlockMaxIndex(vectors, matrix.shape[1], block_size)
+    return Vectors(terms, matrix[rows, terms], np.count_nonzero(matrix, axis=1))
 
 
-@settings(deadline=None)
+@settings(deadline=None, max_examples=40)
 @given(st.integers(0, 2**32), st.integers(1, 12), st.integers(1, 9), st.booleans())
 def test_the_index_gives_exactly_the_nearest_with_ties_in_order(seed, k, block_size, tied):
     random = np.random.default_rng(seed)
     weights = random.integers(1, 3, (150, 20)) / 3 if tied else random.random((150, 20))
     matrix = weights * (random.random((150, 20)) < 0.15)
-    terms, products = np.flatnonzero(matrix[0]), (matrix @ matrix[0]).round(9)
-    expected = sorted((-products[row], row) for row in range(1, 150) if products[row])[:k]
-    index = index_of(matrix, block_size)
-    found, similarities = index.nearest(terms, matrix[0, terms], k, without=0)
-    assert list(zip(-similarities, found)) == expected
-
-
-def test_most_blocks_are_never_opened(monkeypatch):
-    index, opened = index_of(np.random.default_rng(0).random((4000, 1)), block_size=20), []
-    score_blocks = index.score_blocks
-    monkeypatch.setattr(
-        index, "score_blocks", lambda *query: opened.extend(query[2]) or score_blocks(*query)
-    )
-    assert len(index.nearest(np.array([0]), np.array([1.0]), k=30)[0]) == 30
-    assert len(opened) == 2
+    vectors = sparse(matrix)
+    found = BlockMaxIndex(vectors, 20, block_size).nearest(vectors, k, without=np.arange(150))
+    for query, products in enumerate((matrix @ matrix.T).round(9)):
+        expected = sorted((-products[row], row) for row in np.flatnonzero(products) if row != query)
+        pairs = zip(-found.similarities[query], found.examples[query])
+        assert [pair for pair in pairs if pair[0]] == expected[:k]
+
+
+def test_most_blocks_are_never_opened():
+    index = BlockMaxIndex(sparse(np.random.default_rng(0).random((4000, 1))), 1, block_size=20)
+    found = index.nearest(sparse(np.ones((1, 1))), k=30)
+    assert found.similarities.all() and found.blocks_opened[0] <= 4
 
 
 def test_the_evidence_is_the_nearest_examples_by_cosine_over_all_documents(frame, many_partitions):
