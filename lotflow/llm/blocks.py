@@ -18,14 +18,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lotflow.llm.batches import bounds_of
 from lotflow.llm.corpus import count_shares, task_bytes
 from lotflow.operators.unions import union_all
 
-_PARCELS = "block long, bucket long, entries long, data binary"
+_PARCELS = "block int, bucket int, entries long, data binary"
+_BLOCKS_PER_TASK = 4
 
 
 class Round(NamedTuple):
@@ -44,16 +45,20 @@ class Round(NamedTuple):
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents, each with the number of one of `count` blocks."""
+    """Documents, each with the number of one of `count` blocks, which `tasks` tasks share."""
 
     rows: DataFrame
     count: int
+    tasks: int
 
     @classmethod
     def deal(cls, docs: DataFrame) -> "Blocks":
         """Spread rows with `doc_id` and `text` evenly over blocks of bounded size."""
-        count = count_shares(docs, task_bytes(docs.sparkSession) // 4)
-        return cls(docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count))), count)
+        spark = docs.sparkSession
+        count = count_shares(docs, task_bytes(spark) // _BLOCKS_PER_TASK)
+        tasks = max(spark.sparkContext.defaultParallelism, -(-count // _BLOCKS_PER_TASK))
+        block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
+        return cls(docs.withColumn("block", block), count, tasks)
 
     def run(
         self, rounds: Sequence[Round], finish: Callable[..., pa.Table], schema: str
@@ -63,7 +68,7 @@ class Blocks:
         kinds = [step.reply for step in rounds]
         for number, step in enumerate(rounds):
             asked = self._visit(_asking(step, self.count), replies, kinds[:number], _PARCELS)
-            answered = asked.groupBy("bucket").applyInArrow(_answering(step), _PARCELS)
+            answered = self._grouped(asked, "bucket").applyInArrow(_answering(step), _PARCELS)
             replies.append(answered.withColumn("round", F.lit(number)))
         return self._visit(finish, replies, kinds, schema)
 
@@ -81,12 +86,16 @@ class Blocks:
             )
             return work(docs.sort_by("doc_id"), *answers)
 
-        blocks = self.rows.groupBy("block")
+        blocks = self._grouped(self.rows, "block")
         if not replies:
             return blocks.applyInArrow(lambda docs: work(docs.sort_by("doc_id")), schema)
-        parcels = union_all(replies).groupBy("block")
+        parcels = self._grouped(union_all(replies), "block")
         return blocks.cogroup(parcels).applyInArrow(with_answers, schema)
 
+    def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
+        """Hand the groups to the tasks in turn. Hashing would give some task thrice its due."""
+        return rows.repartitionById(self.tasks, F.col(number)).groupBy(number)
+
 
 def totals_by_key(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     """For each entry and column, the sum over all entries with the same key."""
@@ -98,9 +107,9 @@ def _asking(step: Round, buckets: int) -> Callable[..., pa.Table]:
     def ask(docs: pa.Table, *answers: np.ndarray) -> pa.Table:
         hashes, columns = step.ask(docs, *answers)
         chosen = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-        used, entries = np.unique(chosen.astype(np.int64), return_counts=True)
+        used, entries = np.unique(chosen.astype(np.int32), return_counts=True)
         data = _pack(np.rec.fromarrays(columns, dtype=step.question), entries)
-        block = np.full(len(used), docs["block"][0].as_py())
+        block = np.full(len(used), docs["block"][0].as_py(), np.int32)
         return pa.table({"block": block, "bucket": used, "entries": entries, "data": data})
 
     return ask
