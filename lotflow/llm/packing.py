@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotflow.llm.batches import bounds_of, ranges
-from lotflow.llm.corpus import broadcast_if_few, documents
+from lotflow.llm.corpus import documents
 from lotflow.llm.tokenizing import DocumentEncoder, id_bytes
 from lotflow.operators.ordering import number_rows
 from lotflow.sources.inputs import use_all_cores
@@ -83,7 +83,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     order = ["length", "doc_id", "piece"]
     ranked = number_rows(stored.select(order), order, "rank")
     slots = ranked.withColumn("slot", slot(F.col("rank") - 1)).select("doc_id", "piece", "slot.*")
-    return stored.drop("sequence_id", "offset").join(broadcast_if_few(slots), ["doc_id", "piece"])
+    return stored.drop("sequence_id", "offset").join(slots, ["doc_id", "piece"])
 
 
 def build_sequences(placed: DataFrame) -> DataFrame:
