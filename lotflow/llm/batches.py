@@ -1,13 +1,15 @@
 """What tasks do to a batch of texts: cut it to size, split it into words, and hash n-grams."""
 
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+Result = TypeVar("Result")
+
 # 2^64 divided by the golden ratio: an odd multiplier that spreads every input bit upwards.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -41,6 +43,20 @@ def text_batches(
     for batch in batches:
         for rows in cut_by_weight(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+            release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker lives on, beside stages that need it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def tidily(work: Callable[..., Result], *arguments) -> Result:
+    """`work(*arguments)`, after which the memory that it used is released."""
+    result = work(*arguments)
+    release_memory()
+    return result
 
 
 class Words(NamedTuple):

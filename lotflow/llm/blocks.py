@@ -21,7 +21,7 @@ from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lotflow.llm.batches import bounds_of
+from lotflow.llm.batches import bounds_of, tidily
 from lotflow.llm.corpus import count_shares, task_bytes
 from lotflow.operators.unions import union_all
 
@@ -84,11 +84,11 @@ class Blocks:
                 _unpack(parcels.filter(parcels["round"].to_numpy() == number), "bucket", kind)
                 for number, kind in enumerate(kinds)
             )
-            return work(docs.sort_by("doc_id"), *answers)
+            return tidily(work, docs.sort_by("doc_id"), *answers)
 
         blocks = self._grouped(self.rows, "block")
         if not replies:
-            return blocks.applyInArrow(lambda docs: work(docs.sort_by("doc_id")), schema)
+            return blocks.applyInArrow(lambda docs: tidily(work, docs.sort_by("doc_id")), schema)
         parcels = self._grouped(union_all(replies), "block")
         return blocks.cogroup(parcels).applyInArrow(with_answers, schema)
 
@@ -117,7 +117,7 @@ def _asking(step: Round, buckets: int) -> Callable[..., pa.Table]:
 
 def _answering(step: Round) -> Callable[[pa.Table], pa.Table]:
     def answer(parcels: pa.Table) -> pa.Table:
-        replies = step.answer(_unpack(parcels, "block", step.question)).astype(step.reply)
+        replies = tidily(step.answer, _unpack(parcels, "block", step.question)).astype(step.reply)
         senders = parcels.drop_columns("data").sort_by("block")
         return senders.append_column("data", _pack(replies, senders["entries"].to_numpy()))
 

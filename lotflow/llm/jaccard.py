@@ -22,7 +22,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotflow.llm.batches import Words, bounds_of, cut_by_weight, lists_of, ngram_hashes, ranges
+from lotflow.llm.batches import (
+    Words,
+    bounds_of,
+    cut_by_weight,
+    lists_of,
+    ngram_hashes,
+    ranges,
+    tidily,
+)
 from lotflow.llm.blocks import Blocks, Round, totals_by_key
 from lotflow.llm.corpus import documents, with_total_before
 from lotflow.operators.components import connected_components, smallest_connected
@@ -70,7 +78,7 @@ def jaccard_groups(
             rows = materialize(blocks.run([count], partial(_matrix_rows, n, least), _ROWS))
         classes = materialize(_classes(rows))
         tiles = _tiles(rows, _in_blocks(classes, block_entries), least)
-        products = tiles.applyInArrow(lambda tile: _multiply_tile(least, tile), _TILE_RESULT)
+        products = tiles.applyInArrow(lambda tile: tidily(_multiply, least, tile), _TILE_RESULT)
         return _assign_groups(rows, classes, materialize(products), least)
 
     return materialize_result(docs.sparkSession, compute)
@@ -195,7 +203,7 @@ def _tiles(rows: DataFrame, classes: DataFrame, least: Fraction):
     )
 
 
-def _multiply_tile(least: Fraction, tile: pa.Table) -> pa.Table:
+def _multiply(least: Fraction, tile: pa.Table) -> pa.Table:
     """For each class with links in the tile: to how many documents, and its smallest relative."""
     tile = tile.sort_by("class_id")
     ids, sizes, members, block, top, side = (

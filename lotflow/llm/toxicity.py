@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotflow.llm.batches import lists_of
+from lotflow.llm.batches import lists_of, tidily
 from lotflow.llm.block_max import BlockMaxIndex, Vectors
 from lotflow.llm.corpus import broadcast_if_few, documents
 from lotflow.llm.terms import choose_vocabulary, count_terms
@@ -174,7 +174,7 @@ def _votes(voters: Voters, bags: DataFrame, leave_out: bool = False) -> DataFram
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = cloudpickle.loads(shared.value)
         for batch in batches:
-            yield _vote_on(local, pa.table(batch), leave_out)
+            yield tidily(_vote_on, local, pa.table(batch), leave_out)
 
     return bags.select("doc_id", "terms", "counts").mapInArrow(vote, _VOTES)
 
