@@ -1,8 +1,8 @@
 """A positional inverted index of a corpus, built and searched with DataFrame operations alone.
 
-The index is a Parquet table of postings (`term`, `doc_id`, `position`). Each task sorts and writes
-the postings of its own documents, so building takes no shuffle and no frequent word piles up
-anywhere. A term is the 64-bit hash of a word.
+The index is a Parquet table of postings (`term`, `doc_id`, `position`). The documents are dealt
+into segments, and each task sorts and writes the postings of one. So postings are never shuffled,
+and no frequent word piles up anywhere. A term is the 64-bit hash of a word.
 """
 
 import string
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotflow.llm.corpus import broadcast_if_few, documents
+from lotflow.llm.corpus import broadcast_if_few, count_shares, documents, task_bytes
 from lotflow.operators.joins import lookup
 from lotflow.sources.scratch import materialize
 
@@ -22,6 +22,8 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _END_OF_TEXT = ""
 # How many of a phrase's rarest terms are intersected before any common term's list is touched.
 _LEADING_TERMS = 2
+# Postings take a dozen times their text's bytes to sort, so a segment is smaller than a split.
+_SEGMENTS_PER_SPLIT = 3
 
 
 def words(text: Column) -> Column:
@@ -45,8 +47,11 @@ class PositionalIndex:
         A null or empty text is a document of no words. Rows without an id are left out, rows with
         one id count once, and other columns are ignored.
         """
+        rows = documents(docs)
+        count = count_shares(rows, task_bytes(docs.sparkSession) // _SEGMENTS_PER_SPLIT)
+        segments = rows.repartition(count, "doc_id")
         ended = F.array_append(words(F.col("text")), _END_OF_TEXT)
-        placed = documents(docs).select("doc_id", F.posexplode(ended).alias("position", "word"))
+        placed = segments.select("doc_id", F.posexplode(ended).alias("position", "word"))
         postings = placed.select(F.xxhash64("word").alias("term"), "doc_id", "position")
         postings.sortWithinPartitions("term").write.parquet(folder)
         return cls.open(docs.sparkSession, folder)
