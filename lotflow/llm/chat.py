@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotflow.functions.arrays import bind
+from lotflow.operators.heavy_groups import HeavyGroups
+from lotflow.sources.scratch import materialize
 
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: long, length: long>>"
@@ -83,9 +85,7 @@ def format_segments(
     Returns `conv_id`, `segment`, `text` and `loss_spans`, as in `format_conversations`. No task
     holds more than a segment at a time.
     """
-    segments = _merge_turns(turns, template, turns_per_segment)
-    rendered = _render(segments.withColumn("role_before", F.lit(None).cast("string")), template)
-    return rendered.withColumn("text", F.concat("text", F.lit(template.end)))
+    return _format_apart(_in_segments(turns, turns_per_segment), template)
 
 
 def format_conversations(
@@ -94,27 +94,16 @@ def format_conversations(
     """One row per conversation: `conv_id`, the formatted `text`, and its `loss_spans`.
 
     A span (`start` from 0 and `length`, in code points) covers the text of one turn of a trained
-    role. Turns are escaped, sorted and merged in segments, in parallel; only the last step holds a
-    whole conversation, as the result does. `turns_per_segment` does not change the result.
+    role. A conversation of one segment is shuffled once. Longer ones are escaped, sorted and merged
+    segment by segment, in parallel, and only the last step holds one whole, as the result does.
+    `turns_per_segment` does not change the result.
     """
-    in_order = Window.partitionBy("conv_id").orderBy("segment")
-    role_before = F.lag(F.element_at("messages", -1)["role"]).over(in_order)
-    segments = _merge_turns(turns, template, turns_per_segment)
-    rendered = _render(segments.withColumn("role_before", role_before), template)
-    shift = F.sum(F.length("text")).over(in_order) - F.length("text")
-    spans = F.transform(
-        "loss_spans", lambda span: span.withField("start", span["start"] + F.col("shift"))
-    )
-    parts = F.sort_array(F.collect_list(F.struct("segment", "text", spans.alias("spans"))))
-    return (
-        rendered.withColumn("shift", shift)
-        .groupBy("conv_id")
-        .agg(parts.alias("parts"))
-        .select(
-            "conv_id",
-            F.concat(F.array_join("parts.text", ""), F.lit(template.end)).alias("text"),
-            F.flatten("parts.spans").alias("loss_spans"),
-        )
+    rows = _in_segments(turns, turns_per_segment)
+    longer = rows.filter(F.col("segment") != 0).select("conv_id")
+    return HeavyGroups(None if longer.isEmpty() else materialize(longer.distinct())).apply(
+        rows,
+        light=lambda short: _format_apart(short, template).drop("segment"),
+        heavy=lambda long: _format_joined(long, template),
     )
 
 
@@ -177,7 +166,42 @@ def _split(text: Column, marker: str) -> Column:
     return F.split(text, re.escape(marker), -1)
 
 
-def _merge_turns(turns: DataFrame, template: ChatTemplate, turns_per_segment: int) -> DataFrame:
+def _in_segments(turns: DataFrame, turns_per_segment: int) -> DataFrame:
+    """The turns without nulls, each with its `segment`."""
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    segment = F.floor(number / turns_per_segment).alias("segment")
+    said = (F.coalesce(F.col(n).cast("string"), F.lit("")).alias(n) for n in ("role", "text"))
+    return turns.select("conv_id", segment, number.alias("turn"), *said).dropna(subset="conv_id")
+
+
+def _format_apart(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    segments = _merge_turns(rows, template).withColumn("role_before", F.lit(None).cast("string"))
+    return _render(segments, template).withColumn("text", F.concat("text", F.lit(template.end)))
+
+
+def _format_joined(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    in_order = Window.partitionBy("conv_id").orderBy("segment")
+    role_before = F.lag(F.element_at("messages", -1)["role"]).over(in_order)
+    segments = _merge_turns(rows, template)
+    rendered = _render(segments.withColumn("role_before", role_before), template)
+    shift = F.sum(F.length("text")).over(in_order) - F.length("text")
+    spans = F.transform(
+        "loss_spans", lambda span: span.withField("start", span["start"] + F.col("shift"))
+    )
+    parts = F.sort_array(F.collect_list(F.struct("segment", "text", spans.alias("spans"))))
+    return (
+        rendered.withColumn("shift", shift)
+        .groupBy("conv_id")
+        .agg(parts.alias("parts"))
+        .select(
+            "conv_id",
+            F.concat(F.array_join("parts.text", ""), F.lit(template.end)).alias("text"),
+            F.flatten("parts.spans").alias("loss_spans"),
+        )
+    )
+
+
+def _merge_turns(rows: DataFrame, template: ChatTemplate) -> DataFrame:
     """Per conversation and segment, the `messages`: runs of escaped texts of one role."""
 
     def add_turn(messages: Column, turn: Column) -> Column:
@@ -189,15 +213,9 @@ def _merge_turns(turns: DataFrame, template: ChatTemplate, turns_per_segment: in
             F.concat(F.slice(messages, 1, F.size(messages) - 1), F.array(longer)),
         ).otherwise(F.concat(messages, F.array(F.struct(role.alias("role"), said.alias("texts")))))
 
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    said = (F.coalesce(F.col(n).cast("string"), F.lit("")).alias(n) for n in ("role", "text"))
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    return (
-        turns.select("conv_id", number.alias("turn"), *said)
-        .dropna(subset="conv_id")
-        .groupBy("conv_id", F.floor(F.col("turn") / turns_per_segment).alias("segment"))
-        .agg(F.aggregate(ordered, F.array().cast(_MESSAGES), add_turn).alias("messages"))
-    )
+    merged = F.aggregate(ordered, F.array().cast(_MESSAGES), add_turn)
+    return rows.groupBy("conv_id", "segment").agg(merged.alias("messages"))
 
 
 def _render(segments: DataFrame, template: ChatTemplate) -> DataFrame:
