@@ -3,7 +3,7 @@
 Documents are dealt into blocks by a hash of their id. Each block lists its distinct keys once, so
 even a key that is in every document costs one entry per block. The entries are shuffled to
 buckets by key, combined there, and the results shuffled back to the block in the order asked.
-Neither ids nor positions travel, and the texts are shuffled only once for all rounds.
+Neither ids nor positions travel, and the texts are shuffled only once for all exchanges.
 
 A block holds a quarter of `spark.sql.files.maxPartitionBytes` of text, and a task needs about 30
 times that in Python. Larger blocks make fewer and fuller shuffle rows. Every step depends only on
@@ -29,10 +29,10 @@ _PARCELS = "block int, bucket int, entries long, data binary"
 _BLOCKS_PER_TASK = 4
 
 
-class Round(NamedTuple):
-    """One exchange between blocks and buckets.
+class Exchange(NamedTuple):
+    """One trip from the blocks to the buckets and back.
 
-    `ask` takes a block's documents and its answers from earlier rounds. It returns ascending
+    `ask` takes a block's documents and its answers from earlier exchanges. It returns ascending
     64-bit hashes, which choose the buckets, and the columns of `question` for each of them.
     `answer` takes all questions of a bucket and returns one `reply` for each.
     """
@@ -61,15 +61,15 @@ class Blocks:
         return cls(docs.withColumn("block", block), count, tasks)
 
     def run(
-        self, rounds: Sequence[Round], finish: Callable[..., pa.Table], schema: str
+        self, exchanges: Sequence[Exchange], finish: Callable[..., pa.Table], schema: str
     ) -> DataFrame:
-        """Hold the rounds, then apply `finish` to each block's documents and all its answers."""
+        """Run the exchanges, then apply `finish` to each block's documents and answers."""
         replies: list[DataFrame] = []
-        kinds = [step.reply for step in rounds]
-        for number, step in enumerate(rounds):
+        kinds = [step.reply for step in exchanges]
+        for number, step in enumerate(exchanges):
             asked = self._visit(_asking(step, self.count), replies, kinds[:number], _PARCELS)
             answered = self._grouped(asked, "bucket").applyInArrow(_answering(step), _PARCELS)
-            replies.append(answered.withColumn("round", F.lit(number)))
+            replies.append(answered.withColumn("step", F.lit(number)))
         return self._visit(finish, replies, kinds, schema)
 
     def _visit(
@@ -81,7 +81,7 @@ class Blocks:
     ) -> DataFrame:
         def with_answers(docs: pa.Table, parcels: pa.Table) -> pa.Table:
             answers = (
-                _unpack(parcels.filter(parcels["round"].to_numpy() == number), "bucket", kind)
+                _unpack(parcels.filter(parcels["step"].to_numpy() == number), "bucket", kind)
                 for number, kind in enumerate(kinds)
             )
             return tidily(work, docs.sort_by("doc_id"), *answers)
@@ -103,7 +103,7 @@ def totals_by_key(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     return [np.bincount(groups, column).astype(np.int64)[groups] for column in columns]
 
 
-def _asking(step: Round, buckets: int) -> Callable[..., pa.Table]:
+def _asking(step: Exchange, buckets: int) -> Callable[..., pa.Table]:
     def ask(docs: pa.Table, *answers: np.ndarray) -> pa.Table:
         hashes, columns = step.ask(docs, *answers)
         chosen = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
@@ -115,7 +115,7 @@ def _asking(step: Round, buckets: int) -> Callable[..., pa.Table]:
     return ask
 
 
-def _answering(step: Round) -> Callable[[pa.Table], pa.Table]:
+def _answering(step: Exchange) -> Callable[[pa.Table], pa.Table]:
     def answer(parcels: pa.Table) -> pa.Table:
         replies = tidily(step.answer, _unpack(parcels, "block", step.question)).astype(step.reply)
         senders = parcels.drop_columns("data").sort_by("block")

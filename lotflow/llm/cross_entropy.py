@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotflow.llm.batches import Words, bounds_of, lists_of, ngram_hashes
-from lotflow.llm.blocks import Blocks, Round, totals_by_key
+from lotflow.llm.blocks import Blocks, Exchange, totals_by_key
 from lotflow.llm.corpus import documents
 
 _RESULT = (
@@ -71,12 +71,12 @@ def cross_entropy_difference(
     # The marks ride along to their documents' blocks, which spares the texts a join.
     marks = target_ids.select(F.col("doc_id").cast("long")).dropna().distinct()
     rows = documents(docs).unionByName(marks, allowMissingColumns=True)
-    rounds = [
-        Round(_count_words, _WORD, partial(_choose_vocabulary, settings), _MEMBERSHIP),
-        Round(partial(_count_ngrams, settings), _NGRAM, _add_counts, _COUNTS),
+    exchanges = [
+        Exchange(_count_words, _WORD, partial(_choose_vocabulary, settings), _MEMBERSHIP),
+        Exchange(partial(_count_ngrams, settings), _NGRAM, _add_counts, _COUNTS),
     ]
     schema = f"{_RESULT}, loss_differences array<double>" if per_token else _RESULT
-    return Blocks.deal(rows).run(rounds, partial(_score, settings, per_token), schema)
+    return Blocks.deal(rows).run(exchanges, partial(_score, settings, per_token), schema)
 
 
 class _Texts:

@@ -31,7 +31,7 @@ from lotflow.llm.batches import (
     ranges,
     tidily,
 )
-from lotflow.llm.blocks import Blocks, Round, totals_by_key
+from lotflow.llm.blocks import Blocks, Exchange, totals_by_key
 from lotflow.llm.corpus import documents, with_total_before
 from lotflow.operators.components import connected_components, smallest_connected
 from lotflow.operators.joins import lookup
@@ -72,7 +72,7 @@ def jaccard_groups(
     least = Fraction(threshold).limit_denominator(1_000_000)
 
     def compute() -> DataFrame:
-        count = Round(partial(_count_shingles, n), _FREQUENCY, _add_frequencies, "<i8")
+        count = Exchange(partial(_count_shingles, n), _FREQUENCY, _add_frequencies, "<i8")
         blocks = Blocks.deal(documents(docs))
         with releasing_shuffles(docs.sparkSession):
             rows = materialize(blocks.run([count], partial(_matrix_rows, n, least), _ROWS))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lotflow.llm.batches import Words, bounds_of, lists_of, ngram_hashes
-from lotflow.llm.blocks import Blocks, Round, totals_by_key
+from lotflow.llm.blocks import Blocks, Exchange, totals_by_key
 from lotflow.llm.corpus import documents
 
 _RESULT = (
@@ -41,11 +41,11 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     if window < 1:
         raise ValueError("A window holds at least one word")
-    rounds = [
-        Round(partial(_probe, window), _PROBE, _find_hits, "?"),
-        Round(partial(_extend, window), _EXTENSION, _earliest_holders, "<i8"),
+    exchanges = [
+        Exchange(partial(_probe, window), _PROBE, _find_hits, "?"),
+        Exchange(partial(_extend, window), _EXTENSION, _earliest_holders, "<i8"),
     ]
-    return Blocks.deal(documents(docs)).run(rounds, partial(_cut_repeats, window), _RESULT)
+    return Blocks.deal(documents(docs)).run(exchanges, partial(_cut_repeats, window), _RESULT)
 
 
 class _Probes(NamedTuple):
