@@ -39,12 +39,19 @@ class Vectors(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """The postings of some `examples`: a row of `weights` for each of their `terms`."""
+    """The postings of some `examples`. No zero is stored, however many `terms` they have."""
 
     examples: np.ndarray
     terms: np.ndarray
+    cells: np.ndarray
     weights: np.ndarray
 
+    def dense(self) -> np.ndarray:
+        """The weights, with a row for each term and a column for each example."""
+        matrix = np.zeros(len(self.terms) * len(self.examples))
+        matrix[self.cells] = self.weights
+        return matrix.reshape(len(self.terms), -1)
+
 
 class Neighbours(NamedTuple):
     """A row per query: its nearest `examples`, their `similarities`, and its `blocks_opened`."""
@@ -64,10 +71,9 @@ class BlockMaxIndex:
         for number, members in enumerate(groups):
             vectors = examples.take(members)
             terms, rows = np.unique(vectors.terms, return_inverse=True)
-            weights = np.zeros((len(terms), len(members)))
-            weights[rows, vectors.owners()] = vectors.weights
-            self._blocks.append(_Block(members, terms, weights))
-            self._maxima[terms, number] = weights.max(axis=1)
+            block = _Block(members, terms, rows * len(members) + vectors.owners(), vectors.weights)
+            self._blocks.append(block)
+            self._maxima[terms, number] = block.dense().max(axis=1)
 
     def nearest(self, queries: Vectors, k: int, without: np.ndarray | None = None) -> Neighbours:
         """Each query's `k` examples with the largest positive dot products, largest first.
@@ -98,7 +104,7 @@ class BlockMaxIndex:
                 rows = np.flatnonzero(bound > np.maximum(to_beat, 0))
                 if len(rows):
                     found.blocks_opened[rows] += 1
-                    products = block.weights.T @ queries[block.terms].take(rows, axis=1)
+                    products = block.dense().T @ queries[block.terms].take(rows, axis=1)
                     improves = products.max(axis=0) > to_beat[rows]
                     rows, products = rows[improves], products.T[improves].round(_DECIMALS)
                     products[block.examples == without[rows, None]] = 0

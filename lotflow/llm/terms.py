@@ -40,11 +40,11 @@ def count_terms(docs: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     return use_all_cores(docs).mapInArrow(count, docs.drop("text").withColumns(lists).schema)
 
 
-def choose_vocabulary(examples: DataFrame, telling: int, common: int) -> list[str]:
-    """Up to `telling` terms that give away a `label` of 0 or 1, and the `common` commonest.
+def choose_vocabulary(examples: DataFrame, common: int) -> list[str]:
+    """Every term that gives away a `label` of 0 or 1, and the `common` commonest.
 
-    The former are ranked by the likelihood-ratio statistic G, which has to exceed twice the
-    logarithm of the number of terms: about the most that chance gives any of so many.
+    A term does so if its likelihood-ratio statistic G exceeds twice the logarithm of the number of
+    terms: about the most that chance gives any of so many, if no example is a copy of another.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +69,7 @@ def choose_vocabulary(examples: DataFrame, telling: int, common: int) -> list[st
     apart = _log_likelihood(ones, zeros) + _log_likelihood(all_ones - ones, all_zeros - zeros)
     g = 2 * (apart - _log_likelihood(all_ones, all_zeros))
     significant = totals.filter(g > 2 * math.log(max(totals.count(), 2)))
-    chosen = significant.orderBy(g.desc(), "term").limit(telling).collect()
+    chosen = significant.select("term").collect()
     chosen += totals.orderBy((ones + zeros).desc(), "term").limit(common).collect()
     return sorted({row.term for row in chosen})
 

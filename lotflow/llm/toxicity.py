@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from lotflow.llm.batches import lists_of, tidily
 from lotflow.llm.block_max import BlockMaxIndex, Vectors
 from lotflow.llm.corpus import broadcast_if_few, documents
+from lotflow.llm.jaccard import jaccard_groups
 from lotflow.llm.terms import choose_vocabulary, count_terms
-from lotflow.sources.scratch import materialize
+from lotflow.sources.scratch import materialize, materialize_result
 
 _VOTES = (
     "doc_id long, vote double, "
@@ -35,18 +36,17 @@ _SEARCHES_PER_TASK = 10_000
 class NeighbourSettings:
     """How many examples vote, and the bounds on the model that every task gets.
 
-    The examples are at most `max_examples` labelled documents, chosen by a hash of their id. They
-    are described by at most `max_terms` telling terms and `common_terms` common ones.
+    The examples are at most `max_examples` labelled documents, one per group of copies, chosen by
+    a hash of their id. They are described by all telling terms and `common_terms` common ones.
     """
 
     neighbours: int = 15
     max_examples: int = 20_000
-    max_terms: int = 2048
     common_terms: int = 32
 
     def __post_init__(self):
-        if min(self.neighbours, self.max_examples, self.max_terms) < 1:
-            raise ValueError("The numbers of neighbours, examples and terms must be positive")
+        if min(self.neighbours, self.max_examples) < 1:
+            raise ValueError("The numbers of neighbours and examples must be positive")
 
 
 @dataclass(frozen=True)
@@ -92,10 +92,15 @@ def fit_and_score(
     score. Without any example all scores are nearly 0. Null labels and labels of absent
     documents are ignored; of conflicting labels for one text, toxic counts. Rows without an id are
     left out, rows with one id count once, and other columns are ignored.
+
+    Labelled texts that are equal but for white space, or near copies by `jaccard_groups`, make one
+    example. It has the label of most of these texts, in a tie toxic, and is the first that has it.
     """
     rows = documents(docs)
-    examples = _choose_examples(rows, labels, settings.max_examples)
-    vocabulary = choose_vocabulary(examples, settings.max_terms, settings.common_terms)
+    examples = materialize_result(
+        docs.sparkSession, lambda: _choose_examples(rows, labels, settings.max_examples)
+    )
+    vocabulary = choose_vocabulary(examples, settings.common_terms)
     bags = materialize(count_terms(rows, vocabulary))
     idf = _inverse_frequencies(bags, len(vocabulary))
 
@@ -129,19 +134,32 @@ def fit_logistic(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def _choose_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` labelled documents, with each text once."""
+    """At most `limit` labelled documents. Copies go first, so that they take up no places."""
     label = (F.col("toxic").cast("double") > 0).cast("int")
-    chosen = (
-        labels.select(F.col("doc_id").cast("long").alias("doc_id"), label.alias("label"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(limit)
+    given = labels.select(F.col("doc_id").cast("long").alias("doc_id"), label.alias("label"))
+    distinct = broadcast_if_few(
+        docs.join(broadcast_if_few(given.dropna().distinct()), "doc_id")
+        .groupBy(F.sha2("text", 256))
+        .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
+        .select("doc_id", "label")
+    )
+    chosen = _one_per_group(docs, distinct).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    return docs.join(broadcast_if_few(chosen), "doc_id")
+
+
+def _one_per_group(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Of each group of labelled copies, the smallest `doc_id` with the prevailing `label`."""
+    groups = jaccard_groups(docs.join(labels, "doc_id", "left_semi"))
+    # Blank texts link with nothing, yet differ only in white space. They share the null group.
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
+    return (
+        groups.join(labels, "doc_id")
+        .groupBy(group.alias("group"), "label")
+        .agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id"))
+        .groupBy("group")
+        .agg(F.max(F.struct("texts", "label", "doc_id")).alias("prevailing"))
+        .select("prevailing.doc_id", "prevailing.label")
     )
-    texts = docs.join(broadcast_if_few(chosen), "doc_id").groupBy("text")
-    return materialize(texts.agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")))
 
 
 def _inverse_frequencies(bags: DataFrame, n_terms: int) -> np.ndarray:

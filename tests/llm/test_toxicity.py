@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotflow.llm.block_max import BlockMaxIndex, Vectors
+from lotflow.llm.recipes import TOXIC_FROM
 from lotflow.llm.terms import STEM_LENGTHS
 from lotflow.llm.toxicity import NeighbourSettings, fit_and_score, fit_logistic
 from tests.llm.corpora import ODD_COLUMNS, ODD_DOCUMENTS, ODD_ROWS
@@ -112,6 +113,41 @@ def test_a_model_scores_new_texts_and_unseen_inflections(frame, fitted):
     assert polite.score < 0.1 and polite.evidence == []
 
 
+def made_up_words(count):
+    random = Random(2)
+    return ["".join(random.choices("cdfghjkmqvwxz", k=8)) for _ in range(count)]
+
+
+@pytest.mark.parametrize("ending", [lambda n: " " * n, lambda n: f" no{n}"], ids=["spaced", "near"])
+def test_a_much_copied_text_hides_no_toxic_documents(frame, ending):
+    rant = " ".join([*made_up_words(600), *(f"{n}th" for n in range(150)), "blorg"])
+    copies = {1000 + n: rant + ending(n) for n in range(100)}
+    labels = labels_for(range(100, 300)) + [(doc_id, 1) for doc_id in copies]
+    docs = frame((rude_every_fifth(300) | copies).items())
+    model, scores = fit_and_score(docs, frame(labels, LABELS))
+    found = dict(scores.select("doc_id", "score").collect())
+    assert [n for n in range(300, 400) if found[n] >= TOXIC_FROM] == list(range(300, 400, 5))
+    assert model.voters.ids.tolist() == [*range(100, 300), 1000]
+
+
+def test_copies_take_one_place_in_the_sample_with_their_prevailing_label(frame):
+    words = made_up_words(200)
+    notice, letter = " ".join(words[:100]), " ".join(words[100:])
+    texts = {1: letter, 2: f"{letter} blorg", 3: "", 4: " \n", 5: "snarp", 6: "snarp", 7: "fine"}
+    texts |= {n: f"{notice} no{n}" for n in range(10, 200)}
+    labels = frame([(n, int(n in (2, 6, 10))) for n in texts], LABELS)
+    model, _ = fit_and_score(frame(texts.items()), labels, NeighbourSettings(max_examples=5))
+    assert dict(zip(model.voters.ids, model.voters.labels)) == {2: 1, 3: 0, 5: 1, 7: 0, 11: 0}
+
+
+def test_every_telling_term_is_kept(frame):
+    words, random = made_up_words(3000), Random(3)
+    texts = rude_every_fifth(100)
+    texts |= {doc_id: " ".join(random.sample(words, len(words))) for doc_id in range(100, 200, 5)}
+    model, _ = fit_and_score(frame(texts.items()), frame(labels_for(texts), LABELS))
+    assert len(set(words) - set(model.vocabulary)) == 0
+
+
 def test_no_labels_or_no_documents(frame):
     (row,) = fit_and_score(frame([(1, "blorg")]), frame([], LABELS))[1].collect()
     assert row.score < 1e-6
