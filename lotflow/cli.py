@@ -90,7 +90,7 @@ _ARGUMENTS = {
     "--model": dict(required=True, help="folder of the valuation model"),
     "--connection": dict(required=True, help="TOML file with `url` and other JDBC properties"),
     "--database-table": dict(help="the table's name in the database, if it differs"),
-    "--split-on": dict(help="number or date column by which to read in parallel"),
+    "--split-on": dict(help="number, date or text column by which to read in parallel"),
     "--whole": dict(action="store_true", help="send all rows, not just those of the run time"),
     "folder": dict(help="folder of files to read"),
     "state_table": dict(choices=list(schemas.STATE), metavar="TABLE", help="one of %(choices)s"),

@@ -62,7 +62,7 @@ def decode_into_database(
     name_limit: int = NAME_LIMIT,
 ) -> None:
     """Append a row for each staged VIN that a database table lacks."""
-    existing, tag = database.scan(table), run_tag(run_time)
+    existing, tag = database.scan(table, split_on="vin"), run_tag(run_time)
     _decode(warehouse, existing, lambda rows: database.append(rows, table), tag, name_limit)
 
 
