@@ -95,6 +95,12 @@ class Words(NamedTuple):
         return self.distinct_hashes()[self.codes]
 
 
+def scramble(hashes: np.ndarray) -> np.ndarray:
+    """Other 64-bit hashes, of which every part depends on the given ones."""
+    spread = hashes * _MULTIPLIER
+    return spread ^ spread >> np.uint64(32)
+
+
 def ngram_hashes(hashes: np.ndarray, lengths: np.ndarray, n: int) -> np.ndarray:
     """For each word, a hash of the `n` words that end with it.
 

@@ -11,9 +11,12 @@ from lotflow.llm import chat, packing, recipes, toxicity, warc
 from lotflow.llm.cross_entropy import ModelSettings, cross_entropy_difference
 from lotflow.llm.digest_index import DigestIndex
 from lotflow.llm.jaccard import jaccard_groups
+from lotflow.llm.lexical_search import SignatureIndex
+from lotflow.llm.spelling import SpellingRules, group_spellings, letter_runs
 from lotflow.llm.substrings import remove_repeats
 from lotflow.llm.token_files import write_token_files
 from lotflow.llm.tokenizing import DocumentEncoder
+from lotflow.llm.url_filter import ALLOW, judge_urls
 from lotflow.session import build_session
 
 
@@ -42,6 +45,31 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, output: str)
     recipes.judge_contamination(documents, benchmark).write.parquet(output)
 
 
+def find_spellings(
+    documents: DataFrame, output: str, min_length: int = 5, min_count: int = 3, dominance: float = 2
+) -> None:
+    """Lead every word to the commoner spelling that is one edit away."""
+    rules = SpellingRules(min_length, min_count, dominance)
+    group_spellings(letter_runs(documents, min_length), rules).write.parquet(output)
+
+
+def index_terms(documents: DataFrame, index: str) -> None:
+    """Build the index of Bloom signatures that the search command reads."""
+    SignatureIndex.build(documents, index)
+
+
+def search(
+    items: DataFrame, index: str, output: str, top: int = 50, k1: float = 2.0, b: float = 0.5
+) -> None:
+    """Rank the indexed documents by BM25 for the text of every item."""
+    SignatureIndex.open(items.sparkSession, index).search(items, top, k1, b).write.parquet(output)
+
+
+def filter_urls(pages: DataFrame, rules: DataFrame, output: str, default: str = ALLOW) -> None:
+    """Allow or block every page by the longest rule (host, path, verdict) that fits its URL."""
+    judge_urls(pages, rules, default).write.parquet(output)
+
+
 def cut_repeats(documents: DataFrame, output: str, window: int = 13) -> None:
     """Remove the passages that an earlier document has."""
     remove_repeats(documents, window).write.parquet(output)
@@ -83,6 +111,10 @@ COMMANDS = (
     find_copies,
     find_near_copies,
     find_contamination,
+    find_spellings,
+    index_terms,
+    search,
+    filter_urls,
     cut_repeats,
     format_chats,
     pack,

@@ -1,9 +1,9 @@
 """Tables of documents: bringing them into shape, sizing the work, and applying decisions."""
 
 import math
-from collections.abc import Sequence
+import string
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.operators.joins import BROADCAST_ROWS, one_row_per_key
@@ -20,6 +20,14 @@ def documents(docs: DataFrame) -> DataFrame:
     return one_row_per_key(named.dropna(subset="doc_id"), "doc_id", F.col("text"))
 
 
+def lower_ascii(text: Column) -> Column:
+    """`text` with A to Z in lower case and every other character as it is. Null becomes empty."""
+    lowered = F.coalesce(text, F.lit(""))
+    for capital in string.ascii_uppercase:
+        lowered = F.replace(lowered, F.lit(capital), F.lit(capital.lower()))
+    return lowered
+
+
 def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """One row, with all its columns, of each document whose `doc_id` is not in `rejected`."""
     identified = docs.filter(F.col("doc_id").isNotNull())
@@ -44,20 +52,3 @@ def count_shares(docs: DataFrame, share_bytes: int) -> int:
     """Into how many shares of about `share_bytes` the texts divide; one per core at least."""
     size = docs.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
     return max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / share_bytes))
-
-
-def with_total_before(
-    rows: DataFrame, order: Sequence[Column | str], value: Column, name: str
-) -> DataFrame:
-    """Add the sum of `value` over all earlier rows. `order` must have no ties.
-
-    The rows are range-sorted and stored. Only one total per partition is collected.
-    """
-    stored = materialize(rows.orderBy(*order).withColumn("_part", F.spark_partition_id()))
-    totals = dict(stored.groupBy("_part").agg(F.sum(value)).collect())
-    carried = [0]
-    for part in range(max(totals, default=0)):
-        carried.append(carried[-1] + totals.get(part, 0))
-    so_far = F.sum(value).over(Window.partitionBy("_part").orderBy(*order))
-    total = F.lit(carried)[F.col("_part")] + so_far - value
-    return stored.select(*rows.columns, total.alias(name))

@@ -32,9 +32,10 @@ from lotflow.llm.batches import (
     tidily,
 )
 from lotflow.llm.blocks import Blocks, Exchange, totals_by_key
-from lotflow.llm.corpus import documents, with_total_before
+from lotflow.llm.corpus import documents
 from lotflow.operators.components import connected_components, smallest_connected
 from lotflow.operators.joins import lookup
+from lotflow.operators.ordering import with_total_before
 from lotflow.sources.scratch import materialize, materialize_result, releasing_shuffles
 
 # A short key can only overstate a frequency, and does so for all rows alike, which is harmless.

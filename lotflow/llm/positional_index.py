@@ -5,13 +5,12 @@ into segments, and each task sorts and writes the postings of one. So postings a
 and no frequent word piles up anywhere. A term is the 64-bit hash of a word.
 """
 
-import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotflow.llm.corpus import broadcast_if_few, count_shares, documents, task_bytes
+from lotflow.llm.corpus import broadcast_if_few, count_shares, documents, lower_ascii, task_bytes
 from lotflow.operators.joins import lookup
 from lotflow.sources.scratch import materialize
 
@@ -28,10 +27,7 @@ _SEGMENTS_PER_SPLIT = 3
 
 def words(text: Column) -> Column:
     """The words of a text, with A to Z in lower case. A null text has none."""
-    lowered = F.coalesce(text, F.lit(""))
-    for capital in string.ascii_uppercase:
-        lowered = F.replace(lowered, F.lit(capital), F.lit(capital.lower()))
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    return F.regexp_extract_all(lower_ascii(text), F.lit(_WORD), 0)
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from lotflow.llm import cross_entropy, jaccard, recipes, substrings, token_files, warc
 from lotflow.llm.recipes import read_table
+from lotflow.llm.url_filter import judge_urls
+from lotflow.schemas import TEXT, layout
+from lotflow.sources.inputs import literal_rows
 from lotflow.sources.scratch import scratch_folder
 
 
@@ -84,3 +87,15 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies: five-word shingles, a similarity of 0.8 or more."""
     return jaccard.jaccard_groups(read_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every item of the benchmark, the fifty documents with the highest BM25 score."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return recipes.rank_documents(docs, benchmark)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed or blocked, and by which rule. Without a rule it is allowed."""
+    rules = literal_rows(spark, recipes.URL_RULES, layout(host=TEXT, path=TEXT, verdict=TEXT))
+    return judge_urls(read_table(spark, folder, "pages"), rules)

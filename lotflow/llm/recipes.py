@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lotflow.llm import packing, toxicity
 from lotflow.llm.decontamination import contamination
 from lotflow.llm.digest_index import DigestIndex
+from lotflow.llm.lexical_search import SignatureIndex
 from lotflow.llm.positional_index import PositionalIndex
 from lotflow.llm.tokenizing import DocumentEncoder
 from lotflow.sources.filesystem import join
@@ -19,6 +20,14 @@ STREAM_END_ID = 1
 SEQUENCE_END_ID = 0
 SEQUENCE_TOKENS = 2048
 TOXIC_FROM = 0.3
+# The crawl's rules as (host, path, verdict).
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,6 +76,16 @@ def judge_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return materialize_result(spark, compute)
 
 
+def rank_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Index `docs`, rank them for each of the `items`, and discard the index."""
+    spark = docs.sparkSession
+
+    def compute() -> DataFrame:
+        return SignatureIndex.build(docs, join(scratch_folder(spark), "signatures")).search(items)
+
+    return materialize_result(spark, compute)
+
+
 def pack_documents(docs: DataFrame, with_ids: bool, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece with its checksum, sequence and offset, and if asked for its token `ids`."""
     encoder = word_encoder(docs.sparkSession, SEQUENCE_END_ID, tokenizer_dir)

@@ -16,7 +16,9 @@ STATED = (
     "benchmark_overlap",
     "exact_duplicates",
     "near_duplicates",
+    "ranked_documents",
     "repeated_passages",
+    "url_verdicts",
 )
 
 
