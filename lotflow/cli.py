@@ -180,8 +180,9 @@ def _decode(warehouse: Warehouse, options: Options) -> None:
 @_command("decode-into", "--target", "--name-limit", "--output")
 def _decode_into(warehouse: Warehouse, options: Options) -> DataFrame:
     """Decode the staged VINs that a table of your own lacks, filling the columns that it has."""
-    target = target_table.open_target(warehouse, options.target)
-    return target_table.decode_into_table(warehouse, target, options.run_time, options.name_limit)
+    return target_table.decode_into_table(
+        warehouse, options.target, options.run_time, options.name_limit
+    )
 
 
 @_command("decode-into-database", "--connection", "--database-table", "--name-limit")
@@ -193,6 +194,23 @@ def _decode_into_database(warehouse: Warehouse, options: Options) -> None:
     )
 
 
+@_command("migrate", "--target", "--name-limit", "--output")
+def _migrate(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Copy the decoded vehicles into a typed table of your own, and audit what it cannot hold."""
+    return target_table.migrate_to_table(
+        warehouse, options.target, options.run_time, options.name_limit
+    )
+
+
+@_command("migrate-to-database", "--connection", "--database-table", "--name-limit")
+def _migrate_to_database(warehouse: Warehouse, options: Options) -> None:
+    """Copy the decoded vehicles into a typed database table, and audit what it cannot hold."""
+    database, table = _database(warehouse, options), options.database_table or "decoded"
+    target_table.migrate_to_database(
+        warehouse, database, table, options.run_time, options.name_limit
+    )
+
+
 @_command("redecode", "--output")
 def _redecode(warehouse: Warehouse, options: Options) -> DataFrame:
     """Bring the decoded table into line with an updated decoder."""

@@ -1,57 +1,64 @@
-"""Decoding into a table that the user already has, whatever its attribute columns are.
+"""Filling a table that the user already has, whatever its attribute columns and their types are.
 
 Such a table has `vin`, and names each other column after a decoder variable. Databases cut long
-names short, so a variable fits the column that equals its first `name_limit` characters. Variables
-that fit none go to `target_audit`. The target is written last, so a restart decodes no VIN twice.
+names short, so a variable fits the column that equals its first `name_limit` characters.
+
+No value is lost: one that has no column, or that its column cannot hold exactly, goes to
+`target_audit` with the reason. The audit is written first and by key, and the target alone says
+which VINs are done. So a restart, even with another state folder, repeats no row.
 """
 
-import hashlib
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotflow.clock import run_tag
+from lotflow.functions.attributes import fill_sentinel, sentinel_to_null
+from lotflow.operators.joins import drop_listed, keep_listed
 from lotflow.plans.decode import look_up
 from lotflow.schemas import TEXT, quoted
 from lotflow.sources.database import Database
 from lotflow.sources.filesystem import full_uri
+from lotflow.sources.plain_tables import PlainTable
 from lotflow.sources.scratch import materialize, scratch_scope
-from lotflow.sources.tables import StateTable
-from lotflow.sources.versions import SNAPSHOT, Version, VersionedFolder
 from lotflow.sources.warehouse import Warehouse
+from lotflow.vehicles.conforming import NO_COLUMN, attribute_fields, audit_entry, conform_and_audit
 from lotflow.vehicles.decoding import undecoded_vins
 
 # The longest column name that PostgreSQL keeps.
 NAME_LIMIT = 63
 
 
-def open_target(warehouse: Warehouse, location: str) -> StateTable:
-    """The Parquet table at `location`, with its own columns. New rows go to the state folder."""
-    schema = warehouse.spark.read.parquet(location).schema
-    own_name = hashlib.sha256(full_uri(warehouse.spark, location).encode()).hexdigest()[:16]
-    folder = VersionedFolder(warehouse.spark, warehouse.path("target", own_name))
-    return StateTable(folder, schema, inherited=[Version(SNAPSHOT, "input", location)])
+class _Target(NamedTuple):
+    """What the audit calls a table, the rows that it has, and the way to add more."""
+
+    name: str
+    existing: DataFrame
+    append: Callable[[DataFrame], None]
 
 
 def decode_into_table(
-    warehouse: Warehouse, target: StateTable, run_time: datetime, name_limit: int = NAME_LIMIT
+    warehouse: Warehouse, location: str, run_time: datetime, name_limit: int = NAME_LIMIT
 ) -> DataFrame:
-    """Append a row for each staged VIN that `target` lacks, and read back what the run wrote.
+    """Append a row to the Parquet table at `location` for each staged VIN that it lacks.
 
-    Returns one row (`vin`, `name`, `stored`, `value`) per column filled or variable audited.
+    Returns what the run wrote, as read back: one row (`vin`, `name`, `stored`, `value`) per column
+    filled and per value audited.
     """
-    tag = run_tag(run_time)
-    _decode(warehouse, target.read(), lambda rows: target.append(rows, tag), tag, name_limit)
-    names = [name for name in target.schema.names if name != "vin"]
-    cells = F.array(*(F.col(quoted(name)).cast(TEXT) for name in names))
-    values = F.explode(F.map_from_arrays(F.lit(names), cells)).alias("name", "value")
-    stored = target.changes(tag).select("vin", values, F.lit(True).alias("stored"))
-    # A restarted run has upserted the same audit rows twice.
-    audited = warehouse.table("target_audit").changes(tag).distinct()
-    both = stored.union(audited.withColumn("stored", F.lit(False)))
-    return both.select("vin", "name", "stored", "value")
+    table, tag = PlainTable.open(warehouse.spark, location), run_tag(run_time)
+    _decode(warehouse, _in_folder(table, tag), tag, name_limit)
+
+    appended = table.appended(tag)
+    cells = {name: F.col(quoted(name)).cast(TEXT) for name in table.schema.names if name != "vin"}
+    filled = appended.select("vin", _named_values(cells))
+    audited = keep_listed(_audit_of(warehouse, table), appended.select("vin"))
+    stored = drop_listed(filled, audited.select("vin", "name")).withColumn("stored", F.lit(True))
+    both = stored.unionByName(audited.drop("reason").withColumn("stored", F.lit(False)))
+    return both.select("vin", "name", "stored", fill_sentinel(F.col("value")).alias("value"))
 
 
 def decode_into_database(
@@ -62,24 +69,92 @@ def decode_into_database(
     name_limit: int = NAME_LIMIT,
 ) -> None:
     """Append a row for each staged VIN that a database table lacks."""
-    existing, tag = database.scan(table, split_on="vin"), run_tag(run_time)
-    _decode(warehouse, existing, lambda rows: database.append(rows, table), tag, name_limit)
+    _decode(warehouse, _in_database(database, table), run_tag(run_time), name_limit)
 
 
-@scratch_scope()
-def _decode(
+def migrate_to_table(
+    warehouse: Warehouse, location: str, run_time: datetime, name_limit: int = NAME_LIMIT
+) -> DataFrame:
+    """Copy the vehicles of `decoded` that the Parquet table at `location` lacks, each VIN once.
+
+    A column may be named as in `decoded` or after its variable, and gaps become null in all.
+    Returns the whole table, with each VIN's audited values listed in `rejected` as `name:reason`.
+    """
+    table, tag = PlainTable.open(warehouse.spark, location), f"migrate_{run_tag(run_time)}"
+    _migrate(warehouse, _in_folder(table, tag), tag, name_limit)
+
+    place = F.array_position(F.lit(table.schema.names), F.col("name"))
+    entry = F.struct(place == 0, place, F.concat_ws(":", "name", "reason").alias("text"))
+    listing = F.array_join(F.sort_array(F.collect_list(entry))["text"], ",")
+    rejected = _audit_of(warehouse, table).groupBy("vin").agg(listing.alias("rejected"))
+    return table.read().join(rejected, "vin", "left")
+
+
+def migrate_to_database(
     warehouse: Warehouse,
-    existing: DataFrame,
-    append: Callable[[DataFrame], object],
-    tag: str,
-    name_limit: int,
+    database: Database,
+    table: str,
+    run_time: datetime,
+    name_limit: int = NAME_LIMIT,
 ) -> None:
-    vins = materialize(undecoded_vins(warehouse.read("staging"), existing))
-    if vins.isEmpty():
+    """Copy the vehicles of `decoded` that a database table lacks, as `migrate_to_table` does."""
+    _migrate(warehouse, _in_database(database, table), f"migrate_{run_tag(run_time)}", name_limit)
+
+
+def _in_folder(table: PlainTable, tag: str) -> _Target:
+    name = full_uri(table.spark, table.location)
+    return _Target(name, table.read(), partial(table.append, tag=tag))
+
+
+def _in_database(database: Database, table: str) -> _Target:
+    existing = database.scan(table, split_on="vin")
+    return _Target(table, existing, partial(database.append, table=table))
+
+
+@scratch_scope()
+def _decode(warehouse: Warehouse, target: _Target, tag: str, name_limit: int) -> None:
+    fields = attribute_fields(target.existing.schema)
+    vins = materialize(undecoded_vins(warehouse.read("staging"), target.existing))
+    if not vins.isEmpty():
+        attributes = {column: field.name for column, field in fields.items()}
+        found = look_up(warehouse, vins, attributes, name_limit)
+        homeless = found.dropped.select("vin", F.col("variable").alias("name"), "value")
+        _load(warehouse, target, found.vehicles, homeless, tag)
+
+
+@scratch_scope()
+def _migrate(warehouse: Warehouse, target: _Target, tag: str, name_limit: int) -> None:
+    fields, attributes = attribute_fields(target.existing.schema), warehouse.attributes()
+    vehicles = warehouse.read("decoded").dropDuplicates(["vin"])
+    missing = materialize(vehicles.join(target.existing.select("vin").distinct(), "vin", "anti"))
+    if missing.isEmpty():
         return
-    fields = {f"column_{at}": field for at, field in enumerate(existing.drop("vin").schema)}
-    attributes = {column: field.name for column, field in fields.items()}
-    found = look_up(warehouse, vins, attributes, name_limit)
-    warehouse.table("target_audit").upsert(found.dropped, tag)
-    typed = (F.col(column).try_cast(f.dataType).alias(f.name) for column, f in fields.items())
-    append(found.vehicles.select("vin", *typed))
+    shown = {name: sentinel_to_null(F.col(name)) for name in attributes}
+    source_of = {variable[:name_limit]: name for name, variable in attributes.items()}
+    sources = {column: source_of.get(field.name, field.name) for column, field in fields.items()}
+    absent = F.lit(None).cast(TEXT)
+    texts = (shown.get(source, absent).alias(column) for column, source in sources.items())
+    unplaced = {name: text for name, text in shown.items() if name not in sources.values()}
+    homeless = missing.select("vin", _named_values(unplaced)).dropna(subset="value")
+    _load(warehouse, target, missing.select("vin", *texts), homeless, tag)
+
+
+def _load(
+    warehouse: Warehouse, target: _Target, texts: DataFrame, homeless: DataFrame, tag: str
+) -> None:
+    rows, rejects = conform_and_audit(texts, target.existing.schema)
+    unplaced = homeless.select("vin", *audit_entry(F.col("name"), F.col("value"), F.lit(NO_COLUMN)))
+    audited = rejects.union(unplaced).withColumn("target", F.lit(target.name))
+    warehouse.table("target_audit").upsert(audited, tag)
+    target.append(rows)
+
+
+def _audit_of(warehouse: Warehouse, table: PlainTable) -> DataFrame:
+    is_own = F.col("target") == full_uri(table.spark, table.location)
+    return warehouse.read("target_audit").filter(is_own).drop("target")
+
+
+def _named_values(texts: dict[str, Column]) -> Column:
+    """A row (`name`, `value`) for each of the texts."""
+    pairs = F.array(*(F.struct(F.lit(name), text.alias("value")) for name, text in texts.items()))
+    return F.inline(pairs.cast("array<struct<name: string, value: string>>"))

@@ -113,7 +113,7 @@ STATE = {
     "decoded": layout(vin=TEXT, **dict.fromkeys(ATTRIBUTES, TEXT)),
     "decoded_columns": layout(column_name=TEXT, variable=TEXT),
     "dropped_attributes": layout(vin=TEXT, variable=TEXT, value=TEXT),
-    "target_audit": layout(vin=TEXT, variable=TEXT, value=TEXT),
+    "target_audit": layout(target=TEXT, vin=TEXT, name=TEXT, value=TEXT, reason=TEXT),
     "price_aggregates": layout(PRICE_KEY_FIELDS, STATISTICS, last_updated=TIME),
     "price_observations": layout(PRICE_KEY_FIELDS, price=LONG, mileage=LONG, last_updated=TIME),
     "unpriced_searches": layout(PRICE_KEY_FIELDS, search_url=TEXT, reason=TEXT),
@@ -132,7 +132,7 @@ UPSERT_KEYS = {
     "replaced_lots": ("url", "replaced_at"),
     "decoded": ("vin",),
     "dropped_attributes": ("vin", "variable"),
-    "target_audit": ("vin", "variable"),
+    "target_audit": ("target", "vin", "name"),
     "price_aggregates": PRICE_KEY,
     "price_observations": OFFER,
     "ledger_health": ("window_start",),

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from contextlib import suppress
+from contextlib import closing, suppress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -15,7 +15,7 @@ def join(folder: str, *names: str) -> str:
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves `path`, and the path as that system's object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -50,6 +50,34 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def list_visible(spark: SparkSession, folder: str) -> list[str]:
+    """Those of `list_names` that readers of tables do not pass over."""
+    return [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they exist."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, failing if it exists."""
+    system, location = _locate(spark, path)
+    overwrite = False
+    with closing(system.create(location, overwrite)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; `None` if it is absent."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     system, location = _locate(spark, path)
