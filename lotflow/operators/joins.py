@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotflow.operators.bloom import BloomFilter
 from lotflow.operators.unions import union_evolving
 from lotflow.sources.scratch import materialize
 
@@ -91,17 +92,17 @@ def one_row_per_key(rows: DataFrame, key: str, preference: Column | None = None)
     """Keep one row of each key: that with the greatest `preference`, or any if they are copies.
 
     This is for wide rows of which few repeat. The repeated keys are found from the key column
-    alone, and only their rows are grouped.
+    alone, and only the rows that pass a Bloom filter of them are grouped.
     """
     repeated = rows.groupBy(key).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > 1)
     if repeated.isEmpty():
         return rows
-    repeated = materialize(repeated.select(key))
-    is_repeated = rows[key].eqNullSafe(repeated[key])
-    row = F.struct("*")
-    chosen = F.any_value(row) if preference is None else F.max_by(row, preference)
-    winners = rows.join(repeated, is_repeated, "left_semi").groupBy(key).agg(chosen.alias("_row"))
-    return rows.join(repeated, is_repeated, "left_anti").union(winners.select("_row.*"))
+    suspects = BloomFilter.of(materialize(repeated.select(key)))
+    # The rows are wrapped, so that none of their columns can be taken for one of the filter.
+    rank = F.lit(0) if preference is None else preference
+    wrapped = rows.select(key, F.struct("*").alias("_row"), rank.alias("_rank"))
+    winners = suspects.passed(wrapped).groupBy(key).agg(F.max_by("_row", "_rank").alias("_row"))
+    return suspects.stopped(wrapped).select("_row.*").union(winners.select("_row.*"))
 
 
 def latest_before_day(

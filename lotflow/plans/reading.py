@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lotflow.clock import run_tag
 from lotflow.notices import lots, outcomes, pdf_layout
 from lotflow.notices.responses import delivered_bodies
+from lotflow.operators.bloom import BloomFilter
 from lotflow.operators.joins import distinct_keys, drop_listed, keep_listed
 from lotflow.operators.unions import union_all
 from lotflow.sources.pdf import PdfReader, read_plain_pdf
@@ -37,15 +38,23 @@ def read_pending_notices(
     bodies = delivered_bodies(warehouse.read("responses"))
     known = union_all(warehouse.read(name).select("url") for name in _TABLES)
     pending = materialize(drop_listed(distinct_keys(bodies, "url"), known.distinct()))
-    documents = pdf_layout.extract_documents(keep_listed(bodies, pending), reader)
-    once_each = pdf_layout.read_documents(documents, unruled_tables=True).dropDuplicates(["url"])
-    readings = latest.replace(once_each, tag)
+    readings = latest.replace(read_listed(bodies, pending, reader), tag)
     for name, as_rows in _TABLES.items():
         if not as_rows(readings).isEmpty():
             warehouse.table(name).append(as_rows(readings), tag)
     return _report(readings, warehouse.read("responses"))
 
 
+def read_listed(bodies: DataFrame, urls: DataFrame, reader: PdfReader) -> DataFrame:
+    """One reading (`url`, `texts`, `table`) for each of the distinct `urls` that has a body.
+
+    However long the list is, no body is shuffled and hardly any other is parsed.
+    """
+    documents = pdf_layout.extract_documents(BloomFilter.of(urls).passed(bodies), reader)
+    once_each = pdf_layout.read_documents(documents, unruled_tables=True).dropDuplicates(["url"])
+    return keep_listed(once_each, urls)
+
+
 def _store_missing(warehouse: Warehouse, readings: DataFrame, tag: str) -> None:
     for name, as_rows in _TABLES.items():
         stored = distinct_keys(keep_listed(warehouse.read(name), readings.select("url")), "url")

@@ -1,4 +1,5 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -133,3 +134,14 @@ def configure(spark):
 @pytest.fixture
 def many_partitions(configure):
     configure(MANY_PARTITIONS)
+
+
+@pytest.fixture
+def shuffled_columns(capsys):
+    """For each shuffle in a DataFrame's plan, the text of its list of columns."""
+
+    def explain(rows):
+        rows.explain("formatted")
+        return re.findall(r"\) Exchange\s+Input \[\d+\]: (.*)", capsys.readouterr().out)
+
+    return explain

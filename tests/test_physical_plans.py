@@ -112,17 +112,6 @@ def test_identical_notices_are_paired_in_many_tasks(table, many_partitions):
     assert largest_share_of_a_task(found) < 0.4
 
 
-@pytest.fixture
-def shuffled_columns(capsys):
-    """For each shuffle in a DataFrame's plan, the text of its list of columns."""
-
-    def explain(rows):
-        rows.explain("formatted")
-        return re.findall(r"\) Exchange\s+Input \[\d+\]: (.*)", capsys.readouterr().out)
-
-    return explain
-
-
 def test_only_the_bodies_of_repeated_urls_are_shuffled(warehouse_over, shuffled_columns, plan_of):
     downloads = [response(url, content=b"body") for url in "abc"]
     without_copies = warehouse_over(responses=downloads).read("responses")
