@@ -31,34 +31,43 @@ _PUBLISHED_JSON = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def column_fragments(rows: DataFrame, lots_per_fragment: int = LOTS_PER_FRAGMENT) -> DataFrame:
+    """Runs of consecutive `catalog_rows` of one auction, with their `records` as aligned arrays.
+
+    The number `first` rises with the runs' order in the catalogue. Use it once, or materialize it.
+    """
+    sequenced = with_sort_sequence(rows, catalog_order(), "sequence")
+    divided = sequenced.withColumn("fragment", whole_quotient(F.col("sequence"), lots_per_fragment))
+    return _columns_per_part(divided, "fragment", "sequence").drop("fragment")
+
+
 def group_to_columnar(rows: DataFrame, lots_per_fragment: int = LOTS_PER_FRAGMENT) -> DataFrame:
-    """The JSON text, `document`, of each auction of `catalog_rows`, in publishing order.
+    """Each auction of `catalog_rows` with its `lots` and its JSON `document`, in publishing order.
 
     Lots are range-sorted, and turned into columns and into JSON in bounded fragments all over the
     cluster. The task that finishes an auction only joins their strings, but it does hold the whole
     document; `group_to_pages` is for readers who want bounded ones.
     """
-    sequenced = with_sort_sequence(rows, catalog_order(), "sequence")
-    divided = sequenced.withColumn("fragment", whole_quotient(F.col("sequence"), lots_per_fragment))
     # An element never begins or ends with a bracket, so only the array's own are trimmed.
     elements = (
         F.btrim(F.to_json(F.col("records")[name]), F.lit("[]")).alias(name)
         for name in CATALOG_RECORD.names
     )
-    fragments = _columns_per_part(divided, "fragment", "sequence").select(
-        *AUCTION, F.struct("fragment", *elements).alias("part")
+    fragments = column_fragments(rows, lots_per_fragment).select(
+        *AUCTION, "lots", F.struct("first", *elements).alias("part")
     )
     records = _json_object(
         (name, F.concat(F.lit("["), F.array_join(F.col("parts")[name], ","), F.lit("]")))
         for name in CATALOG_RECORD.names
     )
     heading = F.to_json(F.struct(*AUCTION), _PUBLISHED_JSON)
+    document = _json_object([("global", heading), ("records", records)])
     return (
         fragments.repartitionByRange(*auction_order())
         .groupBy(*AUCTION)
-        .agg(F.sort_array(F.collect_list("part")).alias("parts"))
+        .agg(F.sum("lots").alias("lots"), F.sort_array(F.collect_list("part")).alias("parts"))
         .sortWithinPartitions(*auction_order())
-        .select(_json_object([("global", heading), ("records", records)]).alias("document"))
+        .select(*AUCTION, "lots", document.alias("document"))
     )
 
 
@@ -82,19 +91,20 @@ def group_to_pages(rows: DataFrame, lots_per_page: int) -> DataFrame:
     return (
         _columns_per_part(paged, "page", "position")
         .orderBy(*auction_order(), "page")
-        .select(F.to_json(document, _PUBLISHED_JSON).alias("document"))
+        .select(*AUCTION, "lots", F.to_json(document, _PUBLISHED_JSON).alias("document"))
     )
 
 
 def _columns_per_part(rows: DataFrame, part: str, sequence: str) -> DataFrame:
-    """Per auction and `part`, its `records` as arrays in `sequence` order.
+    """Per auction and `part`, its `lots`, its `first` number and its `records` by `sequence`.
 
     Whole records are collected, because collecting column by column would drop the nulls.
     """
     in_order = F.sort_array(F.collect_list(F.struct(sequence, *CATALOG_RECORD.names)))
     arrays = [F.col("records")[name].alias(name) for name in CATALOG_RECORD.names]
     parts = rows.groupBy(*AUCTION, part).agg(in_order.alias("records"))
-    return parts.withColumn("records", F.struct(*arrays))
+    extent = {"lots": F.size("records").cast("long"), "first": F.col("records")[0][sequence]}
+    return parts.withColumns(extent).withColumn("records", F.struct(*arrays))
 
 
 def flatten_documents(documents: DataFrame, *carried: str) -> DataFrame:

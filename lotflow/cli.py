@@ -31,6 +31,7 @@ from lotflow.ready_made import all_queries
 from lotflow.session import build_session
 from lotflow.sources.database import Database
 from lotflow.sources.inputs import Inputs
+from lotflow.sources.partitioned import PARTITIONS
 from lotflow.sources.pdf import read_plain_pdf
 from lotflow.sources.warehouse import Warehouse
 from lotflow.streaming import lots as lot_streams
@@ -71,6 +72,9 @@ _ARGUMENTS = {
         help="another location for one input table; may be repeated",
     ),
     "--run-time": dict(type=_utc_time, default="now", help="ISO time in UTC; repeat it to resume"),
+    "--partitions": dict(
+        type=_positive, default=PARTITIONS, help="parts in which keyed state tables are written"
+    ),
     "--output": dict(help="new folder for the result as Parquet; by default its start is shown"),
     "--export": dict(required=True, help="folder in which the catalogue is published"),
     "--lots-per-page": dict(type=_positive, help="continue longer auctions in further documents"),
@@ -87,6 +91,7 @@ _ARGUMENTS = {
     "--unruled-tables": dict(action="store_true", help="also read tables that have no rules"),
     "--months": dict(type=_positive, default=PRICE_LIFETIME_MONTHS, help="age of a stale price"),
     "--interval": dict(help="keep running, with a batch every such period, like '1 minute'"),
+    "--decode": dict(action="store_true", help="decode the VINs of arriving lots first"),
     "--model": dict(required=True, help="folder of the valuation model"),
     "--connection": dict(required=True, help="TOML file with `url` and other JDBC properties"),
     "--database-table": dict(help="the table's name in the database, if it differs"),
@@ -96,7 +101,7 @@ _ARGUMENTS = {
     "state_table": dict(choices=list(schemas.STATE), metavar="TABLE", help="one of %(choices)s"),
     "query": dict(choices=list(all_queries()), metavar="QUERY", help="one of %(choices)s"),
 }
-_SHARED_ARGUMENTS = ("--inputs", "--state", "--table", "--run-time")
+_SHARED_ARGUMENTS = ("--inputs", "--state", "--table", "--run-time", "--partitions")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -340,11 +345,11 @@ def _stream_decode(warehouse: Warehouse, options: Options) -> None:
     lot_streams.decode_staged_lots(warehouse, options.interval).awaitTermination()
 
 
-@_command("stream-catalog", "--interval", "--export")
+@_command("stream-catalog", "--interval", "--export", "--decode")
 def _stream_catalog(warehouse: Warehouse, options: Options) -> None:
-    """Publish the catalogue afresh as lots arrive."""
+    """Keep the catalogue current as lots arrive, are corrected or are withdrawn."""
     stream = lot_streams.publish_catalog(
-        warehouse, options.export, options.run_time, options.interval
+        warehouse, options.export, options.run_time, options.interval, options.decode
     )
     stream.awaitTermination()
 
@@ -367,6 +372,12 @@ def _stream_observations(warehouse: Warehouse, options: Options) -> None:
     price_streams.update_price_observations(warehouse, options.interval).awaitTermination()
 
 
+@_command("unpaired", "--output")
+def _unpaired(warehouse: Warehouse, options: Options) -> DataFrame:
+    """List the streamed prices and mileages that still wait for their partners."""
+    return price_streams.unpaired_texts(warehouse)
+
+
 @_command("read", "state_table", "--output")
 def _read(warehouse: Warehouse, options: Options) -> DataFrame:
     """Give the present rows of a state table."""
@@ -405,7 +416,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     # A stream may start on a folder that has no files to check yet.
     if not options.is_stream:
         inputs.check_schemas(filter(inputs.provides, schemas.TABLES))
-    result = options.run(Warehouse(inputs, options.state), options)
+    result = options.run(Warehouse(inputs, options.state, partitions=options.partitions), options)
     if result is None:
         return
     if options.output:

@@ -10,10 +10,12 @@ from lotflow.clock import run_tag
 from lotflow.functions.listings import SEARCH_URL
 from lotflow.functions.notice_urls import SITE_ROOT
 from lotflow.operators.joins import lookup
-from lotflow.plans.export import decode_and_export
+from lotflow.plans.decode import decode_vehicles
+from lotflow.plans.export import export_catalog
 from lotflow.plans.ingest import ingest_notices
 from lotflow.plans.prices import refresh_prices
 from lotflow.plans.reading import read_pending_notices
+from lotflow.plans.run_log import RunLog
 from lotflow.schemas import AUCTION, PRICE_KEY
 from lotflow.sources.pdf import PdfReader
 from lotflow.sources.warehouse import Warehouse
@@ -46,6 +48,7 @@ def daily_run(
     """Run the four stages in order, and report on every upcoming auction.
 
     With a PDF `reader`, the downloads that nobody has read yet are read before the ingest.
+    Each stage that finishes enters its row counts in `run_log`.
 
     A failed stage stops the later ones. Every stage finds its own outstanding work in the tables,
     so to resume, call this again with the same `run_time`.
@@ -53,9 +56,15 @@ def daily_run(
     warehouse.check_schemas(*DAILY_TABLES)
     if reader:
         read_pending_notices(warehouse, run_time, reader)
+    log = RunLog(warehouse, run_time)
     ingest_notices(warehouse, run_time, site_root)
-    decode_and_export(warehouse, export_dir, run_time, lots_per_page)
+    log.ingested()
+    decode_vehicles(warehouse, run_time)
+    log.decoded()
+    export_catalog(warehouse, export_dir, run_time, lots_per_page)
+    log.exported(export_dir)
     refresh_prices(warehouse, run_time, search_url=search_url)
+    log.priced()
     return auction_report(warehouse, run_time)
 
 

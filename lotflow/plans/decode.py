@@ -16,6 +16,7 @@ from lotflow.operators.joins import lookup
 from lotflow.schemas import ATTRIBUTES, TEXT, layout
 from lotflow.sources.inputs import literal_rows
 from lotflow.sources.scratch import materialize, scratch_scope
+from lotflow.sources.tally import Tally
 from lotflow.sources.warehouse import Warehouse
 from lotflow.vehicles import columns, decoding
 
@@ -53,8 +54,10 @@ def decode_vins(warehouse: Warehouse, undecoded: DataFrame, tag: str) -> Decoded
     if vins.isEmpty():
         return Decoded(decoded.no_rows(), audit.no_rows())
     found = look_up(warehouse, vins, warehouse.attributes())
-    dropped = audit.upsert(found.dropped, tag)
-    return Decoded(decoded.append(found.vehicles, tag), dropped)
+    audited = Tally(dropped=F.count("*"))
+    dropped = audit.upsert(found.dropped, tag, audited)
+    tally = Tally(audited, vins=F.count("*"), unknown=F.count_if(~F.col("is_known")))
+    return Decoded(decoded.append(found.vehicles, tag, tally), dropped)
 
 
 def look_up(
@@ -67,7 +70,8 @@ def look_up(
     answers = decoding.lookup_vin_attributes(vins, warehouse.read("vin_attributes"))
     rows = materialize(decoding.sort_out_answers(vins, answers, attributes, name_limit))
     is_wide = F.col("variable").isNull()
-    return Decoded(rows.filter(is_wide).select("vin", *attributes), rows.filter(~is_wide))
+    vehicles = rows.filter(is_wide).select("vin", "is_known", *attributes)
+    return Decoded(vehicles, rows.filter(~is_wide).select("vin", "variable", "value"))
 
 
 def register_variables(warehouse: Warehouse, variables: DataFrame, tag: str) -> None:

@@ -18,6 +18,7 @@ from lotflow.schemas import AUCTION
 from lotflow.sources.notice_files import attach_urls, read_notice_files
 from lotflow.sources.pdf import PdfReader, read_plain_pdf
 from lotflow.sources.scratch import materialize, scratch_scope
+from lotflow.sources.tally import Tally
 from lotflow.sources.warehouse import Warehouse
 
 
@@ -123,7 +124,9 @@ def _load(
     loaded = notices.filter(outcomes.is_loaded())
     staged = distinct_keys(keep_listed(staging.read(), loaded.select("url")), "url")
     new_lots = drop_listed(_lots_of(loaded, doc_rows, doc_pages), staged)
-    return Ingested(staging.append(new_lots, tag), ledger.append(notices, tag))
+    appended = staging.append(new_lots, tag, Tally(lots=F.count("*")))
+    attempts = Tally(notices=F.count("*"), failed=F.count_if(~outcomes.is_loaded()))
+    return Ingested(appended, ledger.append(notices, tag, attempts))
 
 
 def _lots_of(notices: DataFrame, doc_rows: DataFrame, doc_pages: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lotflow.catalog.volume import vehicle_sketches
 from lotflow.clock import run_tag
+from lotflow.operators.weighted import WEIGHT
 from lotflow.schemas import LONG, STATE
-from lotflow.sources.versions import SNAPSHOT
+from lotflow.sources.versions import SNAPSHOT, corrections_path
 from lotflow.sources.warehouse import STAGING_PARTITION, Warehouse
 
 
@@ -20,7 +21,7 @@ def compact_staging(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Rewrite `staging` with one row, and its number of `copies`, for each set of equal rows.
 
     The new version has a folder per year and is sorted by date within. It takes effect only after
-    its copies are found to add up to the old version's rows.
+    its copies are found to add up to the old version's rows. Streams see the surplus rows go.
     """
     table = warehouse.table("staging").widened(copies=LONG)
     before = table.read().fillna({"copies": 1})
@@ -36,6 +37,8 @@ def compact_staging(warehouse: Warehouse, run_time: datetime) -> DataFrame:
         written = _total_copies(warehouse.spark.read.schema(table.schema).parquet(path))
         if written != expected:
             raise RowCountError(f"The compacted table stands for {written} rows, not {expected}")
+        removed = before.groupBy(*STATE["staging"].names).agg((1 - F.count("*")).alias(WEIGHT))
+        removed.filter(F.col(WEIGHT) < 0).write.parquet(corrections_path(path))
     return table.read()
 
 

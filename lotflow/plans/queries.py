@@ -168,6 +168,15 @@ def daily_run(
     return daily.daily_run(warehouse, warehouse.path(_EXPORT_FOLDER), run_time)
 
 
+def daily_run_log(
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Run the whole day, and give the rows that each stage took on, wrote and rejected."""
+    warehouse = working_copy(spark, source)
+    daily.daily_run(warehouse, warehouse.path(_EXPORT_FOLDER), run_time)
+    return warehouse.read("run_log")
+
+
 def compact_staging(
     spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

@@ -120,8 +120,7 @@ STATE = {
     "rejected_documents": layout(file=TEXT, document=TEXT, reason=TEXT),
     "vehicle_sketches": layout(month=DATE, borough=TEXT, lots=LONG, sketch=BYTES),
     "download_queue": layout(url=TEXT, page_id=LONG),
-    "streamed_lots": layout(LOT, AUCTION_FIELDS),
-    "unpaired_numbers": layout(SCRAPE_FIELDS, field=TEXT, pos=INT, price=LONG, mileage=LONG),
+    "run_log": layout(run_time=TIME, stage=TEXT, measure=TEXT, row_count=LONG),
     "ledger_health": layout(window_start=DATE, attempts=LONG, failures=LONG, failure_rate=DOUBLE),
     "relisting_episodes": layout(vin=TEXT, first_date=DATE, last_date=DATE, appearances=LONG),
 }
@@ -137,6 +136,13 @@ UPSERT_KEYS = {
     "price_observations": OFFER,
     "ledger_health": ("window_start",),
     "relisting_episodes": ("vin",),
+    "run_log": ("run_time", "stage"),
 }
 
+# The state tables that are divided into partitions, with the part of their key that divides them.
+PARTITION_KEYS = {"price_aggregates": PRICE_KEY, "price_observations": PRICE_KEY}
+
+# The state tables that streams follow, and that therefore log their corrections.
+FOLLOWED = ("staging", "decoded", "ledger")
+
 TABLES = FEEDS | STATE

@@ -1,40 +1,87 @@
 """The folder in which the catalogue is published as JSON Lines.
 
 Each export is a new version of the folder that supersedes all before it, so readers find the
-previous catalogue or the new one, and never a mixture.
+previous catalogue or the new one, and never a mixture. An export by days holds only the days that
+changed, and lists in `_days` where the files of every day are.
 """
 
+from collections.abc import Collection
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotflow.schemas import AUCTION, TEXT, layout
 from lotflow.sources import filesystem
 from lotflow.sources.inputs import literal_rows
-from lotflow.sources.versions import SNAPSHOT, VersionedFolder
+from lotflow.sources.tally import Tally
+from lotflow.sources.versions import SNAPSHOT, UPSERT, VersionedFolder
+
+_DAY = "auction_date"
+_LIST_OF_DAYS = "_days"
 
 
 def export_json(documents: DataFrame, export_dir: str, tag: str) -> str:
     """Publish the JSON texts in `document`, in their order, and return where the files are."""
     spark = documents.sparkSession
     folder = VersionedFolder(spark, export_dir)
+    tally = Tally(lots=F.sum("lots"), documents=F.count("*"))
     with folder.new_version(SNAPSHOT, tag) as path:
-        documents.select("document").write.text(path)
-        for name in filesystem.list_names(spark, path):
-            if name.endswith(".txt"):
-                file = filesystem.join(path, name)
-                filesystem.rename(spark, file, f"{file.removesuffix('.txt')}.json")
+        tally.watch(documents).select("document").write.text(path)
+        tally.save(spark, path)
+        _name_as_json(spark, path)
     return folder.latest()
 
 
+def export_days(
+    documents: DataFrame, days: Collection[date], previous: str | None, export_dir: str, tag: str
+) -> str:
+    """Publish the `documents` of some `days`, and all other days as the `previous` export has them.
+
+    The files of those are neither read nor written. A day of `days` without documents is withdrawn.
+    """
+    spark = documents.sparkSession
+    folder = VersionedFolder(spark, export_dir)
+    replaced = {f"{_DAY}={day}" for day in days}
+    listed = {line.rpartition("/")[2]: line for line in _days_of(spark, previous) or ()}
+    places = {day: line for day, line in listed.items() if day not in replaced}
+    in_order = documents.sortWithinPartitions(_DAY, *map(F.asc_nulls_last, AUCTION[1:]))
+    with folder.new_version(UPSERT if places else SNAPSHOT, tag) as path:
+        in_order.select(_DAY, "document").write.partitionBy(_DAY).text(path)
+        for day in filesystem.list_visible(spark, path):
+            _name_as_json(spark, filesystem.join(path, day))
+            places[day] = filesystem.join(path.rpartition("/")[2], day)
+        lines = "".join(f"{places[day]}\n" for day in sorted(places))
+        filesystem.write_text(spark, filesystem.join(path, _LIST_OF_DAYS), lines)
+    return folder.latest()
+
+
+def _name_as_json(spark: SparkSession, folder: str) -> None:
+    for name in filesystem.list_names(spark, folder):
+        if name.endswith(".txt"):
+            file = filesystem.join(folder, name)
+            filesystem.rename(spark, file, f"{file.removesuffix('.txt')}.json")
+
+
+def _days_of(spark: SparkSession, export: str | None) -> list[str] | None:
+    """The folders of an export by days, from the folder of all exports; `None` for any other."""
+    listing = export and filesystem.read_text(spark, filesystem.join(export, _LIST_OF_DAYS))
+    return None if listing is None else listing.splitlines()
+
+
 def published_folder(spark: SparkSession, export_dir: str, tag: str | None = None) -> str | None:
     """Where the files of the latest export are, or of the latest under `tag`; `None` if nowhere."""
     return VersionedFolder(spark, export_dir).latest(tag)
 
 
 def read_document_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """One row (`file`, `document`) per line of a folder of JSON files, exactly as written."""
-    lines = spark.read.text(folder).filter(F.trim("value") != "")
+    """One row (`file`, `document`) per line of an export or a folder of JSON files, as written."""
+    days = _days_of(spark, folder)
+    paths = [folder] if days is None else [filesystem.join(folder, "..", day) for day in days]
+    if not paths:
+        return literal_rows(spark, [], layout(file=TEXT, document=TEXT))
+    lines = spark.read.text(paths).filter(F.trim("value") != "")
     return lines.select(_file_name(), "value").toDF("file", "document")
 
 

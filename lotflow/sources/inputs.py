@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from lotflow import schemas
 from lotflow.sources import filesystem
@@ -42,14 +42,14 @@ class Inputs:
         scan = self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
         return use_all_cores(scan) if name in _HTML_FEEDS else scan
 
-    def stream(self, name: str, path: str | None = None) -> DataFrame:
-        """Follow a table's files, or more such at `path`, as they arrive in batches."""
+    def stream(self, name: str, path: str | None = None, **further: DataType) -> DataFrame:
+        """Follow a table's files as they arrive, or those at `path` with any `further` columns."""
         path = path or self.path(name)
         if filesystem.is_file(self.spark, path):
             # A stream refuses the path of a single file, but accepts a pattern that matches it.
             parent, slash, leaf = path.rpartition("/")
             path = f"{parent}{slash}{{{leaf}}}"
-        reader = self.spark.readStream.schema(schemas.TABLES[name])
+        reader = self.spark.readStream.schema(schemas.layout(schemas.TABLES[name], **further))
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
 
     def check_schemas(self, names: Iterable[str]) -> None:

@@ -1,95 +1,132 @@
-"""State tables: Parquet with atomic append, upsert and replace.
+"""State tables: Parquet with atomic append, upsert, delete and replace.
 
 A table may inherit read-only rows from elsewhere, and stores only what each write changes. So a
 working copy of any size costs nothing to make and an upsert costs as much as its own rows.
 """
 
 import dataclasses
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from lotflow.operators.joins import distinct_keys, keep_listed
 from lotflow.operators.unions import union_all
+from lotflow.operators.weighted import difference
 from lotflow.schemas import layout, quoted
 from lotflow.sources.inputs import literal_rows
+from lotflow.sources.tally import Tally
 from lotflow.sources.versions import (
     APPEND,
+    DELETE,
     SNAPSHOT,
     UPSERT,
     Version,
     VersionedFolder,
+    corrections_path,
     since_last_snapshot,
 )
 
 # Readers pay for every upsert since the last snapshot, so the table is rewritten after this many.
 UPSERTS_PER_SNAPSHOT = 24
 
+# The writes that take the place of earlier rows with their keys.
+_OVERRIDING = (UPSERT, DELETE)
+
+
+def in_layers(versions: Iterable[Version]) -> list[list[Version]]:
+    """Divide versions before each upsert or delete. The first layer has none, and may be empty."""
+    layers: list[list[Version]] = [[]]
+    for version in versions:
+        if version.kind in _OVERRIDING:
+            layers.append([])
+        layers[-1].append(version)
+    return layers
+
 
 @dataclasses.dataclass(frozen=True)
 class StateTable:
-    """A table in a versioned folder. Each write carries a `tag` that names its run or batch."""
+    """A table in a versioned folder. Each write carries a `tag` that names its run or batch.
+
+    If streams may follow the table, it `logs_corrections`: a write that does more than add rows
+    also stores which rows came and went.
+    """
 
     folder: VersionedFolder
     schema: StructType
     key: Sequence[str] = ()
     inherited: Sequence[Version] = ()
+    logs_corrections: bool = False
 
     def widened(self, **columns: DataType) -> "StateTable":
         """The same table with more columns, which are null in rows written without them."""
         return dataclasses.replace(self, schema=layout(self.schema, **columns))
 
-    def versions(self) -> list[Version]:
-        """The writes that make up the table now, oldest first."""
-        return since_last_snapshot([*self.inherited, *self.folder.committed()])
+    def versions(self, as_of: Version | None = None) -> list[Version]:
+        """The writes that make up the table, oldest first: all, or those up to one of them."""
+        versions = since_last_snapshot([*self.inherited, *self.folder.committed()])
+        return versions[: versions.index(as_of) + 1] if as_of else versions
 
     def read(self, as_of: Version | None = None) -> DataFrame:
         """The table as it is now, or just after one of its `versions`. Later writes do not show."""
-        layers: list[list[Version]] = [[]]
-        for version in self.versions():
-            if version.kind == UPSERT and layers[-1]:
-                layers.append([])
-            layers[-1].append(version)
-            if version == as_of:
-                break
-        newest = self._scan(layers[-1])
-        return newest if len(layers) == 1 else self._survivors(layers).unionByName(newest)
+        return self._merge(in_layers(self.versions(as_of)))
 
     def changes(self, *tags: str) -> DataFrame:
         """All rows ever appended or upserted, or only those written under one of `tags`."""
-        changes = (version for version in self.folder.committed() if version.kind != SNAPSHOT)
+        changes = (each for each in self.folder.committed() if each.kind in (APPEND, UPSERT))
         return self._scan([version for version in changes if not tags or version.tag in tags])
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's schema."""
         return literal_rows(self.folder.spark, [], self.schema)
 
-    def append(self, rows: DataFrame, tag: str) -> DataFrame:
+    def append(self, rows: DataFrame, tag: str, tally: Tally | None = None) -> DataFrame:
         """Add `rows`, matching columns by name, and return them as stored."""
-        return self._write(APPEND, rows, tag)
+        return self._write(APPEND, rows, tag, tally)
 
-    def upsert(self, rows: DataFrame, tag: str) -> DataFrame:
+    def upsert(self, rows: DataFrame, tag: str, tally: Tally | None = None) -> DataFrame:
         """Let `rows` take the place of all stored rows with their keys; return them as stored."""
-        if not self.key:
-            raise ValueError(f"The table at {self.folder.path} has no key to upsert on")
-        if sum(version.kind == UPSERT for version in self.versions()) >= UPSERTS_PER_SNAPSHOT:
-            self.compact(tag)
-        return self._write(UPSERT, rows, tag)
+        return self._write(UPSERT, rows, tag, tally)
+
+    def delete(self, keys: DataFrame, tag: str) -> None:
+        """Take all rows with these keys out of the table."""
+        self._write(DELETE, keys.select(*self.key).to(self.schema), tag)
 
-    def replace(self, rows: DataFrame, tag: str) -> DataFrame:
+    def replace(self, rows: DataFrame, tag: str, tally: Tally | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        return self._write(SNAPSHOT, rows, tag)
+        return self._write(SNAPSHOT, rows, tag, tally)
 
     def compact(self, tag: str) -> None:
         """Rewrite the table as one snapshot, so that readers need none of the earlier versions."""
-        self.replace(self.read(), tag)
+        dataclasses.replace(self, logs_corrections=False).replace(self.read(), tag)
 
-    def _write(self, kind: str, rows: DataFrame, tag: str) -> DataFrame:
+    def _write(self, kind: str, rows: DataFrame, tag: str, tally: Tally | None = None) -> DataFrame:
+        if kind in _OVERRIDING and not self.key:
+            raise ValueError(f"The table at {self.folder.path} has no key to {kind} on")
+        self._make_room(kind, tag)
         with self.folder.new_version(kind, tag) as path:
-            self._own_columns(rows).to(self.schema).write.parquet(path)
+            self._save(rows, path, tally)
+            if tally:
+                tally.save(self.folder.spark, path)
+            if self.logs_corrections and kind != APPEND:
+                self._corrections(Version(kind, tag, path)).write.parquet(corrections_path(path))
         return self._scan(self.folder.committed()[-1:])
 
+    def _make_room(self, kind: str, tag: str) -> None:
+        if kind in _OVERRIDING and len(in_layers(self.versions())) > UPSERTS_PER_SNAPSHOT:
+            self.compact(tag)
+
+    def _save(self, rows: DataFrame, path: str, tally: Tally | None) -> None:
+        self._own_columns(tally.watch(rows) if tally else rows).to(self.schema).write.parquet(path)
+
+    def _corrections(self, pending: Version) -> DataFrame:
+        """What a version that is written, but not yet committed, is going to change."""
+        before, written = self.read(), self._scan([pending])
+        if pending.kind in _OVERRIDING:
+            before = keep_listed(before, distinct_keys(written, *self.key))
+        return difference(before, self.no_rows() if pending.kind == DELETE else written)
+
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows.select(*map(quoted, self.schema.names))
 
@@ -105,18 +142,31 @@ class StateTable:
             if paths
         )
 
-    def _survivors(self, layers: Sequence[Sequence[Version]]) -> DataFrame:
-        """Rows of the earlier layers whose key is not in the upsert that opens a later layer."""
-        older = union_all(
-            self._scan(layer).withColumn("_layer", F.lit(depth))
-            for depth, layer in enumerate(layers[:-1])
-        )
-        upserted = union_all(
-            self._scan(layer[:1]).select(*self.key, F.lit(depth).alias("_layer"))
-            for depth, layer in enumerate(layers[1:], start=1)
-        )
-        if len(layers) > 2:
-            upserted = upserted.groupBy(*self.key).agg(F.max("_layer").alias("_layer"))
+    def _merge(self, layers: Sequence[Sequence[Version]], *oldest: DataFrame) -> DataFrame:
+        """The `oldest` rows and those of each layer, unless a later layer overrides their key."""
+        scans = [(0, rows) for rows in oldest]
+        for depth, layer in enumerate(layers):
+            if holding := [version for version in layer if version.kind != DELETE]:
+                scans.append((depth, self._scan(holding)))
+        top = len(layers) - 1
+        merged = [rows for depth, rows in scans if depth == top]
+        if older := [_at_depth(rows, depth) for depth, rows in scans if depth < top]:
+            overriding = [
+                _at_depth(self._scan([each for each in layer if each.kind in _OVERRIDING]), depth)
+                for depth, layer in enumerate(layers)
+                if depth > scans[0][0]
+            ]
+            merged.insert(0, self._survivors(union_all(older), overriding))
+        return union_all(merged) if merged else self.no_rows()
+
+    def _survivors(self, older: DataFrame, overriding: Sequence[DataFrame]) -> DataFrame:
+        keys = union_all(overriding).select(*self.key, "_layer")
+        if len(overriding) > 1:
+            keys = keys.groupBy(*self.key).agg(F.max("_layer").alias("_layer"))
         same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.key]
         replaced = [*same_key, F.col("old._layer") < F.col("new._layer")]
-        return older.alias("old").join(upserted.alias("new"), replaced, "left_anti").drop("_layer")
+        return older.alias("old").join(keys.alias("new"), replaced, "left_anti").drop("_layer")
+
+
+def _at_depth(rows: DataFrame, depth: int) -> DataFrame:
+    return rows.withColumn("_layer", F.lit(depth))

@@ -4,8 +4,9 @@ Every write goes to a new numbered subfolder, and counts only once an empty mark
 name appears in `_committed`. A run that stops half way leaves a folder that readers never see.
 Nothing is overwritten or deleted. One writer at a time is assumed.
 
-Streams find files by name and cannot look at markers. So an append is written under a hidden name,
-and gets its own only after the commit; whoever first finds it still hidden does the renaming.
+Streams find files by name and cannot look at markers. So what they follow, an append or the
+corrections beside another write, is written under a hidden name, and gets its own only after the
+commit; whoever first finds it still hidden does the renaming.
 """
 
 import logging
@@ -21,10 +22,19 @@ from lotflow.sources import filesystem
 
 APPEND = "append"
 UPSERT = "upsert"
+DELETE = "delete"
 SNAPSHOT = "snapshot"
+# A snapshot of only some partitions.
+FOLD = "fold"
+
+# The tag of the rows that a table has from the inputs.
+INPUT_TAG = "input"
+# The number that comes before those of all writes.
+OUTSET = "0" * 10
 
 _MARKERS = "_committed"
 _HIDDEN = "_"
+_CORRECTIONS = ".corrections"
 _NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>[a-z]+)-(?P<tag>\w+)")
 
 _log = logging.getLogger(__name__)
@@ -49,6 +59,12 @@ def since_last_snapshot(versions: list[Version]) -> list[Version]:
     return versions[max(snapshots, default=0) :]
 
 
+def corrections_path(version_path: str) -> str:
+    """Where a version that is being written puts the rows that it adds and removes."""
+    folder, _, name = version_path.rpartition("/")
+    return filesystem.join(folder, _HIDDEN + name + _CORRECTIONS)
+
+
 @dataclass(frozen=True)
 class VersionedFolder:
     """A folder of numbered writes."""
@@ -60,8 +76,8 @@ class VersionedFolder:
         """All completed writes, oldest first."""
         markers = filesystem.list_names(self.spark, filesystem.join(self.path, _MARKERS))
         names = [name for name in map(_NAME.fullmatch, markers) if name]
-        if names and names[-1]["kind"] == APPEND:
-            self._reveal(names[-1].group())
+        if names:
+            self._reveal(names[-1].group(), names[-1]["kind"])
         return [
             Version(name["kind"], name["tag"], filesystem.join(self.path, name.group()))
             for name in names
@@ -71,11 +87,13 @@ class VersionedFolder:
         """The last completed write that did more than add rows, if there is one."""
         return next((each for each in reversed(self.committed()) if each.kind != APPEND), None)
 
-    def appends_after(self, version: Version | None) -> str:
-        """A glob pattern for all committed appends after `version`, future ones too."""
-        digits = version.number if version else "0" * 10
-        greater = (f"{digits[:at]}[{int(d) + 1}-9]" for at, d in enumerate(digits) if d != "9")
-        return filesystem.join(self.path, f"{{{','.join(greater)}}}*-{APPEND}-*")
+    def appends_after(self, number: str) -> str:
+        """A glob pattern for all committed appends after a version's number, future ones too."""
+        return f"{self._numbers_after(number)}*-{APPEND}-*"
+
+    def corrections_after(self, number: str) -> str:
+        """Such a pattern for the corrections that come with the other writes."""
+        return f"{self._numbers_after(number)}*{_CORRECTIONS}"
 
     def latest(self, tag: str | None = None) -> str | None:
         """The path of the last completed write, or of the last under `tag`, if there is one."""
@@ -95,10 +113,15 @@ class VersionedFolder:
             raise ValueError(f"A tag may hold only letters, digits and underscores: {tag!r}")
         yield filesystem.join(self.path, _HIDDEN + name if kind == APPEND else name)
         filesystem.create_marker(self.spark, filesystem.join(self.path, _MARKERS, name))
-        self._reveal(name)
+        self._reveal(name, kind)
         _log.info("Committed %s", filesystem.join(self.path, name))
 
-    def _reveal(self, name: str) -> None:
+    def _numbers_after(self, digits: str) -> str:
+        greater = (f"{digits[:at]}[{int(d) + 1}-9]" for at, d in enumerate(digits) if d != "9")
+        return filesystem.join(self.path, f"{{{','.join(greater)}}}")
+
+    def _reveal(self, version_name: str, kind: str) -> None:
+        name = version_name if kind == APPEND else version_name + _CORRECTIONS
         hidden = filesystem.join(self.path, _HIDDEN + name)
         if filesystem.exists(self.spark, hidden):
             filesystem.rename(self.spark, hidden, filesystem.join(self.path, name))

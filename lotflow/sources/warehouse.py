@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from lotflow import schemas
 from lotflow.sources import filesystem
 from lotflow.sources.inputs import Inputs
+from lotflow.sources.partitioned import PARTITIONS, PartitionedTable
 from lotflow.sources.scratch import scratch_folder
 from lotflow.sources.tables import StateTable
-from lotflow.sources.versions import SNAPSHOT, Version, VersionedFolder
+from lotflow.sources.versions import INPUT_TAG, SNAPSHOT, Version, VersionedFolder
 
 # The column by which a compacted staging table is divided into folders.
 STAGING_PARTITION = "auction_year"
@@ -23,12 +24,14 @@ class Warehouse:
     """Read-only inputs, and the folder in which the jobs keep their state.
 
     A state table that is also among the inputs starts from those rows; any other starts empty.
-    In a working copy, every table starts as it stands in the `original`.
+    In a working copy, every table starts as it stands in the `original`. The tables that are
+    divided by key are written in so many `partitions`.
     """
 
     inputs: Inputs
     state_dir: str
     original: "Warehouse | None" = None
+    partitions: int = PARTITIONS
 
     @property
     def spark(self) -> SparkSession:
@@ -44,35 +47,21 @@ class Warehouse:
         schema = schemas.STATE[name]
         if name == "decoded":
             schema = schemas.layout(**dict.fromkeys(["vin", *self.attributes()], schemas.TEXT))
-        return StateTable(
+        common = dict(
             folder=VersionedFolder(self.spark, self.path(name)),
             schema=schema,
             key=schemas.UPSERT_KEYS.get(name, ()),
             inherited=self._inherited(name),
+            logs_corrections=name in schemas.FOLLOWED,
         )
+        if partition_by := schemas.PARTITION_KEYS.get(name):
+            return PartitionedTable(**common, partition_by=partition_by, partitions=self.partitions)
+        return StateTable(**common)
 
     def read(self, name: str) -> DataFrame:
         """The present rows of a state table or a feed."""
         return self.table(name).read() if name in schemas.STATE else self.inputs.read(name)
 
-    def stream(self, name: str, copies_dir: str) -> DataFrame:
-        """A state table as a stream: its present rows, then every append as it is committed.
-
-        A stream cannot take rows back. If the table has been compacted or corrected, the stream
-        begins with a copy of the table as that left it, which is kept in `copies_dir`.
-        """
-        table = self.table(name)
-        rewrite = table.folder.last_rewrite()
-        appended = self.inputs.stream(name, table.folder.appends_after(rewrite))
-        if rewrite:
-            copies = VersionedFolder(self.spark, copies_dir)
-            if not copies.latest(rewrite.number):
-                StateTable(copies, table.schema).replace(table.read(as_of=rewrite), rewrite.number)
-            return self.inputs.stream(name, copies.latest(rewrite.number)).union(appended)
-        if self.original:
-            return self.original.stream(name, copies_dir).union(appended)
-        return self.inputs.stream(name).union(appended) if self.inputs.provides(name) else appended
-
     def staged_from(self, day: date) -> DataFrame:
         """The lots auctioned on `day` or later. A compacted table's older years are not opened."""
         lots = self.table("staging").widened(**{STAGING_PARTITION: schemas.INT}).read()
@@ -96,7 +85,7 @@ class Warehouse:
         if self.original:
             return self.original.table(name).versions()
         if self.inputs.provides(name):
-            return [Version(SNAPSHOT, "input", self.inputs.path(name))]
+            return [Version(SNAPSHOT, INPUT_TAG, self.inputs.path(name))]
         return []
 
 
@@ -118,5 +107,5 @@ def scan_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
 def working_copy(spark: SparkSession, source: Source) -> Warehouse:
     """A warehouse that starts as `source`, and whose changes last until the application ends."""
     if isinstance(source, Warehouse):
-        return Warehouse(source.inputs, scratch_folder(spark), original=source)
+        return Warehouse(source.inputs, scratch_folder(spark), source, source.partitions)
     return Warehouse(Inputs(spark, os.fspath(source)), scratch_folder(spark))

@@ -1,6 +1,6 @@
-"""The jobs as Structured Streaming queries over arriving files.
+"""The jobs as Structured Streaming queries over arriving files and over changes to state tables.
 
 No row is ever too late, so none of them sets a watermark. Most keep what they have to remember in
-state tables. Two use Spark's state store, which grows with their history: the episodes keep each
-vehicle's dates there, and the ledger's health every distinct ledger row.
+state tables. Three use Spark's state store, which grows with their history: the episodes keep each
+vehicle's dates there, the ledger's health every distinct ledger row, and the offers lone halves.
 """

@@ -1,11 +1,14 @@
 """Starting a stream whose micro-batches are written by a function."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from lotflow.sources.partitioned import PartitionedTable
 from lotflow.sources.scratch import scratch_scope
+from lotflow.sources.versions import VersionedFolder
 from lotflow.sources.warehouse import Warehouse
 
 
@@ -14,15 +17,19 @@ def batch_tag(stream_name: str, batch_id: int) -> str:
     return f"{stream_name}_{batch_id}"
 
 
-def follow_table(warehouse: Warehouse, table: str, purpose: str) -> tuple[str, DataFrame]:
-    """The name for a stream over a state table, and its rows: inherited and appended alike.
+def checkpoint_path(warehouse: Warehouse, name: str) -> str:
+    """Where the stream `name` keeps its progress."""
+    return warehouse.path("checkpoints", name)
 
-    After the table has been compacted or corrected the name changes, so that the stream's next
-    start begins afresh from the table as it then stands.
-    """
-    rewrite = warehouse.table(table).folder.last_rewrite()
-    name = f"{purpose}_since{rewrite.number}" if rewrite else purpose
-    return name, warehouse.stream(table, warehouse.path("checkpoints", f"{name}_start"))
+
+def stream_table(
+    warehouse: Warehouse, name: str, schema: StructType, partition_by: str, key: Sequence[str] = ()
+) -> PartitionedTable:
+    """A table in which the stream `name`, and no other, keeps what it has seen."""
+    folder = VersionedFolder(warehouse.spark, checkpoint_path(warehouse, f"{name}_seen"))
+    return PartitionedTable(
+        folder, schema, key, partition_by=[partition_by], partitions=warehouse.partitions
+    )
 
 
 def start_stream(
@@ -48,7 +55,7 @@ def start_stream(
     return (
         rows.writeStream.foreachBatch(write_and_tidy_up)
         .outputMode(output_mode)
-        .option("checkpointLocation", warehouse.path("checkpoints", name))
+        .option("checkpointLocation", checkpoint_path(warehouse, name))
         .trigger(**trigger)
         .start()
     )

@@ -1,66 +1,89 @@
-"""Streams over the lots as they are staged."""
+"""Streams over the lots as they are staged, corrected and withdrawn."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotflow.catalog.documents import describe_documents, group_to_columnar
-from lotflow.catalog.listing import catalog_rows, upcoming_lots
-from lotflow.operators.joins import distinct_keys, drop_listed, keep_listed, narrow_to
+from lotflow.catalog.documents import group_to_columnar
+from lotflow.catalog.listing import LOT_COLUMNS, catalog_rows, upcoming_lots
+from lotflow.operators.joins import distinct_keys, drop_listed, narrow_to
+from lotflow.operators.unions import union_evolving
+from lotflow.operators.weighted import WEIGHT, resulting_rows
 from lotflow.plans.decode import decode_vins
-from lotflow.schemas import AUCTION
-from lotflow.sources.exports import export_json, published_folder, read_document_texts
+from lotflow.schemas import DATE, layout
+from lotflow.sources.exports import export_days, published_folder
+from lotflow.sources.inputs import literal_rows
 from lotflow.sources.scratch import materialize
 from lotflow.sources.warehouse import Warehouse
-from lotflow.streaming.batches import batch_tag, follow_table, start_stream
+from lotflow.streaming.batches import batch_tag, start_stream, stream_table
+from lotflow.streaming.changes import follow_other_writers, follow_table
 from lotflow.vehicles.decoding import undecoded_vins
 from lotflow.vehicles.history import EPISODE_GAP_DAYS, identified_lots, relisting_episodes
 
 
 def decode_staged_lots(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Follow `staging`, and decode each VIN the first time it is seen."""
-    name, staged = follow_table(warehouse, "staging", "decode_staged_lots")
+    """Follow `staging`, and decode each VIN the first time that a load or a correction brings it."""
+    name = "decode_arrivals"
 
     def write_batch(lots: DataFrame, batch_id: int) -> None:
-        known = narrow_to(warehouse.read("decoded"), lots, "vin")
-        decode_vins(warehouse, undecoded_vins(lots, known), batch_tag(name, batch_id))
+        _decode_arrivals(warehouse, lots, batch_tag(name, batch_id))
 
-    return start_stream(warehouse, name, staged.select("vin"), write_batch, interval)
+    staged = follow_table(warehouse, "staging", name).select("vin", WEIGHT)
+    return start_stream(warehouse, name, staged, write_batch, interval)
+
+
+def _decode_arrivals(warehouse: Warehouse, changes: DataFrame, tag: str) -> None:
+    arrivals = changes.filter(F.col(WEIGHT) > 0)
+    known = narrow_to(warehouse.read("decoded"), arrivals, "vin")
+    decode_vins(warehouse, undecoded_vins(arrivals, known), tag)
 
 
 def publish_catalog(
-    warehouse: Warehouse, export_dir: str, run_time: datetime, interval: str | None = None
+    warehouse: Warehouse,
+    export_dir: str,
+    run_time: datetime,
+    interval: str | None = None,
+    decode: bool = False,
 ) -> StreamingQuery:
-    """Follow `staging`, and after each batch publish a catalogue of all upcoming lots so far.
+    """Follow `staging` and `decoded`, and after each batch publish what the batch export would.
 
-    The lots are kept in `streamed_lots`. Only the auctions that a batch touches are built again;
-    the other documents are copied from the export before, as they are and in no particular order.
-    If that export is gone, or was made for another day or other decoded rows, all are built.
+    With `decode`, the VINs of arriving lots are decoded first. Only those days are built and
+    written again on which a lot came or went, or whose vehicles another job has decoded or
+    corrected. If the export before is gone, or was made for another day, all days are built.
     """
-    name, staged = follow_table(warehouse, "staging", "publish_catalog")
-    spark, received = warehouse.spark, warehouse.table("streamed_lots")
-
-    def write_batch(lots: DataFrame, batch_id: int) -> None:
-        tag, decoded = batch_tag(name, batch_id), warehouse.table("decoded")
-        if not received.folder.latest(tag):
-            (received.append if batch_id else received.replace)(lots, tag)
-
-        def build(chosen: DataFrame) -> DataFrame:
-            return group_to_columnar(catalog_rows(chosen, decoded.read(), run_time))
-
-        edition = f"{name}_{run_time:%Y%m%d}_decoded{len(decoded.folder.committed())}"
-        if previous := published_folder(spark, export_dir, batch_tag(edition, batch_id - 1)):
-            touched = materialize(distinct_keys(lots, *AUCTION))
-            published = describe_documents(read_document_texts(spark, previous))
-            unchanged = drop_listed(published, touched, match_nulls=True).select("document")
-            texts = unchanged.union(build(keep_listed(received.read(), touched, match_nulls=True)))
-        else:
-            texts = build(received.read())
-        export_json(texts, export_dir, batch_tag(edition, batch_id))
-
-    return start_stream(warehouse, name, upcoming_lots(staged, run_time), write_batch, interval)
+    name = "decode_and_publish" if decode else "publish_days"
+    staged = follow_table(warehouse, "staging", name).select(*LOT_COLUMNS, WEIGHT)
+    vehicles = follow_other_writers(warehouse, "decoded", name).select("vin")
+    seen = stream_table(warehouse, name, staged.schema, partition_by="auction_date")
+    edition, is_lot = f"{name}_{run_time:%Y%m%d}", F.col(WEIGHT).isNotNull()
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        tag, changes = batch_tag(name, batch_id), materialize(batch)
+        lots = upcoming_lots(changes, run_time)
+        if decode:
+            _decode_arrivals(warehouse, changes, tag)
+        if not seen.folder.latest(tag):
+            seen.append(lots, tag)
+
+        previous = published_folder(warehouse.spark, export_dir, batch_tag(edition, batch_id - 1))
+        days = _days(lots if previous else seen.read())
+        if previous and not changes.filter(~is_lot).isEmpty():
+            days |= _days(narrow_to(seen.read(), changes.filter(~is_lot), "vin"))
+        touched = literal_rows(warehouse.spark, [(day,) for day in days], layout(auction_date=DATE))
+        present = materialize(resulting_rows(seen.read_matching(touched)))
+        decoded = materialize(narrow_to(warehouse.read("decoded"), present, "vin"))
+        documents = group_to_columnar(catalog_rows(present, decoded, run_time))
+        export_days(documents, days, previous, export_dir, batch_tag(edition, batch_id))
+
+    followed = union_evolving([staged if decode else upcoming_lots(staged, run_time), vehicles])
+    return start_stream(warehouse, name, followed, write_batch, interval)
+
+
+def _days(lots: DataFrame) -> set[date]:
+    one_row_per_day = distinct_keys(lots, "auction_date").collect()
+    return {day for (day,) in one_row_per_day}
 
 
 def track_relisting_episodes(
@@ -68,16 +91,25 @@ def track_relisting_episodes(
 ) -> StreamingQuery:
     """Follow `staging`, and keep each vehicle's runs of auction dates in `relisting_episodes`.
 
-    The state of a VIN is its set of dates. Whenever a lot of it arrives, all its stored episodes
-    are replaced, so a late date can extend an episode or merge two.
+    The state is the number of lots of each VIN and date. Whenever one changes, all episodes of the
+    VIN are replaced, so a late date can merge two episodes and a withdrawn lot can split one.
     """
-    name, staged = follow_table(warehouse, "staging", "track_relisting_episodes")
+    name = "track_episodes"
+    staged = identified_lots(follow_table(warehouse, "staging", name))
+    counts = staged.groupBy("vin", "auction_date").agg(F.sum(WEIGHT).alias("lots"))
+    seen = stream_table(warehouse, name, counts.schema, "vin", key=["vin", "auction_date"])
     episodes = warehouse.table("relisting_episodes")
-    dates = identified_lots(staged).groupBy("vin").agg(F.collect_set("auction_date").alias("dates"))
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        appearances = changed.select("vin", F.explode("dates").alias("auction_date"))
-        write = episodes.upsert if batch_id else episodes.replace
-        write(relisting_episodes(appearances, gap_days), batch_tag(name, batch_id))
 
-    return start_stream(warehouse, name, dates, write_batch, interval, output_mode="update")
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        tag, is_listed = batch_tag(name, batch_id), F.col("lots") > 0
+        changed = seen.upsert(batch, tag)
+        if not batch_id:
+            episodes.replace(relisting_episodes(changed.filter(is_listed), gap_days), tag)
+            return
+        appearances = seen.read_matching(changed).filter(is_listed)
+        written = episodes.upsert(relisting_episodes(appearances, gap_days), tag)
+        gone = drop_listed(changed.filter(~is_listed), distinct_keys(written, "vin"))
+        if not gone.isEmpty():
+            episodes.delete(gone, tag)
+
+    return start_stream(warehouse, name, counts, write_batch, interval, output_mode="update")

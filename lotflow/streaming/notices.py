@@ -12,7 +12,8 @@ from lotflow.operators.per_batch import thin_out_copies
 from lotflow.plans.ingest import attempt_notices
 from lotflow.sources.scratch import materialize
 from lotflow.sources.warehouse import Warehouse
-from lotflow.streaming.batches import batch_tag, follow_table, start_stream
+from lotflow.streaming.batches import batch_tag, start_stream
+from lotflow.streaming.changes import follow_additions
 
 
 def queue_new_urls(
@@ -62,9 +63,10 @@ def watch_ledger_health(
 ) -> StreamingQuery:
     """Follow `ledger`, and keep the failure rate of each sliding window in `ledger_health`.
 
-    A batch upserts the running totals of just the windows in which it has rows.
+    A batch upserts the running totals of just the windows in which it has rows. Attempts
+    cannot be taken back: if the ledger loses rows, the stream fails, and a restart counts afresh.
     """
-    name, attempts = follow_table(warehouse, "ledger", "watch_ledger_health")
+    name, attempts = follow_additions(warehouse, "ledger", "watch_ledger_health")
     health = warehouse.table("ledger_health")
     windows = (
         thin_out_copies(attempts)

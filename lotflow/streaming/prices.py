@@ -1,18 +1,18 @@
-"""Streams that keep the two price tables current."""
+"""Streams that keep the two price tables current. A batch opens only the partitions of its keys."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotflow.operators.joins import narrow_to
 from lotflow.prices.merging import newer_aggregates, newer_observations
 from lotflow.prices.pages import page_numbers, page_statistics
-from lotflow.prices.scrapes import is_paired, with_numbers
-from lotflow.schemas import LONG, PRICE_KEY, SCRAPE
+from lotflow.schemas import LONG
 from lotflow.sources.inputs import use_all_cores
 from lotflow.sources.scratch import materialize
 from lotflow.sources.warehouse import Warehouse
-from lotflow.streaming.batches import batch_tag, start_stream
+from lotflow.streaming.batches import batch_tag, checkpoint_path, start_stream
+from lotflow.streaming.pairing import pair_halves, waiting_halves
+
+_PAIRING_STREAM = "pair_offers"
 
 
 def update_price_aggregates(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -24,8 +24,9 @@ def update_price_aggregates(warehouse: Warehouse, interval: str | None = None) -
     aggregates = warehouse.table("price_aggregates").widened(scrape_id=LONG)
 
     def write_batch(pages: DataFrame, batch_id: int) -> None:
-        stats = page_statistics(page_numbers(use_all_cores(pages)))
-        aggregates.upsert(newer_aggregates(stats, aggregates.read()), batch_tag(name, batch_id))
+        stats = materialize(page_statistics(page_numbers(use_all_cores(pages))))
+        newer = newer_aggregates(stats, aggregates.read_matching(stats))
+        aggregates.upsert(newer, batch_tag(name, batch_id))
 
     arriving = warehouse.inputs.stream("listing_pages")
     return start_stream(warehouse, name, arriving, write_batch, interval)
@@ -34,35 +35,20 @@ def update_price_aggregates(warehouse: Warehouse, interval: str | None = None) -
 def update_price_observations(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Follow `listing_fields`, and upsert each offer once its price and its mileage have arrived.
 
-    Most pairs arrive together and leave no state. A text that comes alone waits in
-    `unpaired_numbers`, for any length of time, and leaves it when its partner has come.
+    Most pairs arrive together and leave no state. A text that comes alone waits in Spark's state
+    store for any length of time, and costs no batch anything until its search is heard of again.
     """
-    name = "update_price_observations"
     observations = warehouse.table("price_observations")
-    unpaired = warehouse.table("unpaired_numbers")
-    is_alone = F.col("field").isNotNull()
 
-    def write_batch(texts: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(name, batch_id)
-        # The waiting texts are written last, so a batch that has written them is complete.
-        if unpaired.folder.latest(tag):
-            return
-        arrived = _meet(with_numbers(texts).unionByName(unpaired.read()))
-        positions = materialize(arrived.filter(is_alone | is_paired()))
-        pairs = positions.filter(is_paired())
-        stored = narrow_to(observations.read(), pairs, *PRICE_KEY)
-        observations.upsert(newer_observations(pairs, stored), tag)
-        unpaired.replace(positions.filter(is_alone), tag)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        pairs = materialize(batch)
+        newer = newer_observations(pairs, observations.read_matching(pairs))
+        observations.upsert(newer, batch_tag(_PAIRING_STREAM, batch_id))
 
-    arriving = warehouse.inputs.stream("listing_fields")
-    listed = arriving.filter(F.col("field").isin("price", "mileage"))
-    return start_stream(warehouse, name, listed, write_batch, interval)
+    offers = pair_halves(warehouse.inputs.stream("listing_fields"))
+    return start_stream(warehouse, _PAIRING_STREAM, offers, write_batch, interval)
 
 
-def _meet(numbers: DataFrame) -> DataFrame:
-    """One row per scrape and `pos`. Its `field` is null once both lists have had their say."""
-    is_price = F.col("field") == "price"
-    only = F.when(F.bool_and(is_price), "price").when(~F.bool_or(is_price), "mileage")
-    return numbers.groupBy(*SCRAPE, "pos").agg(
-        only.alias("field"), F.max("price").alias("price"), F.max("mileage").alias("mileage")
-    )
+def unpaired_texts(warehouse: Warehouse) -> DataFrame:
+    """The prices and mileages for which `update_price_observations` still awaits a partner."""
+    return waiting_halves(warehouse.spark, checkpoint_path(warehouse, _PAIRING_STREAM))

@@ -7,10 +7,13 @@ returns the table that results.
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotflow.catalog.documents import describe_documents
 from lotflow.clock import DEFAULT_RUN_TIME
-from lotflow.schemas import TEXT, layout
+from lotflow.operators.joins import lookup
+from lotflow.plans.ingest import reload_amended_notices
+from lotflow.schemas import AUCTION, TEXT, layout
 from lotflow.sources.exports import published_folder, read_document_texts
 from lotflow.sources.inputs import literal_rows
 from lotflow.sources.warehouse import Source, working_copy
@@ -52,6 +55,33 @@ def stream_catalog_export(
     warehouse = working_copy(spark, source)
     export_dir = warehouse.path("catalog")
     lots.publish_catalog(warehouse, export_dir, run_time).awaitTermination()
+    return _published(spark, export_dir)
+
+
+def stream_catalog_corrections(
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Decode and publish in a stream, and reload the amended notices while it keeps running.
+
+    Gives the documents published in the end, and says of each whether the reload `revised` it.
+    """
+    warehouse = working_copy(spark, source)
+    export_dir = warehouse.path("catalog")
+    stream = lots.publish_catalog(warehouse, export_dir, run_time, "200 milliseconds", decode=True)
+    try:
+        stream.processAllAvailable()
+        before = _published(spark, export_dir)
+        reload_amended_notices(warehouse, run_time)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    digest = F.sha2("document", 256)
+    earlier = before.select(*AUCTION, digest.alias("earlier"))
+    compared = lookup(_published(spark, export_dir), earlier, AUCTION, match_nulls=True)
+    return compared.withColumn("revised", ~digest.eqNullSafe(F.col("earlier"))).drop("earlier")
+
+
+def _published(spark: SparkSession, export_dir: str) -> DataFrame:
     if folder := published_folder(spark, export_dir):
         return describe_documents(read_document_texts(spark, folder))
     return describe_documents(literal_rows(spark, [], layout(document=TEXT)))

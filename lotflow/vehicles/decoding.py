@@ -43,16 +43,20 @@ def sort_out_answers(
     """The wide rows and the audit rows of a decode, from one pass over the `answers` for `vins`.
 
     Each VIN has a row with a null `variable` and the attribute columns; an unknown VIN too, so it
-    is not asked for again. Each of its variables without a column has a row with the `value`.
-    With `name_limit`, a variable fills the attribute that equals so many of its first characters.
+    is not asked for again, and `is_known` tells them apart. Each of its variables without a column
+    has a row with the `value`. With `name_limit`, a variable fills the attribute that equals so
+    many of its first characters.
     """
     variable = F.col("variable")
     fitted = variable if name_limit is None else F.substring(variable, 1, name_limit)
-    homeless = F.when(~fitted.isin(*attributes.values()) & (variable != "vin"), variable)
+    is_homeless = ~fitted.isin(*attributes.values()) & (variable != "vin")
+    wide = F.lit(None).cast("string")
+    places = F.explode(F.when(is_homeless, F.array(wide, variable)).otherwise(F.array(wide)))
     value = fill_sentinel(F.min_by("value", "ord")).alias("value")
-    groups = union_evolving([answers, vins]).groupBy("vin", homeless.alias("homeless"))
-    sorted_out = groups.agg(value, *_first_values(fitted, attributes))
-    return sorted_out.withColumnRenamed("homeless", "variable")
+    is_known = (F.count("ord") > 0).alias("is_known")
+    groups = union_evolving([answers, vins]).withColumn("place", places).groupBy("vin", "place")
+    sorted_out = groups.agg(value, is_known, *_first_values(fitted, attributes))
+    return sorted_out.withColumnRenamed("place", "variable")
 
 
 def _first_values(variable: Column, attributes: Mapping[str, str]) -> list[Column]:

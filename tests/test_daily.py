@@ -1,5 +1,6 @@
 """The whole day, against the SQL definitions of its stages applied one after another."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,12 +16,14 @@ from tests.builders import RUN_TIME, Stop, index_page
 from tests.comparing import Expected
 
 STAGES = [
+    ("attempted", "FROM ingest_ledger"),
     ("added_lots", "FROM ingest_notices"),
     ("ledger", "FROM ledger UNION ALL FROM ingest_ledger"),
     ("staging", "FROM staging UNION ALL FROM added_lots"),
     ("added_vehicles", "FROM decode_vehicles"),
     ("dropped_attributes", "FROM audit_dropped_attributes"),
     ("decoded", "FROM decoded UNION ALL FROM added_vehicles"),
+    ("due_keys", "FROM stale_price_keys"),
     ("refreshed_keys", "SELECT make, model, year, true AS refreshed FROM refreshed_statistics"),
     ("price_observations", "FROM refresh_price_observations"),
     ("price_aggregates", "FROM refresh_prices"),
@@ -43,12 +46,13 @@ def test_stopping_in_every_stage_in_turn_gives_the_same_tables_and_report(
     spark, warehouse_over, sample_dir, tmp_path, stop_once
 ):
     warehouse, export_dir = warehouse_over(sample_dir), str(tmp_path / "catalog")
-    for stopped_at in ["ledger", "decoded", "catalog", "price_aggregates"]:
+    for finished, stopped_at in enumerate(["ledger", "decoded", "catalog", "price_aggregates"]):
         stop_once(stopped_at)
         with pytest.raises(Stop):
             daily_run(warehouse, export_dir, RUN_TIME)
         reached_prices = Path(warehouse.path("price_observations")).exists()
         assert reached_prices == (stopped_at == "price_aggregates")
+        assert warehouse.read("run_log").count() == 3 * finished
 
     expected = after_the_day(sample_dir)
     expected.check(daily_run(warehouse, export_dir, RUN_TIME), "auction_report")
@@ -56,6 +60,20 @@ def test_stopping_in_every_stage_in_turn_gives_the_same_tables_and_report(
         expected.check(warehouse.read(name), name)
     published = read_document_texts(spark, published_folder(spark, export_dir))
     expected.check(number_documents(published), "export_catalog")
+    expected.check(warehouse.read("run_log"), "stage_counts")
+
+
+def test_the_log_survives_a_stop_after_the_last_write_and_keeps_earlier_runs(
+    warehouse_over, odd_dir, table, tmp_path, stop_once
+):
+    warehouse, earlier = warehouse_over(odd_dir), (RUN_TIME - timedelta(1), "ingest", "lots", 5)
+    warehouse.table("run_log").append(table("run_log", [earlier]), "yesterday")
+    stop_once("price_aggregates", after_commit=True)
+    with pytest.raises(Stop):
+        daily_run(warehouse, str(tmp_path), RUN_TIME)
+    daily_run(warehouse, str(tmp_path), RUN_TIME)
+    today = after_the_day(odd_dir).rows("FROM stage_counts")
+    assert_rows(warehouse.read("run_log"), [earlier, *today])
 
 
 def test_a_bad_input_of_the_last_stage_stops_the_day_before_any_write(warehouse_over, tmp_path):

@@ -13,7 +13,11 @@ PARSED = definitions.PARSED_FROM_HTML
 DEFINED = [name for name in QUERIES if name in PARSED or definitions.is_stated(name, given=PARSED)]
 
 # Queries that list a fixed set of fields or columns, even when there is nothing to count.
-ROWS_WITHOUT_INPUT = {"fallback_parser_accuracy": 5, "decode_evolving_schema": 13}
+ROWS_WITHOUT_INPUT = {
+    "fallback_parser_accuracy": 5,
+    "decode_evolving_schema": 13,
+    "daily_run_log": 12,
+}
 QUADRATIC_OR_SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lotflow.schemas import LONG, TEXT, layout
 from lotflow.sources import scratch, tables
 from lotflow.sources.inputs import Inputs, SchemaMismatchError, literal_rows
+from lotflow.sources.tally import Tally, saved_counts
 from lotflow.sources.versions import VersionedFolder
 from lotflow.sources.warehouse import scan_table, working_copy
 from tests.builders import RUN_TIME, Stop
@@ -69,6 +70,32 @@ def test_many_upserts_are_folded_into_a_snapshot(stored, pairs, monkeypatch):
     assert_rows(stored.read(), [("a", 2), ("b", 1), ("c", 3)])
 
 
+def test_deleted_keys_are_gone_until_they_are_written_again(stored, pairs):
+    stored.append(pairs(("a", 1), ("b", 1), ("c", 1)), "one")
+    stored.delete(pairs(("a", 0), ("b", 0)), "two")
+    assert_rows(stored.read(), [("c", 1)])
+    stored.append(pairs(("a", 3)), "two")
+    assert_rows(stored.read(), [("a", 3), ("c", 1)])
+    assert_rows(stored.changes("two"), [("a", 3)])
+
+
+def test_a_tally_costs_no_job_and_counts_only_with_its_commit(spark, stored, pairs, stop_once):
+    rows = pairs(("a", 1), ("b", 5), ("b", 5)).distinct()
+    tracker = spark.sparkContext.statusTracker()
+
+    def jobs_for(tally):
+        before = max(tracker.getJobIdsForGroup(), default=-1)
+        stored.append(rows, "run", tally)
+        return max(tracker.getJobIdsForGroup()) - before
+
+    stop_once("pairs")
+    with pytest.raises(Stop):
+        jobs_for(Tally(total=F.sum("v")))
+    assert jobs_for(Tally(total=F.sum("v"))) == jobs_for(None)
+    stored.append(pairs(), "run", Tally(total=F.sum("v")))
+    assert saved_counts(stored.folder, "run") == [{"total": 6}, {"total": 0}]
+
+
 def test_a_working_copy_starts_from_the_state_and_leaves_it_alone(spark, warehouse_over, table):
     given, added, tried = [(url, "loaded_url", RUN_TIME) for url in "abc"]
     warehouse = warehouse_over(ledger=[given])

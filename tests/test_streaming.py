@@ -147,7 +147,7 @@ def test_a_tie_goes_to_the_later_scrape_but_never_beats_the_starting_row(feed, t
 
 def test_prices_and_mileages_that_arrive_apart_are_paired(run_roughly, odd_dir, odd):
     start = prices.update_price_observations
-    warehouse = run_roughly(start, odd_dir, "listing_fields", "unpaired_numbers")
+    warehouse = run_roughly(start, odd_dir, "listing_fields", "price_observations")
     odd.check(warehouse.read("price_observations"), "stream_price_observations")
 
 
@@ -230,5 +230,19 @@ def test_a_text_stops_waiting_when_its_partner_has_come(feed, empty_dir):
     for field, texts, waiting in [("price", ["1", "2", "call"], 3), ("mileage", ["7", "", "9"], 0)]:
         source.deliver([(1, *KEY, RUN_TIME, field, pos, text) for pos, text in enumerate(texts)])
         prices.update_price_observations(source.warehouse).awaitTermination()
-        assert source.warehouse.read("unpaired_numbers").count() == waiting
+        assert prices.unpaired_texts(source.warehouse).count() == waiting
     assert_rows(source.warehouse.read("price_observations"), [(*KEY, 1, 7, RUN_TIME)])
+
+
+def test_a_batch_touches_only_the_state_of_its_own_searches(feed, empty_dir):
+    source = feed(empty_dir, "listing_fields")
+    huge, time = 10**18 - 1, datetime(1600, 1, 1, microsecond=7)
+    source.deliver([(n, *KEY, time, "price", at, str(huge)) for n in range(300) for at in (-1, 0)])
+    source.deliver([(7, *KEY, time, "mileage", -1, "5 mi."), (7, *KEY, time, "mileage", 1, "?")])
+    stream = prices.update_price_observations(source.warehouse)
+    stream.awaitTermination()
+    state = stream.recentProgress[1].stateOperators[0]
+    assert (state.numRowsTotal, state.numRowsUpdated, state.numRowsRemoved) == (599, 1, 1)
+    assert_rows(source.warehouse.read("price_observations"), [(*KEY, huge, 5, time)])
+    waiting = prices.unpaired_texts(source.warehouse).filter("scrape_id = 7")
+    assert_rows(waiting, [(7, *KEY, time, "price", 0, huge), (7, *KEY, time, "mileage", 1, None)])
