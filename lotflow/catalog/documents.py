@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lotflow.catalog.listing import auction_order, catalog_order
+from lotflow.functions.conversions import Conversion, convert_exactly
 from lotflow.functions.numbers import whole_quotient
+from lotflow.functions.text import matches_whole
 from lotflow.operators.joins import lookup
 from lotflow.operators.ordering import number_rows, with_sort_sequence
 from lotflow.schemas import (
@@ -19,6 +21,7 @@ from lotflow.schemas import (
     AUCTION_FIELDS,
     CATALOG_DOCUMENT,
     CATALOG_RECORD,
+    DATE,
     INT,
     TEXT,
     layout,
@@ -28,6 +31,7 @@ from lotflow.schemas import (
 LOTS_PER_FRAGMENT = 10_000
 
 _PUBLISHED_JSON = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
+_DATE_AND_TIME = r"[+-]?\d{4,}-\d\d-\d\d([T ]\d\d:[\d:.+Z-]+)?"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -154,9 +158,16 @@ def split_arrays(files: DataFrame) -> DataFrame:
 def parse_documents(texts: DataFrame) -> DataFrame:
     """Turn the column `document` into `global` and `records`.
 
-    A bad document instead keeps its text and gets a `reason`.
+    Lot numbers may be numbers or text, and a date may have a time after it. A bad document instead
+    keeps its text and gets a `reason`.
     """
     schema = layout(CATALOG_DOCUMENT, corrupt=TEXT)
+    day, numbers = F.col("parsed.global.auction_date"), F.col("parsed.records.lot_number")
+    auction_date = F.when(matches_whole(day, _DATE_AND_TIME), day.try_cast(DATE))
+
+    def lot_number(text: Column) -> Conversion:
+        return convert_exactly(text, CATALOG_RECORD["lot_number"])
+
     options = _STRICT_JSON | {"columnNameOfCorruptRecord": "corrupt"}
     parsed = F.from_json("document", schema, options)
     is_json = F.col("parsed.corrupt").isNull() & _is_one_value(F.col("document"))
@@ -165,15 +176,19 @@ def parse_documents(texts: DataFrame) -> DataFrame:
         F.when(~is_json, "invalid_json")
         .when(F.exists(lengths, lambda length: length.isNull()), "missing_array")
         .when(F.array_min(lengths) != F.array_max(lengths), "unequal_arrays")
+        .when(day.isNotNull() & auction_date.isNull(), "bad_date")
+        .when(F.exists(numbers, lambda text: lot_number(text).reason.isNotNull()), "bad_lot_number")
     )
+    lot_numbers = F.transform(numbers, lambda text: lot_number(text).value)
+    records = F.col("parsed.records").withField("lot_number", lot_numbers)
     checked = texts.withColumn("parsed", parsed).withColumn("reason", reason)
     is_good = F.col("reason").isNull()
     return checked.select(
         *texts.drop("document").columns,
         F.when(~is_good, F.col("document")).alias("document"),
         "reason",
-        "parsed.global",
-        F.when(is_good, F.col("parsed.records")).alias("records"),
+        F.col("parsed.global").withField("auction_date", auction_date).alias("global"),
+        F.when(is_good, records).alias("records"),
     )
 
 

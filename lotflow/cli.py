@@ -98,6 +98,8 @@ _ARGUMENTS = {
     "--split-on": dict(help="number, date or text column by which to read in parallel"),
     "--whole": dict(action="store_true", help="send all rows, not just those of the run time"),
     "folder": dict(help="folder of files to read"),
+    "old": dict(help="folder of the earlier edition's array files"),
+    "new": dict(help="folder of the later edition's array files"),
     "state_table": dict(choices=list(schemas.STATE), metavar="TABLE", help="one of %(choices)s"),
     "query": dict(choices=list(all_queries()), metavar="QUERY", help="one of %(choices)s"),
 }
@@ -228,6 +230,12 @@ def _export(warehouse: Warehouse, options: Options) -> None:
     print(export.export_catalog(warehouse, options.export, options.run_time, options.lots_per_page))
 
 
+@_command("export-array", "--export")
+def _export_array(warehouse: Warehouse, options: Options) -> None:
+    """Publish the catalogue as one indented JSON array, and print the path of the file."""
+    print(export.export_catalog_array(warehouse, options.export, options.run_time))
+
+
 @_command("decode-and-export", "--export", "--lots-per-page", "--add-columns", "--max-columns")
 def _decode_and_export(warehouse: Warehouse, options: Options) -> None:
     """Decode the new VINs, then publish the catalogue."""
@@ -242,6 +250,12 @@ def _import_catalog(warehouse: Warehouse, options: Options) -> DataFrame:
     return job(warehouse, options.folder, options.run_time)
 
 
+@_command("compare-editions", "old", "new", "--output")
+def _compare_editions(warehouse: Warehouse, options: Options) -> DataFrame:
+    """List the vehicles that were added, withdrawn or changed between two catalogues."""
+    return export.compare_editions(warehouse, options.old, options.new, options.run_time)
+
+
 @_command("refresh-prices", "--months", "--search-url", "--output")
 def _refresh_prices(warehouse: Warehouse, options: Options) -> DataFrame:
     """Refresh missing and stale prices, and report the keys that gave none."""

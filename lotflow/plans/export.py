@@ -1,18 +1,24 @@
-"""Publishing the catalogue of upcoming auctions as JSON, and reading one back."""
+"""Publishing the catalogue of upcoming auctions as JSON, and reading editions of it back."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.catalog import documents
+from lotflow.catalog.editions import edition_changes
+from lotflow.catalog.indented import array_pieces
 from lotflow.catalog.listing import catalog_rows
 from lotflow.clock import run_tag
+from lotflow.operators.unions import union_all
 from lotflow.plans.decode import decode_vehicles
-from lotflow.sources import exports
+from lotflow.sources import exports, filesystem
 from lotflow.sources.scratch import materialize, scratch_scope
+from lotflow.sources.single_file import write_single_file
 from lotflow.sources.warehouse import Warehouse
 
+ARRAY_FILE = "output.json"
+
 
 @scratch_scope()
 def export_catalog(
@@ -30,6 +36,15 @@ def export_catalog(
     return exports.export_json(texts, export_dir, run_tag(run_time))
 
 
+@scratch_scope()
+def export_catalog_array(warehouse: Warehouse, export_dir: str, run_time: datetime) -> str:
+    """Replace the file that holds all upcoming auctions as one indented array; return its path."""
+    rows = catalog_rows(warehouse.staged_from(run_time.date()), warehouse.read("decoded"), run_time)
+    path = filesystem.join(export_dir, ARRAY_FILE)
+    write_single_file(array_pieces(rows), path)
+    return path
+
+
 def decode_and_export(
     warehouse: Warehouse, export_dir: str, run_time: datetime, lots_per_page: int | None = None
 ) -> str:
@@ -45,7 +60,7 @@ def import_catalog(warehouse: Warehouse, folder: str, run_time: datetime) -> Dat
     """
     files = exports.published_folder(warehouse.spark, folder) or folder
     parsed = documents.parse_documents(exports.read_document_texts(warehouse.spark, files))
-    return _set_aside_rejects(warehouse, parsed, run_time).drop("file")
+    return _set_aside_rejects(warehouse, _flatten(parsed), run_time).drop("file")
 
 
 def import_catalog_arrays(warehouse: Warehouse, folder: str, run_time: datetime) -> DataFrame:
@@ -54,17 +69,41 @@ def import_catalog_arrays(warehouse: Warehouse, folder: str, run_time: datetime)
     A lot comes with its `file_name` and the `document_no` of its auction there. A bad document
     loses only its own lots. It goes to `rejected_documents`, as does a file that is no array.
     """
-    texts = documents.split_arrays(exports.read_whole_files(warehouse.spark, folder))
-    reason = F.when(F.col("document_no").isNull(), "not_an_array").otherwise(F.col("reason"))
-    parsed = documents.parse_documents(texts).withColumn("reason", reason)
-    lots = _set_aside_rejects(warehouse, parsed, run_time).withColumnRenamed("file", "file_name")
+    rows = _read_arrays(warehouse.spark, folder)
+    lots = _set_aside_rejects(warehouse, rows, run_time).withColumnRenamed("file", "file_name")
     return lots.select("file_name", "document_no", *lots.drop("file_name", "document_no").columns)
 
 
-def _set_aside_rejects(warehouse: Warehouse, parsed: DataFrame, run_time: datetime) -> DataFrame:
-    """Store the bad ones of the parsed documents, and return the lots of the others."""
+def compare_editions(
+    warehouse: Warehouse, old_folder: str, new_folder: str, run_time: datetime
+) -> DataFrame:
+    """The `edition_changes` between two folders of files that each hold one JSON array.
+
+    Bad files and documents count for neither edition, and become the table `edition_rejects`.
+    """
+    folders = {"old": old_folder, "new": new_folder}
+    editions = [
+        _read_arrays(warehouse.spark, folder).withColumn("edition", F.lit(name))
+        for name, folder in folders.items()
+    ]
+    rejects = union_all(editions).dropna(subset="reason")
+    warehouse.table("edition_rejects").replace(rejects, run_tag(run_time))
+    return edition_changes(*(rows.dropna(subset="slot") for rows in editions))
+
+
+def _read_arrays(spark: SparkSession, folder: str) -> DataFrame:
+    texts = documents.split_arrays(exports.read_whole_files(spark, folder))
+    reason = F.when(F.col("document_no").isNull(), "not_an_array").otherwise(F.col("reason"))
+    return _flatten(documents.parse_documents(texts).withColumn("reason", reason))
+
+
+def _flatten(parsed: DataFrame) -> DataFrame:
+    """Store a row with a `slot` for each lot, and one with a `reason` for each bad document."""
     carried = parsed.drop("global", "records").columns
-    rows = materialize(documents.flatten_documents(parsed, *carried))
-    rejects = rows.filter(F.col("reason").isNotNull())
-    warehouse.table("rejected_documents").replace(rejects, run_tag(run_time))
-    return rows.filter(F.col("slot").isNotNull()).drop("document", "reason")
+    return materialize(documents.flatten_documents(parsed, *carried))
+
+
+def _set_aside_rejects(warehouse: Warehouse, rows: DataFrame, run_time: datetime) -> DataFrame:
+    """Store the bad ones of the flattened documents, and return the lots of the others."""
+    warehouse.table("rejected_documents").replace(rows.dropna(subset="reason"), run_tag(run_time))
+    return rows.dropna(subset="slot").drop("document", "reason")

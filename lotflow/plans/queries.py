@@ -15,6 +15,7 @@ from lotflow.plans import daily, database_sync, decode, export, ingest, maintena
 from lotflow.sources.database import Database
 from lotflow.sources.exports import read_document_texts
 from lotflow.sources.pdf import PdfReader, read_plain_pdf
+from lotflow.sources.single_file import read_lines
 from lotflow.sources.warehouse import Source, Warehouse, scan_table, working_copy
 
 _EXPORT_FOLDER = "catalog"
@@ -110,6 +111,15 @@ def export_catalog_pages(
     return describe_documents(read_document_texts(spark, folder), paged=True)
 
 
+def export_catalog_array(
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Publish the catalogue as one indented JSON array, and give the numbered lines of the file."""
+    warehouse = working_copy(spark, source)
+    file = export.export_catalog_array(warehouse, warehouse.path(_EXPORT_FOLDER), run_time)
+    return read_lines(spark, file)
+
+
 def decode_and_export(
     spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

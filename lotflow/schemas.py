@@ -79,9 +79,10 @@ STATISTICS = layout(
 CATALOG_RECORD = layout(
     lot_number=INT, state=TEXT, lienholder_name=TEXT, vin=TEXT, **dict.fromkeys(ATTRIBUTES, TEXT)
 )
+# A document as it is parsed. Editions spell dates and lot numbers in several ways, so both are text.
 CATALOG_DOCUMENT = layout(
-    **{"global": AUCTION_FIELDS},
-    records=layout(**{field.name: ArrayType(field.dataType) for field in CATALOG_RECORD}),
+    **{"global": layout(auction_date=TEXT, borough=TEXT, location_order=INT)},
+    records=layout(**dict.fromkeys(CATALOG_RECORD.names, ArrayType(TEXT))),
 )
 
 # What the fetchers, the PDF readers and the VIN decoder deliver.
@@ -118,6 +119,7 @@ STATE = {
     "price_observations": layout(PRICE_KEY_FIELDS, price=LONG, mileage=LONG, last_updated=TIME),
     "unpriced_searches": layout(PRICE_KEY_FIELDS, search_url=TEXT, reason=TEXT),
     "rejected_documents": layout(file=TEXT, document=TEXT, reason=TEXT),
+    "edition_rejects": layout(edition=TEXT, file=TEXT, document=TEXT, reason=TEXT),
     "vehicle_sketches": layout(month=DATE, borough=TEXT, lots=LONG, sketch=BYTES),
     "download_queue": layout(url=TEXT, page_id=LONG),
     "run_log": layout(run_time=TIME, stage=TEXT, measure=TEXT, row_count=LONG),

@@ -17,6 +17,7 @@ ROWS_WITHOUT_INPUT = {
     "fallback_parser_accuracy": 5,
     "decode_evolving_schema": 13,
     "daily_run_log": 12,
+    "export_catalog_array": 1,
 }
 QUADRATIC_OR_SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
