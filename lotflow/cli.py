@@ -37,6 +37,7 @@ from lotflow.sources.warehouse import Warehouse
 from lotflow.streaming import lots as lot_streams
 from lotflow.streaming import notices as notice_streams
 from lotflow.streaming import prices as price_streams
+from lotflow.vehicles.variables import with_variables
 
 Options = argparse.Namespace
 Command = Callable[[Warehouse, Options], DataFrame | None]
@@ -82,6 +83,7 @@ _ARGUMENTS = {
     "--search-url": dict(default=SEARCH_URL, help="with make, model, year as %%1$s, %%2$s, %%3$s"),
     "--add-columns": dict(action="store_true", help="give each new decoder variable a column"),
     "--max-columns": dict(type=_positive, help="stop rather than have more attribute columns"),
+    "--keep-variables": dict(action="store_true", help="keep all new variables in one column"),
     "--target": dict(required=True, help="Parquet table with `vin` and columns named by variables"),
     "--name-limit": dict(
         type=_positive, default=target_table.NAME_LIMIT, help="length at which column names are cut"
@@ -100,10 +102,12 @@ _ARGUMENTS = {
     "folder": dict(help="folder of files to read"),
     "old": dict(help="folder of the earlier edition's array files"),
     "new": dict(help="folder of the later edition's array files"),
+    "variables": dict(nargs="+", metavar="VARIABLE", help="a name as the decoder spells it"),
     "state_table": dict(choices=list(schemas.STATE), metavar="TABLE", help="one of %(choices)s"),
     "query": dict(choices=list(all_queries()), metavar="QUERY", help="one of %(choices)s"),
 }
 _SHARED_ARGUMENTS = ("--inputs", "--state", "--table", "--run-time", "--partitions")
+_DECODE_ARGUMENTS = ("--add-columns", "--max-columns", "--keep-variables")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -178,10 +182,23 @@ def _ingest_files(warehouse: Warehouse, options: Options) -> DataFrame:
     return loaded.ledger_rows
 
 
-@_command("decode", "--add-columns", "--max-columns")
+@_command("decode", *_DECODE_ARGUMENTS)
 def _decode(warehouse: Warehouse, options: Options) -> None:
     """Decode the staged VINs that have no decoded row."""
-    decode.decode_vehicles(warehouse, options.run_time, options.add_columns, options.max_columns)
+    decode.decode_vehicles(
+        warehouse,
+        options.run_time,
+        options.add_columns,
+        options.max_columns,
+        options.keep_variables,
+    )
+
+
+@_command("vehicles", "variables", "--output")
+def _vehicles(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Give the decoded vehicles with a column for each of some variables that were kept."""
+    columns = {variable: variable for variable in options.variables}
+    return with_variables(warehouse.read("decoded"), warehouse.read("further_attributes"), columns)
 
 
 @_command("decode-into", "--target", "--name-limit", "--output")
@@ -236,7 +253,7 @@ def _export_array(warehouse: Warehouse, options: Options) -> None:
     print(export.export_catalog_array(warehouse, options.export, options.run_time))
 
 
-@_command("decode-and-export", "--export", "--lots-per-page", "--add-columns", "--max-columns")
+@_command("decode-and-export", "--export", "--lots-per-page", *_DECODE_ARGUMENTS)
 def _decode_and_export(warehouse: Warehouse, options: Options) -> None:
     """Decode the new VINs, then publish the catalogue."""
     _decode(warehouse, options)

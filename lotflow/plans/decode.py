@@ -19,6 +19,7 @@ from lotflow.sources.scratch import materialize, scratch_scope
 from lotflow.sources.tally import Tally
 from lotflow.sources.warehouse import Warehouse
 from lotflow.vehicles import columns, decoding
+from lotflow.vehicles.variables import pack_variables, variable_profile
 
 
 class Decoded(NamedTuple):
@@ -33,27 +34,37 @@ def decode_vehicles(
     run_time: datetime,
     add_columns: bool = False,
     max_columns: int | None = None,
+    keep_variables: bool = False,
 ) -> Decoded:
     """Decode every staged VIN that has no decoded row yet.
 
     With `add_columns`, a variable for which the table has no column gets one. Stored files are not
     rewritten for that: they read as null in it. If `max_columns` is given, the job stops before
     any write when the table would get more attributes than that.
+
+    With `keep_variables`, such variables go to `further_attributes` instead, however many they are.
     """
+    if add_columns and keep_variables:
+        raise ValueError("New variables either become columns or are kept in objects")
     vins = decoding.undecoded_vins(warehouse.read("staging"), warehouse.read("decoded"))
     if add_columns:
         _add_columns(warehouse, materialize(vins), run_tag(run_time), max_columns)
-    return decode_vins(warehouse, vins, run_tag(run_time))
+    return decode_vins(warehouse, vins, run_tag(run_time), keep_variables)
 
 
 @scratch_scope()
-def decode_vins(warehouse: Warehouse, undecoded: DataFrame, tag: str) -> Decoded:
-    """Decode the distinct VINs in `undecoded`. Variables without a column go to the audit table."""
+def decode_vins(
+    warehouse: Warehouse, undecoded: DataFrame, tag: str, keep_variables: bool = False
+) -> Decoded:
+    """Decode the distinct VINs in `undecoded`. Variables without a column are audited, or kept."""
     decoded, audit = warehouse.table("decoded"), warehouse.table("dropped_attributes")
     vins = materialize(undecoded)
     if vins.isEmpty():
         return Decoded(decoded.no_rows(), audit.no_rows())
     found = look_up(warehouse, vins, warehouse.attributes())
+    if keep_variables:
+        warehouse.table("further_attributes").upsert(pack_variables(vins, found.dropped), tag)
+        found = found._replace(dropped=audit.no_rows())
     audited = Tally(dropped=F.count("*"))
     dropped = audit.upsert(found.dropped, tag, audited)
     tally = Tally(audited, vins=F.count("*"), unknown=F.count_if(~F.col("is_known")))
@@ -93,15 +104,20 @@ def _add_columns(warehouse: Warehouse, vins: DataFrame, tag: str, max_columns: i
 
 
 def profile_decoded(warehouse: Warehouse) -> DataFrame:
-    """One row per attribute column of `decoded`: its variable, and how well it is filled."""
+    """One row per stored variable, in a column or in objects, and how well it is filled."""
+    decoded, further = warehouse.read("decoded"), warehouse.table("further_attributes")
     names = layout(attribute=TEXT, variable=TEXT)
     variables = literal_rows(warehouse.spark, warehouse.attributes().items(), names)
-    return (
+    in_columns = (
         variables.withColumn("is_new", ~F.col("attribute").isin(*ATTRIBUTES))
-        .join(columns.column_profile(warehouse.read("decoded")), "attribute", "left")
+        .join(columns.column_profile(decoded), "attribute", "left")
         .drop("attribute")
         .fillna(0)
     )
+    if not further.versions():
+        return in_columns
+    in_objects = variable_profile(decoded, further.read()).withColumn("is_new", F.lit(True))
+    return in_columns.unionByName(in_objects)
 
 
 def redecode(warehouse: Warehouse, run_time: datetime) -> DataFrame:

@@ -82,6 +82,15 @@ def decode_evolving_schema(
     return decode.profile_decoded(warehouse)
 
 
+def decode_all_variables(
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Decode with all further variables kept in one VARIANT column, and profile what is stored."""
+    warehouse = working_copy(spark, source)
+    decode.decode_vehicles(warehouse, run_time, keep_variables=True)
+    return decode.profile_decoded(warehouse)
+
+
 def redecode_changes(
     spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

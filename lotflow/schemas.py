@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    VariantType,
 )
 
 TEXT = StringType()
@@ -21,6 +22,7 @@ DOUBLE = DoubleType()
 DATE = DateType()
 TIME = TimestampNTZType()
 BYTES = BinaryType()
+VARIANT = VariantType()
 
 AUCTION = ("auction_date", "borough", "location_order")
 PRICE_KEY = ("make", "model", "year")
@@ -113,6 +115,7 @@ STATE = {
     "latest_readings": layout(url=TEXT, texts=ArrayType(TEXT), table=ArrayType(ArrayType(TEXT))),
     "decoded": layout(vin=TEXT, **dict.fromkeys(ATTRIBUTES, TEXT)),
     "decoded_columns": layout(column_name=TEXT, variable=TEXT),
+    "further_attributes": layout(vin=TEXT, variables=VARIANT),
     "dropped_attributes": layout(vin=TEXT, variable=TEXT, value=TEXT),
     "target_audit": layout(target=TEXT, vin=TEXT, name=TEXT, value=TEXT, reason=TEXT),
     "price_aggregates": layout(PRICE_KEY_FIELDS, STATISTICS, last_updated=TIME),
@@ -132,6 +135,7 @@ UPSERT_KEYS = {
     "staging": ("url",),
     "replaced_lots": ("url", "replaced_at"),
     "decoded": ("vin",),
+    "further_attributes": ("vin",),
     "dropped_attributes": ("vin", "variable"),
     "target_audit": ("target", "vin", "name"),
     "price_aggregates": PRICE_KEY,

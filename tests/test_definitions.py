@@ -16,6 +16,7 @@ DEFINED = [name for name in QUERIES if name in PARSED or definitions.is_stated(n
 ROWS_WITHOUT_INPUT = {
     "fallback_parser_accuracy": 5,
     "decode_evolving_schema": 13,
+    "decode_all_variables": 13,
     "daily_run_log": 12,
     "export_catalog_array": 1,
 }
