@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotflow.clock import run_tag
 from lotflow.functions.attributes import fill_sentinel, sentinel_to_null
@@ -34,9 +35,10 @@ NAME_LIMIT = 63
 
 
 class _Target(NamedTuple):
-    """What the audit calls a table, the rows that it has, and the way to add more."""
+    """What the audit calls a table, its columns, the rows that it has, and the way to add more."""
 
     name: str
+    schema: StructType
     existing: DataFrame
     append: Callable[[DataFrame], None]
 
@@ -103,17 +105,17 @@ def migrate_to_database(
 
 def _in_folder(table: PlainTable, tag: str) -> _Target:
     name = full_uri(table.spark, table.location)
-    return _Target(name, table.read(), partial(table.append, tag=tag))
+    return _Target(name, table.schema, table.read(), partial(table.append, tag=tag))
 
 
 def _in_database(database: Database, table: str) -> _Target:
     existing = database.scan(table, split_on="vin")
-    return _Target(table, existing, partial(database.append, table=table))
+    return _Target(table, existing.schema, existing, partial(database.append, table=table))
 
 
 @scratch_scope()
 def _decode(warehouse: Warehouse, target: _Target, tag: str, name_limit: int) -> None:
-    fields = attribute_fields(target.existing.schema)
+    fields = attribute_fields(target.schema)
     vins = materialize(undecoded_vins(warehouse.read("staging"), target.existing))
     if not vins.isEmpty():
         attributes = {column: field.name for column, field in fields.items()}
@@ -124,7 +126,7 @@ def _decode(warehouse: Warehouse, target: _Target, tag: str, name_limit: int) ->
 
 @scratch_scope()
 def _migrate(warehouse: Warehouse, target: _Target, tag: str, name_limit: int) -> None:
-    fields, attributes = attribute_fields(target.existing.schema), warehouse.attributes()
+    fields, attributes = attribute_fields(target.schema), warehouse.attributes()
     vehicles = warehouse.read("decoded").dropDuplicates(["vin"])
     missing = materialize(vehicles.join(target.existing.select("vin").distinct(), "vin", "anti"))
     if missing.isEmpty():
@@ -142,7 +144,7 @@ def _migrate(warehouse: Warehouse, target: _Target, tag: str, name_limit: int) -
 def _load(
     warehouse: Warehouse, target: _Target, texts: DataFrame, homeless: DataFrame, tag: str
 ) -> None:
-    rows, rejects = conform_and_audit(texts, target.existing.schema)
+    rows, rejects = conform_and_audit(texts, target.schema)
     unplaced = homeless.select("vin", *audit_entry(F.col("name"), F.col("value"), F.lit(NO_COLUMN)))
     audited = rejects.union(unplaced).withColumn("target", F.lit(target.name))
     warehouse.table("target_audit").upsert(audited, tag)

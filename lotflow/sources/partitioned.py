@@ -6,6 +6,7 @@ an upsert, and only a partition whose own history has grown long is rewritten.
 """
 
 import dataclasses
+import re
 from collections.abc import Collection, Sequence
 from itertools import chain, zip_longest
 
@@ -24,6 +25,8 @@ PARTITIONS = 16
 # A partition that is made of more writes than this is folded into one before the next.
 WRITES_PER_FOLD = 24
 
+_PART_OF = "part_of_"
+
 _Histories = dict[int, list[Version]]
 
 
@@ -51,14 +54,14 @@ class PartitionedTable(StateTable):
 
     @property
     def _folder_column(self) -> str:
-        return f"part_of_{self.partitions}"
+        return f"{_PART_OF}{self.partitions}"
 
     def _partition(self) -> Column:
         values = (F.col(name).cast(self.schema[name].dataType) for name in self.partition_by)
         return F.pmod(F.xxhash64(*values), F.lit(self.partitions))
 
     def _histories(self, as_of: Version | None = None) -> tuple[list[Version], _Histories]:
-        """The versions up to the last undivided one, and each partition's subfolders after it."""
+        """The versions from before the present division, and each partition's subfolders since."""
         versions, prefix = self.versions(as_of), f"{self._folder_column}="
         histories: _Histories = {number: [] for number in range(self.partitions)}
         unfolded = set(histories)
@@ -77,7 +80,7 @@ class PartitionedTable(StateTable):
         return versions, histories
 
     def _read_partitions(self, numbers: Collection[int], as_of: Version | None = None) -> DataFrame:
-        undivided, histories = self._histories(as_of)
+        earlier, histories = self._histories(as_of)
         layers = {number: in_layers(histories[number]) for number in numbers}
 
         def merge(group: list[int]) -> DataFrame:
@@ -85,9 +88,9 @@ class PartitionedTable(StateTable):
             stacks = zip_longest(*(layers[number] for number in group), fillvalue=[])
             shared = [list(chain(*alike)) for alike in stacks]
             unfolded = [n for n in group if all(each.kind != FOLD for each in histories[n])]
-            if not (undivided and unfolded):
+            if not (earlier and unfolded):
                 return self._merge(shared)
-            oldest = self._merge(in_layers(undivided))
+            oldest = self._read_earlier(earlier)
             if len(unfolded) < self.partitions:
                 oldest = oldest.filter(self._partition().isin(unfolded))
             return self._merge(shared, oldest)
@@ -97,6 +100,13 @@ class PartitionedTable(StateTable):
         groups = [merge(group) for group in (settled, overridden) if group]
         return union_all(groups) if groups else self.no_rows()
 
+    def _read_earlier(self, versions: Sequence[Version]) -> DataFrame:
+        """The table after `versions`, of which the last is undivided or divided otherwise."""
+        names = self._listings.get(versions[-1].path) or [""]
+        if divided := re.match(rf"{_PART_OF}(\d+)=", names[0]):
+            return dataclasses.replace(self, partitions=int(divided[1])).read(as_of=versions[-1])
+        return self._merge(in_layers(versions))
+
     def _make_room(self, kind: str, tag: str) -> None:
         if kind not in (SNAPSHOT, FOLD) and len(self.versions()) > WRITES_PER_FOLD:
             histories = self._histories()[1].items()

@@ -76,6 +76,8 @@ def _writes_after(
     warehouse: Warehouse, table: str, number: str, except_by: str | None = None
 ) -> DataFrame:
     folder = warehouse.table(table).folder
+    # Listing the commits reveals the files of a writer that stopped just after its own.
+    folder.committed()
     appended = warehouse.inputs.stream(table, folder.appends_after(number))
     if except_by:
         appended = appended.filter(~F.col("_metadata.file_path").contains(f"-{except_by}_"))
