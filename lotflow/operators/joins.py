@@ -45,6 +45,20 @@ def drop_listed(rows: DataFrame, keys: DataFrame, match_nulls: bool = False) ->
     return lookup(rows, keys, keys.columns, "left_anti", match_nulls)
 
 
+def drop_listed_in_place(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """`drop_listed` for wide rows and a long stored list. Nulls match each other.
+
+    A Bloom filter of the list stops most of the wanted rows where they lie. The keys that it takes
+    for listed ones are found from the key columns alone, and a second filter picks out their rows.
+    Only those few are shuffled.
+    """
+    listed = BloomFilter.of(keys)
+    suspects = listed.passed(rows.select(keys.columns)).distinct()
+    mistaken = materialize(drop_listed(suspects, keys, match_nulls=True))
+    cleared = keep_listed(BloomFilter.of(mistaken).passed(rows), mistaken, match_nulls=True)
+    return listed.stopped(rows).union(cleared)
+
+
 def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:
     """The distinct values of `columns`. Repeats collapse before the shuffle."""
     return rows.select(*columns).distinct()

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotflow.operators.bloom import BloomFilter
-from lotflow.operators.joins import one_row_per_key
+from lotflow.operators.joins import drop_listed_in_place, one_row_per_key
 from lotflow.plans import reading
 from lotflow.prices import pages
 from lotflow.sources.pdf import read_plain_pdf
@@ -36,6 +36,13 @@ def test_keys_may_be_null_or_of_a_narrower_type_and_lists_empty(spark):
     assert BloomFilter.of(keys.limit(0)).passed(rows).isEmpty()
 
 
+def test_listed_rows_are_dropped_exactly_however_crowded_the_filter(spark, monkeypatch):
+    monkeypatch.setattr("lotflow.operators.bloom._BITS_PER_KEY", 4)
+    rows = urls(spark, 3000).union(urls(spark, 1500, 2500)).withColumn("body", F.upper("url"))
+    assert BloomFilter.of(urls(spark, 2000)).passed(rows).count() > 2600
+    assert_rows(drop_listed_in_place(rows, urls(spark, 2000)), rows.filter("url LIKE '%-2___.pdf'"))
+
+
 def test_pending_bodies_are_read_where_they_lie(
     spark, table, shuffled_columns, many_partitions, monkeypatch
 ):
