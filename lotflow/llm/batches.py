@@ -87,14 +87,19 @@ class Words(NamedTuple):
 
     def distinct_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word."""
-        spellings = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        return hashes_of(self.distinct)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         return self.distinct_hashes()[self.codes]
 
 
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def scramble(hashes: np.ndarray) -> np.ndarray:
     """Other 64-bit hashes, of which every part depends on the given ones."""
     spread = hashes * _MULTIPLIER

@@ -1,24 +1,29 @@
 """Exact nearest neighbours among sparse vectors, from a block-max inverted index.
 
-After Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011). Every
-posting list is cut at the same example numbers, and the largest weight of each block is kept. The
-maxima bound what any example of a block can score. A query opens its most promising blocks first,
-and of the others only those that could still change its result. Queries are taken in batches, so
-that a block is read once for all that need it.
+After Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011). Similar
+examples get adjacent places, and those are cut into blocks. A query reads the short posting lists
+of its own terms whole, since bounding them would cost as much. The long lists are kept by block,
+with their largest weight in each. So the maxima bound what any example of a block can still gain.
+A query opens its most promising blocks first, and of the others only those that could change its
+result.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from lotflow.llm.batches import bounds_of, cut_by_weight, ranges
 
 # Similarities are rounded to this many decimals, so that the order of summing decides no tie.
-_DECIMALS = 9
-# A query's blocks are opened in waves, which end at these ranks by bound.
-_WAVES = (1, 4, 16)
-# How many weights a batch of queries takes up when written out densely.
-_BATCH_CELLS = 1 << 22
+DECIMALS = 9
+# A posting list is long if it has more than one in so many examples.
+_LONG_LIST = 12
+# How many blocks a query opens before any is ruled out.
+_FIRST_BLOCKS = 4
+# How many scores and weights a batch of queries holds at once.
+_BATCH_CELLS = 1 << 20
 
 
 class Vectors(NamedTuple):
@@ -28,29 +33,33 @@ class Vectors(NamedTuple):
     weights: np.ndarray
     lengths: np.ndarray
 
+    @classmethod
+    def join(cls, parts: Iterable["Vectors"]) -> "Vectors":
+        """The vectors of all `parts`, in their order."""
+        nothing = cls(np.zeros(0, np.int32), np.zeros(0), np.zeros(0, int))
+        return cls(*map(np.concatenate, zip(nothing, *parts)))
+
     def owners(self) -> np.ndarray:
         """For each entry, the number of its vector."""
-        return np.repeat(np.arange(len(self.lengths)), self.lengths)
+        return np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
 
     def take(self, rows: np.ndarray | slice) -> "Vectors":
         """Some of the vectors."""
-        entries = ranges(bounds_of(self.lengths)[rows], self.lengths[rows])
+        entries = ranges(bounds_of(self.lengths)[:-1][rows], self.lengths[rows])
         return Vectors(self.terms[entries], self.weights[entries], self.lengths[rows])
 
+    def keep(self, wanted: np.ndarray) -> "Vectors":
+        """All of the vectors, with only some of their entries."""
+        lengths = np.diff(bounds_of(wanted)[bounds_of(self.lengths)])
+        return Vectors(self.terms[wanted], self.weights[wanted], lengths)
 
-class _Block(NamedTuple):
-    """The postings of some `examples`. No zero is stored, however many `terms` they have."""
-
-    examples: np.ndarray
-    terms: np.ndarray
-    cells: np.ndarray
-    weights: np.ndarray
+    def squares(self) -> np.ndarray:
+        """For each vector, the sum of its squared weights."""
+        return np.bincount(self.owners(), self.weights**2, len(self.lengths)).astype(float)
 
-    def dense(self) -> np.ndarray:
-        """The weights, with a row for each term and a column for each example."""
-        matrix = np.zeros(len(self.terms) * len(self.examples))
-        matrix[self.cells] = self.weights
-        return matrix.reshape(len(self.terms), -1)
+    def normalised(self) -> "Vectors":
+        """The vectors scaled to length one."""
+        return self._replace(weights=self.weights / np.sqrt(self.squares())[self.owners()])
 
 
 class Neighbours(NamedTuple):
@@ -61,81 +70,143 @@ class Neighbours(NamedTuple):
     blocks_opened: np.ndarray
 
 
-class BlockMaxIndex:
-    """The postings of some example vectors, by block and term."""
+class _Block(NamedTuple):
+    """The long lists at some `places`: a row of `weights` for each of the `terms` found there."""
 
-    def __init__(self, examples: Vectors, n_terms: int, block_size: int = 128):
-        groups = _similar_groups(examples, block_size)
-        self._blocks = []
-        self._maxima = np.zeros((n_terms, len(groups)))
-        for number, members in enumerate(groups):
-            vectors = examples.take(members)
-            terms, rows = np.unique(vectors.terms, return_inverse=True)
-            block = _Block(members, terms, rows * len(members) + vectors.owners(), vectors.weights)
-            self._blocks.append(block)
-            self._maxima[terms, number] = block.dense().max(axis=1)
+    places: slice
+    terms: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, examples: Vectors, first: int) -> "_Block":
+        terms, rows = np.unique(examples.terms, return_inverse=True)
+        weights = np.zeros((len(terms), len(examples.lengths)))
+        weights[rows, examples.owners()] = examples.weights
+        return cls(slice(first, first + len(examples.lengths)), terms, weights)
 
-    def nearest(self, queries: Vectors, k: int, without: np.ndarray | None = None) -> Neighbours:
+
+class _ShortLists(NamedTuple):
+    """For each term, the bytes of its postings' `places`, out of `size`, and of their `weights`.
+
+    Arrow copies the bytes of a list in one piece, which is far faster than picking postings.
+    """
+
+    size: int
+    lengths: np.ndarray
+    places: pa.Array
+    weights: pa.Array
+
+    @classmethod
+    def of(cls, examples: Vectors, places: np.ndarray, n_terms: int) -> "_ShortLists":
+        by_term, lengths = np.argsort(examples.terms), np.bincount(examples.terms, None, n_terms)
+
+        def lists(values: np.ndarray) -> pa.Array:
+            buffers = map(pa.py_buffer, (bounds_of(lengths) * values.itemsize, values[by_term]))
+            return pa.Array.from_buffers(pa.large_binary(), n_terms, [None, *buffers])
+
+        owners = np.repeat(places.astype(np.int32), examples.lengths)
+        return cls(len(places), lengths, lists(owners), lists(examples.weights))
+
+    def products(self, queries: Vectors) -> np.ndarray:
+        """For each query and place, the dot product over these terms."""
+        terms, firsts = pa.array(queries.terms), bounds_of(queries.lengths).tolist()
+        lengths, products = self.lengths[queries.terms], np.zeros((len(firsts) - 1, self.size))
+        for row in np.flatnonzero(queries.lengths).tolist():
+            own = slice(firsts[row], firsts[row + 1])
+            places = self.places.take(terms[own]).buffers()[2]
+            weights = self.weights.take(terms[own]).buffers()[2]
+            parts = np.repeat(queries.weights[own], lengths[own])
+            parts *= np.frombuffer(weights, np.float64, len(parts))
+            np.add.at(products[row], np.frombuffer(places, np.int32, len(parts)), parts)
+        return products
+
+
+class BlockMaxIndex:
+    """The postings of some example vectors. Every term of every example is in it."""
+
+    def __init__(self, examples: Vectors, n_terms: int, block_size: int = 256):
+        holders = np.bincount(examples.terms, minlength=n_terms)
+        is_long = holders * _LONG_LIST > len(examples.lengths)
+        self._long_numbers = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32)
+        long, short = self._divide(examples)
+
+        groups = _similar_groups(long, block_size)
+        self._examples = np.concatenate([np.zeros(0, int), *groups])
+        self._firsts = bounds_of(np.array([len(group) for group in groups], int))[:-1]
+        self._short = _ShortLists.of(short, np.argsort(self._examples), n_terms)
+        self._blocks = [_Block.of(long.take(group), at) for group, at in zip(groups, self._firsts)]
+        self._maxima = np.zeros((is_long.sum(), len(groups)))
+        for number, block in enumerate(self._blocks):
+            self._maxima[block.terms, number] = block.weights.max(axis=1)
+
+    def nearest(self, queries: Vectors, k: int) -> Neighbours:
         """Each query's `k` examples with the largest positive dot products, largest first.
 
         Of tied examples the earlier comes first. Places that stay empty have the similarity 0.
-        `without` names one example per query that is passed over.
         """
-        count, n_terms = len(queries.lengths), len(self._maxima)
+        count, cells = len(queries.lengths), len(self._examples) + len(self._maxima)
         found = Neighbours(np.full((count, k), -1), np.zeros((count, k)), np.zeros(count, int))
-        without = np.full(count, -1) if without is None else without
-        for rows in cut_by_weight(np.full(count, n_terms + len(self._blocks)), _BATCH_CELLS):
-            batch = queries.take(rows)
-            dense = np.zeros((n_terms, len(batch.lengths)))
-            dense[batch.terms, batch.owners()] = batch.weights
-            self._search(dense, without[rows], Neighbours(*(part[rows] for part in found)))
+        if self._blocks:
+            for rows in cut_by_weight(np.full(count, cells), _BATCH_CELLS):
+                self._search(queries.take(rows), Neighbours(*(part[rows] for part in found)))
         return found
 
-    def _search(self, queries: np.ndarray, without: np.ndarray, found: Neighbours) -> None:
-        """Fill `found` for the queries in the columns of a dense matrix."""
-        bounds = queries.T @ self._maxima
-        waves = np.full(bounds.shape, len(_WAVES))
-        ranked = np.argsort(-bounds)
-        for wave, end in reversed(list(enumerate(_WAVES))):
-            np.put_along_axis(waves, ranked[:, :end], wave, axis=1)
-        for wave in range(len(_WAVES) + 1):
-            for block, bound in zip(self._blocks, (bounds * (waves == wave)).T.copy()):
-                to_beat = found.similarities[:, -1] - 10.0**-_DECIMALS
-                rows = np.flatnonzero(bound > np.maximum(to_beat, 0))
-                if len(rows):
-                    found.blocks_opened[rows] += 1
-                    products = block.dense().T @ queries[block.terms].take(rows, axis=1)
-                    improves = products.max(axis=0) > to_beat[rows]
-                    rows, products = rows[improves], products.T[improves].round(_DECIMALS)
-                    products[block.examples == without[rows, None]] = 0
-                    _merge(found, rows, block.examples, products)
+    def _divide(self, vectors: Vectors) -> tuple[Vectors, Vectors]:
+        """The entries in long lists, with the numbers of those, and the entries in short ones."""
+        numbers = self._long_numbers[vectors.terms]
+        return vectors._replace(terms=numbers).keep(numbers >= 0), vectors.keep(numbers < 0)
+
+    def _search(self, queries: Vectors, found: Neighbours) -> None:
+        (long, short), k = self._divide(queries), found.examples.shape[1]
+        scores = self._short.products(short)
+        weights = np.zeros((len(scores), len(self._maxima)))
+        weights[long.owners(), long.terms] = long.weights
+        gains = weights @ self._maxima
+        bounds = np.maximum.reduceat(scores, self._firsts, axis=1) + gains
+
+        def add_blocks(wanted: np.ndarray) -> None:
+            found.blocks_opened[:] += wanted.sum(axis=1)
+            for block, rows in zip(self._blocks, map(np.flatnonzero, wanted.T)):
+                scores[rows, block.places] += weights[rows].take(block.terms, 1) @ block.weights
+
+        is_first = np.argsort(-bounds).argsort() < _FIRST_BLOCKS
+        add_blocks(is_first & (gains > 0))
+        add_blocks(~is_first & (gains > 0) & (bounds > _to_beat(scores, k)))
+        rows, places = np.divmod(np.flatnonzero(scores > _to_beat(scores, k)), scores.shape[1])
+        _keep_best(found, rows, self._examples[places], scores[rows, places].round(DECIMALS))
+
+
+def _to_beat(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each row, a score of 0 or more that all exceed which may tie with its `k` highest."""
+    place = max(scores.shape[1] - k, 0)
+    return np.maximum(np.partition(scores, place)[:, place, None] - 2 * 10.0**-DECIMALS, 0)
+
+
+def _keep_best(found: Neighbours, rows: np.ndarray, examples: np.ndarray, scores: np.ndarray):
+    """Fill `found` from candidates that come row by row."""
+    order = np.lexsort((examples, -scores, rows))
+    ranks = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    fits = ranks < found.examples.shape[1]
+    found.examples[rows[fits], ranks[fits]] = examples[order][fits]
+    found.similarities[rows[fits], ranks[fits]] = scores[order][fits]
 
 
 def _similar_groups(examples: Vectors, size: int) -> list[np.ndarray]:
-    """The examples that have terms, in groups of at most `size`. Like ones keep the maxima tight.
+    """The examples in groups of at most `size`. Like ones keep the maxima tight.
 
     A group is divided, again and again, at the mean weight of the term that varies most within it.
     """
-    waiting, groups = [np.flatnonzero(examples.lengths)], []
+    waiting, groups = [np.arange(len(examples.lengths))], []
     while waiting:
         members = waiting.pop()
         if len(members) > size:
             vectors = examples.take(members)
-            sums, squares = (np.bincount(vectors.terms, vectors.weights**n) for n in (1, 2))
+            sums, squares = (np.bincount(vectors.terms, vectors.weights**n, 1) for n in (1, 2))
             is_term = vectors.terms == np.argmax(squares - sums**2 / len(members))
-            weights = np.bincount(vectors.owners(), vectors.weights * is_term)
+            weights = np.bincount(vectors.owners(), vectors.weights * is_term, len(members))
             least = max(size // 3, 1)
             light = np.clip(np.sum(weights <= weights.mean()), least, len(members) - least)
             waiting += np.split(members[np.argsort(weights)], [light])
         elif len(members):
             groups.append(members)
     return groups
-
-
-def _merge(found: Neighbours, rows: np.ndarray, examples: np.ndarray, products: np.ndarray) -> None:
-    """Keep, in the given rows, the best of the neighbours so far and of some further examples."""
-    candidates = np.hstack([found.examples[rows], np.broadcast_to(examples, products.shape)])
-    similarities = np.hstack([found.similarities[rows], products])
-    best = np.lexsort((candidates, -similarities))[:, : found.examples.shape[1]]
-    found.examples[rows] = np.take_along_axis(candidates, best, axis=1)
-    found.similarities[rows] = np.take_along_axis(similarities, best, axis=1)

@@ -1,77 +1,119 @@
-"""Bags of terms: counting them in texts, and choosing those that tell two classes apart.
+"""Bags of terms, in which every word of a text counts, and the stems that tell two classes apart.
 
-A text's terms are its lower-cased runs of letters and digits, and their stems. A stem is the
-first three to seven letters of a word, which ties inflected forms together in any language.
+A word is a lower-cased run of letters and digits. Its stems are its first three to seven letters,
+if more follow; they tie inflected forms together in any language. A word that has a telling stem is
+counted under it. Any other word is a term of its own. Terms are known by their 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotflow.llm.batches import Words, bounds_of, lists_of, ranges, text_batches
+from lotflow.llm.batches import Words, bounds_of, hashes_of, ranges, text_batches
+from lotflow.llm.block_max import Vectors
 from lotflow.sources.inputs import use_all_cores
-from lotflow.sources.scratch import materialize
+from lotflow.sources.scratch import materialize, scratch_scope
 
 STEM_LENGTHS = range(3, 8)
-_BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
-_BATCH_BYTES = 4 << 20
+BATCH_BYTES = 4 << 20
+_BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
 
-def count_terms(docs: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Replace `text` by its `terms`, as ascending numbers in `vocabulary`, and their `counts`."""
-    known = pa.array(vocabulary, pa.string())
+class Bags(NamedTuple):
+    """The `counts` of some texts' terms, which are numbered by their place in `hashes`."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, _BATCH_BYTES):
-            _, owners, terms, counts = _bags(batch["text"], known)
-            lengths = np.bincount(owners, minlength=len(batch))
-            yield (
-                batch.drop_columns("text")
-                .append_column("terms", lists_of(terms.astype(np.int32), lengths))
-                .append_column("counts", lists_of(counts.astype(np.int32), lengths))
-            )
+    hashes: np.ndarray
+    counts: Vectors
+
+
+class Stems(NamedTuple):
+    """Whole words, and stems that end in `*`, by their falling likelihood-ratio `statistics`."""
+
+    names: list[str]
+    statistics: list[float]
 
-    lists = dict.fromkeys(("terms", "counts"), F.lit(None).cast("array<int>"))
-    return use_all_cores(docs).mapInArrow(count, docs.drop("text").withColumns(lists).schema)
+    def hashes(self) -> np.ndarray:
+        """The terms that the stems stand for."""
+        return hashes_of(pa.array(self.names, pa.string())).view(np.int64)
 
+    def bags(self, texts: pa.Array) -> Bags:
+        """Count every word of the texts, under the most telling of its stems if it has one."""
+        stretches, words, sources = _distinct_words(texts)
+        terms, names = hashes_of(words).view(np.int64), pa.array(self.names, pa.string())
+        is_suspect = pc.is_in(_opening(words), _opening(names)).to_numpy(zero_copy_only=False)
+        forms, owners = _with_stems(words.filter(is_suspect), np.flatnonzero(is_suspect))
+        best = np.full(len(words), len(names))
+        np.minimum.at(best, owners, pc.index_in(forms, names).fill_null(len(names)).to_numpy())
+        terms[best < len(names)] = self.hashes()[best[best < len(names)]]
+        numbers, hashes = pd.factorize(terms)
+        return Bags(hashes, _count(stretches, sources, numbers))
 
-def choose_vocabulary(examples: DataFrame, common: int) -> list[str]:
-    """Every term that gives away a `label` of 0 or 1, and the `common` commonest.
 
-    A term does so if its likelihood-ratio statistic G exceeds twice the logarithm of the number of
-    terms: about the most that chance gives any of so many, if no example is a copy of another.
+@scratch_scope()
+def telling_stems(examples: DataFrame) -> Stems:
+    """Every word and stem of the examples' `text` that gives away their `label` of 0 or 1.
+
+    One does so if its likelihood-ratio statistic G exceeds twice the logarithm of their number:
+    about the most that chance gives any of so many, if no example is a copy of another.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, _BATCH_BYTES):
-            names, owners, terms, _ = _bags(batch["text"])
-            is_positive = batch["label"].to_numpy()[owners] == 1
+        for batch in text_batches(batches, BATCH_BYTES):
+            stretches, words, sources = _distinct_words(batch["text"])
+            forms, sources = _with_stems(words, sources)
+            encoded = forms.dictionary_encode()
+            names, held = encoded.dictionary, _count(stretches, sources, encoded.indices.to_numpy())
+            is_positive = batch["label"].to_numpy()[held.owners()] == 1
             yield pa.record_batch(
                 {
-                    "term": names,
-                    "ones": np.bincount(terms[is_positive], minlength=len(names)),
-                    "zeros": np.bincount(terms[~is_positive], minlength=len(names)),
+                    "name": names,
+                    "ones": np.bincount(held.terms[is_positive], minlength=len(names)),
+                    "zeros": np.bincount(held.terms[~is_positive], minlength=len(names)),
                 }
             )
 
-    counted = use_all_cores(examples).mapInArrow(count, "term string, ones long, zeros long")
+    counted = use_all_cores(examples).mapInArrow(count, "name string, ones long, zeros long")
     totals = materialize(
-        counted.groupBy("term").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"))
+        counted.groupBy("name").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"))
     )
     sizes = dict(examples.groupBy("label").count().collect())
     ones, zeros = F.col("ones"), F.col("zeros")
     all_ones, all_zeros = F.lit(sizes.get(1, 0)), F.lit(sizes.get(0, 0))
     apart = _log_likelihood(ones, zeros) + _log_likelihood(all_ones - ones, all_zeros - zeros)
-    g = 2 * (apart - _log_likelihood(all_ones, all_zeros))
-    significant = totals.filter(g > 2 * math.log(max(totals.count(), 2)))
-    chosen = significant.select("term").collect()
-    chosen += totals.orderBy((ones + zeros).desc(), "term").limit(common).collect()
-    return sorted({row.term for row in chosen})
+    g = F.round(2 * (apart - _log_likelihood(all_ones, all_zeros)), 6)
+    found = totals.filter(g > 2 * math.log(max(totals.count(), 2))).select("name", g).collect()
+    return _most_specific(dict(found))
+
+
+def count_holders(docs: DataFrame, stems: Stems) -> DataFrame:
+    """Every `term` of the texts with its number of `holders`. A batch names a term only once."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, BATCH_BYTES):
+            hashes, counts = stems.bags(batch["text"])
+            yield pa.record_batch({"term": hashes, "holders": np.bincount(counts.terms)})
+
+    counted = use_all_cores(docs.select("text")).mapInArrow(count, "term long, holders long")
+    return counted.groupBy("term").agg(F.sum("holders").alias("holders"))
+
+
+def _most_specific(statistics: dict[str, float]) -> Stems:
+    """Without the stems that owe their standing to a longer one, or to a single word."""
+
+    def standing(name: str) -> tuple:
+        return statistics.get(name, 0), name.endswith("*"), name
+
+    pairs = ((f"{name[:length]}*", name) for name in statistics for length in STEM_LENGTHS)
+    outdone = {stem for stem, name in pairs if standing(stem) < standing(name)}
+    names = sorted(statistics.keys() - outdone, key=standing, reverse=True)
+    return Stems(names, [statistics[name] for name in names])
 
 
 def _log_likelihood(ones: Column, zeros: Column) -> Column:
@@ -80,34 +122,37 @@ def _log_likelihood(ones: Column, zeros: Column) -> Column:
     return sum(parts)
 
 
-def _bags(
-    texts: pa.Array, vocabulary: pa.Array | None = None
-) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The vocabulary, by default all terms, and each (text, term, count) that occurs, in order."""
-    # Only the distinct stretches between white space go through the pattern.
+def _distinct_words(texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray]:
+    """The stretches between white space, and the words of the distinct ones with their sources."""
     stretches = Words.split(texts)
     lowered = pc.utf8_lower(stretches.distinct.cast(pa.string()))
-    pieces = pc.split_pattern_regex(lowered, _BETWEEN_TERMS)
-    found, sources = _with_stems(pieces.flatten(), pc.list_parent_indices(pieces).to_numpy())
-
-    if vocabulary is None:
-        vocabulary = found.unique()
-    numbers = pc.index_in(found, value_set=vocabulary).fill_null(-1).to_numpy()
-    sources, numbers = sources[numbers >= 0], numbers[numbers >= 0]
-    per_stretch = np.bincount(sources, minlength=len(lowered))
+    pieces = pc.split_pattern_regex(lowered, _BETWEEN_WORDS)
+    is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
+    sources = pc.list_parent_indices(pieces).to_numpy()
+    return stretches, pieces.flatten().filter(is_word), sources[is_word]
+
+
+def _count(stretches: Words, sources: np.ndarray, numbers: np.ndarray) -> Vectors:
+    """How often each text has each term, if the stretches `sources` hold the terms `numbers`."""
+    per_stretch = np.bincount(sources, minlength=len(stretches.distinct))
     lengths = per_stretch[stretches.codes]
     terms = numbers[np.argsort(sources)][ranges(bounds_of(per_stretch)[stretches.codes], lengths)]
     cells = np.repeat(stretches.owners(), lengths) << 32 | terms
     cells, counts = np.unique(cells, return_counts=True)
-    return vocabulary, cells >> 32, cells & 0xFFFFFFFF, counts
+    sizes = np.bincount(cells >> 32, minlength=len(stretches.lengths))
+    return Vectors(cells & 0xFFFFFFFF, counts, sizes)
+
+
+def _opening(words: pa.Array) -> pa.Array:
+    return pc.utf8_slice_codeunits(words, 0, STEM_LENGTHS[0])
 
 
 def _with_stems(words: pa.Array, sources: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The words that are not empty and their stems, which end in `*`, each with its source."""
+    """The words and their stems, each with its source."""
     letters = pc.utf8_length(words).to_numpy()
-    terms, origins = [words.filter(letters > 0)], [sources[letters > 0]]
+    forms, origins = [words], [sources]
     for length in STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(words.filter(letters >= length), 0, length)
-        terms.append(pc.binary_join_element_wise(stems, "*", ""))
-        origins.append(sources[letters >= length])
-    return pa.concat_arrays(terms), np.concatenate(origins)
+        stems = pc.utf8_slice_codeunits(words.filter(letters > length), 0, length)
+        forms.append(pc.binary_join_element_wise(stems, "*", ""))
+        origins.append(sources[letters > length])
+    return pa.concat_arrays(forms), np.concatenate(origins)

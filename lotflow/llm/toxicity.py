@@ -1,82 +1,63 @@
 """Scoring toxicity by the votes of the nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms that tell the labels apart, and over the commonest terms,
-against which those are few or many. With all terms, the nearest examples would be the ones on the
-same subject. Each document's exact nearest examples by cosine come from a block-max index. Their
-votes are weighted by distance, after Dudani (1976), and become a probability by a logistic curve
-that is fitted to the examples, each left out of its own vote.
+Each document's exact nearest examples by TF-IDF cosine, over all its terms, come from a block-max
+index. Their votes are weighted by distance, after Dudani (1976), and become a probability by a
+logistic curve that is fitted to the examples, each left out of its own vote.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotflow.llm.batches import lists_of, tidily
-from lotflow.llm.block_max import BlockMaxIndex, Vectors
 from lotflow.llm.corpus import broadcast_if_few, documents
 from lotflow.llm.jaccard import jaccard_groups
-from lotflow.llm.terms import choose_vocabulary, count_terms
-from lotflow.sources.scratch import materialize, materialize_result
+from lotflow.llm.neighbours import ExampleSearch
+from lotflow.sources.scratch import materialize_result
 
-_VOTES = (
-    "doc_id long, vote double, "
-    "evidence array<struct<doc_id: long, toxic: int, similarity: double>>"
-)
-# The weight of a vote for "not toxic" that every text gets, so that remote examples prove little.
-_BENEFIT_OF_DOUBT = 0.25
-_SEARCHES_PER_TASK = 10_000
+_EVIDENCE = "array<struct<doc_id: long, toxic: int, similarity: double>>"
+# Every text gets the vote of one identical example that is not toxic, so remote ones prove little.
+_BENEFIT_OF_DOUBT = 1.0
+# No example may take more than one in so many of the bytes of all.
+_LEAST_EXAMPLES = 64
 
 
 @dataclass(frozen=True)
 class NeighbourSettings:
-    """How many examples vote, and the bounds on the model that every task gets.
+    """How many examples vote, and the bounds on the sample of labelled documents that they are.
 
-    The examples are at most `max_examples` labelled documents, one per group of copies, chosen by
-    a hash of their id. They are described by all telling terms and `common_terms` common ones.
+    The sample takes one document per group of copies, in the order of a hash of their ids, until
+    it has `max_examples` or `max_example_bytes` of text. The index is about twice that size.
     """
 
     neighbours: int = 15
     max_examples: int = 20_000
-    common_terms: int = 32
+    max_example_bytes: int = 32 << 20
 
     def __post_init__(self):
-        if min(self.neighbours, self.max_examples) < 1:
-            raise ValueError("The numbers of neighbours and examples must be positive")
-
-
-@dataclass(frozen=True)
-class Voters:
-    """What every task needs: the examples in an index, by ascending id, and the term weights."""
-
-    index: BlockMaxIndex
-    ids: np.ndarray
-    labels: np.ndarray
-    idf: np.ndarray
-    neighbours: int
+        if min(self.neighbours, self.max_examples, self.max_example_bytes) < 1:
+            raise ValueError("The numbers of neighbours, examples and bytes must be positive")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The terms, the examples that vote, and the curve that turns a vote into a probability."""
+    """The examples, how many of them vote, and the curve that turns a vote into a probability."""
 
-    vocabulary: list[str]
-    voters: Voters
+    examples: ExampleSearch
+    neighbours: int
     intercept: float
     slope: float
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score any documents, with the columns and rules of `fit_and_score`."""
-        return self.score_bags(count_terms(documents(docs), self.vocabulary))
+        return self.judge(self.examples.nearest(documents(docs), self.neighbours))
 
-    def score_bags(self, bags: DataFrame) -> DataFrame:
-        """Score documents whose terms are already counted."""
+    def judge(self, found: DataFrame) -> DataFrame:
+        """Score documents whose `nearest` examples are known."""
         score = 1 / (1 + F.exp(-(self.intercept + self.slope * F.col("vote"))))
-        return _votes(self.voters, bags).select("doc_id", score.alias("score"), "vote", "evidence")
+        voted = _with_vote(found, F.col("nearest"), self.neighbours)
+        return voted.select("doc_id", score.alias("score"), "vote", "evidence")
 
 
 def fit_and_score(
@@ -89,31 +70,25 @@ def fit_and_score(
     first and tied ones by id.
 
     A text that shares no term with an example, such as a null or empty one, gets the lowest
-    score. Without any example all scores are nearly 0. Null labels and labels of absent
+    score. Texts of any length are scored whole, but one of over a 64th of the sample's bytes is no
+    example. Without any example all scores are nearly 0. Null labels and labels of absent
     documents are ignored; of conflicting labels for one text, toxic counts. Rows without an id are
-    left out, rows with one id count once, and other columns are ignored.
+    left out, rows with one id count once, other columns are ignored, and no rows give no rows.
 
     Labelled texts that are equal but for white space, or near copies by `jaccard_groups`, make one
     example. It has the label of most of these texts, in a tie toxic, and is the first that has it.
     """
-    rows = documents(docs)
-    examples = materialize_result(
-        docs.sparkSession, lambda: _choose_examples(rows, labels, settings.max_examples)
-    )
-    vocabulary = choose_vocabulary(examples, settings.common_terms)
-    bags = materialize(count_terms(rows, vocabulary))
-    idf = _inverse_frequencies(bags, len(vocabulary))
-
-    example_bags = materialize(bags.join(broadcast_if_few(examples.drop("text")), "doc_id"))
-    known = example_bags.toArrow().sort_by("doc_id")
-    index = BlockMaxIndex(_unit_vectors(known, idf), len(vocabulary))
-    ids, truth = known["doc_id"].to_numpy(), known["label"].to_numpy()
-    voters = Voters(index, ids, truth, idf, settings.neighbours)
+    rows, k = documents(docs), settings.neighbours
+    sample = materialize_result(docs.sparkSession, lambda: _sample(rows, labels, settings))
+    examples = ExampleSearch.build(rows, sample)
+    # With one neighbour to spare, an example can be left out of its own vote.
+    found = examples.nearest(rows, k + 1)
 
-    trials = _votes(voters, _in_tasks(example_bags), leave_out=True).drop("evidence").toArrow()
-    intercept, slope = fit_logistic(trials.sort_by("doc_id")["vote"].to_numpy(), truth)
-    model = ToxicityModel(vocabulary, voters, intercept, slope)
-    return model, model.score_bags(_in_tasks(bags))
+    others = F.filter("nearest", lambda example: example["doc_id"] != F.col("doc_id"))
+    own = found.join(broadcast_if_few(sample.drop("text")), "doc_id")
+    trials = _with_vote(own, others, k).select("vote", "label").toArrow().sort_by("vote")
+    model = ToxicityModel(examples, k, *fit_logistic(*map(np.array, trials.columns)))
+    return model, model.judge(found)
 
 
 def fit_logistic(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -133,17 +108,46 @@ def fit_logistic(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
-def _choose_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` labelled documents. Copies go first, so that they take up no places."""
+def _with_vote(found: DataFrame, nearest: Column, k: int) -> DataFrame:
+    """Add the first `k` of the `nearest` as `evidence`, and the share of it that says toxic.
+
+    An example weighs the cube of its cosine, times a factor that falls with distance from one at
+    the nearest to nothing at the `k`-th. Tied examples count alike.
+    """
+    cosines = F.col("evidence.similarity")
+    floor = F.zeroifnull(F.get(cosines, k - 1)) - 1e-6
+
+    def weigh(cosine: Column) -> Column:
+        return cosine**3 * (cosine - F.col("floor")) / (F.get(cosines, 0) - F.col("floor"))
+
+    def total(values: Column | str) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    toxic = F.zip_with("weights", "evidence.toxic", lambda weight, label: weight * label)
+    return (
+        found.withColumn("evidence", F.slice(nearest, 1, k).cast(_EVIDENCE))
+        .withColumn("floor", floor)
+        .withColumn("weights", F.transform(cosines, weigh))
+        .withColumn("vote", total(toxic) / (total("weights") + _BENEFIT_OF_DOUBT))
+    )
+
+
+def _sample(docs: DataFrame, labels: DataFrame, settings: NeighbourSettings) -> DataFrame:
+    """The labelled documents that become examples. Copies go first, so that they take no places."""
     label = (F.col("toxic").cast("double") > 0).cast("int")
     given = labels.select(F.col("doc_id").cast("long").alias("doc_id"), label.alias("label"))
+    size, most = F.min(F.octet_length("text")).alias("size"), settings.max_example_bytes
     distinct = broadcast_if_few(
         docs.join(broadcast_if_few(given.dropna().distinct()), "doc_id")
         .groupBy(F.sha2("text", 256))
-        .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
-        .select("doc_id", "label")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"), size)
+        .filter(F.col("size") <= most // _LEAST_EXAMPLES)
+        .select("doc_id", "label", "size")
     )
-    chosen = _one_per_group(docs, distinct).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    first = _one_per_group(docs, distinct).orderBy(order).limit(settings.max_examples)
+    summed = first.withColumn("so_far", F.sum("size").over(Window.orderBy(order)))
+    chosen = summed.filter(F.col("so_far") <= most).select("doc_id", "label")
     return docs.join(broadcast_if_few(chosen), "doc_id")
 
 
@@ -155,66 +159,8 @@ def _one_per_group(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return (
         groups.join(labels, "doc_id")
         .groupBy(group.alias("group"), "label")
-        .agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id"))
+        .agg(F.count("*").alias("texts"), F.min(F.struct("doc_id", "size")).alias("first"))
         .groupBy("group")
-        .agg(F.max(F.struct("texts", "label", "doc_id")).alias("prevailing"))
-        .select("prevailing.doc_id", "prevailing.label")
-    )
-
-
-def _inverse_frequencies(bags: DataFrame, n_terms: int) -> np.ndarray:
-    holders = dict(bags.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
-    frequencies = np.array([holders.get(term, 0) for term in range(n_terms)])
-    return 1 + np.log((1 + bags.count()) / (1 + frequencies))
-
-
-def _in_tasks(bags: DataFrame) -> DataFrame:
-    """Divide stored bags by their number. Their few bytes say nothing of the searching ahead."""
-    cores = bags.sparkSession.sparkContext.defaultParallelism
-    return bags.repartition(max(cores, bags.count() // _SEARCHES_PER_TASK))
-
-
-def _unit_vectors(bags: pa.Table, idf: np.ndarray) -> Vectors:
-    """TF-IDF vectors of length one, in which a term's count enters as 1 + log(count)."""
-    terms, counts = (bags[name].combine_chunks() for name in ("terms", "counts"))
-    lengths = terms.value_lengths().to_numpy()
-    numbers = terms.flatten().to_numpy()
-    weights = (1 + np.log(counts.flatten().to_numpy())) * idf[numbers]
-    owners = np.repeat(np.arange(len(lengths)), lengths)
-    return Vectors(numbers, weights / np.sqrt(np.bincount(owners, weights**2))[owners], lengths)
-
-
-def _votes(voters: Voters, bags: DataFrame, leave_out: bool = False) -> DataFrame:
-    """Each document's neighbours and their vote. With `leave_out`, the bags are examples."""
-    # Pickled this way, the index carries its classes along to executors that lack the package.
-    shared = bags.sparkSession.sparkContext.broadcast(cloudpickle.dumps(voters))
-
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = cloudpickle.loads(shared.value)
-        for batch in batches:
-            yield tidily(_vote_on, local, pa.table(batch), leave_out)
-
-    return bags.select("doc_id", "terms", "counts").mapInArrow(vote, _VOTES)
-
-
-def _vote_on(voters: Voters, bags: pa.Table, leave_out: bool) -> pa.RecordBatch:
-    ids, vectors = bags["doc_id"].to_numpy(), _unit_vectors(bags, voters.idf)
-    own = np.searchsorted(voters.ids, ids) if leave_out else None
-    nearest, cosines, _ = voters.index.nearest(vectors, voters.neighbours, own)
-    cast = cosines > 0
-    toxic = np.zeros(nearest.shape, np.int32)
-    toxic[cast] = voters.labels[nearest[cast]]
-    # A weight falls from the nearest example's cosine to nothing at the furthest; ties count alike.
-    margins = cosines - cosines[:, -1:] + 1e-6
-    weights = cosines * margins / margins[:, :1]
-    evidence = pa.StructArray.from_arrays(
-        [voters.ids[nearest[cast]], toxic[cast], cosines[cast]],
-        ["doc_id", "toxic", "similarity"],
-    )
-    return pa.record_batch(
-        {
-            "doc_id": ids,
-            "vote": (weights * toxic).sum(axis=1) / (weights.sum(axis=1) + _BENEFIT_OF_DOUBT),
-            "evidence": lists_of(evidence, cast.sum(axis=1)),
-        }
+        .agg(F.max(F.struct("texts", "label", "first")).alias("prevailing"))
+        .select("prevailing.first.*", "prevailing.label")
     )

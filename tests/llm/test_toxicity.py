@@ -6,11 +6,13 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotflow.llm.block_max import BlockMaxIndex, Vectors
+from lotflow.llm.neighbours import IndexedExamples
 from lotflow.llm.recipes import TOXIC_FROM
 from lotflow.llm.terms import STEM_LENGTHS
 from lotflow.llm.toxicity import NeighbourSettings, fit_and_score, fit_logistic
@@ -35,14 +37,22 @@ def labels_for(doc_ids):
     return [(doc_id, int(doc_id % 5 == 0)) for doc_id in doc_ids]
 
 
-def tf_idf(texts):
-    bags = {}
-    for doc_id, text in texts.items():
-        words = re.findall(r"\w+", text.lower())
-        stems = [word[:n] + "*" for word in words for n in STEM_LENGTHS if len(word) >= n]
-        bags[doc_id] = Counter(words + stems)
+def indexed(model):
+    return IndexedExamples.load(model.examples.uri)
+
+
+def tf_idf(texts, stems):
+    statistics = dict(zip(*stems))
+
+    def term_for(word):
+        forms = {word, *(word[:n] + "*" for n in STEM_LENGTHS if len(word) > n)}
+        return next((name for name in stems.names if name in forms), word)
+
+    words = {doc_id: re.findall(r"\w+", text.lower()) for doc_id, text in texts.items()}
+    bags = {doc_id: Counter(map(term_for, own)) for doc_id, own in words.items()}
     holders = Counter(term for bag in bags.values() for term in bag)
     idf = {term: 1 + math.log((1 + len(bags)) / (1 + count)) for term, count in holders.items()}
+    idf = {term: idf[term] * (1 + math.log2(1 + statistics.get(term, 0))) for term in idf}
     for doc_id, bag in bags.items():
         weights = {term: (1 + math.log(count)) * idf[term] for term, count in bag.items()}
         length = math.hypot(*weights.values())
@@ -59,11 +69,11 @@ def sparse(matrix):
 def test_the_index_gives_exactly_the_nearest_with_ties_in_order(seed, k, block_size, tied):
     random = np.random.default_rng(seed)
     weights = random.integers(1, 3, (150, 20)) / 3 if tied else random.random((150, 20))
-    matrix = weights * (random.random((150, 20)) < 0.15)
+    matrix = weights * (random.random((150, 20)) < np.geomspace(0.01, 0.5, 20))
     vectors = sparse(matrix)
-    found = BlockMaxIndex(vectors, 20, block_size).nearest(vectors, k, without=np.arange(150))
+    found = BlockMaxIndex(vectors, 20, block_size).nearest(vectors, k)
     for query, products in enumerate((matrix @ matrix.T).round(9)):
-        expected = sorted((-products[row], row) for row in np.flatnonzero(products) if row != query)
+        expected = sorted((-products[row], row) for row in np.flatnonzero(products))
         pairs = zip(-found.similarities[query], found.examples[query])
         assert [pair for pair in pairs if pair[0]] == expected[:k]
 
@@ -74,21 +84,41 @@ def test_most_blocks_are_never_opened():
     assert found.similarities.all() and found.blocks_opened[0] <= 4
 
 
-def test_the_evidence_is_the_nearest_examples_by_cosine_over_all_documents(frame, many_partitions):
-    texts = rude_every_fifth(90)
-    labels = labels_for(list(texts)[:60])
-    every_term = NeighbourSettings(neighbours=4, common_terms=1000)
-    _, scores = fit_and_score(frame(texts.items()), frame(labels, LABELS), every_term)
-    vectors, rows = dict(tf_idf(texts)), scores.collect()
+def vote(nearest):
+    cosines = np.array([cosine for cosine, _, _ in nearest[:15]])
+    weights = cosines**3 * (cosines - cosines[-1] + 1e-6) / (cosines[0] - cosines[-1] + 1e-6)
+    return weights @ [toxic for _, _, toxic in nearest[:15]] / (weights.sum() + 1)
+
+
+def test_evidence_votes_and_scores_are_those_of_comparing_all_terms(frame, many_partitions):
+    random, rare = Random(4), made_up_words(900)
+    texts = {
+        doc_id: " ".join([text, *random.choices(rare, k=doc_id % 20)])
+        for doc_id, text in rude_every_fifth(200).items()
+    }
+    labels = labels_for(list(texts)[:120])
+    model, scores = fit_and_score(frame(texts.items()), frame(labels, LABELS))
+    vocabulary = indexed(model).vocabulary
+    vectors = dict(tf_idf(texts, vocabulary.stems))
+    assert sorted(vocabulary.stems.names)[0] == "blor*"
+    assert len(vocabulary.terms) == len({term for key, _ in labels for term in vectors[key]})
+
+    def cosine(own, other):
+        return round(sum(weight * other.get(term, 0) for term, weight in own.items()), 9)
+
+    ranked = {
+        doc_id: sorted([(cosine(own, vectors[key]), -key, toxic) for key, toxic in labels])[::-1]
+        for doc_id, own in vectors.items()
+    }
+    trials = np.array([(vote(ranked[key][1:]), toxic) for key, toxic in labels])
+    intercept, slope = fit_logistic(*trials.T)
+    rows = scores.collect()
     assert len(rows) == len(texts)
     for row in rows:
-        own = vectors[row.doc_id]
-        cosines = [
-            (round(sum(own[t] * vectors[key].get(t, 0) for t in own), 9), -key, toxic)
-            for key, toxic in labels
-        ]
-        nearest = sorted(cosines, reverse=True)[:4]
+        nearest = ranked[row.doc_id][:15]
         assert row.evidence == [(-key, toxic, pytest.approx(c)) for c, key, toxic in nearest]
+        assert row.vote == pytest.approx(vote(nearest), abs=1e-6)
+        assert row.score == pytest.approx(1 / (1 + math.exp(-intercept - slope * row.vote)))
 
 
 @pytest.fixture(scope="module")
@@ -102,7 +132,7 @@ def fitted(frame):
 def test_unlabelled_and_odd_documents_are_judged_right(fitted):
     model, scores = fitted
     found = dict(scores.select("doc_id", "score").collect())
-    assert len(model.voters.ids) == 150 and len(found) == 300 + len(ODD_DOCUMENTS)
+    assert len(indexed(model).ids) == 150 and len(found) == 300 + len(ODD_DOCUMENTS)
     assert all(abs(found[doc_id] - toxic) < 0.1 for doc_id, toxic in labels_for(range(300, 400)))
     assert all(0 < found[doc_id] < 0.1 for doc_id in ODD_DOCUMENTS)
 
@@ -127,7 +157,7 @@ def test_a_much_copied_text_hides_no_toxic_documents(frame, ending):
     model, scores = fit_and_score(docs, frame(labels, LABELS))
     found = dict(scores.select("doc_id", "score").collect())
     assert [n for n in range(300, 400) if found[n] >= TOXIC_FROM] == list(range(300, 400, 5))
-    assert model.voters.ids.tolist() == [*range(100, 300), 1000]
+    assert indexed(model).ids.tolist() == [*range(100, 300), 1000]
 
 
 def test_copies_take_one_place_in_the_sample_with_their_prevailing_label(frame):
@@ -137,7 +167,7 @@ def test_copies_take_one_place_in_the_sample_with_their_prevailing_label(frame):
     texts |= {n: f"{notice} no{n}" for n in range(10, 200)}
     labels = frame([(n, int(n in (2, 6, 10))) for n in texts], LABELS)
     model, _ = fit_and_score(frame(texts.items()), labels, NeighbourSettings(max_examples=5))
-    assert dict(zip(model.voters.ids, model.voters.labels)) == {2: 1, 3: 0, 5: 1, 7: 0, 11: 0}
+    assert dict(zip(indexed(model).ids, indexed(model).labels)) == {2: 1, 3: 0, 5: 1, 7: 0, 11: 0}
 
 
 def test_every_telling_term_is_kept(frame):
@@ -145,7 +175,18 @@ def test_every_telling_term_is_kept(frame):
     texts = rude_every_fifth(100)
     texts |= {doc_id: " ".join(random.sample(words, len(words))) for doc_id in range(100, 200, 5)}
     model, _ = fit_and_score(frame(texts.items()), frame(labels_for(texts), LABELS))
-    assert len(set(words) - set(model.vocabulary)) == 0
+    stems = indexed(model).vocabulary.stems
+    terms = set(stems.bags(pa.array(words)).hashes)
+    assert len(terms) == len(words) and terms <= set(stems.hashes())
+
+
+def test_the_sample_is_bounded_in_bytes_and_no_long_text_fills_it(frame):
+    texts = rude_every_fifth(300) | {5: "blorg " * 1500}
+    labels, bounded = frame(labels_for(texts), LABELS), NeighbourSettings(max_example_bytes=12_000)
+    model, scores = fit_and_score(frame(texts.items()), labels, bounded)
+    chosen = indexed(model).ids
+    assert 5 not in chosen and 11_800 < sum(len(texts[doc_id]) for doc_id in chosen) <= 12_000
+    assert scores.filter("doc_id = 5").first().score > TOXIC_FROM
 
 
 def test_no_labels_or_no_documents(frame):
