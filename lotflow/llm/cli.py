@@ -30,9 +30,10 @@ def score_likeness(documents: DataFrame, target: DataFrame, output: str, order:
     cross_entropy_difference(documents, target, ModelSettings(order)).write.parquet(output)
 
 
-def find_copies(documents: DataFrame, index: str, output: str) -> None:
-    """Deduplicate a batch against a digest index, which is made if absent, and add its texts."""
-    DigestIndex.open(documents.sparkSession, index).deduplicate(documents).write.parquet(output)
+def find_copies(documents: DataFrame, index: str, output: str, batches: int = 1) -> None:
+    """Deduplicate a load against a digest index, which is made if absent, and add its texts."""
+    digests = DigestIndex.open(documents.sparkSession, index)
+    digests.deduplicate(documents, batches).write.parquet(output)
 
 
 def find_near_copies(documents: DataFrame, output: str, n: int = 5, threshold: float = 0.8) -> None:

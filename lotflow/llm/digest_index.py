@@ -1,18 +1,27 @@
 """Exact deduplication of arriving batches against a persistent index of text digests."""
 
 import hashlib
+import math
 from dataclasses import dataclass
+from itertools import pairwise
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotflow.llm.corpus import documents
+from lotflow.llm.corpus import documents, task_bytes
 from lotflow.operators.joins import lookup
 from lotflow.sources import filesystem
 from lotflow.sources.scratch import materialize, materialize_result
 
 _BUCKET_COUNT_FOLDER = "_buckets"
+# The markers in this folder say how many runs there were at the end of each complete load.
+_SETTLED_FOLDER = "_settled"
+_ENTRY_BYTES = 48
+# More runs than this are not merged one by one, but sorted together.
+_MOST_RUNS = 16
+# Without this setting, Spark sorts even a bucket that is a single sorted file.
+_TRUST_STORED_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 
 def text_digest(text: Column) -> Column:
@@ -22,15 +31,23 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def buckets_for(spark: SparkSession, n_texts: int) -> int:
+    """How many buckets an index of so many texts needs to give each a task's worth of entries."""
+    needed = math.ceil(n_texts * _ENTRY_BYTES / task_bytes(spark))
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 @dataclass(frozen=True)
 class DigestIndex:
-    """A Parquet table with one row (`digest`, `keep_id`) per text, bucketed and sorted by digest.
+    """A Parquet table of digests, each with the document that stands for it.
 
-    A batch is shuffled to the index's buckets and merged against them; the index itself is never
-    shuffled or rewritten. It takes one writer at a time.
+    Every append is a run with one file per bucket, sorted by digest. A batch is shuffled to the
+    buckets, sorted once and merged against run after run; the index itself is never shuffled or
+    rewritten. It takes one writer at a time.
     """
 
     spark: SparkSession
+    folder: str
     table: str
     buckets: int
 
@@ -39,7 +56,8 @@ class DigestIndex:
         """The index in `folder`, which any later application can open again.
 
         A new index gets `buckets` buckets, by default the session's shuffle partitions. An
-        existing one keeps the number that it was made with.
+        existing one keeps the number that it was made with. The session is set to rely on the
+        stored order of sorted buckets.
         """
         recorded = filesystem.join(folder, _BUCKET_COUNT_FOLDER)
         if existing := filesystem.list_names(spark, recorded):
@@ -50,65 +68,112 @@ class DigestIndex:
         location = unquote(filesystem.full_uri(spark, folder))
         table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:24]}_{buckets}"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} (digest BINARY, keep_id BIGINT) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {table} (digest BINARY, keep_id BIGINT, n_chars INT) "
+            "USING parquet PARTITIONED BY (run INT) "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION :location",
             {"location": location},
         )
-        spark.catalog.refreshTable(table)
-        return cls(spark, table, buckets)
+        spark.catalog.recoverPartitions(table)
+        spark.conf.set(_TRUST_STORED_ORDER, "true")
+        return cls(spark, folder, table, buckets)
 
     def close(self) -> None:
         """Take the table out of the catalog. Its files stay, and can be opened again."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
 
     def entries(self) -> DataFrame:
-        """Every digest so far, with the id of the document that stands for it."""
-        return self.spark.table(self.table)
+        """Every `digest` so far, with the `keep_id` and `n_chars` that its latest `run` gives."""
+        latest = (F.max_by(name, "run").alias(name) for name in ("keep_id", "n_chars", "run"))
+        return self.spark.table(self.table).groupBy("digest").agg(*latest)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose `digest` the index lacks, by a sort-merge anti-join."""
-        return self._merge(rows, "left_anti")
+        return self._without_match(rows, F.lit(True))
 
-    def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """Decide which documents of a batch stay, and add the new texts to the index.
+    def deduplicate(self, docs: DataFrame, batches: int = 1) -> DataFrame:
+        """Decide which documents of a load stay, and add the new texts to the index.
 
         Texts are equal if they differ only in ASCII white space; null, empty and blank ones are
-        one group. A text that is indexed keeps its document. Of a new text, the document with the
-        most characters stays, and of those the smallest id. So repeating a batch, also after a
-        failure, gives the same decisions and adds nothing twice.
+        one group, and long ones are read whole. A text of an earlier load keeps its document. Of
+        a new text, the document with the most characters stays, and of those the smallest id.
+
+        The load enters in `batches` ranges of ids, which bound what is sorted at once and change no
+        decision. Of each, the anti-join lets through only new texts and better copies. So repeating
+        a load, also after a failure, gives the same decisions and adds nothing twice.
 
-        Returns per document `keep_id`, `group_size` (its copies in this batch, itself included),
-        `kept` and `digest`. Rows without an id are left out, rows with one id count once, and
-        other columns are ignored.
+        Returns per document `keep_id`, `group_size` (its copies in this load, itself included),
+        `kept` and `digest`. Rows without an id are left out, rows with one id count once, other
+        columns are ignored, and no rows give no rows.
         """
+        if batches < 1:
+            raise ValueError("A load is at least one batch")
 
         def compute() -> DataFrame:
-            text = F.col("text")
+            text, doc_id = F.col("text"), F.col("doc_id")
             digests = materialize(
                 documents(docs).select(
-                    "doc_id", text_digest(text).alias("digest"), F.length(text).alias("n_chars")
+                    doc_id, text_digest(text).alias("digest"), F.length(text).alias("n_chars")
                 )
             )
-            longest = F.min_by("doc_id", F.struct(-F.col("n_chars"), "doc_id")).alias("keep_id")
-            groups = materialize(
-                digests.groupBy("digest").agg(longest, F.count("*").alias("group_size"))
-            )
-            self._append(groups)
-            decided = lookup(digests, self._merge(groups.drop("keep_id"), "inner"), "digest")
-            kept = F.col("doc_id") == F.col("keep_id")
-            return decided.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
+            cuts = digests.approxQuantile("doc_id", [n / batches for n in range(batches)], 0.01)[1:]
+            for low, high in pairwise([-math.inf, *cuts, math.inf]):
+                self._admit(digests.filter((doc_id > low) & (doc_id <= high)))
+            self._settle()
+            sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
+            decided = lookup(digests, self._with_keepers(sizes), "digest")
+            kept = doc_id == F.col("keep_id")
+            return decided.select(doc_id, "keep_id", "group_size", kept.alias("kept"), "digest")
 
         return materialize_result(self.spark, compute)
 
     def copy_to(self, folder: str, buckets: int | None = None) -> "DigestIndex":
-        """Write the index anew with one file per bucket, after many appends or to resize it."""
+        """Write the index anew as a single run, after many appends or to resize it."""
         copy = DigestIndex.open(self.spark, folder, buckets or self.buckets)
-        copy._append(self.entries())
+        copy._append(copy.unseen(self.entries()))
+        copy._settle()
         return copy
 
-    def _append(self, entries: DataFrame) -> None:
-        self.unseen(entries.select("digest", "keep_id")).write.insertInto(self.table)
+    def _admit(self, batch: DataFrame) -> None:
+        """Append the best copy of each text, unless the index has a settled one or one as good."""
+        best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").alias("keep_id"), "n_chars"))
+        candidates = batch.groupBy("digest").agg(best.alias("best"))
+        rival = F.struct(-F.col("indexed.n_chars"), "indexed.keep_id", "indexed.n_chars")
+        prevails = (F.col("indexed.run") < self._settled_runs()) | (rival <= F.col("best"))
+        self._append(self._without_match(candidates, prevails).select("digest", "best.*"))
 
-    def _merge(self, rows: DataFrame, how: str) -> DataFrame:
-        aligned = rows.repartition(self.buckets, "digest")
-        return aligned.join(self.entries().hint("merge"), "digest", how)
+    def _append(self, entries: DataFrame) -> None:
+        run = F.lit(len(self._run_names()))
+        entries.select("digest", "keep_id", "n_chars", run).write.insertInto(self.table)
+
+    def _without_match(self, rows: DataFrame, condition: Column) -> DataFrame:
+        rows = rows.repartition(self.buckets, "digest").alias("batch")
+        is_match = (F.col("batch.digest") == F.col("indexed.digest")) & condition
+        for run in self._runs():
+            rows = rows.join(run.alias("indexed"), is_match, "left_anti")
+        return rows
+
+    def _with_keepers(self, rows: DataFrame) -> DataFrame:
+        rows = rows.repartition(self.buckets, "digest").withColumn("keep_id", F.lit(None))
+        for run in self._runs():
+            later = run.select("digest", F.col("keep_id").alias("later"))
+            keeper = F.coalesce("later", "keep_id")
+            rows = rows.join(later, "digest", "left").withColumn("keep_id", keeper).drop("later")
+        return rows
+
+    def _runs(self) -> list[DataFrame]:
+        count, table = len(self._run_names()), self.spark.table(self.table)
+        if count > _MOST_RUNS:
+            return [self.entries().hint("merge")]
+        return [table.filter(F.col("run") == number).hint("merge") for number in range(count)]
+
+    def _run_names(self) -> list[str]:
+        return filesystem.list_visible(self.spark, self.folder)
+
+    def _settled_runs(self) -> int:
+        markers = filesystem.list_visible(self.spark, filesystem.join(self.folder, _SETTLED_FOLDER))
+        return max(map(int, markers), default=0)
+
+    def _settle(self) -> None:
+        if (count := len(self._run_names())) > self._settled_runs():
+            marker = filesystem.join(self.folder, _SETTLED_FOLDER, str(count))
+            filesystem.create_marker(self.spark, marker)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotflow.llm import packing, toxicity
 from lotflow.llm.decontamination import contamination
-from lotflow.llm.digest_index import DigestIndex
+from lotflow.llm.digest_index import DigestIndex, buckets_for
 from lotflow.llm.lexical_search import SignatureIndex
 from lotflow.llm.positional_index import PositionalIndex
 from lotflow.llm.tokenizing import DocumentEncoder
@@ -20,6 +20,7 @@ STREAM_END_ID = 1
 SEQUENCE_END_ID = 0
 SEQUENCE_TOKENS = 2048
 TOXIC_FROM = 0.3
+DIGEST_BATCHES = 4
 # The crawl's rules as (host, path, verdict).
 URL_RULES = (
     ("com", "/", "allow"),
@@ -59,10 +60,11 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def judge_copies(docs: DataFrame) -> DataFrame:
-    """Deduplicate `docs` as the first batch of a new digest index."""
+    """Fill a new digest index with `docs`, each batch of them against all before it."""
     spark = docs.sparkSession
-    with closing(DigestIndex.open(spark, scratch_folder(spark))) as index:
-        return index.deduplicate(docs)
+    buckets = buckets_for(spark, docs.count())
+    with closing(DigestIndex.open(spark, scratch_folder(spark), buckets)) as index:
+        return index.deduplicate(docs, DIGEST_BATCHES)
 
 
 def judge_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
