@@ -5,13 +5,19 @@ even a key that is in every document costs one entry per block. The entries are
 buckets by key, combined there, and the results shuffled back to the block in the order asked.
 Neither ids nor positions travel, and the texts are shuffled only once for all exchanges.
 
+Entries travel in compressed parcels, a Spark row each. Were every block to send one to every
+bucket, a large corpus would need a row for each entry after all. So there the parcels pass through
+relays, and nobody sends more than `MAX_FAN_OUT`: one relay serves four million blocks.
+
 A block holds a quarter of `spark.sql.files.maxPartitionBytes` of text, and a task needs about 30
-times that in Python. Larger blocks make fewer and fuller shuffle rows. Every step depends only on
-the rows of its group, so a repeated task gives the same result.
+times that in Python. Every step depends only on the rows of its group, so a repeated task gives
+the same result.
 """
 
-from collections.abc import Callable, Sequence
+import itertools
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +31,10 @@ from lotflow.llm.batches import bounds_of, tidily
 from lotflow.llm.corpus import count_shares, task_bytes
 from lotflow.operators.unions import union_all
 
-_PARCELS = "block int, bucket int, entries long, data binary"
+MAX_FAN_OUT = 2048
+
+_PARCELS = "sender int, receiver int, entries long, data binary"
+_ADDRESS = np.dtype("<i4")
 _BLOCKS_PER_TASK = 4
 
 
@@ -66,12 +75,24 @@ class Blocks:
         """Run the exchanges, then apply `finish` to each block's documents and answers."""
         replies: list[DataFrame] = []
         kinds = [step.reply for step in exchanges]
+        grid = _Grid.spanning(self.count)
+        inner = range(grid.digits - 1)
         for number, step in enumerate(exchanges):
-            asked = self._visit(_asking(step, self.count), replies, kinds[:number], _PARCELS)
-            answered = self._grouped(asked, "bucket").applyInArrow(_answering(step), _PARCELS)
+            asked = self._visit(partial(grid.ask, step), replies, kinds[:number], _PARCELS)
+            outward = (partial(grid.relay, digit, step.question) for digit in reversed(inner))
+            homeward = (partial(grid.relay, digit + 1, step.reply) for digit in inner)
+            answered = self._pass_on(asked, [*outward, partial(grid.answer, step), *homeward])
             replies.append(answered.withColumn("step", F.lit(number)))
         return self._visit(finish, replies, kinds, schema)
 
+    def _pass_on(self, parcels: DataFrame, stops: Iterable[Callable]) -> DataFrame:
+        def handle(stop: Callable) -> Callable[[pa.Table], pa.Table]:
+            return lambda received: tidily(stop, received)
+
+        for stop in stops:
+            parcels = self._grouped(parcels, "receiver").applyInArrow(handle(stop), _PARCELS)
+        return parcels
+
     def _visit(
         self,
         work: Callable[..., pa.Table],
@@ -81,7 +102,7 @@ class Blocks:
     ) -> DataFrame:
         def with_answers(docs: pa.Table, parcels: pa.Table) -> pa.Table:
             answers = (
-                _unpack(parcels.filter(parcels["step"].to_numpy() == number), "bucket", kind)
+                _unpack(parcels.filter(parcels["step"].to_numpy() == number), kind)[1]
                 for number, kind in enumerate(kinds)
             )
             return tidily(work, docs.sort_by("doc_id"), *answers)
@@ -89,7 +110,7 @@ class Blocks:
         blocks = self._grouped(self.rows, "block")
         if not replies:
             return blocks.applyInArrow(lambda docs: tidily(work, docs.sort_by("doc_id")), schema)
-        parcels = self._grouped(union_all(replies), "block")
+        parcels = self._grouped(union_all(replies), "receiver")
         return blocks.cogroup(parcels).applyInArrow(with_answers, schema)
 
     def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
@@ -103,41 +124,72 @@ def totals_by_key(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     return [np.bincount(groups, column).astype(np.int64)[groups] for column in columns]
 
 
-def _asking(step: Exchange, buckets: int) -> Callable[..., pa.Table]:
-    def ask(docs: pa.Table, *answers: np.ndarray) -> pa.Table:
-        hashes, columns = step.ask(docs, *answers)
-        chosen = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-        used, entries = np.unique(chosen.astype(np.int32), return_counts=True)
-        data = _pack(np.rec.fromarrays(columns, dtype=step.question), entries)
-        block = np.full(len(used), docs["block"][0].as_py(), np.int32)
-        return pa.table({"block": block, "bucket": used, "entries": entries, "data": data})
-
-    return ask
-
+class _Grid(NamedTuple):
+    """Blocks, relays and buckets, each numbered with so many `digits` to the `base`.
 
-def _answering(step: Exchange) -> Callable[[pa.Table], pa.Table]:
-    def answer(parcels: pa.Table) -> pa.Table:
-        replies = tidily(step.answer, _unpack(parcels, "block", step.question)).astype(step.reply)
-        senders = parcels.drop_columns("data").sort_by("block")
-        return senders.append_column("data", _pack(replies, senders["entries"].to_numpy()))
+    Every entry has an address, at first that of its bucket. A hop swaps one digit of the address
+    with that of the sender's number. So an entry reaches its bucket with the address of its block,
+    and the same hops in reverse take it home. All hops keep the order of the entries.
+    """
 
-    return answer
+    base: int
+    digits: int
 
+    @classmethod
+    def spanning(cls, blocks: int) -> "_Grid":
+        digits = next(n for n in itertools.count(1) if MAX_FAN_OUT**n >= blocks)
+        return cls(next(base for base in itertools.count(1) if base**digits >= blocks), digits)
 
-def _pack(records: np.ndarray, entries: np.ndarray) -> pa.Array:
-    """Compress runs of records. Like bytes of all records go together, so zeros cost nothing."""
-    codec, bounds = pa.Codec("zstd"), bounds_of(entries)
-    matrix = np.frombuffer(records.tobytes(), np.uint8).reshape(-1, records.itemsize)
-    planes = (matrix[first:end].T.tobytes() for first, end in zip(bounds, bounds[1:]))
+    def ask(self, step: Exchange, docs: pa.Table, *answers: np.ndarray) -> pa.Table:
+        hashes, columns = step.ask(docs, *answers)
+        buckets = (hashes >> np.uint64(32)) * np.uint64(self.base**self.digits) >> np.uint64(32)
+        questions, block = np.rec.fromarrays(columns, dtype=step.question), docs["block"][0].as_py()
+        return self._send(self.digits - 1, block, buckets.astype(_ADDRESS), questions)
+
+    def relay(self, digit: int, kind: DTypeLike, parcels: pa.Table) -> pa.Table:
+        return self._send(digit, parcels["receiver"][0].as_py(), *_unpack(parcels, kind))
+
+    def answer(self, step: Exchange, parcels: pa.Table) -> pa.Table:
+        blocks, questions = _unpack(parcels, step.question)
+        replies = step.answer(questions).astype(step.reply)
+        return self._send(0, parcels["receiver"][0].as_py(), blocks, replies)
+
+    def _send(self, digit: int, own: int, addresses: np.ndarray, records: np.ndarray) -> pa.Table:
+        place = self.base**digit
+        here, there = own // place % self.base, addresses // place % self.base
+        order, counts = np.argsort(there.astype(np.uint16), kind="stable"), np.bincount(there)
+        swapped, used = addresses + (here - there) * place, np.flatnonzero(counts)
+        return pa.table(
+            {
+                "sender": np.full(len(used), own, np.int32),
+                "receiver": (own + (used - here) * place).astype(np.int32),
+                "entries": counts[used],
+                "data": _pack(counts[used], swapped.take(order), records.take(order)),
+            }
+        )
+
+
+def _as_bytes(values: np.ndarray) -> np.ndarray:
+    return np.frombuffer(values, np.uint8).reshape(-1, values.itemsize)
+
+
+def _pack(entries: np.ndarray, *columns: np.ndarray) -> pa.Array:
+    """Compress runs of entries. Like bytes of all entries go together, so zeros cost nothing."""
+    codec, bounds, matrices = pa.Codec("zstd"), bounds_of(entries), list(map(_as_bytes, columns))
+    runs = (slice(first, end) for first, end in itertools.pairwise(bounds))
+    planes = (b"".join(matrix[run].T.tobytes() for matrix in matrices) for run in runs)
     return pa.array([codec.compress(data, asbytes=True) for data in planes], pa.binary())
 
 
-def _unpack(parcels: pa.Table, order: str, kind: DTypeLike) -> np.ndarray:
-    codec, width = pa.Codec("zstd"), np.dtype(kind).itemsize
-    parcels = parcels.sort_by(order)
+def _unpack(parcels: pa.Table, kind: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """The addresses and the records in some parcels, in the order of the senders."""
+    codec, parcels = pa.Codec("zstd"), parcels.sort_by("sender")
     bounds = bounds_of(parcels["entries"].to_numpy())
-    matrix = np.empty((bounds[-1], width), np.uint8)
+    addresses, records = np.empty(bounds[-1], _ADDRESS), np.empty(bounds[-1], kind)
+    heads, bodies = _as_bytes(addresses), _as_bytes(records)
+    cut, width = addresses.itemsize, addresses.itemsize + records.itemsize
     for first, end, data in zip(bounds, bounds[1:], parcels["data"]):
         planes = codec.decompress(data.as_buffer(), (end - first) * width)
-        matrix[first:end] = np.frombuffer(planes, np.uint8).reshape(width, -1).T
-    return matrix.reshape(-1).view(kind)
+        matrix = np.frombuffer(planes, np.uint8).reshape(width, -1).T
+        heads[first:end], bodies[first:end] = matrix[:, :cut], matrix[:, cut:]
+    return addresses, records
