@@ -2,8 +2,9 @@
 
 Every document is cut into non-overlapping anchors of half a window, so any passage as long as a
 window holds a whole anchor. The anchors are indexed by hash and probed with the words at every
-position of every document. Only hits are extended: each grows left and right to a full window in
-every possible way, and the extensions that an earlier document shares chain into maximal repeats.
+position of every document. Only hits are extended, in two steps, so that the holders of a common
+passage are never paired. A hit first grows to a full window in every possible way, and each window
+learns its earliest holder. It is then lengthened along that source for as long as the words agree.
 """
 
 from functools import partial
@@ -15,35 +16,46 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lotflow.llm.batches import Words, bounds_of, lists_of, ngram_hashes
+from lotflow.llm.batches import Words, bounds_of, lists_of, ngram_hashes, scramble
 from lotflow.llm.blocks import Blocks, Exchange, totals_by_key
 from lotflow.llm.corpus import documents
+from lotflow.llm.extension import PAGE_WORDS, Repeats, Seeds
 
 _RESULT = (
     "doc_id long, n_words long, n_removed long, "
-    "repeats array<struct<start: long, length: long>>, kept_text string"
+    "repeats array<struct<start: long, length: long, source_id: long, source_start: long>>, "
+    "kept_text string"
 )
 # A probe's key is short: a false hit only costs an extension, which then fails.
 _PROBE = [("key", "<u4"), ("is_anchor", "?"), ("documents", "u1")]
-_EXTENSION = [("key", "<u8"), ("doc_id", "<i8")]
+_PLACE = [("doc_id", "<i8"), ("start", "<i4"), ("n_words", "<i4")]
+_WINDOW = [("key", "<u8"), *_PLACE]
+_WORDS = [("words", "<u4", PAGE_WORDS)]
+_PAGE = [("doc_id", "<i8"), ("number", "<i4"), ("is_offer", "?"), *_WORDS]
 
 
 def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """Remove each word inside `window` consecutive words that a smaller `doc_id` has too.
 
-    Words are split at ASCII white space and compared unchanged, by fingerprints of more than 64
-    bits. Windows are judged on the input, and a repeat within one document does not count.
+    Words are split at ASCII white space and compared unchanged: windows by fingerprints of more
+    than 64 bits, and the further words of a repeat by 32 bits each. Windows are judged on the
+    input, and a repeat within one document does not count.
 
-    Returns per document `n_words`, `n_removed`, the maximal removed runs as `repeats` (`start`
-    from 0 and `length`, in words), and `kept_text`: the other words joined by single spaces. Null,
-    empty and short texts lose nothing; of equal texts, the smallest id keeps all. Rows without an
-    id are left out, rows with one id count once, and other columns are ignored.
+    Returns per document `n_words`, `n_removed`, `kept_text` (the other words joined by single
+    spaces) and the `repeats` that cover the removed words. Each has a `start` from 0 and a `length`
+    in words, stands at `source_start` in the document `source_id`, and cannot be lengthened there.
+    Repeats may overlap, but none lies within another.
+
+    Null, empty and short texts lose nothing, and long ones are read whole. Of equal texts, the
+    smallest id keeps all. Rows without an id are left out, rows with one id count once, other
+    columns are ignored, and no rows give no rows.
     """
     if window < 1:
         raise ValueError("A window holds at least one word")
     exchanges = [
         Exchange(partial(_probe, window), _PROBE, _find_hits, "?"),
-        Exchange(partial(_extend, window), _EXTENSION, _earliest_holders, "<i8"),
+        Exchange(partial(_name_windows, window), _WINDOW, _earliest_holders, _PLACE),
+        Exchange(partial(_trade_pages, window), _PAGE, _hand_out_pages, _WORDS),
     ]
     return Blocks.deal(documents(docs)).run(exchanges, partial(_cut_repeats, window), _RESULT)
 
@@ -95,54 +107,115 @@ def _find_hits(probes: np.ndarray) -> np.ndarray:
 def _grow(window: int, probes: _Probes, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The last word and the hash of every full window around a hit."""
     hit_ends = probes.ends[hits[probes.key_numbers]]
-    reached = _covered(hit_ends, window - _anchor_length(window) + 1, len(probes.hashes))
+    beyond = hit_ends + window - _anchor_length(window) + 1
+    reached = _covered(hit_ends, beyond, len(probes.hashes))
     ends = np.flatnonzero(reached & (probes.positions >= window - 1))
     return ends, ngram_hashes(probes.hashes, probes.words.lengths, window)[ends]
 
 
-def _extend(window: int, docs: pa.Table, hits: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Each distinct extension under a second hash, with the block's first document that has it."""
+def _name_windows(
+    window: int, docs: pa.Table, hits: np.ndarray
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each distinct window around a hit under a second hash, with its first place in the block."""
     probes = _roll(window, docs)
     ends, grown = _grow(window, probes, hits)
-    routes, first = np.unique(grown, return_index=True)
-    keys = ngram_hashes(probes.hashes.byteswap(), probes.words.lengths, window)[ends[first]]
-    return routes, [keys, docs["doc_id"].to_numpy()[probes.words.owners()[ends[first]]]]
+    routes, firsts = np.unique(grown, return_index=True)
+    words, ends = probes.words, ends[firsts]
+    keys = ngram_hashes(probes.hashes.byteswap(), words.lengths, window)[ends]
+    owners, starts = words.owners()[ends], probes.positions[ends] - window + 1
+    return routes, [keys, docs["doc_id"].to_numpy()[owners], starts, words.lengths[owners]]
+
+
+def _earliest_holders(windows: np.ndarray) -> np.ndarray:
+    groups = pd.factorize(windows["key"])[0]
+    earliest = pd.Series(windows["doc_id"]).groupby(groups).idxmin().to_numpy()
+    return windows.take(earliest[groups])[[name for name, _ in _PLACE]]
 
 
-def _earliest_holders(extensions: np.ndarray) -> np.ndarray:
-    holders = pd.Series(extensions["doc_id"]).groupby(extensions["key"], sort=False)
-    return holders.transform("min").to_numpy()
+class _Trade(NamedTuple):
+    """A block's `seeds`, and the pages that it wants for them followed by those that it offers."""
+
+    words: Words
+    prints: np.ndarray
+    seeds: Seeds
+    pages: np.ndarray
+
+    def routes(self) -> np.ndarray:
+        ids, numbers = (self.pages[name].astype(np.uint64) for name in ("doc_id", "number"))
+        return scramble(scramble(ids) + numbers)
 
 
-def _cut_repeats(window: int, docs: pa.Table, hits: np.ndarray, earliest: np.ndarray) -> pa.Table:
+def _plan_trade(window: int, docs: pa.Table, hits: np.ndarray, earliest: np.ndarray) -> _Trade:
     probes = _roll(window, docs)
     words, owners, ids = probes.words, probes.words.owners(), docs["doc_id"].to_numpy()
     ends, grown = _grow(window, probes, hits)
-    repeated = ends[earliest[np.unique(grown, return_inverse=True)[1]] < ids[owners[ends]]]
-    removed = _covered(repeated - window + 1, window, len(owners))
-    n_removed = np.diff(bounds_of(removed)[bounds_of(words.lengths)])
-
-    continues = removed & np.roll(removed, 1) & (probes.positions > 0)
-    firsts = np.flatnonzero(removed & ~continues)
-    lasts = np.flatnonzero(removed & ~np.roll(continues, -1))
-    runs = pa.StructArray.from_arrays(
-        [probes.positions[firsts], lasts - firsts + 1], ["start", "length"]
+    starts, places = ends - window + 1, earliest.take(np.unique(grown, return_inverse=True)[1])
+    is_late = places["doc_id"] < ids[owners[starts]]
+    late, places = starts[is_late], places[is_late]
+    windows = Repeats(late, late + window, places["doc_id"], places["start"] - late)
+    seeds = Seeds.chain(windows, probes.positions[late] == 0, places["n_words"])
+
+    # A repeat is made of windows around hits, so a source offers only the pages that have those.
+    offered = starts[np.isin(owners[starts], owners[starts[~is_late]])]
+    shown = np.flatnonzero(_covered(offered, offered + window, len(owners)))
+    slots, prints = probes.positions[shown] % PAGE_WORDS, probes.hashes.astype(np.uint32)
+    heads, rows = np.unique(shown - slots, return_inverse=True)
+
+    wanted = seeds.pages()
+    pages = np.zeros(len(wanted.numbers) + len(heads), _PAGE)
+    pages["doc_id"] = np.append(wanted.sources, ids[owners[heads]])
+    pages["number"] = np.append(wanted.numbers, probes.positions[heads] // PAGE_WORDS)
+    offers = pages[len(wanted.numbers) :]
+    offers["is_offer"], offers["words"][rows, slots] = True, prints[shown]
+    return _Trade(words, prints, seeds, pages)
+
+
+def _trade_pages(window: int, docs: pa.Table, *answers: np.ndarray) -> tuple[np.ndarray, list]:
+    trade = _plan_trade(window, docs, *answers)
+    order = np.argsort(routes := trade.routes(), kind="stable")
+    return routes[order], [trade.pages[name][order] for name in trade.pages.dtype.names]
+
+
+def _hand_out_pages(pages: np.ndarray) -> np.ndarray:
+    """The words of each wanted page. They are zeros where its document offered none."""
+    keys = pd.DataFrame({name: pages[name] for name in ("doc_id", "number")})
+    groups, is_offer = keys.groupby(["doc_id", "number"]).ngroup().to_numpy(), pages["is_offer"]
+    offered, replies = np.zeros((2, len(pages)), _WORDS)
+    offered["words"][groups[is_offer]] = pages["words"][is_offer]
+    replies[~is_offer] = offered[groups[~is_offer]]
+    return replies
+
+
+def _cut_repeats(
+    window: int, docs: pa.Table, hits: np.ndarray, earliest: np.ndarray, handed: np.ndarray
+) -> pa.Table:
+    trade = _plan_trade(window, docs, hits, earliest)
+    fetched = np.empty_like(handed["words"])
+    fetched[np.argsort(trade.routes(), kind="stable")] = handed["words"]
+    starts, ends, sources, shifts = trade.seeds.extend(trade.prints, fetched.reshape(-1))
+
+    words, firsts = trade.words, bounds_of(trade.words.lengths)
+    removed, owners = _covered(starts, ends, len(words.codes)), words.owners()[starts]
+    n_removed = np.diff(bounds_of(removed)[firsts])
+    repeats = pa.StructArray.from_arrays(
+        [starts - firsts[owners], ends - starts, sources, starts + shifts],
+        ["start", "length", "source_id", "source_start"],
     )
     kept = words.distinct.cast(pa.string()).take(words.codes[~removed])
     return pa.table(
         {
-            "doc_id": ids,
+            "doc_id": docs["doc_id"],
             "n_words": words.lengths,
             "n_removed": n_removed,
-            "repeats": lists_of(runs, np.bincount(owners[firsts], minlength=len(ids))),
+            "repeats": lists_of(repeats, np.bincount(owners, minlength=len(docs))),
             "kept_text": pc.binary_join(lists_of(kept, words.lengths - n_removed), " "),
         }
     )
 
 
-def _covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
-    """Which of `size` places lie in a range of this length from one of the distinct `starts`."""
-    changes = np.zeros(size + length, np.int32)
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of `size` places lie in some range. No two ranges share their start or their end."""
+    changes = np.zeros(ends.max(initial=size) + 1, np.int32)
     changes[starts] += 1
-    changes[starts + length] -= 1
+    changes[ends] -= 1
     return np.cumsum(changes[:size]) > 0
