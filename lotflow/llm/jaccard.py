@@ -34,7 +34,7 @@ from lotflow.llm.batches import (
 from lotflow.llm.blocks import Blocks, Exchange, totals_by_key
 from lotflow.llm.corpus import documents
 from lotflow.operators.components import connected_components, smallest_connected
-from lotflow.operators.joins import lookup
+from lotflow.operators.joins import lookup, spread_join
 from lotflow.operators.ordering import with_total_before
 from lotflow.sources.scratch import materialize, materialize_result, releasing_shuffles
 
@@ -177,17 +177,17 @@ def _in_blocks(classes: DataFrame, block_entries: int) -> DataFrame:
 def _tiles(rows: DataFrame, classes: DataFrame, least: Fraction):
     """Matrix rows, grouped by the tiles in which they may have a partner."""
     entries = classes.select("class_id", "block", "n_shingles", F.explode("rarest").alias("column"))
-    presence = entries.groupBy("column", "block").agg(
-        F.count("*").alias("holders"),
-        F.min("n_shingles").alias("smallest"),
-        F.max("n_shingles").alias("largest"),
-    )
-    # Blocks meet before rows do. That divides a column of very many rows by block.
-    meetings = (
-        presence.select("column", "block")
-        .join(presence.withColumnRenamed("block", "other"), "column")
-        .filter((F.col("block") != F.col("other")) | (F.col("holders") > 1))
+    presence = materialize(
+        entries.groupBy("column", "block").agg(
+            F.count("*").alias("holders"),
+            F.min("n_shingles").alias("smallest"),
+            F.max("n_shingles").alias("largest"),
+        )
     )
+    # Blocks meet before rows do, and those of a column that is in very many meet in many tasks.
+    meetings = spread_join(
+        presence.select("column", "block"), presence.withColumnRenamed("block", "other"), "column"
+    ).filter((F.col("block") != F.col("other")) | (F.col("holders") > 1))
     size = F.col("n_shingles")
     visits = (
         entries.join(meetings, ["column", "block"])

@@ -1,6 +1,7 @@
 """The blocked matrix product against a comparison of all pairs."""
 
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotflow.llm.jaccard import jaccard_groups, overlap_counts
+from lotflow.operators.joins import spread_join
 from tests.llm import corpora
 
 
@@ -48,7 +50,10 @@ def test_the_threshold_itself_links_and_links_form_chains(frame):
     assert found[4:] == [(5, 1, 5, 1), (6, 1, 5, 1), (7, 1, 7, 0), (8, 1, 8, 0), (9, 1, 9, 0)]
 
 
-def test_large_groups_of_copies_and_near_copies(frame, small_tasks):
+@pytest.mark.parametrize("blocks_per_task", [100, 2])
+def test_large_groups_of_copies_and_near_copies(frame, small_tasks, monkeypatch, blocks_per_task):
+    spread = partial(spread_join, block_rows=blocks_per_task)
+    monkeypatch.setattr("lotflow.llm.jaccard.spread_join", spread)
     texts = {}
     for number in range(450):
         words = run_of(0, 70).split()
