@@ -6,6 +6,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotflow.operators.bloom import BloomFilter
 from lotflow.operators.joins import BROADCAST_ROWS, one_row_per_key
 from lotflow.sources.scratch import materialize
 
@@ -43,6 +44,17 @@ def broadcast_if_few(numbers: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that have the integers of some `wanted` row, and maybe a few more. None is shuffled.
+
+    A short list is broadcast as it is, and a long one as its Bloom filter.
+    """
+    stored = materialize(wanted.distinct())
+    if stored.count() > BROADCAST_ROWS:
+        return BloomFilter.of(stored).passed(rows)
+    return rows.join(F.broadcast(stored), stored.columns, "left_semi")
+
+
 def task_bytes(spark: SparkSession) -> int:
     """How much input the session gives one task: `spark.sql.files.maxPartitionBytes`."""
     return spark._jconf.filesMaxPartitionBytes()

@@ -2,7 +2,8 @@
 
 The index is a Parquet table of postings (`term`, `doc_id`, `position`). The documents are dealt
 into segments, and each task sorts and writes the postings of one. So postings are never shuffled,
-and no frequent word piles up anywhere. A term is the 64-bit hash of a word.
+and no frequent word piles up anywhere. A search picks the lists that it needs where they lie, and
+shuffles only those. A term is the 64-bit hash of a word.
 """
 
 from dataclasses import dataclass
@@ -10,7 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotflow.llm.corpus import broadcast_if_few, count_shares, documents, lower_ascii, task_bytes
+from lotflow.llm.corpus import (
+    broadcast_if_few,
+    count_shares,
+    documents,
+    lower_ascii,
+    sieve,
+    task_bytes,
+)
 from lotflow.operators.joins import lookup
 from lotflow.sources.scratch import materialize
 
@@ -74,34 +82,34 @@ class PositionalIndex:
         if slop < 0:
             raise ValueError("The slop cannot be negative")
         plan, rank = self._rarest_first(phrases), F.col("rank")
+        short_lists = materialize(self._lists_of(plan.filter(rank <= _LEADING_TERMS)))
         rarest = broadcast_if_few(plan.filter(rank == 1).drop("rank"))
-        matches = self.postings.join(rarest, "term").select(
+        matches = short_lists.join(rarest, "term").select(
             "phrase_id",
             "doc_id",
             (F.col("position") - F.col("offset")).alias("start"),
             F.lit(0).cast("long").alias("displacement"),
         )
         leading = plan.filter(rank.between(2, _LEADING_TERMS))
-        matches = materialize(_intersect(matches, leading, self.postings, slop))
+        matches = materialize(_intersect(matches, leading, short_lists, slop))
         # The long lists of the common words matter only in the documents that are left.
-        remaining = broadcast_if_few(matches.select("doc_id").distinct())
-        postings = self.postings.join(remaining, "doc_id", "left_semi")
-        return _intersect(matches, plan.filter(rank > _LEADING_TERMS), postings, slop)
+        common = plan.filter(rank > _LEADING_TERMS)
+        long_lists = sieve(self._lists_of(common), matches.select("doc_id"))
+        return _intersect(matches, common, long_lists, slop)
+
+    def _lists_of(self, terms: DataFrame) -> DataFrame:
+        return sieve(self.postings, terms.select("term"))
 
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
         """Each phrase's terms with their `offset` in it and their `rank` by rarity, from 1."""
         placed = phrases.select("phrase_id", F.posexplode("words").alias("offset", "word"))
         terms = placed.select("phrase_id", "offset", F.xxhash64("word").alias("term")).distinct()
-        frequencies = _lists_of(terms, self.postings).groupBy("term").count()
+        frequencies = self._lists_of(terms).groupBy("term").count()
         rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         ranked = lookup(terms, frequencies, "term").withColumn("rank", F.row_number().over(rarity))
         return materialize(ranked.drop("count"))
 
 
-def _lists_of(terms: DataFrame, postings: DataFrame) -> DataFrame:
-    return postings.join(broadcast_if_few(terms.select("term").distinct()), "term", "left_semi")
-
-
 def _intersect(matches: DataFrame, terms: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
     """The matches for which each of their phrase's `terms`, if it has any, is near its place.
 
@@ -111,7 +119,7 @@ def _intersect(matches: DataFrame, terms: DataFrame, postings: DataFrame, slop:
     wanted = matches.join(broadcast_if_few(terms.drop("rank")), "phrase_id", "left")
     places = wanted.withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))))
     probed = places.withColumn("position", F.col("start") + F.col("offset") + F.col("shift")).join(
-        _lists_of(terms, postings).withColumn("found", F.lit(True)),
+        postings.withColumn("found", F.lit(True)),
         ["term", "doc_id", "position"],
         "left",
     )

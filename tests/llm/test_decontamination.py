@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from lotflow.llm import corpus
+from lotflow.llm import corpus, positional_index
 from lotflow.llm.decontamination import contamination
 from lotflow.llm.positional_index import PositionalIndex
 from tests.llm import corpora
@@ -67,6 +67,22 @@ def test_all_windows_are_found(frame, index_of, many_partitions, monkeypatch, br
     assert {row.contaminated for row in found} == {False, True}
 
 
+def test_only_wanted_postings_are_shuffled_however_long_the_lists_of_keys(
+    frame, index_of, many_partitions, shuffled_columns, monkeypatch
+):
+    fetched, intersect = [], positional_index._intersect
+
+    def noting(matches, terms, postings, slop):
+        fetched.append((shuffled_columns(postings), postings.count()))
+        return intersect(matches, terms, postings, slop)
+
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(positional_index, "_intersect", noting)
+    index = index_of(frame((n, f"the a{n} of b{n} and so on") for n in range(500)))
+    found = index.search(frame([(1, ["the", "a7", "of", "b7"])], PHRASES))
+    assert found.collect() == [(1, 7, 0, 0)] and fetched == [([], 2), ([], 2)]
+
+
 @pytest.mark.parametrize("slop", [0, 2])
 def test_proximity_matches(frame, index_of, slop):
     texts = corpora.entangled_corpus(seed=5, count=40) | {1: "a x b", 2: "b a", 3: "a x x x b a b"}
