@@ -1,7 +1,8 @@
 """Web archives in which every payload is stored once and its copies are revisit records.
 
 Only headers are grouped by payload digest, with partial aggregation, so a payload with very many
-copies loads no task more than another. Tasks write and read the archives record by record.
+copies loads no task more than another. Revisits are written from those headers, and responses
+where their payloads lie. Tasks write and read the archives record by record.
 
 Captures have the columns of `CAPTURES`, whether they come from pages or from archives. So
 `write_archives(read_archives(spark, old), new)` deduplicates an existing collection.
@@ -24,7 +25,8 @@ from pyspark.sql.types import BinaryType
 
 from lotflow.llm.task_files import create_file, empty_folder_uri, open_file, partition_file_name
 from lotflow.llm.warc_records import DamagedArchiveError, format_record, parse_records, record_id
-from lotflow.operators.joins import lookup, one_row_per_key
+from lotflow.operators.joins import drop_listed_in_place, lookup, one_row_per_key
+from lotflow.operators.unions import union_evolving
 from lotflow.schemas import LONG, TEXT, layout
 from lotflow.sources.filesystem import create_marker, join
 from lotflow.sources.scratch import materialize
@@ -77,6 +79,7 @@ def write_archives(captures: DataFrame, folder: str, min_revisit_bytes: int = 0)
     stays and all other captures revisit it. A revisit whose payload is nowhere stays a revisit
     that refers to no record. All records get new ids and digests, and the folder gets `_SUCCESS`
     at the end. Rows without an id are left out; of rows with one id, the greatest payload counts.
+    A payload of any length is one record. No captures give no archive, and `_SUCCESS` alone.
     """
     spark = captures.sparkSession
     uri = empty_folder_uri(spark, folder)
@@ -84,12 +87,12 @@ def write_archives(captures: DataFrame, folder: str, min_revisit_bytes: int = 0)
     identified = captures.select(CAPTURES.names).dropna(subset="page_id")
     unique = one_row_per_key(identified, "page_id", F.struct("payload", "url", "date"))
 
-    headers = materialize(unique.drop("payload", "http_head"))
+    headers = materialize(unique.drop("payload"))
     is_copy = (F.col("record_type") == "revisit") | (
         (F.col("page_id") != F.col("original.page_id"))
         & (F.col("payload_bytes") >= min_revisit_bytes)
     )
-    revisits = materialize(_with_originals(headers).filter(is_copy).select("page_id", "original"))
+    revisits = materialize(_with_originals(headers).filter(is_copy))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
@@ -98,7 +101,7 @@ def write_archives(captures: DataFrame, folder: str, min_revisit_bytes: int = 0)
             count = _write_archive(uri, name, written_at, chain([first], rows))
             yield pa.RecordBatch.from_pylist([{"file": name, "n_records": count}])
 
-    records = unique.join(revisits, "page_id", "left")
+    records = union_evolving([drop_listed_in_place(unique, revisits.select("page_id")), revisits])
     files = materialize(records.mapInArrow(write, "file string, n_records long"))
     create_marker(spark, join(folder, "_SUCCESS"))
     return files

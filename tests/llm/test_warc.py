@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lotflow.llm import warc
 from lotflow.llm.warc_records import format_record, parse_records, sha1_base32
+from lotflow.operators import joins
 from tests.llm.corpora import LONG_TEXT
 
 PAGES = "page_id long, url string, html string, original string, payload string"
@@ -54,6 +55,27 @@ def test_copies_revisit_the_smallest_id_across_files(spark, archive, small_tasks
     ]
 
 
+def test_payloads_stay_where_they_are_though_half_are_copies(
+    spark, archive, many_partitions, shuffled_columns, monkeypatch
+):
+    shuffles, rejoined, store, keep_listed = [], [], warc.materialize, joins.keep_listed
+
+    def storing(rows):
+        shuffles.extend(shuffled_columns(rows))
+        return store(rows)
+
+    def joining(rows, *arguments, **options):
+        rejoined.append(rows.count())
+        return keep_listed(rows, *arguments, **options)
+
+    monkeypatch.setattr(warc, "materialize", storing)
+    monkeypatch.setattr(joins, "keep_listed", joining)
+    folder = archive([(key, "u", f"page {key % 1000}") for key in range(2000)])
+    # The one shuffle of payloads is for the few pages that the Bloom filter takes for copies.
+    assert sum("payload#" in columns for columns in shuffles) == 1 and sum(rejoined) < 10
+    assert [row.refers_to for row in resolved(spark, folder)] == [*[None] * 1000, *range(1000)]
+
+
 def test_each_record_is_a_gzip_member_with_the_standard_headers(archive):
     folder = archive([(1, "https://example.com/a", "same"), (2, "https://example.com/b", "same")])
     records = {}
