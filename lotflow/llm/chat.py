@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from lotflow.functions.arrays import bind
 from lotflow.operators.heavy_groups import HeavyGroups
+from lotflow.operators.ordering import number_rows
 from lotflow.sources.scratch import materialize
 
+_TURN = ("turn", "role", "text")
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: long, length: long>>"
 _PAGE_CHARS = 1024
@@ -82,10 +84,11 @@ def format_segments(
 ) -> DataFrame:
     """Format each run of `turns_per_segment` turn numbers on its own, for endless conversations.
 
-    Returns `conv_id`, `segment`, `text` and `loss_spans`, as in `format_conversations`. No task
-    holds more than a segment at a time.
+    Returns `conv_id`, `segment`, `part`, and `text` and `loss_spans` as `format_conversations`
+    does. Where tied numbers give a segment too many turns, it is cut into parts with ascending
+    numbers; any other is part 0. No task holds more than `turns_per_segment` turns at a time.
     """
-    return _format_apart(_in_segments(turns, turns_per_segment), template)
+    return _format_apart(_in_segments(_said(turns), turns_per_segment), template)
 
 
 def format_conversations(
@@ -94,16 +97,15 @@ def format_conversations(
     """One row per conversation: `conv_id`, the formatted `text`, and its `loss_spans`.
 
     A span (`start` from 0 and `length`, in code points) covers the text of one turn of a trained
-    role. A conversation of one segment is shuffled once. Longer ones are escaped, sorted and merged
-    segment by segment, in parallel, and only the last step holds one whole, as the result does.
+    role. A conversation of at most `turns_per_segment` turns is shuffled once. Longer ones are
+    formatted segment by segment, in parallel, and the last step only joins their finished texts.
     `turns_per_segment` does not change the result.
     """
-    rows = _in_segments(turns, turns_per_segment)
-    longer = rows.filter(F.col("segment") != 0).select("conv_id")
-    return HeavyGroups(None if longer.isEmpty() else materialize(longer.distinct())).apply(
+    rows = _said(turns)
+    return HeavyGroups.find(rows, ["conv_id"], turns_per_segment).apply(
         rows,
-        light=lambda short: _format_apart(short, template).drop("segment"),
-        heavy=lambda long: _format_joined(long, template),
+        light=lambda short: _format_apart(short, template),
+        heavy=lambda long: _format_joined(_in_segments(long, turns_per_segment), template),
     )
 
 
@@ -166,43 +168,63 @@ def _split(text: Column, marker: str) -> Column:
     return F.split(text, re.escape(marker), -1)
 
 
-def _in_segments(turns: DataFrame, turns_per_segment: int) -> DataFrame:
-    """The turns without nulls, each with its `segment`."""
+def _said(turns: DataFrame) -> DataFrame:
+    """The turns without nulls or further columns."""
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    segment = F.floor(number / turns_per_segment).alias("segment")
     said = (F.coalesce(F.col(n).cast("string"), F.lit("")).alias(n) for n in ("role", "text"))
-    return turns.select("conv_id", segment, number.alias("turn"), *said).dropna(subset="conv_id")
+    return turns.select("conv_id", number.alias("turn"), *said).dropna(subset="conv_id")
+
+
+def _in_segments(rows: DataFrame, size: int) -> DataFrame:
+    """Give each turn a `segment` by its number, and a `part`. At most `size` share both."""
+
+    def by_rank(crowded: DataFrame) -> DataFrame:
+        # With a number each, even identical turns are divided among the tasks that sort them.
+        told_apart = materialize(crowded.withColumn("copy", F.monotonically_increasing_id()))
+        ranked = number_rows(told_apart, ["conv_id", *_TURN, "copy"], "rank")
+        return ranked.withColumn("part", F.ceil(F.col("rank") / size)).drop("copy", "rank")
+
+    placed = rows.withColumn("segment", F.floor(F.col("turn") / size))
+    return HeavyGroups.find(placed, ["conv_id", "segment"], size).apply(
+        placed, light=lambda few: few.withColumn("part", F.lit(0).cast("long")), heavy=by_rank
+    )
 
 
 def _format_apart(rows: DataFrame, template: ChatTemplate) -> DataFrame:
-    segments = _merge_turns(rows, template).withColumn("role_before", F.lit(None).cast("string"))
-    return _render(segments, template).withColumn("text", F.concat("text", F.lit(template.end)))
+    rendered = _render(_merge_turns(rows, template), template).drop("first_role", "last_role")
+    return rendered.withColumn("text", F.concat("text", F.lit(template.end)))
 
 
 def _format_joined(rows: DataFrame, template: ChatTemplate) -> DataFrame:
-    in_order = Window.partitionBy("conv_id").orderBy("segment")
-    role_before = F.lag(F.element_at("messages", -1)["role"]).over(in_order)
-    segments = _merge_turns(rows, template)
-    rendered = _render(segments.withColumn("role_before", role_before), template)
-    shift = F.sum(F.length("text")).over(in_order) - F.length("text")
+    """Render the parts on their own, and mend the seams: a role that goes on is not named again."""
+    in_order, text = Window.partitionBy("conv_id").orderBy("segment", "part"), F.col("text")
+    goes_on = F.lag("last_role").over(in_order) == F.col("first_role")
+    opening = F.length("first_role") + len(template.begin + template.after_role)
+    seamed = (
+        F.when(goes_on, F.overlay(text, F.lit(template.between_turns), 1, opening))
+        .when(~goes_on, F.concat(F.lit(template.end), text))
+        .otherwise(text)
+    )
     spans = F.transform(
         "loss_spans", lambda span: span.withField("start", span["start"] + F.col("shift"))
     )
-    parts = F.sort_array(F.collect_list(F.struct("segment", "text", spans.alias("spans"))))
+    part = F.struct("segment", "part", "seamed", spans.alias("spans"))
     return (
-        rendered.withColumn("shift", shift)
+        _render(_merge_turns(rows, template), template)
+        .withColumn("seamed", seamed)
+        .withColumn("shift", F.sum(F.length("seamed")).over(in_order) - F.length(text))
         .groupBy("conv_id")
-        .agg(parts.alias("parts"))
+        .agg(F.sort_array(F.collect_list(part)).alias("parts"))
         .select(
             "conv_id",
-            F.concat(F.array_join("parts.text", ""), F.lit(template.end)).alias("text"),
+            F.concat(F.array_join("parts.seamed", ""), F.lit(template.end)).alias("text"),
             F.flatten("parts.spans").alias("loss_spans"),
         )
     )
 
 
 def _merge_turns(rows: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Per conversation and segment, the `messages`: runs of escaped texts of one role."""
+    """For turns that agree in all other columns, the `messages`: runs of one role's texts."""
 
     def add_turn(messages: Column, turn: Column) -> Column:
         last, role = F.try_element_at(messages, F.lit(-1)), template.escape(turn["role"])
@@ -213,13 +235,13 @@ def _merge_turns(rows: DataFrame, template: ChatTemplate) -> DataFrame:
             F.concat(F.slice(messages, 1, F.size(messages) - 1), F.array(longer)),
         ).otherwise(F.concat(messages, F.array(F.struct(role.alias("role"), said.alias("texts")))))
 
-    ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    ordered = F.sort_array(F.collect_list(F.struct(*_TURN)))
     merged = F.aggregate(ordered, F.array().cast(_MESSAGES), add_turn)
-    return rows.groupBy("conv_id", "segment").agg(merged.alias("messages"))
+    return rows.groupBy(rows.drop(*_TURN).columns).agg(merged.alias("messages"))
 
 
 def _render(segments: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Each segment's `text` as it follows `role_before`, left open at the end, and its spans."""
+    """Replace `messages` by their `text`, left open, its spans, and the roles at its two ends."""
 
     def lead_in(before: Column, role: Column) -> Column:
         opening = F.concat(F.lit(template.begin), role, F.lit(template.after_role))
@@ -246,13 +268,14 @@ def _render(segments: DataFrame, template: ChatTemplate) -> DataFrame:
         spans = F.when(piece["trained"], F.concat(state["spans"], span)).otherwise(state["spans"])
         return F.struct((start + length).alias("at"), spans.alias("spans"))
 
-    roles = F.slice(F.concat(F.array("role_before"), "messages.role"), 1, F.size("messages"))
+    roles = F.slice(F.array_prepend("messages.role", None), 1, F.size("messages"))
     outset = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPANS).alias("spans"))
     texts = F.transform("pieces", lambda piece: F.concat(piece["lead"], piece["text"]))
     pieces = F.flatten(F.zip_with("messages", roles, pieces_of))
     return segments.withColumn("pieces", pieces).select(
-        "conv_id",
-        "segment",
+        *segments.drop("messages").columns,
         F.array_join(texts, "").alias("text"),
         F.aggregate("pieces", outset, advance)["spans"].alias("loss_spans"),
+        F.element_at("messages", 1)["role"].alias("first_role"),
+        F.element_at("messages", -1)["role"].alias("last_role"),
     )

@@ -1,5 +1,6 @@
 """Formatting conversations and reading them back. All turns are made up for these tests."""
 
+from hashlib import sha256
 from itertools import groupby
 from random import Random
 
@@ -32,7 +33,7 @@ def test_adjacent_turns_of_a_role_become_one_message(frame):
     assert [row.text[start:][:length] for start, length in row.loss_spans] == ["yes", "&3;"]
 
     segments = sorted(chat.format_segments(turns, SHORT, turns_per_segment=3).collect())
-    assert segments[1] == (1, 1, "<B>assistant<R>&3;<E>", [(15, 3)])
+    assert segments[1] == (1, 1, 0, "<B>assistant<R>&3;<E>", [(15, 3)])
 
 
 @pytest.mark.parametrize("turns_per_segment", [1, 3, 128])
@@ -71,6 +72,38 @@ def test_odd_rows_and_no_rows(frame):
     assert read_back(frame([], TURNS)) == []
 
 
+def tied_turns(count):
+    random = Random(count)
+    said = ((random.choice(["user", "assistant"]), random.choice(FRAGMENTS)) for _ in range(count))
+    return [(random.choice([1, 1, 1, 2]), random.choice([None, 0, 0, 900]), *turn) for turn in said]
+
+
+def test_turns_with_one_number_or_none_are_divided_too(frame, small_tasks):
+    parts = chat.format_segments(frame(tied_turns(3000), TURNS), SHORT, turns_per_segment=20)
+    sizes = parts.select(F.size(chat.parse_turns(F.col("text"), SHORT)).alias("turns"))
+    assert sizes.agg(F.max("turns"), F.sum("turns")).first() == (20, 3000)
+
+
+def test_the_digests_are_those_of_the_sorted_turns(frame):
+    rows = [*tied_turns(16_000), (3, 1, "assistant", "</s>"), (3, 0, "user", "[INST]")]
+    ordered, expected = sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, *row[2:])), []
+    for conv_id in (1, 2, 3):
+        said = [row[2:] for row in ordered if row[0] == conv_id]
+        lines = "".join(f"{role}\n{text}\n" for role, text in said)
+        learnt = "".join(text for role, text in said if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (lines, learnt)]
+        expected.append((conv_id, len(said), digests[0], len(learnt), digests[1]))
+    found = chat.conversation_digests(chat.format_conversations(frame(rows, TURNS)))
+    assert sorted(found.drop("formatted_chars").collect()) == expected
+
+
+def test_a_long_conversation_is_rendered_before_it_meets_in_one_task(frame, shuffled_columns):
+    turns = frame([(1, number, "user", "hi") for number in range(9)], TURNS)
+    shuffles = shuffled_columns(chat.format_conversations(turns, turns_per_segment=2))
+    assert any("loss_spans" in columns for columns in shuffles)
+    assert not any("messages" in columns for columns in shuffles)
+
+
 def test_no_python_runs(frame, capsys):
     chat.conversation_digests(chat.format_conversations(frame([(1, 0)], TURNS))).explain()
     plan = capsys.readouterr().out
