@@ -7,7 +7,8 @@ Neither ids nor positions travel, and the texts are shuffled only once for all e
 
 Entries travel in compressed parcels, a Spark row each. Were every block to send one to every
 bucket, a large corpus would need a row for each entry after all. So there the parcels pass through
-relays, and nobody sends more than `MAX_FAN_OUT`: one relay serves four million blocks.
+relays, and a block sends no more of them than its text can fill. Each relay shuffles the entries
+once more. At the default sizes none is needed up to 128 GB of text, and one up to 512 TB.
 
 A block holds a quarter of `spark.sql.files.maxPartitionBytes` of text, and a task needs about 30
 times that in Python. Every step depends only on the rows of its group, so a repeated task gives
@@ -31,7 +32,9 @@ from lotflow.llm.batches import bounds_of, tidily
 from lotflow.llm.corpus import count_shares, task_bytes
 from lotflow.operators.unions import union_all
 
-MAX_FAN_OUT = 2048
+# A parcel holds the keys of at least this much text, unless a block is too small for so many.
+_TEXT_PER_PARCEL = 8 << 10
+_LEAST_FAN_OUT = 32
 
 _PARCELS = "sender int, receiver int, entries long, data binary"
 _ADDRESS = np.dtype("<i4")
@@ -54,20 +57,26 @@ class Exchange(NamedTuple):
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents, each with the number of one of `count` blocks, which `tasks` tasks share."""
+    """Documents, each with the number of one of `count` blocks, which `tasks` tasks share.
+
+    No block, relay or bucket sends more than `fan_out` parcels in one hop.
+    """
 
     rows: DataFrame
     count: int
     tasks: int
+    fan_out: int
 
     @classmethod
     def deal(cls, docs: DataFrame) -> "Blocks":
         """Spread rows with `doc_id` and `text` evenly over blocks of bounded size."""
         spark = docs.sparkSession
-        count = count_shares(docs, task_bytes(spark) // _BLOCKS_PER_TASK)
+        block_bytes = task_bytes(spark) // _BLOCKS_PER_TASK
+        count = count_shares(docs, block_bytes)
         tasks = max(spark.sparkContext.defaultParallelism, -(-count // _BLOCKS_PER_TASK))
         block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
-        return cls(docs.withColumn("block", block), count, tasks)
+        fan_out = max(block_bytes // _TEXT_PER_PARCEL, _LEAST_FAN_OUT)
+        return cls(docs.withColumn("block", block), count, tasks, fan_out)
 
     def run(
         self, exchanges: Sequence[Exchange], finish: Callable[..., pa.Table], schema: str
@@ -75,7 +84,7 @@ class Blocks:
         """Run the exchanges, then apply `finish` to each block's documents and answers."""
         replies: list[DataFrame] = []
         kinds = [step.reply for step in exchanges]
-        grid = _Grid.spanning(self.count)
+        grid = _Grid.spanning(self.count, self.fan_out)
         inner = range(grid.digits - 1)
         for number, step in enumerate(exchanges):
             asked = self._visit(partial(grid.ask, step), replies, kinds[:number], _PARCELS)
@@ -136,8 +145,8 @@ class _Grid(NamedTuple):
     digits: int
 
     @classmethod
-    def spanning(cls, blocks: int) -> "_Grid":
-        digits = next(n for n in itertools.count(1) if MAX_FAN_OUT**n >= blocks)
+    def spanning(cls, blocks: int, fan_out: int) -> "_Grid":
+        digits = next(n for n in itertools.count(1) if fan_out**n >= blocks)
         return cls(next(base for base in itertools.count(1) if base**digits >= blocks), digits)
 
     def ask(self, step: Exchange, docs: pa.Table, *answers: np.ndarray) -> pa.Table:
@@ -157,7 +166,8 @@ class _Grid(NamedTuple):
     def _send(self, digit: int, own: int, addresses: np.ndarray, records: np.ndarray) -> pa.Table:
         place = self.base**digit
         here, there = own // place % self.base, addresses // place % self.base
-        order, counts = np.argsort(there.astype(np.uint16), kind="stable"), np.bincount(there)
+        order = np.argsort(there.astype(np.min_scalar_type(self.base)), kind="stable")
+        counts = np.bincount(there)
         swapped, used = addresses + (here - there) * place, np.flatnonzero(counts)
         return pa.table(
             {

@@ -7,14 +7,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lotflow.llm import blocks
 from lotflow.llm.batches import Words
 from lotflow.llm.blocks import Blocks, Exchange, totals_by_key
 
 TEXTS = {n: " ".join(f"w{n * step % 997}" for step in range(300)) for n in range(64)}
 
 
-def corpus_counts(frame, n_blocks):
+def corpus_counts(frame, n_blocks, fan_out):
     """For each block and distinct word, how often the whole corpus has that word."""
 
     def ask(docs):
@@ -31,14 +30,13 @@ def corpus_counts(frame, n_blocks):
 
     rows = frame(TEXTS.items()).withColumn("block", (F.col("doc_id") % n_blocks).cast("int"))
     count = Exchange(ask, [("key", "<u8"), ("count", "<u4")], answer, "<i8")
-    return Blocks(rows, n_blocks, tasks=3).run([count], finish, "word string, total long")
+    return Blocks(rows, n_blocks, 3, fan_out).run([count], finish, "word string, total long")
 
 
 @pytest.mark.parametrize("fan_out", [3, 7, 2048])
-def test_answers_come_home_in_the_order_asked(frame, monkeypatch, fan_out):
-    monkeypatch.setattr(blocks, "MAX_FAN_OUT", fan_out)
+def test_answers_come_home_in_the_order_asked(frame, fan_out):
     expected = Counter(" ".join(TEXTS.values()).split())
-    assert set(corpus_counts(frame, n_blocks=23).collect()) == set(expected.items())
+    assert set(corpus_counts(frame, 23, fan_out).collect()) == set(expected.items())
 
 
 def test_shuffle_rows_grow_with_the_blocks_and_not_with_their_square(frame, monkeypatch):
@@ -48,7 +46,6 @@ def test_shuffle_rows_grow_with_the_blocks_and_not_with_their_square(frame, monk
         shuffled.append(rows)
         return grouped(self, rows, number)
 
-    monkeypatch.setattr(blocks, "MAX_FAN_OUT", 8)
     monkeypatch.setattr(Blocks, "_grouped", noting)
-    corpus_counts(frame, n_blocks=64)
+    corpus_counts(frame, n_blocks=64, fan_out=8)
     assert max(rows.count() for rows in shuffled) <= 64 * 8
