@@ -3,8 +3,9 @@
 Every document is cut into non-overlapping anchors of half a window, so any passage as long as a
 window holds a whole anchor. The anchors are indexed by hash and probed with the words at every
 position of every document. Only hits are extended, in two steps, so that the holders of a common
-passage are never paired. A hit first grows to a full window in every possible way, and each window
-learns its earliest holder. It is then lengthened along that source for as long as the words agree.
+passage are never paired. A hit first grows to every full window that another document may have,
+and each of those learns its earliest holder. It is then lengthened along that source for as long as
+the words agree.
 """
 
 from functools import partial
@@ -28,6 +29,7 @@ _RESULT = (
 )
 # A probe's key is short: a false hit only costs an extension, which then fails.
 _PROBE = [("key", "<u4"), ("is_anchor", "?"), ("documents", "u1")]
+_FINDING = [("is_shared", "?"), ("is_hit", "?")]
 _PLACE = [("doc_id", "<i8"), ("start", "<i4"), ("n_words", "<i4")]
 _WINDOW = [("key", "<u8"), *_PLACE]
 _WORDS = [("words", "<u4", PAGE_WORDS)]
@@ -53,7 +55,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     if window < 1:
         raise ValueError("A window holds at least one word")
     exchanges = [
-        Exchange(partial(_probe, window), _PROBE, _find_hits, "?"),
+        Exchange(partial(_probe, window), _PROBE, _find_hits, _FINDING),
         Exchange(partial(_name_windows, window), _WINDOW, _earliest_holders, _PLACE),
         Exchange(partial(_trade_pages, window), _PAGE, _hand_out_pages, _WORDS),
     ]
@@ -101,15 +103,16 @@ def _probe(window: int, docs: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
 def _find_hits(probes: np.ndarray) -> np.ndarray:
     """A hit is an indexed anchor that a second document holds, at any position."""
     anchors, holders = totals_by_key(probes["key"], probes["is_anchor"], probes["documents"])
-    return (anchors > 0) & (holders > 1)
+    return np.rec.fromarrays([holders > 1, (anchors > 0) & (holders > 1)], dtype=_FINDING)
 
 
 def _grow(window: int, probes: _Probes, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The last word and the hash of every full window around a hit."""
-    hit_ends = probes.ends[hits[probes.key_numbers]]
-    beyond = hit_ends + window - _anchor_length(window) + 1
-    reached = _covered(hit_ends, beyond, len(probes.hashes))
-    ends = np.flatnonzero(reached & (probes.positions >= window - 1))
+    """The last word and the hash of every full window that has a hit and only shared probes."""
+    size, span = len(probes.hashes), window - _anchor_length(window) + 1
+    hit_ends = probes.ends[hits["is_hit"][probes.key_numbers]]
+    lone_ends = probes.ends[~hits["is_shared"][probes.key_numbers]]
+    has_hit, has_lone = (_covered(ends, ends + span, size) for ends in (hit_ends, lone_ends))
+    ends = np.flatnonzero(has_hit & ~has_lone & (probes.positions >= window - 1))
     return ends, ngram_hashes(probes.hashes, probes.words.lengths, window)[ends]
 
 
@@ -218,4 +221,4 @@ def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     changes = np.zeros(ends.max(initial=size) + 1, np.int32)
     changes[starts] += 1
     changes[ends] -= 1
-    return np.cumsum(changes[:size]) > 0
+    return np.cumsum(changes[:size], dtype=np.int32) > 0
