@@ -25,7 +25,7 @@ UNSUPPORTED_TYPE = "unsupported_type"
 # In a field's metadata, this marks a column by which a table is divided into folders.
 NAMES_FOLDERS = "names_folders"
 
-_NUMBER = r"-?[0-9]++(\.[0-9]++)?"
+NUMBER = r"-?[0-9]++(\.[0-9]++)?"
 _MOMENT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]++)?)?)?"
 _DATE_LENGTH = len("yyyy-MM-dd")
 _TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss.SSSSSS")
@@ -37,7 +37,7 @@ _Attempt = tuple[Column, dict[str, Column]]
 
 
 class Conversion(NamedTuple):
-    """The typed `value` of a text, or else the `reason` why it has none. A null text has neither."""
+    """The typed `value` of a text, or the `reason` why it has none. A null text has neither."""
 
     value: Column
     reason: Column
@@ -47,7 +47,8 @@ def convert_exactly(text: Column, field: T.StructField) -> Conversion:
     """Convert `text` for storage in `field`, by the rules of the field's type.
 
     Numbers are an optional minus, digits, and optionally a point with further digits. Dates and
-    times are in ISO form without a zone. Booleans are true, false, yes or no, in any case.
+    times are in ISO form without a zone; a column of instants takes them as UTC. Booleans are true,
+    false, yes or no, in any case.
     """
     match field.dataType:
         case T.StringType():
@@ -60,6 +61,11 @@ def convert_exactly(text: Column, field: T.StructField) -> Conversion:
             value, faults = _moment(text, field.dataType, _DATE_LENGTH)
         case T.TimestampNTZType():
             value, faults = _moment(text, field.dataType, _TIME_LENGTH)
+        case T.TimestampType():
+            moment, faults = _moment(text, T.StringType(), _TIME_LENGTH)
+            value = F.concat(moment, F.lit("Z")).try_cast(field.dataType)
+        case T.BinaryType():
+            value, faults = text.cast(field.dataType), {}
         case T.BooleanType():
             value = F.lower(text).isin("true", "yes")
             faults = {NOT_A_BOOLEAN: ~value & ~F.lower(text).isin("false", "no")}
@@ -70,6 +76,12 @@ def convert_exactly(text: Column, field: T.StructField) -> Conversion:
     return Conversion(F.when(reason.isNull(), value), reason)
 
 
+def split_number(text: Column) -> tuple[Column, Column]:
+    """What stands before the point, and the decimals without the zeros at their end."""
+    decimals = F.rtrim(F.split_part(text, F.lit("."), F.lit(2)), F.lit("0"))
+    return F.substring_index(text, ".", 1), decimals
+
+
 def _text(text: Column, metadata: dict) -> _Attempt:
     faults = {}
     if limit := re.fullmatch(r"(?:var)?char\((\d+)\)", metadata.get(_DECLARED_TEXT_TYPE, "")):
@@ -81,11 +93,10 @@ def _text(text: Column, metadata: dict) -> _Attempt:
 
 def _fixed_point(text: Column, kind: T.DataType) -> _Attempt:
     scale = kind.scale if isinstance(kind, T.DecimalType) else 0
-    whole = F.substring_index(text, ".", 1)
-    decimals = F.rtrim(F.split_part(text, F.lit("."), F.lit(2)), F.lit("0"))
+    whole, decimals = split_number(text)
     value = (F.concat(whole, F.lit("."), decimals) if scale else whole).try_cast(kind)
     return value, {
-        NOT_A_NUMBER: ~matches_whole(text, _NUMBER),
+        NOT_A_NUMBER: ~matches_whole(text, NUMBER),
         INEXACT: F.length(decimals) > scale,
         OUT_OF_RANGE: value.isNull(),
     }
@@ -99,7 +110,7 @@ def _floating_point(text: Column, kind: T.DataType) -> _Attempt:
 
     value = text.try_cast(kind)
     return value, {
-        NOT_A_NUMBER: ~matches_whole(text, _NUMBER),
+        NOT_A_NUMBER: ~matches_whole(text, NUMBER),
         OUT_OF_RANGE: F.abs(value) == float("inf"),
         INEXACT: digits(value.cast("string")) != digits(text),
     }

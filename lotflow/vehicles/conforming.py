@@ -15,7 +15,7 @@ NO_COLUMN = "no_column"
 
 
 class Conformed(NamedTuple):
-    """`rows` in a table's layout, and the `rejects` (`vin`, `name`, `value`, `reason`) they lack."""
+    """`rows` in a table's layout, and their `rejects` (`vin`, `name`, `value`, `reason`)."""
 
     rows: DataFrame
     rejects: DataFrame

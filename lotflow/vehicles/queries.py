@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.clock import DEFAULT_RUN_TIME
 from lotflow.sources.warehouse import Source, scan_table, scan_tables
-from lotflow.vehicles import columns, decoding, history, lienholders, quality
+from lotflow.vehicles import column_types, columns, decoding, history, lienholders, quality
 
 
 def undecoded_vins(spark: SparkSession, source: Source) -> DataFrame:
@@ -21,6 +21,12 @@ def detect_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     return decoding.detect_schema_drift(answers)
 
 
+def suggest_column_types(spark: SparkSession, source: Source) -> DataFrame:
+    """Propose a column type for each decoder variable, and count the values that it would audit."""
+    answers = decoding.first_attribute_wins(scan_table(spark, source, "vin_attributes"))
+    return column_types.suggest_column_types(answers)
+
+
 def attribute_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Show, per make, how well the decoder fills each attribute."""
     return columns.attribute_coverage(scan_table(spark, source, "decoded"))

@@ -39,7 +39,8 @@ def pack_variables(
 
 def unpack_variables(packed: DataFrame) -> DataFrame:
     """The reverse of `pack_variables`."""
-    return packed.select("vin", F.explode(F.col("variables").cast(_AS_MAP)).alias("variable", "value"))
+    entries = F.explode(F.col("variables").cast(_AS_MAP))
+    return packed.select("vin", entries.alias("variable", "value"))
 
 
 def with_variables(vehicles: DataFrame, packed: DataFrame, columns: Mapping[str, str]) -> DataFrame:

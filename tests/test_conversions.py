@@ -1,7 +1,7 @@
 """Exact conversions, on boundary cases and against Python's own arithmetic."""
 
 import re
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from fractions import Fraction
 from random import Random
@@ -13,8 +13,10 @@ from pyspark.sql.types import StructType
 from lotflow.functions.conversions import convert_exactly
 from lotflow.schemas import TEXT, layout
 from lotflow.sources.inputs import literal_rows
+from tests.comparing import Expected, assert_rows
 
 NO_NUMBERS = ["", " 4", "4 ", "4\n", "+4", "4.", ".5", "1e3", "1,000", "-", "٤", "NaN", "1.2.3"]
+REASONS = ["not_a_number", "not_a_date", "not_a_boolean", "inexact", "out_of_range"]
 # For each type, the value or else the reason that some texts give.
 CASES = {
     "int": {
@@ -58,6 +60,7 @@ CASES = {
         "2025-03-09T02:30:00Z": "not_a_date",
     },
     "boolean": {"Yes": True, "FALSE": False, "1": "not_a_boolean"},
+    "binary": {"é": "é".encode()},
     "array<int>": {"1": "unsupported_type"},
 }
 
@@ -80,6 +83,39 @@ def test_a_text_gives_its_exact_value_or_a_reason(convert, kind):
     assert convert(expected, kind) == expected
 
 
+def test_an_instant_is_in_utc_even_at_a_time_that_the_local_clock_skips(spark):
+    field = StructType.fromDDL("column timestamp")[0]
+    instant = convert_exactly(F.lit("2025-03-09T02:30:00.5"), field).value
+    seconds = datetime(2025, 3, 9, 2, 30, tzinfo=UTC).timestamp() + 0.5
+    assert spark.range(1).select(F.unix_millis(instant)).first()[0] == 1000 * seconds
+
+
+def test_a_suggested_type_rejects_just_the_values_that_it_says(ask, convert, tmp_path):
+    given = {
+        "int": [*["04", "39610.00", "-999999999"] * 3, "V6"],
+        "bigint": ["1000000000"],
+        "decimal(5,2)": ["-100", "0.250"],
+        "decimal(19,0)": ["9" * 19],
+        "boolean": ["Yes", "no"],
+        "date": ["2024-02-29", "2025-06-16T00:00"],
+        "timestamp_ntz": ["2024-02-29", "2025-06-16T00:01"],
+        "string": ["9" * 39],
+    }
+    others = {"mixed": ["1", "2", ""], "gaps": [None, "Not Applicable"], None: ["1"]}
+    answers = [
+        (f"{variable} {number}", 1, variable, text)
+        for variable, texts in (given | others).items()
+        for number, text in enumerate(texts)
+    ]
+    suggested = ask("suggest_column_types", vin_attributes=answers * 2)
+    expected = [("mixed", "string", 3, 0, None), ("gaps", "string", 0, 0, None)]
+    for kind, texts in given.items():
+        lost = [text for text, outcome in convert(texts, kind).items() if outcome in REASONS]
+        expected.append((kind, kind, len(texts), len(lost), min(lost, default=None)))
+    assert_rows(suggested, expected)
+    Expected(tmp_path).check(suggested, "suggest_column_types")
+
+
 @pytest.mark.parametrize(
     ("kind", "scale", "units"),
     [("tinyint", 0, range(-128, 128)), ("decimal(4,2)", 2, range(-9999, 10_000))],

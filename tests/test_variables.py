@@ -29,8 +29,9 @@ def test_any_name_is_kept_once_and_can_be_read_as_a_column(warehouse_over, stop_
     packed, values = warehouse.read("further_attributes"), given | {"Paint 😀": MARKER}
     assert_rows(variables.unpack_variables(packed), [("a", *pair) for pair in values.items()])
     columns = {f"column_{at}": name for at, name in enumerate(given)}
-    wide = variables.with_variables(warehouse.read("decoded").select("vin", "make"), packed, columns)
-    assert_rows(wide, [("a", "Ka", *values.values()), ("unknown", *[MARKER] * 6), ("old", *[None] * 6)])
+    vehicles = warehouse.read("decoded").select("vin", "make")
+    expected = [("a", "Ka", *values.values()), ("unknown", *[MARKER] * 6), ("old", *[None] * 6)]
+    assert_rows(variables.with_variables(vehicles, packed, columns), expected)
     assert_rows(packed.selectExpr("variables:['Doors']::int"), [(2,), (None,)])
 
 
