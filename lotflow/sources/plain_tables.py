@@ -3,6 +3,9 @@
 Its readers just list its files and know of no commits. So the new files are first written, and
 committed, in a hidden folder of the table, and then moved in one by one. If that stops half way,
 whoever opens the table next moves the rest. No existing file is ever changed or removed.
+
+A writer chooses its rows by what the table lacks. So of two runs that overlap, the later to finish
+fails before its commit, and can be repeated.
 """
 
 from dataclasses import dataclass
@@ -20,24 +23,29 @@ _INCOMING = "_incoming"
 _DELIVERY = "delivery"
 
 
-@dataclass(frozen=True)
+class ConcurrentAppendError(RuntimeError):
+    """Another run has added rows to the table since it was opened."""
+
+
+@dataclass
 class PlainTable:
-    """A folder of Parquet files, perhaps divided into subfolders by some columns."""
+    """A folder of Parquet files, perhaps divided into subfolders, after so many `appends`."""
 
     spark: SparkSession
     location: str
     schema: StructType
+    appends: int
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "PlainTable":
-        """Complete any interrupted append, and learn the table's columns from its files."""
+        """Complete any interrupted append, and learn the columns that any of the files has."""
         if filesystem.is_file(spark, location):
             raise ValueError(f"{location} is a single file; only a folder can take more rows")
-        _deliver(spark, location)
-        schema = spark.read.parquet(location).schema
+        appends = _deliver(spark, location)
+        schema = spark.read.parquet(location, mergeSchema=True).schema
         for name in _folder_columns(spark, location):
             schema[name].metadata[NAMES_FOLDERS] = True
-        return cls(spark, location, schema)
+        return cls(spark, location, schema, appends)
 
     def read(self) -> DataFrame:
         """The rows that any reader of the folder sees now."""
@@ -54,18 +62,20 @@ class PlainTable:
         own = rows.select(*map(quoted, self.schema.names)).to(self.schema)
         if dividers:
             own = own.hint("rebalance", *map(quoted, dividers))
-        _deliver(self.spark, self.location)
-        with _incoming(self.spark, self.location).new_version(_DELIVERY, tag) as path:
+        incoming = _incoming(self.spark, self.location)
+        with incoming.new_version(_DELIVERY, tag) as path:
             own.write.partitionBy(*dividers).parquet(path)
-        _deliver(self.spark, self.location)
+            if len(incoming.committed()) != self.appends:
+                raise ConcurrentAppendError(f"Another run has appended to {self.location}")
+        self.appends = _deliver(self.spark, self.location)
 
 
 def _incoming(spark: SparkSession, location: str) -> VersionedFolder:
     return VersionedFolder(spark, filesystem.join(location, _INCOMING))
 
 
-def _deliver(spark: SparkSession, location: str) -> None:
-    """Move in what is left of the last committed append. All earlier ones were complete before."""
+def _deliver(spark: SparkSession, location: str) -> int:
+    """Move in what is left of the last committed append, and count the appends."""
 
     def move(source: str, target: str, tag: str) -> None:
         for name in filesystem.list_visible(spark, source):
@@ -76,8 +86,10 @@ def _deliver(spark: SparkSession, location: str) -> None:
             else:
                 filesystem.rename(spark, path, filesystem.join(target, f"{tag}-{name}"))
 
-    for version in _incoming(spark, location).committed()[-1:]:
+    committed = _incoming(spark, location).committed()
+    for version in committed[-1:]:
         move(version.path, location, version.tag)
+    return len(committed)
 
 
 def _folder_columns(spark: SparkSession, location: str) -> list[str]:

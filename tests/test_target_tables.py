@@ -12,7 +12,7 @@ from lotflow.plans import target_table
 from lotflow.sources import filesystem
 from lotflow.sources.database import Database
 from lotflow.sources.inputs import literal_rows
-from lotflow.sources.plain_tables import PlainTable
+from lotflow.sources.plain_tables import ConcurrentAppendError, PlainTable
 from tests.builders import RUN_TIME, Stop, lot
 from tests.comparing import assert_rows
 
@@ -111,6 +111,25 @@ def test_a_stop_between_two_files_loses_and_repeats_no_vin_even_with_new_state(
     assert not list(Path(second.state_dir).iterdir())
 
 
+def test_of_two_overlapping_runs_only_the_first_appends(spark, warehouse_over, users_table):
+    location = users_table("vin string, Make string")
+    slower = PlainTable.open(spark, location)
+    target_table.decode_into_table(warehouse_over(staging=[lot("a")]), location, RUN_TIME)
+    with pytest.raises(ConcurrentAppendError):
+        slower.append(literal_rows(spark, [("a", "again")], slower.schema), "slower")
+    PlainTable.open(spark, location)
+    assert_rows(spark.read.parquet(location), [("a", MARKER)])
+
+
+def test_a_column_that_only_some_files_have_is_filled_too(spark, warehouse_over, users_table):
+    location = users_table("vin string, Price int", [("old", 1)])
+    spark.sql("SELECT 'newer' AS vin, 1.5 AS Litres").write.mode("append").parquet(location)
+    warehouse = warehouse_over(staging=[lot("good")], vin_attributes=TYPED_ANSWERS)
+    target_table.decode_into_table(warehouse, location, RUN_TIME)
+    whole = spark.read.parquet(location, mergeSchema=True).select("vin", "Price", "Litres")
+    assert_rows(whole, [("old", 1, None), ("newer", None, Decimal("1.5")), TYPED_ROWS[0][:3]])
+
+
 def test_a_migration_follows_the_folders_of_its_target_and_survives_a_stop(
     spark, warehouse_over, users_table, stop_once
 ):
