@@ -27,6 +27,7 @@ from lotflow.plans import (
     reading,
     target_table,
 )
+from lotflow.plans.run_log import RunLog
 from lotflow.ready_made import all_queries
 from lotflow.session import build_session
 from lotflow.sources.database import Database
@@ -158,7 +159,9 @@ def _read_notices(warehouse: Warehouse, options: Options) -> DataFrame:
 @_command("ingest", "--site-root", "--output")
 def _ingest(warehouse: Warehouse, options: Options) -> DataFrame:
     """Load the linked notices that have not been attempted."""
-    return ingest.ingest_notices(warehouse, options.run_time, options.site_root).ledger_rows
+    loaded = ingest.ingest_notices(warehouse, options.run_time, options.site_root)
+    RunLog(warehouse, options.run_time).ingested()
+    return loaded.ledger_rows
 
 
 @_command("retry", "--output")
@@ -192,6 +195,7 @@ def _decode(warehouse: Warehouse, options: Options) -> None:
         options.max_columns,
         options.keep_variables,
     )
+    RunLog(warehouse, options.run_time).decoded()
 
 
 @_command("vehicles", "variables", "--output")
@@ -245,6 +249,7 @@ def _redecode(warehouse: Warehouse, options: Options) -> DataFrame:
 def _export(warehouse: Warehouse, options: Options) -> None:
     """Publish the catalogue, and print the folder that holds its files."""
     print(export.export_catalog(warehouse, options.export, options.run_time, options.lots_per_page))
+    RunLog(warehouse, options.run_time).exported(options.export)
 
 
 @_command("export-array", "--export")
@@ -277,6 +282,7 @@ def _compare_editions(warehouse: Warehouse, options: Options) -> DataFrame:
 def _refresh_prices(warehouse: Warehouse, options: Options) -> DataFrame:
     """Refresh missing and stale prices, and report the keys that gave none."""
     prices.refresh_prices(warehouse, options.run_time, options.months, options.search_url)
+    RunLog(warehouse, options.run_time).priced()
     return warehouse.read("unpriced_searches")
 
 

@@ -1,4 +1,4 @@
-"""The log of how many rows each stage of a daily run took on, wrote and rejected.
+"""The log of how many rows each stage of a run took on, wrote and rejected.
 
 Nothing is counted here. The stages tally their rows as they write them, and each tally is committed
 with its rows. So the log agrees with the tables, however often a run stops and resumes.

@@ -22,7 +22,7 @@ class Tally:
         self._earlier, self._measures, self._observation = earlier, measures, Observation()
 
     def watch(self, rows: DataFrame) -> DataFrame:
-        """`rows`, counted as they pass. Write them at once, as a later sort would read them twice."""
+        """`rows`, counted as they pass. Write them at once: a later sort would read them twice."""
         measures = (measure.alias(name) for name, measure in self._measures.items())
         return rows.observe(self._observation, *measures)
 

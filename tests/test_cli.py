@@ -52,6 +52,15 @@ def test_reports_see_what_the_daily_run_wrote(spark, run, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "top")).select("vin"), [(VIN,)])
 
 
+def test_stages_that_are_run_one_by_one_log_their_counts(warehouse, run, tmp_path):
+    for words in (["ingest"], ["decode"], ["export", "--export", tmp_path], ["refresh-prices"]):
+        run(*words)
+    log = warehouse.read("run_log").collect()
+    counts = {(row.stage, row.measure): row.row_count for row in log}
+    assert len(counts) == 12 and counts["ingest", "lots"] == counts["prices", "aggregates"] == 1
+    assert counts["decode", "vins"] == counts["export", "lots"] == 2
+
+
 @pytest.mark.parametrize(
     ("command", "written", "rows"),
     [

@@ -13,7 +13,7 @@ from lotflow.schemas import STATE
 from lotflow.sources.exports import published_folder, read_document_texts
 from lotflow.sources.inputs import SchemaMismatchError
 from tests.builders import RUN_TIME, Stop, index_page
-from tests.comparing import Expected
+from tests.comparing import Expected, assert_rows
 
 STAGES = [
     ("attempted", "FROM ingest_ledger"),
@@ -46,13 +46,14 @@ def test_stopping_in_every_stage_in_turn_gives_the_same_tables_and_report(
     spark, warehouse_over, sample_dir, tmp_path, stop_once
 ):
     warehouse, export_dir = warehouse_over(sample_dir), str(tmp_path / "catalog")
-    for finished, stopped_at in enumerate(["ledger", "decoded", "catalog", "price_aggregates"]):
+    measures_before = {"ledger": 0, "decoded": 3, "catalog": 6, "price_aggregates": 8}
+    for stopped_at, measures in measures_before.items():
         stop_once(stopped_at)
         with pytest.raises(Stop):
             daily_run(warehouse, export_dir, RUN_TIME)
         reached_prices = Path(warehouse.path("price_observations")).exists()
         assert reached_prices == (stopped_at == "price_aggregates")
-        assert warehouse.read("run_log").count() == 3 * finished
+        assert warehouse.read("run_log").count() == measures
 
     expected = after_the_day(sample_dir)
     expected.check(daily_run(warehouse, export_dir, RUN_TIME), "auction_report")
