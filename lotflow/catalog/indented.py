@@ -34,9 +34,9 @@ def array_pieces(rows: DataFrame, lots_per_fragment: int = LOTS_PER_FRAGMENT) ->
         return literal_rows(rows.sparkSession, [(0, "[]")], layout(offset=LONG, text=TEXT))
 
     starts = fragments.groupBy(*AUCTION).agg(F.min("first").alias("start"))
-    arrays = F.array(*(F.col("records")[name].cast("array<string>") for name in CATALOG_RECORD.names))
+    arrays = [F.col("records")[name].cast("array<string>") for name in CATALOG_RECORD.names]
     runs = lookup(fragments, starts, AUCTION, match_nulls=True).select(
-        *AUCTION, "start", "first", F.posexplode(arrays).alias("column", "values")
+        *AUCTION, "start", "first", F.posexplode(F.array(arrays)).alias("column", "values")
     )
     is_last = (F.col("first") == closing) & (F.col("column") == len(CATALOG_RECORD) - 1)
     ending = F.when(is_last, _END_OF_AUCTION + _line(0, "]")).otherwise("")

@@ -81,7 +81,7 @@ STATISTICS = layout(
 CATALOG_RECORD = layout(
     lot_number=INT, state=TEXT, lienholder_name=TEXT, vin=TEXT, **dict.fromkeys(ATTRIBUTES, TEXT)
 )
-# A document as it is parsed. Editions spell dates and lot numbers in several ways, so both are text.
+# A parsed document. Editions spell dates and lot numbers in several ways, so both are text.
 CATALOG_DOCUMENT = layout(
     **{"global": layout(auction_date=TEXT, borough=TEXT, location_order=INT)},
     records=layout(**dict.fromkeys(CATALOG_RECORD.names, ArrayType(TEXT))),

@@ -24,7 +24,7 @@ from lotflow.vehicles.history import EPISODE_GAP_DAYS, identified_lots, relistin
 
 
 def decode_staged_lots(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Follow `staging`, and decode each VIN the first time that a load or a correction brings it."""
+    """Follow `staging`, and decode each VIN when a load or a correction first brings it."""
     name = "decode_arrivals"
 
     def write_batch(lots: DataFrame, batch_id: int) -> None:

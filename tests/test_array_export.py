@@ -29,7 +29,8 @@ def auction(lots, day="2025-07-01"):
     """A made-up document with lots (vin, lot_number, state)."""
     records = dict.fromkeys(CATALOG_RECORD.names, [None] * len(lots))
     records |= dict(zip(["vin", "lot_number", "state"], map(list, zip(*lots))))
-    return {"global": {"auction_date": day, "borough": None, "location_order": 1}, "records": records}
+    place = {"auction_date": day, "borough": None, "location_order": 1}
+    return {"global": place, "records": records}
 
 
 def test_strings_are_escaped_as_python_escapes_them(spark):
@@ -60,7 +61,8 @@ def test_small_pieces_from_many_tasks_make_the_same_file(
 
 
 def test_the_file_is_imported_again_and_replaced_as_a_whole(warehouse_over, odd_dir, odd, tmp_path):
-    warehouse, catalog = warehouse_over(odd_dir), "SELECT * EXCLUDE (position) FROM upcoming_catalog"
+    warehouse = warehouse_over(odd_dir)
+    catalog = "SELECT * EXCLUDE (position) FROM upcoming_catalog"
     export.export_catalog_array(warehouse, str(tmp_path), RUN_TIME)
     lots = export.import_catalog_arrays(warehouse, str(tmp_path), RUN_TIME)
     odd.check(lots.select(odd.result(catalog).columns), catalog)
@@ -82,9 +84,10 @@ def test_a_failed_write_leaves_the_old_file_and_no_draft(spark, tmp_path, offset
 def test_editions_are_compared_by_their_sets_of_versions(warehouse_over, tmp_path):
     old = [("same", "01", None), ("same", "2", "NY"), ("moved", "3", ""), ("gone", None, None)]
     new = [("same", 2, "NY"), ("same", 1, None), ("same", 1, None), ("moved", 3, None)]
+    more = [("moved", 3, ""), ("fresh", 4, None)]
     editions = {
         "old": [auction(old, "2025-07-01T00:00:00"), auction([("x", "12A", None)], "2025-07-02")],
-        "new": [auction(new), auction([("moved", 3, ""), ("fresh", 4, None)]), auction(new, "soon")],
+        "new": [auction(new), auction(more), auction(new, "soon")],
     }
     for name, documents in editions.items():
         (tmp_path / name).mkdir()

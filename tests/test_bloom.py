@@ -1,6 +1,5 @@
 """The Bloom-filter semi-join, and the jobs that pick documents and pages with it."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from lotflow.operators.bloom import BloomFilter

@@ -88,7 +88,7 @@ def test_corrections_reach_a_running_stream_and_rewrite_only_their_days(
     assert_rows(warehouse.read("dropped_attributes"), [("d", "Doors", "4")])
     in_batch = export.export_catalog(warehouse, str(tmp_path / "batch"), RUN_TIME)
     streamed = read_document_texts(spark, published_folder(spark, export_dir))
-    assert_rows(streamed.select("document"), read_document_texts(spark, in_batch).select("document"))
+    assert_rows(streamed.drop("file"), read_document_texts(spark, in_batch).drop("file"))
 
 
 def test_a_correction_counts_once_and_only_when_it_is_committed(

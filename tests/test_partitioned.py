@@ -25,7 +25,8 @@ def offers(spark):
 @pytest.fixture
 def empty(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path / "offers"))
-    return PartitionedTable(folder, OFFERS, ["model", "price"], partition_by=["model"], partitions=8)
+    key = ["model", "price"]
+    return PartitionedTable(folder, OFFERS, key, partition_by=["model"], partitions=8)
 
 
 def partitions_of(files):
@@ -48,7 +49,7 @@ def shuffled_rows(rows):
     return written(rows._jdf.queryExecution().executedPlan())
 
 
-def test_any_sequence_of_writes_gives_the_rows_of_a_plain_list(empty, offers, tmp_path, monkeypatch):
+def test_any_sequence_of_writes_gives_the_rows_of_a_list(empty, offers, tmp_path, monkeypatch):
     monkeypatch.setattr(partitioned, "WRITES_PER_FOLD", 2)
     random, model = Random(3), [row for row in STORED[:120] if row[1] < 2]
     offers(model).write.parquet(given := str(tmp_path / "given"))
