@@ -19,9 +19,10 @@ from lotflow.llm.batches import bounds_of, cut_by_weight, ranges
 # Similarities are rounded to this many decimals, so that the order of summing decides no tie.
 DECIMALS = 9
 # A posting list is long if it has more than one in so many examples.
-_LONG_LIST = 12
+_LONG_LIST = 16
 # How many blocks a query opens before any is ruled out.
 _FIRST_BLOCKS = 4
+_LANES_PER_NEIGHBOUR = 16
 # How many scores and weights a batch of queries holds at once.
 _BATCH_CELLS = 1 << 20
 
@@ -117,7 +118,8 @@ class _ShortLists(NamedTuple):
             weights = self.weights.take(terms[own]).buffers()[2]
             parts = np.repeat(queries.weights[own], lengths[own])
             parts *= np.frombuffer(weights, np.float64, len(parts))
-            np.add.at(products[row], np.frombuffer(places, np.int32, len(parts)), parts)
+            owners = np.frombuffer(places, np.int32, len(parts))
+            products[row] = np.bincount(owners, parts, self.size)
         return products
 
 
@@ -177,9 +179,13 @@ class BlockMaxIndex:
 
 
 def _to_beat(scores: np.ndarray, k: int) -> np.ndarray:
-    """For each row, a score of 0 or more that all exceed which may tie with its `k` highest."""
-    place = max(scores.shape[1] - k, 0)
-    return np.maximum(np.partition(scores, place)[:, place, None] - 2 * 10.0**-DECIMALS, 0)
+    """For each row, a score of 0 or more that all exceed which may tie with its `k` highest.
+
+    The places are dealt into many lanes. The `k` best lanes hold `k` scores at least that high.
+    """
+    lanes = min(_LANES_PER_NEIGHBOUR * k, scores.shape[1])
+    best = scores[:, scores.shape[1] % lanes :].reshape(len(scores), -1, lanes).max(axis=1)
+    return np.maximum(np.sort(best)[:, -k:][:, :1] - 2 * 10.0**-DECIMALS, 0)
 
 
 def _keep_best(found: Neighbours, rows: np.ndarray, examples: np.ndarray, scores: np.ndarray):
