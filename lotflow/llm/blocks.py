@@ -38,6 +38,8 @@ _LEAST_FAN_OUT = 32
 
 _PARCELS = "sender int, receiver int, entries long, data binary"
 _ADDRESS = np.dtype("<i4")
+# The sender of a parcel with a block's notes to itself.
+_NOBODY = -1
 _BLOCKS_PER_TASK = 4
 
 
@@ -47,12 +49,16 @@ class Exchange(NamedTuple):
     `ask` takes a block's documents and its answers from earlier exchanges. It returns ascending
     64-bit hashes, which choose the buckets, and the columns of `question` for each of them.
     `answer` takes all questions of a bucket and returns one `reply` for each.
+
+    With a `note`, `ask` also returns some records of that type. From then on the block gets those
+    in place of its earlier answers, which need not travel again.
     """
 
-    ask: Callable[..., tuple[np.ndarray, Sequence[np.ndarray]]]
+    ask: Callable[..., tuple]
     question: DTypeLike
     answer: Callable[[np.ndarray], np.ndarray]
     reply: DTypeLike
+    note: DTypeLike | None = None
 
 
 @dataclass(frozen=True)
@@ -83,23 +89,23 @@ class Blocks:
     ) -> DataFrame:
         """Run the exchanges, then apply `finish` to each block's documents and answers."""
         replies: list[DataFrame] = []
-        kinds = [step.reply for step in exchanges]
+        kinds: list[DTypeLike] = []
         grid = _Grid.spanning(self.count, self.fan_out)
         inner = range(grid.digits - 1)
-        for number, step in enumerate(exchanges):
-            asked = self._visit(partial(grid.ask, step), replies, kinds[:number], _PARCELS)
+        for step in exchanges:
+            asked = self._visit(partial(grid.ask, step), replies, kinds, _PARCELS)
             outward = (partial(grid.relay, digit, step.question) for digit in reversed(inner))
             homeward = (partial(grid.relay, digit + 1, step.reply) for digit in inner)
             answered = self._pass_on(asked, [*outward, partial(grid.answer, step), *homeward])
-            replies.append(answered.withColumn("step", F.lit(number)))
+            if step.note:
+                replies, kinds = [], [step.note]
+            number = F.when(F.col("sender") == _NOBODY, 0).otherwise(len(kinds))
+            replies, kinds = [*replies, answered.withColumn("step", number)], [*kinds, step.reply]
         return self._visit(finish, replies, kinds, schema)
 
     def _pass_on(self, parcels: DataFrame, stops: Iterable[Callable]) -> DataFrame:
-        def handle(stop: Callable) -> Callable[[pa.Table], pa.Table]:
-            return lambda received: tidily(stop, received)
-
         for stop in stops:
-            parcels = self._grouped(parcels, "receiver").applyInArrow(handle(stop), _PARCELS)
+            parcels = self._grouped(parcels, "receiver").applyInArrow(_past_notes(stop), _PARCELS)
         return parcels
 
     def _visit(
@@ -133,6 +139,15 @@ def totals_by_key(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     return [np.bincount(groups, column).astype(np.int64)[groups] for column in columns]
 
 
+def _past_notes(stop: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    def handle(parcels: pa.Table) -> pa.Table:
+        is_note = parcels["sender"].to_numpy() == _NOBODY
+        handled = [] if is_note.all() else [tidily(stop, parcels.filter(~is_note))]
+        return pa.concat_tables([parcels.filter(is_note), *handled], promote_options="permissive")
+
+    return handle
+
+
 class _Grid(NamedTuple):
     """Blocks, relays and buckets, each numbered with so many `digits` to the `base`.
 
@@ -150,10 +165,12 @@ class _Grid(NamedTuple):
         return cls(next(base for base in itertools.count(1) if base**digits >= blocks), digits)
 
     def ask(self, step: Exchange, docs: pa.Table, *answers: np.ndarray) -> pa.Table:
-        hashes, columns = step.ask(docs, *answers)
+        hashes, columns, *notes = step.ask(docs, *answers)
         buckets = (hashes >> np.uint64(32)) * np.uint64(self.base**self.digits) >> np.uint64(32)
         questions, block = np.rec.fromarrays(columns, dtype=step.question), docs["block"][0].as_py()
-        return self._send(self.digits - 1, block, buckets.astype(_ADDRESS), questions)
+        sent = self._send(self.digits - 1, block, buckets.astype(_ADDRESS), questions)
+        kept = [_parcels(_NOBODY, [block], [len(n)], np.zeros(len(n), _ADDRESS), n) for n in notes]
+        return pa.concat_tables([sent, *kept])
 
     def relay(self, digit: int, kind: DTypeLike, parcels: pa.Table) -> pa.Table:
         return self._send(digit, parcels["receiver"][0].as_py(), *_unpack(parcels, kind))
@@ -169,26 +186,27 @@ class _Grid(NamedTuple):
         order = np.argsort(there.astype(np.min_scalar_type(self.base)), kind="stable")
         counts = np.bincount(there)
         swapped, used = addresses + (here - there) * place, np.flatnonzero(counts)
-        return pa.table(
-            {
-                "sender": np.full(len(used), own, np.int32),
-                "receiver": (own + (used - here) * place).astype(np.int32),
-                "entries": counts[used],
-                "data": _pack(counts[used], swapped.take(order), records.take(order)),
-            }
-        )
+        receivers = own + (used - here) * place
+        return _parcels(own, receivers, counts[used], swapped.take(order), records.take(order))
 
 
 def _as_bytes(values: np.ndarray) -> np.ndarray:
     return np.frombuffer(values, np.uint8).reshape(-1, values.itemsize)
 
 
-def _pack(entries: np.ndarray, *columns: np.ndarray) -> pa.Array:
+def _parcels(sender: int, receivers: Sequence, entries: Sequence, *columns: np.ndarray) -> pa.Table:
     """Compress runs of entries. Like bytes of all entries go together, so zeros cost nothing."""
-    codec, bounds, matrices = pa.Codec("zstd"), bounds_of(entries), list(map(_as_bytes, columns))
-    runs = (slice(first, end) for first, end in itertools.pairwise(bounds))
+    codec, matrices = pa.Codec("zstd"), list(map(_as_bytes, columns))
+    runs = itertools.starmap(slice, itertools.pairwise(bounds_of(entries)))
     planes = (b"".join(matrix[run].T.tobytes() for matrix in matrices) for run in runs)
-    return pa.array([codec.compress(data, asbytes=True) for data in planes], pa.binary())
+    return pa.table(
+        {
+            "sender": np.full(len(receivers), sender, np.int32),
+            "receiver": np.array(receivers, np.int32),
+            "entries": entries,
+            "data": pa.array([codec.compress(data, asbytes=True) for data in planes], pa.binary()),
+        }
+    )
 
 
 def _unpack(parcels: pa.Table, kind: DTypeLike) -> tuple[np.ndarray, np.ndarray]:

@@ -38,10 +38,11 @@ class Seeds(NamedTuple):
     highs: np.ndarray
 
     @classmethod
-    def chain(cls, windows: Repeats, opens_text: np.ndarray, source_sizes: np.ndarray) -> "Seeds":
+    def chain(cls, windows: Repeats, opens_text: np.ndarray, limits: np.ndarray) -> "Seeds":
         """Join the `windows`, each with its earliest holder, that follow each other there too.
 
-        A source can go on only through adjacent windows whose earliest holder is no later than it.
+        A source has ended by a window's limit. Until then it can go on only through adjacent
+        windows whose earliest holder is no later than it.
         """
         starts, ends, sources, shifts = windows
         adjacent = (starts == np.roll(starts, 1) + 1) & ~opens_text
@@ -51,7 +52,7 @@ class Seeds(NamedTuple):
         left = _reach(known.sources, adjacent[firsts])
         right = _reach(known.sources[::-1], np.roll(adjacent[firsts], -1)[::-1])[::-1]
         lows = np.maximum(known.starts[left], -known.shifts)
-        highs = np.minimum(known.ends[::-1][right], source_sizes[firsts] - known.shifts)
+        highs = np.minimum(known.ends[::-1][right], limits[lasts])
         return cls(known, lows, highs)
 
     def pages(self) -> Pages:

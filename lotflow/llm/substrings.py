@@ -29,11 +29,14 @@ _RESULT = (
 )
 # A probe's key is short: a false hit only costs an extension, which then fails.
 _PROBE = [("key", "<u4"), ("is_anchor", "?"), ("documents", "u1")]
-_FINDING = [("is_shared", "?"), ("is_hit", "?")]
-_PLACE = [("doc_id", "<i8"), ("start", "<i4"), ("n_words", "<i4")]
+# What a probe finds: no second document, a second document, or that and an anchor.
+_LONE, _SHARED, _HIT = range(3)
+# Where a window stands. Its document ends less than 2 ** `rest_bits` words from its `start`.
+_PLACE = [("doc_id", "<i8"), ("start", "<i4"), ("rest_bits", "u1")]
 _WINDOW = [("key", "<u8"), *_PLACE]
-_WORDS = [("words", "<u4", PAGE_WORDS)]
-_PAGE = [("doc_id", "<i8"), ("number", "<i4"), ("is_offer", "?"), *_WORDS]
+_WORDS = [("is_offer", "?"), ("words", "<u4", PAGE_WORDS)]
+_PAGE = [("doc_id", "<i8"), ("number", "<i4"), *_WORDS]
+_SEED = [(name, "<i8") for name in (*Repeats._fields, "lows", "highs")]
 
 
 def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -55,11 +58,11 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     if window < 1:
         raise ValueError("A window holds at least one word")
     exchanges = [
-        Exchange(partial(_probe, window), _PROBE, _find_hits, _FINDING),
+        Exchange(partial(_probe, window), _PROBE, _find_hits, "u1"),
         Exchange(partial(_name_windows, window), _WINDOW, _earliest_holders, _PLACE),
-        Exchange(partial(_trade_pages, window), _PAGE, _hand_out_pages, _WORDS),
+        Exchange(partial(_trade_pages, window), _PAGE, _hand_out_pages, _WORDS, note=_SEED),
     ]
-    return Blocks.deal(documents(docs)).run(exchanges, partial(_cut_repeats, window), _RESULT)
+    return Blocks.deal(documents(docs)).run(exchanges, _cut_repeats, _RESULT)
 
 
 class _Probes(NamedTuple):
@@ -103,14 +106,13 @@ def _probe(window: int, docs: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
 def _find_hits(probes: np.ndarray) -> np.ndarray:
     """A hit is an indexed anchor that a second document holds, at any position."""
     anchors, holders = totals_by_key(probes["key"], probes["is_anchor"], probes["documents"])
-    return np.rec.fromarrays([holders > 1, (anchors > 0) & (holders > 1)], dtype=_FINDING)
+    return np.select([holders < 2, anchors == 0], [_LONE, _SHARED], _HIT)
 
 
 def _grow(window: int, probes: _Probes, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The last word and the hash of every full window that has a hit and only shared probes."""
     size, span = len(probes.hashes), window - _anchor_length(window) + 1
-    hit_ends = probes.ends[hits["is_hit"][probes.key_numbers]]
-    lone_ends = probes.ends[~hits["is_shared"][probes.key_numbers]]
+    hit_ends, lone_ends = (probes.ends[hits[probes.key_numbers] == kind] for kind in (_HIT, _LONE))
     has_hit, has_lone = (_covered(ends, ends + span, size) for ends in (hit_ends, lone_ends))
     ends = np.flatnonzero(has_hit & ~has_lone & (probes.positions >= window - 1))
     return ends, ngram_hashes(probes.hashes, probes.words.lengths, window)[ends]
@@ -126,7 +128,8 @@ def _name_windows(
     words, ends = probes.words, ends[firsts]
     keys = ngram_hashes(probes.hashes.byteswap(), words.lengths, window)[ends]
     owners, starts = words.owners()[ends], probes.positions[ends] - window + 1
-    return routes, [keys, docs["doc_id"].to_numpy()[owners], starts, words.lengths[owners]]
+    rest_bits = np.frexp(words.lengths[owners] - starts)[1]
+    return routes, [keys, docs["doc_id"].to_numpy()[owners], starts, rest_bits]
 
 
 def _earliest_holders(windows: np.ndarray) -> np.ndarray:
@@ -135,69 +138,59 @@ def _earliest_holders(windows: np.ndarray) -> np.ndarray:
     return windows.take(earliest[groups])[[name for name, _ in _PLACE]]
 
 
-class _Trade(NamedTuple):
-    """A block's `seeds`, and the pages that it wants for them followed by those that it offers."""
+def _prints(hashes: np.ndarray) -> np.ndarray:
+    """Short hashes of words. None is 0, which stands for a word that is absent or not offered."""
+    return np.maximum(hashes.astype(np.uint32), 1)
 
-    words: Words
-    prints: np.ndarray
-    seeds: Seeds
-    pages: np.ndarray
 
-    def routes(self) -> np.ndarray:
-        ids, numbers = (self.pages[name].astype(np.uint64) for name in ("doc_id", "number"))
-        return scramble(scramble(ids) + numbers)
+def _page_routes(doc_ids: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    return scramble(scramble(doc_ids.astype(np.uint64)) + numbers.astype(np.uint64))
 
 
-def _plan_trade(window: int, docs: pa.Table, hits: np.ndarray, earliest: np.ndarray) -> _Trade:
+def _trade_pages(window: int, docs: pa.Table, hits: np.ndarray, earliest: np.ndarray) -> tuple:
+    """Note the block's seeds, ask for their sources' pages, and offer those of its own sources."""
     probes = _roll(window, docs)
-    words, owners, ids = probes.words, probes.words.owners(), docs["doc_id"].to_numpy()
+    owners, ids, positions = probes.words.owners(), docs["doc_id"].to_numpy(), probes.positions
     ends, grown = _grow(window, probes, hits)
     starts, places = ends - window + 1, earliest.take(np.unique(grown, return_inverse=True)[1])
     is_late = places["doc_id"] < ids[owners[starts]]
     late, places = starts[is_late], places[is_late]
     windows = Repeats(late, late + window, places["doc_id"], places["start"] - late)
-    seeds = Seeds.chain(windows, probes.positions[late] == 0, places["n_words"])
+    seeds = Seeds.chain(windows, positions[late] == 0, late + (np.int64(1) << places["rest_bits"]))
 
-    # A repeat is made of windows around hits, so a source offers only the pages that have those.
+    # A repeat is made of grown windows, so a source offers only the words that lie in those.
     offered = starts[np.isin(owners[starts], owners[starts[~is_late]])]
     shown = np.flatnonzero(_covered(offered, offered + window, len(owners)))
-    slots, prints = probes.positions[shown] % PAGE_WORDS, probes.hashes.astype(np.uint32)
+    slots = positions[shown] % PAGE_WORDS
     heads, rows = np.unique(shown - slots, return_inverse=True)
 
     wanted = seeds.pages()
-    pages = np.zeros(len(wanted.numbers) + len(heads), _PAGE)
-    pages["doc_id"] = np.append(wanted.sources, ids[owners[heads]])
-    pages["number"] = np.append(wanted.numbers, probes.positions[heads] // PAGE_WORDS)
-    offers = pages[len(wanted.numbers) :]
-    offers["is_offer"], offers["words"][rows, slots] = True, prints[shown]
-    return _Trade(words, prints, seeds, pages)
-
-
-def _trade_pages(window: int, docs: pa.Table, *answers: np.ndarray) -> tuple[np.ndarray, list]:
-    trade = _plan_trade(window, docs, *answers)
-    order = np.argsort(routes := trade.routes(), kind="stable")
-    return routes[order], [trade.pages[name][order] for name in trade.pages.dtype.names]
+    doc_ids = np.append(ids[owners[heads]], wanted.sources)
+    numbers = np.append(positions[heads] // PAGE_WORDS, wanted.numbers)
+    words = np.zeros((len(numbers), PAGE_WORDS), np.uint32)
+    words[rows, slots] = _prints(probes.hashes[shown])
+    order = np.argsort(routes := _page_routes(doc_ids, numbers), kind="stable")
+    notes = np.rec.fromarrays([*seeds.known, seeds.lows, seeds.highs], dtype=_SEED)
+    return routes[order], [doc_ids[order], numbers[order], order < len(heads), words[order]], notes
 
 
 def _hand_out_pages(pages: np.ndarray) -> np.ndarray:
-    """The words of each wanted page. They are zeros where its document offered none."""
+    """The words of each wanted page, as far as they were offered."""
     keys = pd.DataFrame({name: pages[name] for name in ("doc_id", "number")})
     groups, is_offer = keys.groupby(["doc_id", "number"]).ngroup().to_numpy(), pages["is_offer"]
-    offered, replies = np.zeros((2, len(pages)), _WORDS)
-    offered["words"][groups[is_offer]] = pages["words"][is_offer]
-    replies[~is_offer] = offered[groups[~is_offer]]
-    return replies
+    offered = np.zeros_like(pages["words"])
+    offered[groups[is_offer]] = pages["words"][is_offer]
+    return np.rec.fromarrays([is_offer, offered[groups] * ~is_offer[:, None]], dtype=_WORDS)
 
 
-def _cut_repeats(
-    window: int, docs: pa.Table, hits: np.ndarray, earliest: np.ndarray, handed: np.ndarray
-) -> pa.Table:
-    trade = _plan_trade(window, docs, hits, earliest)
-    fetched = np.empty_like(handed["words"])
-    fetched[np.argsort(trade.routes(), kind="stable")] = handed["words"]
-    starts, ends, sources, shifts = trade.seeds.extend(trade.prints, fetched.reshape(-1))
+def _cut_repeats(docs: pa.Table, notes: np.ndarray, handed: np.ndarray) -> pa.Table:
+    *known, lows, highs = (notes[name] for name, _ in _SEED)
+    seeds, words = Seeds(Repeats(*known), lows, highs), Words.split(docs["text"])
+    wanted, firsts = seeds.pages(), bounds_of(words.lengths)
+    as_asked = np.argsort(_page_routes(wanted.sources, wanted.numbers), kind="stable")
+    fetched = handed["words"][~handed["is_offer"]][np.argsort(as_asked)]
+    starts, ends, sources, shifts = seeds.extend(_prints(words.hashes()), fetched.reshape(-1))
 
-    words, firsts = trade.words, bounds_of(trade.words.lengths)
     removed, owners = _covered(starts, ends, len(words.codes)), words.owners()[starts]
     n_removed = np.diff(bounds_of(removed)[firsts])
     repeats = pa.StructArray.from_arrays(
