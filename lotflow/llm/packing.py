@@ -87,7 +87,10 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def build_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its `pieces` in order, for attention masks, and all their `ids`."""
+    """One row per sequence: its `pieces` in order, for attention masks, and all their `ids`.
+
+    Other columns are ignored, and no pieces give no rows.
+    """
     fields = ("offset", "length", "doc_id", "piece")
     parts = F.sort_array(F.collect_list(F.struct(*fields, "ids")))
     pieces = F.transform(parts, lambda part: part.dropFields("ids"))
