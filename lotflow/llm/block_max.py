@@ -184,7 +184,8 @@ def _to_beat(scores: np.ndarray, k: int) -> np.ndarray:
     The places are dealt into many lanes. The `k` best lanes hold `k` scores at least that high.
     """
     lanes = min(_LANES_PER_NEIGHBOUR * k, scores.shape[1])
-    best = scores[:, scores.shape[1] % lanes :].reshape(len(scores), -1, lanes).max(axis=1)
+    spare, dealt = np.hsplit(scores, [scores.shape[1] % lanes])
+    best = np.hstack([spare, dealt.reshape(len(scores), -1, lanes).max(axis=1)])
     return np.maximum(np.sort(best)[:, -k:][:, :1] - 2 * 10.0**-DECIMALS, 0)
 
 
