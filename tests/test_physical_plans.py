@@ -118,7 +118,8 @@ def test_only_the_bodies_of_repeated_urls_are_shuffled(warehouse_over, shuffled_
     assert not shuffled_columns(accepted_bodies(without_copies))
     bodies = accepted_bodies(warehouse_over(responses=downloads + downloads[:1]).read("responses"))
     assert sorted(row.url for row in bodies.collect()) == ["a", "b", "c"]
-    assert re.search(r"Union\s+:- \S+ BroadcastHashJoin .* LeftAnti", plan_of(bodies))
+    unshuffled_branch = r"Union\s+:- \S+ Project .*\s+: +\+- \S+ BroadcastHashJoin .* LeftAnti"
+    assert re.search(unshuffled_branch, plan_of(bodies))
 
 
 def test_files_are_parsed_before_any_shuffle(
