@@ -9,17 +9,17 @@ result.
 """
 
 from collections.abc import Iterable
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from lotflow.llm.batches import bounds_of, cut_by_weight, ranges
 
 # Similarities are rounded to this many decimals, so that the order of summing decides no tie.
 DECIMALS = 9
 # A posting list is long if it has more than one in so many examples.
-_LONG_LIST = 16
+_LONG_LIST = 12
 # How many blocks a query opens before any is ruled out.
 _FIRST_BLOCKS = 4
 _LANES_PER_NEIGHBOUR = 16
@@ -87,55 +87,80 @@ class _Block(NamedTuple):
 
 
 class _ShortLists(NamedTuple):
-    """For each term, the bytes of its postings' `places`, out of `size`, and of their `weights`.
+    """Each term's `places`, between its `bounds`, in order of their weights before the `scales`.
 
-    Arrow copies the bytes of a list in one piece, which is far faster than picking postings.
+    Most postings of a term weigh the same then, so a run of them stores its weight only once. The
+    places of a list are copied as one stretch of bytes, which is far faster than picking them.
     """
 
-    size: int
-    lengths: np.ndarray
-    places: pa.Array
-    weights: pa.Array
+    scales: np.ndarray
+    bounds: np.ndarray
+    places: np.ndarray
+    run_bounds: np.ndarray
+    run_weights: np.ndarray
+    run_lengths: np.ndarray
 
     @classmethod
-    def of(cls, examples: Vectors, places: np.ndarray, n_terms: int) -> "_ShortLists":
-        by_term, lengths = np.argsort(examples.terms), np.bincount(examples.terms, None, n_terms)
-
-        def lists(values: np.ndarray) -> pa.Array:
-            buffers = map(pa.py_buffer, (bounds_of(lengths) * values.itemsize, values[by_term]))
-            return pa.Array.from_buffers(pa.large_binary(), n_terms, [None, *buffers])
-
-        owners = np.repeat(places.astype(np.int32), examples.lengths)
-        return cls(len(places), lengths, lists(owners), lists(examples.weights))
+    def of(
+        cls, examples: Vectors, scales: np.ndarray, order: np.ndarray, n_terms: int
+    ) -> "_ShortLists":
+        by_term = np.lexsort((examples.weights, examples.terms))
+        narrow = np.min_scalar_type(len(order))
+        terms, weights = examples.terms[by_term], examples.weights[by_term]
+        is_first = np.ones(len(terms), bool)
+        is_first[1:] = (terms[1:] != terms[:-1]) | (weights[1:] != weights[:-1])
+        return cls(
+            scales[order],
+            bounds_of(np.bincount(terms, minlength=n_terms)),
+            np.repeat(np.argsort(order).astype(narrow), examples.lengths)[by_term],
+            bounds_of(np.bincount(terms[is_first], minlength=n_terms)),
+            weights[is_first],
+            np.diff(np.flatnonzero(is_first), append=len(terms)).astype(narrow),
+        )
 
     def products(self, queries: Vectors) -> np.ndarray:
         """For each query and place, the dot product over these terms."""
-        terms, firsts = pa.array(queries.terms), bounds_of(queries.lengths).tolist()
-        lengths, products = self.lengths[queries.terms], np.zeros((len(firsts) - 1, self.size))
-        for row in np.flatnonzero(queries.lengths).tolist():
-            own = slice(firsts[row], firsts[row + 1])
-            places = self.places.take(terms[own]).buffers()[2]
-            weights = self.weights.take(terms[own]).buffers()[2]
-            parts = np.repeat(queries.weights[own], lengths[own])
-            parts *= np.frombuffer(weights, np.float64, len(parts))
-            owners = np.frombuffer(places, np.int32, len(parts))
-            products[row] = np.bincount(owners, parts, self.size)
+        edges = (self.bounds[queries.terms + side] * self.places.itemsize for side in (0, 1))
+        stretches = map(slice, *(edge.tolist() for edge in edges))
+        lists = map(memoryview(self.places.view(np.uint8)).__getitem__, stretches)
+
+        n_runs = self.run_bounds[queries.terms + 1] - self.run_bounds[queries.terms]
+        runs = ranges(self.run_bounds[queries.terms], n_runs)
+        gains = np.repeat(queries.weights, n_runs) * self.run_weights[runs]
+        lengths, firsts = self.run_lengths[runs], bounds_of(n_runs)[bounds_of(queries.lengths)]
+
+        products = np.empty((len(queries.lengths), len(self.scales)))
+        for row, n_lists, own in zip(products, queries.lengths, map(slice, firsts, firsts[1:])):
+            places = np.frombuffer(b"".join(islice(lists, n_lists)), self.places.dtype)
+            sums = np.bincount(places, np.repeat(gains[own], lengths[own]), len(row))
+            np.multiply(sums, self.scales, out=row)
         return products
 
 
 class BlockMaxIndex:
-    """The postings of some example vectors. Every term of every example is in it."""
+    """The postings of some example vectors. Every term of every example is in it.
+
+    If `scales` are given, each example counts as multiplied by its own.
+    """
 
-    def __init__(self, examples: Vectors, n_terms: int, block_size: int = 256):
+    def __init__(
+        self,
+        examples: Vectors,
+        n_terms: int,
+        block_size: int = 256,
+        scales: np.ndarray | None = None,
+    ):
+        scales = np.ones(len(examples.lengths)) if scales is None else scales
         holders = np.bincount(examples.terms, minlength=n_terms)
         is_long = holders * _LONG_LIST > len(examples.lengths)
         self._long_numbers = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32)
         long, short = self._divide(examples)
+        long = long._replace(weights=long.weights * np.repeat(scales, long.lengths))
 
         groups = _similar_groups(long, block_size)
         self._examples = np.concatenate([np.zeros(0, int), *groups])
         self._firsts = bounds_of(np.array([len(group) for group in groups], int))[:-1]
-        self._short = _ShortLists.of(short, np.argsort(self._examples), n_terms)
+        self._short = _ShortLists.of(short, scales, self._examples, n_terms)
         self._blocks = [_Block.of(long.take(group), at) for group, at in zip(groups, self._firsts)]
         self._maxima = np.zeros((is_long.sum(), len(groups)))
         for number, block in enumerate(self._blocks):

@@ -36,6 +36,8 @@ from lotflow.sources.scratch import (
     scratch_folder,
 )
 
+# A searching task holds the index too, so it takes fewer texts at once than a counting one.
+_SEARCH_BYTES = BATCH_BYTES // 2
 _FOUND = (
     "doc_id long, nearest array<struct<doc_id: long, label: int, similarity: double>>, "
     "known_square double, others array<struct<term: long, count: long>>"
@@ -59,10 +61,12 @@ class Vocabulary(NamedTuple):
     def vectors(self, texts: pa.Array) -> tuple[Vectors, Vectors]:
         """The weights of the texts' known terms by number, and the others' counts by hash."""
         hashes, counts = self.stems.bags(texts)
-        numbers = np.searchsorted(self.terms, hashes)
+        # Looked up in ascending order, each hash finds most of its way in the processor's cache.
+        ascending, numbers = np.argsort(hashes), np.empty(len(hashes), np.int32)
+        numbers[ascending] = np.searchsorted(self.terms, hashes[ascending])
         is_known = (np.append(self.terms, 0)[numbers] == hashes)[counts.terms]
         known, others = counts.keep(is_known), counts.keep(~is_known)
-        terms = numbers.astype(np.int32)[known.terms]
+        terms = numbers[known.terms]
         weights = (1 + np.log(known.weights)) * self.weights[terms]
         return Vectors(terms, weights, known.lengths), others._replace(terms=hashes[others.terms])
 
@@ -79,8 +83,9 @@ class IndexedExamples(NamedTuple):
     def of(cls, examples: pa.Table, vocabulary: Vocabulary) -> "IndexedExamples":
         """Index rows of `doc_id`, `text` and `label` that are sorted by id."""
         texts = (batch["text"] for batch in text_batches(examples.to_batches(), BATCH_BYTES))
-        vectors = Vectors.join(vocabulary.vectors(batch)[0].normalised() for batch in texts)
-        index = BlockMaxIndex(vectors, len(vocabulary.terms))
+        vectors = Vectors.join(vocabulary.vectors(batch)[0] for batch in texts)
+        norms = np.where(vectors.lengths > 0, np.sqrt(vectors.squares()), 1)
+        index = BlockMaxIndex(vectors, len(vocabulary.terms), scales=1 / norms)
         return cls(examples["doc_id"].to_numpy(), examples["label"].to_numpy(), vocabulary, index)
 
     @staticmethod
@@ -153,7 +158,7 @@ class ExampleSearch:
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             examples = IndexedExamples.load(uri)
-            return (examples.search(batch, k) for batch in text_batches(batches, BATCH_BYTES))
+            return (examples.search(batch, k) for batch in text_batches(batches, _SEARCH_BYTES))
 
         def compute() -> DataFrame:
             found = materialize(use_all_cores(docs).mapInArrow(search, _FOUND))

@@ -78,6 +78,20 @@ def test_the_index_gives_exactly_the_nearest_with_ties_in_order(seed, k, block_s
         assert [pair for pair in pairs if pair[0]] == expected[:k]
 
 
+@pytest.mark.parametrize("count", [1, 255, 256, 700])
+def test_scaled_examples_whose_postings_share_few_weights(count):
+    random = np.random.default_rng(count)
+    is_held = random.random((count + 40, 60)) < np.linspace(0, 0.2, 60)
+    examples, queries = np.split(random.integers(1, 4, is_held.shape) * is_held * 1.0, [count])
+    scales = random.random(count) + 0.5
+    found = BlockMaxIndex(sparse(examples), 60, 32, scales).nearest(sparse(queries), 5)
+    products = (queries @ examples.T * scales).round(9)
+    for row, nearest, similarities in zip(products, found.examples, found.similarities):
+        expected = [at for at in np.argsort(-row, kind="stable")[:5] if row[at] > 0]
+        assert nearest[similarities > 0].tolist() == expected
+        assert similarities[: len(expected)] == pytest.approx(row[expected])
+
+
 def test_most_blocks_are_never_opened():
     index = BlockMaxIndex(sparse(np.random.default_rng(0).random((4000, 1))), 1, block_size=20)
     found = index.nearest(sparse(np.ones((1, 1))), k=30)
