@@ -2,10 +2,8 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,13 +55,13 @@ def predict_relisting(
     scored = examples.filter(F.col("auction_date").between(first_day, last_day))
     probability = F.lit(None).cast("double")
     if not older.isEmpty():
-        stages = [
-            VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-            LogisticRegression(regParam=0.01, tol=1e-4),
-        ]
-        training = older.withColumn("label", F.col("relisted").cast("double"))
-        scored = Pipeline(stages=stages).fit(training).transform(scored)
-        probability = 1 - vector_to_array(F.col("probability"))[0]
+        labelled = older.withColumn("label", F.col("relisted").cast("double"))
+        assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(assembler.transform(labelled))
+        # The model holds its session, which cannot be sent to tasks once it has observed rows.
+        weighted = zip(_FEATURES, model.coefficients.toArray().tolist())
+        log_odds = sum(F.col(name).cast("double") * weight for name, weight in weighted)
+        probability = 1 / (1 + F.exp(-(log_odds + model.intercept)))
     return scored.select(
         "vin", "auction_date", "has_lien", "relisted", probability.alias("probability")
     )

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lotflow.models import queries, relisting, valuation, volume_forecast
@@ -176,6 +177,12 @@ def test_relisting_copes_with_no_examples_or_one_outcome(spark, warehouse_over,
     assert_rows(found.select("probability"), [(chance,)])
 
 
+def test_relisting_is_predicted_in_a_session_that_has_observed_rows(spark, sample_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    found = queries.predict_relisting(spark, sample_dir).collect()
+    assert found and all(0 < row.probability < 1 for row in found)
+
+
 def test_segments_are_compact_and_settled(spark, large_dir, large):
     figures = large.result(SEGMENT_POINTS).df()
     found = queries.market_segments(spark, large_dir).toPandas().merge(figures, how="outer")
