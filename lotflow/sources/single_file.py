@@ -40,6 +40,10 @@ def write_single_file(pieces: DataFrame, path: str, in_place: bool = True) -> No
     spark = pieces.sparkSession
     spark.dataSource.register(SingleFile)
     writer = pieces.select("offset", "text").write.format(SingleFile.name()).mode("overwrite")
+    # Spark looks for the format in the thread's active session, and a new thread has none.
+    getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession").setActiveSession(
+        spark._jsparkSession
+    )
     writer.save(filesystem.arrow_uri(filesystem.full_uri(spark, path)), in_place=in_place)
 
 
