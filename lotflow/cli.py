@@ -32,7 +32,6 @@ from lotflow.ready_made import all_queries
 from lotflow.session import build_session
 from lotflow.sources.database import Database
 from lotflow.sources.inputs import Inputs
-from lotflow.sources.partitioned import PARTITIONS
 from lotflow.sources.pdf import read_plain_pdf
 from lotflow.sources.warehouse import Warehouse
 from lotflow.streaming import lots as lot_streams
@@ -74,9 +73,7 @@ _ARGUMENTS = {
         help="another location for one input table; may be repeated",
     ),
     "--run-time": dict(type=_utc_time, default="now", help="ISO time in UTC; repeat it to resume"),
-    "--partitions": dict(
-        type=_positive, default=PARTITIONS, help="parts in which keyed state tables are written"
-    ),
+    "--partitions": dict(type=_positive, help="parts of keyed state tables; by default by size"),
     "--output": dict(help="new folder for the result as Parquet; by default its start is shown"),
     "--export": dict(required=True, help="folder in which the catalogue is published"),
     "--lots-per-page": dict(type=_positive, help="continue longer auctions in further documents"),

@@ -55,6 +55,13 @@ def list_visible(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below `path`, which may be a glob pattern."""
+    system, location = _locate(spark, path)
+    found = system.globStatus(location) or []
+    return sum(system.getContentSummary(entry.getPath()).getLength() for entry in found)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and those above it, unless they exist."""
     system, location = _locate(spark, path)

@@ -2,13 +2,15 @@
 
 Every write has a subfolder for each partition in which it has rows, and each partition has its own
 history. So a lookup opens only the partitions of its keys, a reader joins only those that have had
-an upsert, and only a partition whose own history has grown long is rewritten.
+an upsert, and only a partition whose own history has grown long is rewritten. The number of
+partitions can follow the size of the table, so that none of this gets dearer as it grows.
 """
 
 import dataclasses
 import re
 from collections.abc import Collection, Sequence
 from itertools import chain, zip_longest
+from statistics import median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +23,15 @@ from lotflow.sources.tables import StateTable, in_layers
 from lotflow.sources.tally import Tally
 from lotflow.sources.versions import FOLD, INPUT_TAG, SNAPSHOT, Version
 
-PARTITIONS = 16
+PARTITION_BYTES = 256 << 20
 # A partition that is made of more writes than this is folded into one before the next.
 WRITES_PER_FOLD = 24
 
 _PART_OF = "part_of_"
+# A table that outgrows its partitions gets so many times as many, so this seldom happens.
+_GROWTH = 4
+# Keys are dealt by their hash, so the median of a few partitions stands for all but hot ones.
+_MEASURED_PARTITIONS = 5
 
 _Histories = dict[int, list[Version]]
 
@@ -39,9 +45,24 @@ class PartitionedTable(StateTable):
     """
 
     partition_by: Sequence[str] = ()
-    partitions: int = PARTITIONS
+    partitions: int = 1
+    partition_bytes: int | None = None
     _listings: dict[str, list[str]] = dataclasses.field(default_factory=dict, compare=False)
 
+    def fitted(self) -> "PartitionedTable":
+        """The table divided as at its last write, or further if its parts exceed `partition_bytes`.
+
+        Only file sizes are looked at. Without `partition_bytes` the number stays as it was given.
+        """
+        if self.partition_bytes is None:
+            return self
+        filled = (each for each in reversed(self.versions()) if self._names_in(each))
+        count = next(map(self._division_of, filled), None) or 1
+        size = dataclasses.replace(self, partitions=count)._estimate_bytes()
+        while size > count * self.partition_bytes:
+            count *= _GROWTH
+        return dataclasses.replace(self, partitions=count)
+
     def read(self, as_of: Version | None = None) -> DataFrame:
         """The table as it is now, or just after one of its `versions`. Later writes do not show."""
         return self._read_partitions(range(self.partitions), as_of)
@@ -49,6 +70,8 @@ class PartitionedTable(StateTable):
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree in `partition_by` with a row of `wanted`, from their partitions."""
         keys = materialize(distinct_keys(wanted, *self.partition_by))
+        if self.partitions == 1:
+            return keep_listed(self.read(), keys)
         one_row_per_partition = keys.select(self._partition()).distinct().collect()
         return keep_listed(self._read_partitions([row[0] for row in one_row_per_partition]), keys)
 
@@ -60,6 +83,33 @@ class PartitionedTable(StateTable):
         values = (F.col(name).cast(self.schema[name].dataType) for name in self.partition_by)
         return F.pmod(F.xxhash64(*values), F.lit(self.partitions))
 
+    def _names_in(self, version: Version) -> list[str]:
+        """The files or subfolders of one of the table's own writes. Those never change."""
+        if version.tag != INPUT_TAG and version.path not in self._listings:
+            self._listings[version.path] = filesystem.list_visible(self.folder.spark, version.path)
+        return self._listings.get(version.path, [])
+
+    def _division_of(self, version: Version) -> int | None:
+        """For how many partitions a version was written, if it is divided."""
+        divided = re.match(rf"{_PART_OF}(\d+)=", min(self._names_in(version), default=""))
+        return int(divided[1]) if divided else None
+
+    def _estimate_bytes(self, as_of: Version | None = None) -> float:
+        """The size of the files that still count, if all partitions were like a typical one."""
+        earlier, histories = self._histories(as_of)
+
+        def size(versions: list[Version]) -> int:
+            return sum(filesystem.total_bytes(self.folder.spark, each.path) for each in versions)
+
+        if earlier and (count := self._division_of(earlier[-1])):
+            before = dataclasses.replace(self, partitions=count)._estimate_bytes(earlier[-1])
+        else:
+            before = size(earlier)
+        return median(
+            size(writes) * self.partitions + before * all(each.kind != FOLD for each in writes)
+            for writes in list(histories.values())[:_MEASURED_PARTITIONS]
+        )
+
     def _histories(self, as_of: Version | None = None) -> tuple[list[Version], _Histories]:
         """The versions from before the present division, and each partition's subfolders since."""
         versions, prefix = self.versions(as_of), f"{self._folder_column}="
@@ -67,11 +117,10 @@ class PartitionedTable(StateTable):
         unfolded = set(histories)
         while versions and unfolded and versions[-1].tag != INPUT_TAG:
             kind, tag, path = versions[-1]
-            if path not in self._listings:
-                self._listings[path] = filesystem.list_visible(self.folder.spark, path)
-            if not all(name.startswith(prefix) for name in self._listings[path]):
+            names = self._names_in(versions[-1])
+            if not all(name.startswith(prefix) for name in names):
                 break
-            held = unfolded & {int(name.removeprefix(prefix)) for name in self._listings[path]}
+            held = unfolded & {int(name.removeprefix(prefix)) for name in names}
             for number in held:
                 subfolder = filesystem.join(path, f"{prefix}{number}")
                 histories[number].insert(0, Version(kind, tag, subfolder))
@@ -102,9 +151,8 @@ class PartitionedTable(StateTable):
 
     def _read_earlier(self, versions: Sequence[Version]) -> DataFrame:
         """The table after `versions`, of which the last is undivided or divided otherwise."""
-        names = self._listings.get(versions[-1].path) or [""]
-        if divided := re.match(rf"{_PART_OF}(\d+)=", names[0]):
-            return dataclasses.replace(self, partitions=int(divided[1])).read(as_of=versions[-1])
+        if count := self._division_of(versions[-1]):
+            return dataclasses.replace(self, partitions=count).read(as_of=versions[-1])
         return self._merge(in_layers(versions))
 
     def _make_room(self, kind: str, tag: str) -> None:

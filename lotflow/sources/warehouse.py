@@ -1,7 +1,7 @@
 """Everything a job reads and writes, behind one handle."""
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotflow import schemas
 from lotflow.sources import filesystem
 from lotflow.sources.inputs import Inputs
-from lotflow.sources.partitioned import PARTITIONS, PartitionedTable
+from lotflow.sources.partitioned import PARTITION_BYTES, PartitionedTable
 from lotflow.sources.scratch import scratch_folder
 from lotflow.sources.tables import StateTable
 from lotflow.sources.versions import INPUT_TAG, SNAPSHOT, Version, VersionedFolder
@@ -25,13 +25,13 @@ class Warehouse:
 
     A state table that is also among the inputs starts from those rows; any other starts empty.
     In a working copy, every table starts as it stands in the `original`. The tables that are
-    divided by key are written in so many `partitions`.
+    divided by key are written in so many `partitions`, by default as many as their size asks for.
     """
 
     inputs: Inputs
     state_dir: str
     original: "Warehouse | None" = None
-    partitions: int = PARTITIONS
+    partitions: int | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -55,9 +55,15 @@ class Warehouse:
             logs_corrections=name in schemas.FOLLOWED,
         )
         if partition_by := schemas.PARTITION_KEYS.get(name):
-            return PartitionedTable(**common, partition_by=partition_by, partitions=self.partitions)
+            return self.divide(PartitionedTable(**common, partition_by=partition_by))
         return StateTable(**common)
 
+    def divide(self, table: PartitionedTable) -> PartitionedTable:
+        """`table` in the warehouse's number of `partitions`, or else in as many as it needs."""
+        if self.partitions:
+            return replace(table, partitions=self.partitions)
+        return replace(table, partition_bytes=PARTITION_BYTES).fitted()
+
     def read(self, name: str) -> DataFrame:
         """The present rows of a state table or a feed."""
         return self.table(name).read() if name in schemas.STATE else self.inputs.read(name)

@@ -27,9 +27,7 @@ def stream_table(
 ) -> PartitionedTable:
     """A table in which the stream `name`, and no other, keeps what it has seen."""
     folder = VersionedFolder(warehouse.spark, checkpoint_path(warehouse, f"{name}_seen"))
-    return PartitionedTable(
-        folder, schema, key, partition_by=[partition_by], partitions=warehouse.partitions
-    )
+    return warehouse.divide(PartitionedTable(folder, schema, key, partition_by=[partition_by]))
 
 
 def start_stream(

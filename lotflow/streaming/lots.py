@@ -56,12 +56,12 @@ def publish_catalog(
     name = "decode_and_publish" if decode else "publish_days"
     staged = follow_table(warehouse, "staging", name).select(*LOT_COLUMNS, WEIGHT)
     vehicles = follow_other_writers(warehouse, "decoded", name).select("vin")
-    seen = stream_table(warehouse, name, staged.schema, partition_by="auction_date")
+    memory = stream_table(warehouse, name, staged.schema, partition_by="auction_date")
     edition, is_lot = f"{name}_{run_time:%Y%m%d}", F.col(WEIGHT).isNotNull()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tag, changes = batch_tag(name, batch_id), materialize(batch)
-        lots = upcoming_lots(changes, run_time)
+        lots, seen = upcoming_lots(changes, run_time), memory.fitted()
         if decode:
             _decode_arrivals(warehouse, changes, tag)
         if not seen.folder.latest(tag):
@@ -97,11 +97,11 @@ def track_relisting_episodes(
     name = "track_episodes"
     staged = identified_lots(follow_table(warehouse, "staging", name))
     counts = staged.groupBy("vin", "auction_date").agg(F.sum(WEIGHT).alias("lots"))
-    seen = stream_table(warehouse, name, counts.schema, "vin", key=["vin", "auction_date"])
+    memory = stream_table(warehouse, name, counts.schema, "vin", key=["vin", "auction_date"])
     episodes = warehouse.table("relisting_episodes")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tag, is_listed = batch_tag(name, batch_id), F.col("lots") > 0
+        tag, is_listed, seen = batch_tag(name, batch_id), F.col("lots") > 0, memory.fitted()
         changed = seen.upsert(batch, tag)
         if not batch_id:
             episodes.replace(relisting_episodes(changed.filter(is_listed), gap_days), tag)

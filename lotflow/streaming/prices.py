@@ -25,8 +25,8 @@ def update_price_aggregates(warehouse: Warehouse, interval: str | None = None) -
 
     def write_batch(pages: DataFrame, batch_id: int) -> None:
         stats = materialize(page_statistics(page_numbers(use_all_cores(pages))))
-        newer = newer_aggregates(stats, aggregates.read_matching(stats))
-        aggregates.upsert(newer, batch_tag(name, batch_id))
+        table = aggregates.fitted()
+        table.upsert(newer_aggregates(stats, table.read_matching(stats)), batch_tag(name, batch_id))
 
     arriving = warehouse.inputs.stream("listing_pages")
     return start_stream(warehouse, name, arriving, write_batch, interval)
@@ -41,9 +41,9 @@ def update_price_observations(warehouse: Warehouse, interval: str | None = None)
     observations = warehouse.table("price_observations")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        pairs = materialize(batch)
-        newer = newer_observations(pairs, observations.read_matching(pairs))
-        observations.upsert(newer, batch_tag(_PAIRING_STREAM, batch_id))
+        pairs, table = materialize(batch), observations.fitted()
+        newer = newer_observations(pairs, table.read_matching(pairs))
+        table.upsert(newer, batch_tag(_PAIRING_STREAM, batch_id))
 
     offers = pair_halves(warehouse.inputs.stream("listing_fields"))
     return start_stream(warehouse, _PAIRING_STREAM, offers, write_batch, interval)

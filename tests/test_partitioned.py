@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from lotflow.schemas import LONG, TEXT, layout
-from lotflow.sources import partitioned
+from lotflow.sources import filesystem, partitioned, warehouse
 from lotflow.sources.inputs import literal_rows
 from lotflow.sources.partitioned import PartitionedTable
 from lotflow.sources.versions import INPUT_TAG, SNAPSHOT, Version, VersionedFolder
@@ -90,3 +90,37 @@ def test_writes_and_lookups_without_rows(empty, offers):
     assert empty.upsert(offers([]), "nothing").isEmpty() and empty.read().isEmpty()
     empty.upsert(offers(STORED[:1]), "one")
     assert empty.read_matching(offers([])).isEmpty()
+
+
+def test_the_number_of_partitions_grows_with_the_files_and_never_falls(spark, empty, offers):
+    roomy = dataclasses.replace(empty, partition_bytes=1 << 20)
+    roomy.fitted().upsert(offers(STORED), "load")
+    roomy.fitted().upsert(offers([]), "nothing")
+    assert roomy.fitted().partitions == 1 and empty.fitted().partitions == 8
+
+    size = filesystem.total_bytes(spark, roomy.versions()[0].path)
+    grown = dataclasses.replace(empty, partition_bytes=size // 5).fitted()
+    grown.upsert(offers([("m7", 0, 1)]), "refresh")
+    assert grown.partitions == roomy.fitted().partitions == 16
+    expected = [("m7", 0, 1) if row == ("m7", 0, 0) else row for row in STORED]
+    assert_rows(roomy.fitted().read(), expected)
+
+
+def test_neither_folded_writes_nor_a_hot_key_make_a_table_divide(spark, empty, offers, monkeypatch):
+    monkeypatch.setattr(partitioned, "WRITES_PER_FOLD", 1)
+    table = dataclasses.replace(empty, partitions=4)
+    for step in range(3):
+        table.upsert(offers(STORED), f"step{step}")
+    table.upsert(offers([("hot", price, price) for price in range(20_000)]), "hot")
+    once = filesystem.total_bytes(spark, table.versions()[0].path)
+    assert filesystem.total_bytes(spark, table.folder.path) > 8 * once
+    assert dataclasses.replace(table, partition_bytes=once // 2).fitted().partitions == 4
+
+
+def test_a_warehouse_divides_given_prices_by_their_size(warehouse_over, sample_dir, monkeypatch):
+    prices = warehouse_over(sample_dir)
+    assert prices.table("price_observations").partitions == 1
+    size = filesystem.total_bytes(prices.spark, prices.inputs.path("price_observations"))
+    monkeypatch.setattr(warehouse, "PARTITION_BYTES", size // 2)
+    assert prices.table("price_observations").partitions == 4
+    assert dataclasses.replace(prices, partitions=3).table("price_observations").partitions == 3
