@@ -98,6 +98,7 @@ _ARGUMENTS = {
     "--split-on": dict(help="number, date or text column by which to read in parallel"),
     "--whole": dict(action="store_true", help="send all rows, not just those of the run time"),
     "folder": dict(help="folder of files to read"),
+    "source": dict(help="Parquet table that was filled from this state folder"),
     "old": dict(help="folder of the earlier edition's array files"),
     "new": dict(help="folder of the later edition's array files"),
     "variables": dict(nargs="+", metavar="VARIABLE", help="a name as the decoder spells it"),
@@ -236,6 +237,14 @@ def _migrate_to_database(warehouse: Warehouse, options: Options) -> None:
     )
 
 
+@_command("retype", "source", "--target", "--name-limit", "--output")
+def _retype(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Copy a table of your own into one with other columns, and put its audited values back."""
+    return target_table.retype_table(
+        warehouse, options.source, options.target, options.run_time, options.name_limit
+    )
+
+
 @_command("redecode", "--output")
 def _redecode(warehouse: Warehouse, options: Options) -> DataFrame:
     """Bring the decoded table into line with an updated decoder."""

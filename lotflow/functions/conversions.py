@@ -76,12 +76,41 @@ def convert_exactly(text: Column, field: T.StructField) -> Conversion:
     return Conversion(F.when(reason.isNull(), value), reason)
 
 
+def exact_text(value: Column, kind: T.DataType) -> Column:
+    """The text from which `convert_exactly` gets `value` back, whatever the session's settings.
+
+    A nested value, which it cannot get back, is given as JSON.
+    """
+    match kind:
+        case T.FractionalType():
+            return _without_exponent(value.cast("string"))
+        case T.TimestampType():
+            epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+            return F.timestamp_add("MICROSECOND", F.unix_micros(value), epoch).cast("string")
+        case T.ArrayType() | T.MapType() | T.StructType() | T.VariantType():
+            return F.to_json(value)
+        case _:
+            return value.cast("string")
+
+
 def split_number(text: Column) -> tuple[Column, Column]:
     """What stands before the point, and the decimals without the zeros at their end."""
     decimals = F.rtrim(F.split_part(text, F.lit("."), F.lit(2)), F.lit("0"))
     return F.substring_index(text, ".", 1), decimals
 
 
+def _without_exponent(number: Column) -> Column:
+    """`1.25E-3` as `0.00125`. A text without an exponent stays as it is."""
+    exponent = F.split_part(number, F.lit("E"), F.lit(2)).try_cast("int")
+    digits, zero = F.translate(F.substring_index(number, "E", 1), "-.", ""), F.lit("0")
+    padded = F.concat(F.repeat(zero, -exponent), digits, F.repeat(zero, exponent))
+    point = F.greatest(exponent, F.lit(0)) + 1
+    decimals = F.nullif(F.rtrim(F.substr(padded, point + 1), zero), F.lit(""))
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    spelt = F.concat(sign, F.concat_ws(".", F.left(padded, point), decimals))
+    return F.when(exponent.isNull(), number).otherwise(spelt)
+
+
 def _text(text: Column, metadata: dict) -> _Attempt:
     faults = {}
     if limit := re.fullmatch(r"(?:var)?char\((\d+)\)", metadata.get(_DECLARED_TEXT_TYPE, "")):

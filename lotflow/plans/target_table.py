@@ -13,13 +13,13 @@ from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotflow.clock import run_tag
 from lotflow.functions.attributes import fill_sentinel, sentinel_to_null
-from lotflow.operators.joins import drop_listed, keep_listed
+from lotflow.operators.joins import distinct_keys, drop_listed, keep_listed
 from lotflow.plans.decode import look_up
 from lotflow.schemas import TEXT, quoted
 from lotflow.sources.database import Database
@@ -27,8 +27,15 @@ from lotflow.sources.filesystem import full_uri
 from lotflow.sources.plain_tables import PlainTable
 from lotflow.sources.scratch import materialize, scratch_scope
 from lotflow.sources.warehouse import Warehouse
-from lotflow.vehicles.conforming import NO_COLUMN, attribute_fields, audit_entry, conform_and_audit
+from lotflow.vehicles.conforming import (
+    NO_COLUMN,
+    attribute_fields,
+    audit_entry,
+    conform_and_audit,
+    named_values,
+)
 from lotflow.vehicles.decoding import undecoded_vins
+from lotflow.vehicles.restoring import restore_texts
 
 # The longest column name that PostgreSQL keeps.
 NAME_LIMIT = 63
@@ -56,7 +63,7 @@ def decode_into_table(
 
     appended = table.appended(tag)
     cells = {name: F.col(quoted(name)).cast(TEXT) for name in table.schema.names if name != "vin"}
-    filled = appended.select("vin", _named_values(cells))
+    filled = appended.select("vin", named_values(cells))
     audited = keep_listed(_audit_of(warehouse, table), appended.select("vin"))
     stored = drop_listed(filled, audited.select("vin", "name")).withColumn("stored", F.lit(True))
     both = stored.unionByName(audited.drop("reason").withColumn("stored", F.lit(False)))
@@ -84,12 +91,7 @@ def migrate_to_table(
     """
     table, tag = PlainTable.open(warehouse.spark, location), f"migrate_{run_tag(run_time)}"
     _migrate(warehouse, _in_folder(table, tag), tag, name_limit)
-
-    place = F.array_position(F.lit(table.schema.names), F.col("name"))
-    entry = F.struct(place == 0, place, F.concat_ws(":", "name", "reason").alias("text"))
-    listing = F.array_join(F.sort_array(F.collect_list(entry))["text"], ",")
-    rejected = _audit_of(warehouse, table).groupBy("vin").agg(listing.alias("rejected"))
-    return table.read().join(rejected, "vin", "left")
+    return _with_rejected(warehouse, table)
 
 
 def migrate_to_database(
@@ -103,6 +105,25 @@ def migrate_to_database(
     _migrate(warehouse, _in_database(database, table), f"migrate_{run_tag(run_time)}", name_limit)
 
 
+def retype_table(
+    warehouse: Warehouse,
+    old_location: str,
+    location: str,
+    run_time: datetime,
+    name_limit: int = NAME_LIMIT,
+) -> DataFrame:
+    """Copy the table at `old_location` into that at `location`, with its audited values put back.
+
+    The new table may have any other types and columns. What it cannot hold is audited for it in
+    turn, so a table can be retyped any number of times. The old table and its audit do not change,
+    and VINs that the new one has are left out. Returns the new table as `migrate_to_table` does.
+    """
+    old, table = (PlainTable.open(warehouse.spark, each) for each in (old_location, location))
+    tag = f"retype_{run_tag(run_time)}"
+    _retype(warehouse, old, _in_folder(table, tag), tag, name_limit)
+    return _with_rejected(warehouse, table)
+
+
 def _in_folder(table: PlainTable, tag: str) -> _Target:
     name = full_uri(table.spark, table.location)
     return _Target(name, table.schema, table.read(), partial(table.append, tag=tag))
@@ -137,26 +158,46 @@ def _migrate(warehouse: Warehouse, target: _Target, tag: str, name_limit: int) -
     absent = F.lit(None).cast(TEXT)
     texts = (shown.get(source, absent).alias(column) for column, source in sources.items())
     unplaced = {name: text for name, text in shown.items() if name not in sources.values()}
-    homeless = missing.select("vin", _named_values(unplaced)).dropna(subset="value")
+    homeless = missing.select("vin", named_values(unplaced)).dropna(subset="value")
     _load(warehouse, target, missing.select("vin", *texts), homeless, tag)
 
 
+@scratch_scope()
+def _retype(
+    warehouse: Warehouse, old: PlainTable, target: _Target, tag: str, name_limit: int
+) -> None:
+    missing = drop_listed(old.read(), distinct_keys(target.existing, "vin"))
+    if not missing.isEmpty():
+        restored = restore_texts(missing, _audit_of(warehouse, old), target.schema, name_limit)
+        _load(warehouse, target, *restored, tag)
+
+
 def _load(
     warehouse: Warehouse, target: _Target, texts: DataFrame, homeless: DataFrame, tag: str
 ) -> None:
     rows, rejects = conform_and_audit(texts, target.schema)
     unplaced = homeless.select("vin", *audit_entry(F.col("name"), F.col("value"), F.lit(NO_COLUMN)))
     audited = rejects.union(unplaced).withColumn("target", F.lit(target.name))
-    warehouse.table("target_audit").upsert(audited, tag)
+    audit = warehouse.table("target_audit")
+    is_first, earlier = not audit.versions(), audit.read().filter(F.col("target") == target.name)
+    written = audit.upsert(audited, tag)
+    if not is_first:
+        # A run that stopped before its append may have audited values that fit by now.
+        attempted = keep_listed(earlier, texts.select("vin"))
+        outdated = materialize(drop_listed(attempted, written.select("vin", "name")))
+        if not outdated.isEmpty():
+            audit.delete(outdated, tag)
     target.append(rows)
 
 
+def _with_rejected(warehouse: Warehouse, table: PlainTable) -> DataFrame:
+    place = F.array_position(F.lit(table.schema.names), F.col("name"))
+    entry = F.struct(place == 0, place, F.concat_ws(":", "name", "reason").alias("text"))
+    listing = F.array_join(F.sort_array(F.collect_list(entry))["text"], ",")
+    rejected = _audit_of(warehouse, table).groupBy("vin").agg(listing.alias("rejected"))
+    return table.read().join(rejected, "vin", "left")
+
+
 def _audit_of(warehouse: Warehouse, table: PlainTable) -> DataFrame:
     is_own = F.col("target") == full_uri(table.spark, table.location)
     return warehouse.read("target_audit").filter(is_own).drop("target")
-
-
-def _named_values(texts: dict[str, Column]) -> Column:
-    """A row (`name`, `value`) for each of the texts."""
-    pairs = F.array(*(F.struct(F.lit(name), text.alias("value")) for name, text in texts.items()))
-    return F.inline(pairs.cast("array<struct<name: string, value: string>>"))

@@ -48,3 +48,9 @@ def conform_and_audit(texts: DataFrame, schema: StructType) -> Conformed:
 def audit_entry(name: Column, value: Column, reason: Column) -> list[Column]:
     """The columns that follow `vin` in a rejected value's row."""
     return [name.alias("name"), value.alias("value"), reason.alias("reason")]
+
+
+def named_values(texts: dict[str, Column]) -> Column:
+    """A row (`name`, `value`) for each of the texts."""
+    pairs = F.array(*(F.struct(F.lit(name), text.alias("value")) for name, text in texts.items()))
+    return F.inline(pairs.cast("array<struct<name: string, value: string>>"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotflow.functions.conversions import convert_exactly
+from lotflow.functions.conversions import convert_exactly, exact_text
 from lotflow.schemas import TEXT, layout
 from lotflow.sources.inputs import literal_rows
 from tests.comparing import Expected, assert_rows
@@ -90,6 +90,24 @@ def test_an_instant_is_in_utc_even_at_a_time_that_the_local_clock_skips(spark):
     assert spark.range(1).select(F.unix_millis(instant)).first()[0] == 1000 * seconds
 
 
+@pytest.mark.parametrize(
+    ("kind", "texts"),
+    [
+        ("double", ["-0.000000125", "12345678900", "12345678.5", "2.4", "1" + "0" * 300]),
+        ("float", ["0.0001", "-16777216", "0.0"]),
+        ("decimal(12,10)", ["0.0000000001", "-2.5000000000"]),
+        ("timestamp", ["2025-03-09 02:30:00.5", "2025-11-02 05:30:00", "1969-12-31 23:59:59.9"]),
+        ("date", ["2024-02-29"]),
+    ],
+)
+def test_a_converted_value_is_spelt_as_it_was_given(spark, kind, texts):
+    rows = literal_rows(spark, [(text,) for text in [*texts, None]], layout(text=TEXT))
+    field = StructType.fromDDL(f"column {kind}")[0]
+    values = rows.withColumn("value", convert_exactly(F.col("text"), field).value)
+    spelt = values.select("text", exact_text(F.col("value"), field.dataType))
+    assert_rows(spelt, [(text, text) for text in [*texts, None]])
+
+
 def test_a_suggested_type_rejects_just_the_values_that_it_says(ask, convert, tmp_path):
     given = {
         "int": [*["04", "39610.00", "-999999999"] * 3, "V6"],

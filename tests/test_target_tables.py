@@ -13,6 +13,7 @@ from lotflow.sources import filesystem
 from lotflow.sources.database import Database
 from lotflow.sources.inputs import literal_rows
 from lotflow.sources.plain_tables import ConcurrentAppendError, PlainTable
+from lotflow.vehicles.restoring import restore_texts
 from tests.builders import RUN_TIME, Stop, lot
 from tests.comparing import assert_rows
 
@@ -41,8 +42,8 @@ TYPED_REJECTS = [
 
 @pytest.fixture
 def users_table(spark, tmp_path):
-    def write(columns, rows=(), divided_by=()):
-        location = str(tmp_path / "my cars")
+    def write(columns, rows=(), divided_by=(), name="my cars"):
+        location = str(tmp_path / name)
         table = literal_rows(spark, rows, StructType.fromDDL(columns))
         table.write.partitionBy(*divided_by).parquet(location)
         return location
@@ -151,6 +152,66 @@ def test_a_migration_follows_the_folders_of_its_target_and_survives_a_stop(
     assert_rows(report.select("vin", "rejected"), [("old", None), ("a", None), ("b", listed)])
 
 
+def test_a_value_that_fits_after_a_stop_leaves_the_audit(
+    spark, warehouse_over, users_table, stop_once
+):
+    warehouse = warehouse_over(decoded=[{"vin": "a", "series": "GT", "cylinders": "V6"}])
+    location = users_table("vin string, cylinders int")
+    stop_once("target_audit", after_commit=True)
+    with pytest.raises(Stop):
+        target_table.migrate_to_table(warehouse, location, RUN_TIME)
+    spark.sql("SELECT 'b' AS vin, 'LX' AS series").write.mode("append").parquet(location)
+    report = target_table.migrate_to_table(warehouse, location, RUN_TIME)
+    expected = [("a", "GT", "cylinders:not_a_number"), ("b", "LX", None)]
+    assert_rows(report.select("vin", "series", "rejected"), expected)
+
+
+def test_a_retyped_table_gets_its_audited_values_back_and_survives_a_stop(
+    spark, warehouse_over, users_table, stop_once
+):
+    answers = [*TYPED_ANSWERS, ("good", 7, "Wt. `lb`", "900"), ("bad", 7, "Colour", "red")]
+    warehouse = warehouse_over(staging=[lot(row[0]) for row in TYPED_ROWS], vin_attributes=answers)
+    old = users_table(TYPED)
+    new = users_table("Litres double, vin string, Price bigint, `Wt. ``lb``` tinyint", name="new")
+    target_table.decode_into_table(warehouse, old, RUN_TIME)
+    stop_once("new")
+    with pytest.raises(Stop):
+        target_table.retype_table(warehouse, old, new, RUN_TIME)
+    for _ in range(2):
+        target_table.retype_table(warehouse, old, new, RUN_TIME)
+
+    rows = [(2.4, "good", 39610, None), (2.45, "bad", 9999999999, None), (None, "gaps", None, None)]
+    assert_rows(spark.read.parquet(new), rows)
+    assert_rows(spark.read.parquet(old), TYPED_ROWS)
+    rejects = [
+        ("good", "Wt. `lb`", "900", "out_of_range"),
+        ("good", "Built", "2015-03-01", "no_column"),
+        ("bad", "Built", "March", "no_column"),
+        ("bad", "Colour", "red", "no_column"),
+    ]
+    unplaced = [("good", "Wt. `lb`", "900", "no_column"), rejects[-1]]
+    audited = warehouse.read("target_audit")
+    is_new = audited["target"].endswith("/new")
+    assert_rows(audited.filter(is_new).drop("target"), rejects)
+    assert_rows(audited.filter(~is_new).drop("target"), TYPED_REJECTS + unplaced)
+
+
+def test_restoring_overwrites_nothing_and_refuses_rows_that_no_vin_identifies(spark):
+    def restore(rows):
+        stored = literal_rows(spark, rows, StructType.fromDDL("vin string, Make string"))
+        entries = [("a", "Long B", "2"), ("a", "Long A", "1"), ("a", "Maker", "x"), ("z", "L", "3")]
+        names = StructType.fromDDL("vin string, name string, value string")
+        schema = StructType.fromDDL("vin string, Long int, Make string")
+        return restore_texts(stored, literal_rows(spark, entries, names), schema, name_limit=4)
+
+    texts, homeless = restore([("a", "Ka"), ("a", "Ka"), ("b", None)])
+    assert_rows(texts, [("a", "1", "Ka"), ("b", None, None)])
+    assert_rows(homeless, [("a", "Long B", "2"), ("a", "Maker", "x")])
+    for rows in ([("a", "Ka"), ("a", "Kb")], [(None, "Ka")]):
+        with pytest.raises(ValueError, match="does not identify"):
+            restore(rows)
+
+
 def test_a_database_table_is_typed_and_audited_alike(spark, warehouse_over):
     database = Database.embedded(spark)
     empty = literal_rows(spark, [], StructType.fromDDL(f"{TYPED}, Make string"))
