@@ -1,12 +1,12 @@
 """Steps that run in Python on one Arrow batch at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from lotflow.schemas import layout
 
@@ -29,15 +29,23 @@ def parse_column(
     return rows.mapInArrow(parse_batches, layout(rows.drop(source).schema, **{target: kind}))
 
 
-def thin_out_copies(rows: DataFrame) -> DataFrame:
+def thin_out_copies(rows: DataFrame, gather: Sequence[str] = ()) -> DataFrame:
     """Drop the repeated rows within each batch, without a shuffle.
 
     Unlike its batch form, `dropDuplicates` on a stream sends every copy of a row to one task.
+    A batch's rows that differ only in the columns `gather` become one, with aligned lists there.
     """
+    others = rows.drop(*gather).schema
+    lists = [StructField(name, ArrayType(rows.schema[name].dataType)) for name in gather]
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+            thinned = groups.aggregate([])
+            if gather:
+                groups = thinned.group_by(others.names, use_threads=False)
+                gathered = groups.aggregate([(name, "list") for name in gather])
+                thinned = gathered.rename_columns({f"{name}_list": name for name in gather})
+            yield from thinned.to_batches()
+
+    return rows.mapInArrow(distinct, StructType([*others, *lists]))

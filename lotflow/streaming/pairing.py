@@ -3,38 +3,65 @@
 A key is a stretch of positions of one search, so even an endless list is shared among tasks, and
 its state is bounded. A batch loads and stores only the keys that it has texts for. Pairs leave the
 state when they are complete, and a key goes with its last waiting text.
+
+Visiting a key's state costs far more than pairing its texts. So each batch first puts its stretches
+together, many at a time, and those in which every text has its partner pass the state by in bulk.
 """
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lotflow.functions.numbers import band_start
+from lotflow.operators.joins import distinct_keys, drop_listed, keep_listed
 from lotflow.operators.per_batch import thin_out_copies
 from lotflow.prices.scrapes import with_numbers
 from lotflow.schemas import SCRAPE, SCRAPE_FIELDS
+from lotflow.sources.scratch import materialize
 
 POSITIONS_PER_KEY = 4096
 
 # Stands for a text that is no number. It waits too, so that its partner does not wait in vain.
 _NO_NUMBER = -1
+# Takes the place of the search in the keys under which paired stretches pass. They hold no state.
+_PASSING = ""
+_BUCKETS_PER_TASK = 32
+# A larger bucket is put together in portions. Halves in different portions meet in the state.
+_PORTION_BYTES = 32 << 20
+_STRETCH = "search string, first long, slots array<long>, numbers array<long>, paired boolean"
 
 
 def pair_halves(listing_fields: DataFrame) -> DataFrame:
     """The offers of a stream of texts, each in the batch that brings the second of its halves."""
     listed = with_numbers(listing_fields.filter(F.col("field").isin("price", "mileage")))
     position = F.col("pos").cast("long")
-    scrape = F.array(*(F.col(name).cast("string") for name in SCRAPE))
-    halves = listed.select(
-        F.to_json(scrape).alias("scrape"),
+    halves = listed.dropna(subset="pos").select(
+        *SCRAPE,
         band_start(position, POSITIONS_PER_KEY).alias("first"),
-        (2 * position + (F.col("field") == "mileage").cast("long")).alias("slot"),
-        F.coalesce("price", "mileage", F.lit(_NO_NUMBER)).alias("number"),
+        (2 * position + (F.col("field") == "mileage").cast("long")).alias("slots"),
+        F.coalesce("price", "mileage", F.lit(_NO_NUMBER)).alias("numbers"),
+    )
+    search = F.to_json(F.array(*(F.col(name).cast("string") for name in SCRAPE)))
+    tasks = int(listing_fields.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64("search", "first"), F.lit(tasks * _BUCKETS_PER_TASK))
+    stretches = (
+        thin_out_copies(halves, gather=("slots", "numbers"))
+        .select(search.alias("search"), "first", "slots", "numbers")
+        .withColumn("bucket", bucket)
+        .groupBy("bucket")
+        .applyInArrow(_put_together, _STRETCH)
     )
-    keyed = thin_out_copies(halves).groupBy("scrape", "first")
+    key = {
+        "scrape": F.when(F.col("paired"), _PASSING).otherwise(F.col("search")),
+        "first": F.when(F.col("paired"), bucket).otherwise(F.col("first")),
+    }
+    keyed = stretches.withColumns(key).drop("paired").groupBy(*key)
     met = keyed.applyInPandasWithState(
         _meet,
         outputStructType="scrape string, prices array<long>, mileages array<long>",
@@ -59,11 +86,68 @@ def waiting_halves(spark: SparkSession, checkpoint: str) -> DataFrame:
     )
 
 
+def without_partners(waiting: DataFrame, listing_fields: DataFrame) -> DataFrame:
+    """The `waiting_halves` whose partners are not among `listing_fields`.
+
+    A text that came alone stays in the state if it comes again in a stretch that is wholly paired.
+    """
+    places = materialize(distinct_keys(waiting, *SCRAPE, "pos"))
+    field = F.col("field")
+    other = F.when(field == "price", "mileage").when(field == "mileage", "price")
+    answered = keep_listed(listing_fields, places, match_nulls=True).withColumn("field", other)
+    return drop_listed(waiting, distinct_keys(answered, *SCRAPE, "field", "pos"), match_nulls=True)
+
+
+def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches of a bucket, from their pieces."""
+    portion, size = [], 0
+    for batch in batches:
+        if size >= _PORTION_BYTES:
+            yield _stretches(pa.Table.from_batches(portion))
+            portion, size = [], 0
+        portion.append(batch)
+        size += batch.nbytes
+    yield _stretches(pa.Table.from_batches(portion))
+
+
+def _stretches(pieces: pa.Table) -> pa.RecordBatch:
+    """A row per stretch, with each slot once and in order. It is `paired` if none is alone."""
+    searches, firsts, slots, numbers = (
+        pieces[name].combine_chunks() for name in ("search", "first", "slots", "numbers")
+    )
+    sources, slots = pc.list_parent_indices(slots).to_numpy(), slots.flatten().to_numpy()
+    owners = searches.dictionary_encode().indices.to_numpy()[sources]
+    order = np.lexsort((slots, owners))
+    order = order[_run_ends(owners[order], slots[order])]
+    sources, owners, slots = sources[order], owners[order], slots[order]
+    ends = _run_ends(owners, firsts.to_numpy()[sources])
+    bounds = np.append(0, ends + 1)
+    positions = np.diff(np.searchsorted(_run_ends(owners, slots >> 1), bounds))
+    return pa.record_batch(
+        {
+            "search": searches.take(sources[ends]),
+            "first": firsts.take(sources[ends]),
+            "slots": pa.ListArray.from_arrays(bounds, slots),
+            "numbers": pa.ListArray.from_arrays(bounds, numbers.flatten().take(order)),
+            "paired": 2 * positions == np.diff(bounds),
+        }
+    )
+
+
+def _run_ends(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The last place of each run in which neither the owner nor the value changes."""
+    return np.flatnonzero(np.append((np.diff(owners) != 0) | (np.diff(values) != 0), True))
+
+
 def _meet(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """A price has an even slot, and its mileage the next."""
+    if key[0] == _PASSING:
+        yield from map(_unzip, batches)
+        return
     waiting = dict(zip(*state.get)) if state.exists else {}
     for batch in batches:
-        waiting.update(zip(batch["slot"].tolist(), batch["number"].tolist()))
+        for slots, numbers in zip(batch["slots"], batch["numbers"]):
+            waiting.update(zip(slots.tolist(), numbers.tolist()))
     complete = [slot for slot in waiting if slot % 2 == 0 and slot + 1 in waiting]
     prices = [waiting.pop(slot) for slot in complete]
     mileages = [waiting.pop(slot + 1) for slot in complete]
@@ -75,6 +159,11 @@ def _meet(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         yield pd.DataFrame({"scrape": [key[0]], "prices": [prices], "mileages": [mileages]})
 
 
+def _unzip(paired: pd.DataFrame) -> pd.DataFrame:
+    prices, mileages = ([each[half::2].tolist() for each in paired["numbers"]] for half in (0, 1))
+    return pd.DataFrame({"scrape": paired["search"], "prices": prices, "mileages": mileages})
+
+
 def _scrape_columns(key: str) -> list[Column]:
     texts = F.from_json(key, "array<string>")
     return [texts[at].cast(each.dataType).alias(each.name) for at, each in enumerate(SCRAPE_FIELDS)]

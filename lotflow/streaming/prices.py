@@ -10,7 +10,7 @@ from lotflow.sources.inputs import use_all_cores
 from lotflow.sources.scratch import materialize
 from lotflow.sources.warehouse import Warehouse
 from lotflow.streaming.batches import batch_tag, checkpoint_path, start_stream
-from lotflow.streaming.pairing import pair_halves, waiting_halves
+from lotflow.streaming.pairing import pair_halves, waiting_halves, without_partners
 
 _PAIRING_STREAM = "pair_offers"
 
@@ -51,4 +51,5 @@ def update_price_observations(warehouse: Warehouse, interval: str | None = None)
 
 def unpaired_texts(warehouse: Warehouse) -> DataFrame:
     """The prices and mileages for which `update_price_observations` still awaits a partner."""
-    return waiting_halves(warehouse.spark, checkpoint_path(warehouse, _PAIRING_STREAM))
+    waiting = waiting_halves(warehouse.spark, checkpoint_path(warehouse, _PAIRING_STREAM))
+    return without_partners(waiting, warehouse.read("listing_fields"))

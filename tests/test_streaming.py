@@ -15,7 +15,7 @@ from lotflow.plans import decode, ingest, maintenance
 from lotflow.sources.exports import published_folder, read_document_texts
 from lotflow.sources.inputs import Inputs
 from lotflow.sources.warehouse import Warehouse
-from lotflow.streaming import lots, notices, prices, queries
+from lotflow.streaming import lots, notices, pairing, prices, queries
 from tests.builders import (
     RUN_TIME,
     Stop,
@@ -246,3 +246,43 @@ def test_a_batch_touches_only_the_state_of_its_own_searches(feed, empty_dir):
     assert_rows(source.warehouse.read("price_observations"), [(*KEY, huge, 5, time)])
     waiting = prices.unpaired_texts(source.warehouse).filter("scrape_id = 7")
     assert_rows(waiting, [(7, *KEY, time, "price", 0, huge), (7, *KEY, time, "mileage", 1, None)])
+
+
+def test_searches_that_come_whole_are_paired_in_bulk(feed, empty_dir, tmp_path, monkeypatch):
+    meet, visits = pairing._meet, tmp_path / "visits"
+
+    def counted(key, batches, state):
+        with visits.open("a") as log:
+            log.write("x")
+        yield from meet(key, batches, state)
+
+    monkeypatch.setattr(pairing, "_meet", counted)
+    source, lists = feed(empty_dir, "listing_fields"), list(enumerate(["price", "mileage"]))
+    rows = [(n, *KEY, RUN_TIME, field, 0, str(n + at)) for n in range(3000) for at, field in lists]
+    source.deliver(Random(1).sample(rows * 2, 2 * len(rows)))
+    prices.update_price_observations(source.warehouse).awaitTermination()
+    offers = [(*KEY, n, n + 1, RUN_TIME) for n in range(3000)]
+    assert_rows(source.warehouse.read("price_observations"), offers)
+    assert 0 < visits.stat().st_size < 300
+
+
+def test_halves_in_different_portions_are_paired(feed, empty_dir, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    monkeypatch.setattr(pairing, "_PORTION_BYTES", 1)
+    source, places = feed(empty_dir, "listing_fields"), range(-10, 70)
+    lists = [("price", 10), ("mileage", 20)]
+    rows = [(1, *KEY, RUN_TIME, field, at, str(at + add)) for at in places for field, add in lists]
+    source.deliver(Random(2).sample(rows, len(rows)))
+    prices.update_price_observations(source.warehouse).awaitTermination()
+    offers = [(*KEY, at + 10, at + 20, RUN_TIME) for at in places]
+    assert_rows(source.warehouse.read("price_observations"), offers)
+
+
+def test_a_text_stops_waiting_when_its_search_comes_again_whole(feed, empty_dir):
+    source = feed(empty_dir, "listing_fields")
+    first, second = ((n, *KEY, RUN_TIME, "price", 0, "5") for n in (1, 2))
+    source.deliver([first, second])
+    source.deliver([first, (1, *KEY, RUN_TIME, "mileage", 0, "9")])
+    prices.update_price_observations(source.warehouse).awaitTermination()
+    assert_rows(source.warehouse.read("price_observations"), [(*KEY, 5, 9, RUN_TIME)])
+    assert_rows(prices.unpaired_texts(source.warehouse), [(2, *KEY, RUN_TIME, "price", 0, 5)])
