@@ -10,6 +10,7 @@ from lotflow.functions.text import tokens
 from lotflow.functions.vins import is_valid_vin
 from lotflow.notices import lots
 from lotflow.notices.outcomes import is_loaded
+from lotflow.operators.bloom import FEW_BLOCKS, BloomFilter
 from lotflow.operators.joins import distinct_keys, drop_listed, keep_listed, lookup
 from lotflow.operators.set_similarity import similar_sets
 from lotflow.schemas import LOT
@@ -42,7 +43,15 @@ def reconcile_ledger(ledger: DataFrame, staging: DataFrame) -> DataFrame:
 def amended_notice_changes(
     staging: DataFrame, doc_rows: DataFrame, doc_pages: DataFrame
 ) -> DataFrame:
-    """The vehicles added to, removed from or changed in a notice since it was staged."""
+    """The vehicles added to, removed from or changed in a notice since it was staged.
+
+    Only a notice that is both staged and read can differ, so the others are stopped at the scans.
+    """
+    read = distinct_keys(doc_rows.select("url").union(doc_pages.select("url")), "url")
+    staged_and_read = materialize(distinct_keys(staging, "url").join(read, "url"))
+    candidates = BloomFilter.of(staged_and_read, FEW_BLOCKS)
+    staging, doc_rows, doc_pages = map(candidates.passed, (staging, doc_rows, doc_pages))
+
     tabled = lots.usable_table_urls(doc_rows)
     current = lots.read_lots(keep_listed(doc_rows, tabled), drop_listed(doc_pages, tabled))
     staged = staging.select(*current.columns, F.lit(True).alias("staged"))

@@ -21,6 +21,8 @@ from lotflow.sources.scratch import materialize
 # The most blocks that are broadcast: 64 MB of bits. Of the unwanted rows they let through one in a
 # thousand with 32 million keys, one in a hundred with 50 million, and one in six with 100 million.
 MAX_BLOCKS = 1_000_000
+# The limit for filters that only spare ordinary rows a shuffle: 8 MB, for an eighth as many keys.
+FEW_BLOCKS = MAX_BLOCKS // 8
 
 _BITS_PER_KEY = 16
 _WORDS = [f"_word_{number}" for number in range(8)]

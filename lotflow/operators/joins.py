@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotflow.operators.bloom import BloomFilter
+from lotflow.operators.bloom import FEW_BLOCKS, BloomFilter
 from lotflow.operators.unions import union_evolving
-from lotflow.sources.scratch import materialize
+from lotflow.sources.scratch import materialize, too_large_to_broadcast
 
 # The most rows of a few integers each that are ever broadcast: some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
@@ -45,6 +45,15 @@ def drop_listed(rows: DataFrame, keys: DataFrame, match_nulls: bool = False) ->
     return lookup(rows, keys, keys.columns, "left_anti", match_nulls)
 
 
+def thin_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Prepare `rows` for `keep_listed` with the materialized list `keys`. No listed row is lost.
+
+    A list that is too long to broadcast would have all rows shuffled, however few are wanted. Its
+    Bloom filter then stops the others where they lie.
+    """
+    return BloomFilter.of(keys, FEW_BLOCKS).passed(rows) if too_large_to_broadcast(keys) else rows
+
+
 def drop_listed_in_place(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """`drop_listed` for wide rows and a long stored list. Nulls match each other.
 
@@ -68,8 +77,10 @@ def narrow_to(table: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
     """The rows of a large `table` that agree in `columns` with some row of `wanted`.
 
     The wanted keys are stored first. If they prove few, the table is filtered without a shuffle.
+    Otherwise little more than their own rows is shuffled.
     """
-    return keep_listed(table, materialize(distinct_keys(wanted, *columns)))
+    keys = materialize(distinct_keys(wanted, *columns))
+    return keep_listed(thin_out(table, keys), keys)
 
 
 def spread_join(left: DataFrame, right: DataFrame, on: str, block_rows: int = 100) -> DataFrame:

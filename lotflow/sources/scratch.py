@@ -8,7 +8,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotflow.sources.filesystem import TemporaryFolder
+from lotflow.sources.filesystem import TemporaryFolder, total_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -60,6 +60,13 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
         return _store(compute(), folder)
 
 
+def too_large_to_broadcast(stored: DataFrame) -> bool:
+    """Whether a materialized table exceeds the broadcast threshold. No other DataFrame does."""
+    spark, folder = stored.sparkSession, _FOLDERS.get(stored)
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return folder is not None and total_bytes(spark, folder.path) > threshold
+
+
 def discard(stored: DataFrame) -> None:
     """Remove a materialized table that nothing will read again. Any other DataFrame is left be."""
     if folder := _FOLDERS.pop(stored, None):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotflow.functions.attributes import SENTINEL, fill_sentinel, sentinel_to_null
-from lotflow.operators.joins import distinct_keys, keep_listed
+from lotflow.operators.joins import distinct_keys, keep_listed, thin_out
 from lotflow.operators.unions import union_evolving
 from lotflow.schemas import ATTRIBUTES
 
@@ -23,7 +23,7 @@ def first_attribute_wins(vin_attributes: DataFrame) -> DataFrame:
 
 def lookup_vin_attributes(vins: DataFrame, vin_attributes: DataFrame) -> DataFrame:
     """The decoder's answers for distinct `vins`: one join in place of a call per VIN."""
-    return keep_listed(vin_attributes, vins)
+    return keep_listed(thin_out(vin_attributes, vins), vins)
 
 
 def pivot_attributes(answers: DataFrame, attributes: Mapping[str, str] = ATTRIBUTES) -> DataFrame:

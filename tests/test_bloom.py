@@ -1,14 +1,19 @@
 """The Bloom-filter semi-join, and the jobs that pick documents and pages with it."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from lotflow.notices.audits import amended_notice_changes
 from lotflow.operators.bloom import BloomFilter
-from lotflow.operators.joins import drop_listed_in_place, one_row_per_key
+from lotflow.operators.joins import drop_listed_in_place, narrow_to, one_row_per_key, thin_out
 from lotflow.plans import reading
 from lotflow.prices import pages
 from lotflow.sources.pdf import read_plain_pdf
-from tests.builders import KEY, RUN_TIME, pdf_file, response, result_page, text_at
+from lotflow.sources.scratch import materialize
+from lotflow.vehicles.decoding import lookup_vin_attributes
+from tests.builders import HEADER, KEY, RUN_TIME, lot, pdf_file, response, result_page, text_at
 from tests.comparing import assert_rows
+from tests.shuffles import shuffled_rows
 
 
 def urls(spark, *bounds):
@@ -79,3 +84,51 @@ def test_copies_are_removed_with_ordinary_broadcasts_off(spark, many_partitions,
     assert_rows(unique.select("url"), urls(spark, 3000))
     unique.explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_a_long_list_of_vins_does_not_have_all_answers_shuffled(table, many_partitions):
+    answers = table("vin_attributes", [(f"v{n // 5}", n % 5, "Make", "Ka") for n in range(5000)])
+    vins = materialize(answers.filter("vin LIKE 'v1_'").select("vin").distinct())
+    for picked in (lookup_vin_attributes(vins, answers), narrow_to(answers, vins, "vin")):
+        assert_rows(picked, answers.filter("vin LIKE 'v1_'"))
+        assert shuffled_rows(picked) < 100
+
+
+def test_a_list_that_can_be_broadcast_needs_no_filter(spark):
+    rows = urls(spark, 1000)
+    assert thin_out(rows, materialize(urls(spark, 10))) is rows
+
+
+def test_narrowing_is_exact_with_a_crowded_filter_nulls_copies_or_no_keys(
+    spark, many_partitions, monkeypatch
+):
+    monkeypatch.setattr("lotflow.operators.bloom._BITS_PER_KEY", 2)
+    null = spark.sql("SELECT CAST(NULL AS STRING) AS url")
+    rows, wanted = urls(spark, 3000).union(null), urls(spark, 1000).union(null)
+    narrowed = narrow_to(rows.union(rows), wanted.union(wanted), "url")
+    assert_rows(narrowed, urls(spark, 1000).union(urls(spark, 1000)))
+    assert narrow_to(rows, wanted.limit(0), "url").isEmpty()
+
+
+@pytest.mark.parametrize("filter_is_full", [False, True])
+def test_only_notices_both_staged_and_read_are_compared(table, monkeypatch, filter_is_full):
+    stored = []
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("lotflow.notices.audits.materialize", recorded)
+    if filter_is_full:
+        monkeypatch.setattr(BloomFilter, "passed", lambda self, rows: rows)
+    staged = [lot("OLD", url=url) for url in ["both", None, *(f"staged{n}" for n in range(100))]]
+    read = [
+        (url, row_no, cells)
+        for url in ["both", None, *(f"read{n}" for n in range(100))]
+        for row_no, cells in enumerate([HEADER, ["1", "2015", "Ka", "P", "NY", "NEW", None]])
+    ]
+    changes = amended_notice_changes(
+        table("staging", staged * 2), table("doc_rows", read * 2), table("doc_pages", [])
+    )
+    assert_rows(changes, [("both", "OLD", "removed", 1, 0), ("both", "NEW", "added", 0, 1)])
+    assert filter_is_full or max(rows.count() for rows in stored) < 10

@@ -12,6 +12,7 @@ from lotflow.sources.inputs import literal_rows
 from lotflow.sources.partitioned import PartitionedTable
 from lotflow.sources.versions import INPUT_TAG, SNAPSHOT, Version, VersionedFolder
 from tests.comparing import assert_rows
+from tests.shuffles import shuffled_rows
 
 OFFERS = layout(model=TEXT, price=LONG, seen=LONG)
 STORED = [(f"m{number}", price, 0) for number in range(100) for price in range(10)]
@@ -33,22 +34,6 @@ def partitions_of(files):
     return {Path(file).parent.name for file in files if "part_of_" in str(file)}
 
 
-def shuffled_rows(rows):
-    """Compute a DataFrame, and count the rows that its shuffles write."""
-
-    def written(node):
-        if node.nodeName() == "AdaptiveSparkPlan":
-            return written(node.executedPlan())
-        if node.nodeName().endswith("QueryStage"):
-            return written(node.plan())
-        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
-        below = sum(written(children.apply(at)) for at in range(children.size()))
-        return below + (own.get().value() if own.isDefined() else 0)
-
-    rows.collect()
-    return written(rows._jdf.queryExecution().executedPlan())
-
-
 def test_any_sequence_of_writes_gives_the_rows_of_a_list(empty, offers, tmp_path, monkeypatch):
     monkeypatch.setattr(partitioned, "WRITES_PER_FOLD", 2)
     random, model = Random(3), [row for row in STORED[:120] if row[1] < 2]
