offer_turnover: pair prices and mileages eight positions to a row

Symptom: offer_turnover shuffled 476 MB for 29 MB of input, 112 MB of it just to pair prices with mileages.
Evidence: Pairing shuffled 3.4 million rows, each with its own copy of the search's id, make, model, year and time, and scattered every search over the partitions, so later shuffles compressed badly too.
Fix: The same aggregation now pivots eight neighbouring positions into one row and unpivots them afterwards. Copies still collapse before the shuffle, and a long search is still shared among tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1338 -> 970 s, shuffle 6.14 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 0.91 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 805 -> 340 MB; at 6 GB of input CPU 5332 -> 3589 s, shuffle 40.90 -> 14.16 GB, spill 0.00 -> 0.00 GB, read 10.41 -> 5.73 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 805 -> 373 MB; with hot keys, at 1 GB of input CPU 1240 -> 954 s, shuffle 5.45 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 0.90 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 805 -> 273 MB.

@@ -13,6 +13,8 @@ from lotflow.sources.scratch import materialize
 
 _PARSERS = {"price": parse_price, "mileage": parse_mileage}
 _MASK_BITS = 64
+# In a shuffle, so many neighbouring positions share one copy of their scrape's columns.
+_POSITIONS_PER_ROW = 8
 
 
 def _number(field: str) -> Column:
@@ -48,9 +50,28 @@ def latest_priced_scrapes(listing_fields: DataFrame) -> DataFrame:
 def by_position(numbers: DataFrame) -> DataFrame:
     """One row per scrape and `pos` with its `price` and `mileage`, either of which may be null.
 
-    One aggregation both removes repeated rows and brings the two lists together.
+    One aggregation both removes repeated rows and brings the two lists together. A scrape's columns
+    outweigh its numbers, so neighbouring positions are pivoted into one row for the shuffle.
     """
-    return numbers.groupBy(*SCRAPE, "pos").agg(*[F.max(field).alias(field) for field in _PARSERS])
+    slots = range(_POSITIONS_PER_ROW)
+    start = band_start(F.col("pos"), _POSITIONS_PER_ROW).alias("start")
+    slotted = numbers.withColumn("slot", F.zeroifnull(F.pmod("pos", F.lit(_POSITIONS_PER_ROW))))
+    filled = F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("slot"))).alias("filled")
+    cells = [
+        F.max(F.when(F.col("slot") == slot, F.col(field))).alias(f"{field}_{slot}")
+        for slot in slots
+        for field in _PARSERS
+    ]
+    pairs = [
+        F.struct(*[F.col(f"{field}_{slot}").alias(field) for field in _PARSERS]) for slot in slots
+    ]
+    return (
+        slotted.groupBy(*SCRAPE, start)
+        .agg(filled, *cells)
+        .select(*SCRAPE, "start", "filled", F.posexplode(F.array(*pairs)).alias("slot", "pair"))
+        .filter(F.getbit("filled", "slot") == 1)
+        .select(*SCRAPE, (F.col("start") + F.col("slot")).alias("pos"), "pair.*")
+    )
 
 
 def is_paired() -> Column:
