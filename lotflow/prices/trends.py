offer_turnover: compare consecutive searches in one shuffle

Symptom: offer_turnover still shuffled 368 MB for 29 MB of input.
Evidence: Every offer was doubled and then regrouped by price, by mileage and by search, which shuffled 93, 119 and 22 MB.
Fix: Offers are shuffled once, by mileage and block of 64 searches, and windows look back at the search before. Added and gone follow from the totals. A much-searched key is spread by block and a long search by mileage; no broadcast is added.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1338 -> 970 s, shuffle 6.14 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 0.91 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 805 -> 340 MB; at 6 GB of input CPU 5332 -> 3589 s, shuffle 40.90 -> 14.16 GB, spill 0.00 -> 0.00 GB, read 10.41 -> 5.73 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 805 -> 373 MB; with hot keys, at 1 GB of input CPU 1240 -> 954 s, shuffle 5.45 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 0.90 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 805 -> 273 MB.

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotflow.functions.numbers import whole_quotient
 from lotflow.operators.heavy_groups import HeavyGroups
 from lotflow.operators.joins import distinct_keys, lookup
 from lotflow.operators.ordering import number_rows
@@ -13,6 +14,9 @@ from lotflow.sources.scratch import materialize
 
 SPREAD_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
+# So many consecutive scrapes are compared in one window, however often their key was searched.
+_TURNS_PER_BLOCK = 64
+
 
 def fetch_month() -> Column:
     """The first day of the month in which a search ran, named `month`."""
@@ -70,20 +74,34 @@ def offer_turnover(listing_fields: DataFrame) -> DataFrame:
 
 
 def _changes_by_turn(offers: DataFrame) -> DataFrame:
-    """Compare the offers of each `turn` with those of the turn before."""
-    now, before, price = F.col("now"), F.col("before"), F.col("price")
-    both_turns = (
-        offers.withColumn("ahead", F.explode(F.lit([0, 1])))
-        .groupBy((F.col("turn") + F.col("ahead")).alias("turn"), "mileage", price)
-        .agg((F.min("ahead") == 0).alias("now"), (F.max("ahead") == 1).alias("before"))
-    )
-    by_mileage = both_turns.groupBy("turn", "mileage").agg(
-        F.count_if(now & before).alias("kept"),
-        F.count_if(~before).alias("added"),
-        F.count_if(~now).alias("gone"),
-        (F.min(F.when(now, price)) < F.min(F.when(before, price))).alias("reduced"),
-    )
-    return by_mileage.groupBy("turn").agg(
-        *[F.sum(name).alias(name) for name in ("kept", "added", "gone")],
-        F.count_if("reduced").alias("reduced"),
+    """Compare the offers of each `turn` with those of the turn before.
+
+    One shuffle gathers a block of turns by mileage. The last turn of a block also goes to the next
+    one, to be looked back at. What was added or is gone follows from the totals and what was kept.
+    """
+    turn, price, kept = F.col("turn"), F.col("price"), F.col("kept")
+    own_block, next_block = (whole_quotient(each, _TURNS_PER_BLOCK) for each in (turn, turn + 1))
+    blocks = F.explode(F.sequence(own_block, next_block)).alias("block")
+    # These rows compress so well that coalescing by size would give each task too many to sort.
+    tasks = int(offers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    gathered = offers.select("mileage", blocks, turn, price).repartition(tasks, "mileage", "block")
+
+    same_offer = Window.partitionBy("mileage", "block", price).orderBy(turn)
+    sightings = gathered.withColumn("gap", turn - F.lag(turn).over(same_offer))
+    distinct = sightings.filter(~F.col("gap").eqNullSafe(0))
+    same_mileage = Window.partitionBy("mileage", "block").orderBy(turn)
+    lowest_now = F.min(price).over(same_mileage.rangeBetween(0, 0))
+    lowest_before = F.min(price).over(same_mileage.rangeBetween(-1, -1))
+    counts = materialize(
+        distinct.withColumn("reduced", (price == lowest_now) & (price < lowest_before))
+        .filter(F.col("block") == own_block)
+        .groupBy(turn)
+        .agg(
+            F.count("*").alias("now"),
+            F.count_if(F.col("gap") == 1).alias("kept"),
+            F.count_if("reduced").alias("reduced"),
+        )
     )
+    earlier = counts.select((turn + 1).alias("turn"), F.col("now").alias("before"))
+    differences = {"added": F.col("now") - kept, "gone": F.col("before") - kept}
+    return counts.join(earlier, "turn").withColumns(differences).drop("now", "before")

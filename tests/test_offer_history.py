@@ -1,9 +1,14 @@
 """Pairing and comparing made-up searches: odd rows, and how many rows get shuffled."""
 
+import random
+from itertools import pairwise
+
 from pyspark.sql import functions as F
 
+from lotflow.prices import trends
 from lotflow.prices.scrapes import by_position, with_numbers
 from lotflow.schemas import SCRAPE
+from lotflow.sources.scratch import materialize
 from tests.builders import KEY, RUN_TIME, scrape
 from tests.comparing import assert_rows
 from tests.shuffles import shuffled_rows
@@ -33,3 +38,42 @@ def test_every_position_has_one_row_however_odd_its_texts(table):
     assert by_position(numbers).dtypes == expected.dtypes
     assert_rows(by_position(numbers), expected)
     assert by_position(numbers.limit(0)).isEmpty()
+
+
+def test_turnover_of_a_long_history_with_repeated_offers_equals_set_arithmetic(
+    table, many_partitions
+):
+    def lowest(offers):
+        return {mileage: price for price, mileage in sorted(offers, reverse=True)}
+
+    draw = random.Random(1).randrange
+    history = [[(draw(4), draw(3)) for _ in range(1 + draw(8))] for _ in range(200)]
+    fields = [row for n, offers in enumerate(history) for row in scrape(n, RUN_TIME, *zip(*offers))]
+    expected = []
+    for n, (before, now) in enumerate(pairwise(map(set, history)), 1):
+        reduced = sum(price < lowest(before).get(at, price) for at, price in lowest(now).items())
+        counts = map(len, (now & before, now - before, before - now))
+        expected.append((n, *KEY, RUN_TIME, n - 1, *counts, reduced))
+    assert_rows(trends.offer_turnover(table("listing_fields", fields * 2)), expected)
+
+
+def test_turnover_leaves_out_scrapes_with_nulls_and_those_that_follow_them(table):
+    fields = scrape(1, None, [5], [1]) + scrape(None, RUN_TIME, [5], [1])
+    fields += scrape(2, RUN_TIME, [5, None], [1, 2]) + scrape(3, RUN_TIME, [4], [1])
+    fields += [(scrape_id, None, *rest) for scrape_id, _, *rest in fields]
+    found = trends.offer_turnover(table("listing_fields", fields))
+    assert_rows(found, [(3, *KEY, RUN_TIME, 2, 0, 1, 1, 1)])
+    assert trends.offer_turnover(table("listing_fields", [])).isEmpty()
+
+
+def test_comparing_turns_shuffles_each_offer_about_once(spark, monkeypatch):
+    shuffled = []
+
+    def counted(rows):
+        shuffled.append(shuffled_rows(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(trends, "materialize", counted)
+    columns = ["id div 200 + 1 AS turn", "id AS price", "id AS mileage"]
+    counted(trends._changes_by_turn(spark.range(20_000).selectExpr(*columns)))
+    assert sum(shuffled) < 25_000
