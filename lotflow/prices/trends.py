offer_turnover: keep the rows beside a search without id or time

Symptom: Since the one-shuffle comparison, rows went missing next to a search whose id or time is null.
Evidence: Such a search has no counted offers, so the inner join of consecutive totals dropped it and its successor.
Fix: The totals meet in a full outer join, with missing ones as 0. The shuffle test also gets input that is not already partitioned by mileage.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1338 -> 970 s, shuffle 6.14 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 0.91 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 805 -> 340 MB; at 6 GB of input CPU 5332 -> 3589 s, shuffle 40.90 -> 14.16 GB, spill 0.00 -> 0.00 GB, read 10.41 -> 5.73 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 805 -> 373 MB; with hot keys, at 1 GB of input CPU 1240 -> 954 s, shuffle 5.45 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 0.90 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 805 -> 273 MB.

@@ -104,4 +104,5 @@ def _changes_by_turn(offers: DataFrame) -> DataFrame:
     )
     earlier = counts.select((turn + 1).alias("turn"), F.col("now").alias("before"))
     differences = {"added": F.col("now") - kept, "gone": F.col("before") - kept}
-    return counts.join(earlier, "turn").withColumns(differences).drop("now", "before")
+    both = counts.join(earlier, "turn", "full").fillna(0)
+    return both.withColumns(differences).drop("now", "before")

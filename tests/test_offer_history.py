@@ -1,6 +1,7 @@
 """Pairing and comparing made-up searches: odd rows, and how many rows get shuffled."""
 
 import random
+from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import functions as F
@@ -57,12 +58,19 @@ def test_turnover_of_a_long_history_with_repeated_offers_equals_set_arithmetic(
     assert_rows(trends.offer_turnover(table("listing_fields", fields * 2)), expected)
 
 
-def test_turnover_leaves_out_scrapes_with_nulls_and_those_that_follow_them(table):
+def test_turnover_counts_no_offers_for_a_scrape_without_id_or_time(table):
     fields = scrape(1, None, [5], [1]) + scrape(None, RUN_TIME, [5], [1])
     fields += scrape(2, RUN_TIME, [5, None], [1, 2]) + scrape(3, RUN_TIME, [4], [1])
+    later = RUN_TIME + timedelta(days=1)
+    fields += scrape(None, later, [4], [1])
     fields += [(scrape_id, None, *rest) for scrape_id, _, *rest in fields]
     found = trends.offer_turnover(table("listing_fields", fields))
-    assert_rows(found, [(3, *KEY, RUN_TIME, 2, 0, 1, 1, 1)])
+    expected = [
+        (2, *KEY, RUN_TIME, None, 0, 1, 0, 0),
+        (3, *KEY, RUN_TIME, 2, 0, 1, 1, 1),
+        (None, *KEY, later, 3, 0, 0, 1, 0),
+    ]
+    assert_rows(found, expected)
     assert trends.offer_turnover(table("listing_fields", [])).isEmpty()
 
 
@@ -74,6 +82,6 @@ def test_comparing_turns_shuffles_each_offer_about_once(spark, monkeypatch):
         return materialize(rows)
 
     monkeypatch.setattr(trends, "materialize", counted)
-    columns = ["id div 200 + 1 AS turn", "id AS price", "id AS mileage"]
+    columns = ["id div 200 + 1 AS turn", "id % 7 AS price", "id % 200 AS mileage"]
     counted(trends._changes_by_turn(spark.range(20_000).selectExpr(*columns)))
     assert sum(shuffled) < 25_000
